@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +14,9 @@ from tracklytics.sources.dataset import read_events
 from tracklytics.sources.event_store import EventStore
 
 
-def store_manifest(store: EventStore) -> DataFrame:
-    """Per ``event_date``, what the store's files hold. Only compaction removes overwritten rows."""
-    written = store.table.scan(store.table.snapshot().parts)
+def store_manifest(store: EventStore, days: Collection[date] | None = None) -> DataFrame:
+    """Per ``event_date``, what the files hold. Only compaction removes overwritten rows."""
+    written = store.table.scan(store.table.snapshot().parts_on(days))
     return (
         written.select("event_date", "ts", "job_id", F.input_file_name().alias("file"))
         .groupBy("event_date")

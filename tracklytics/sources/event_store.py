@@ -21,7 +21,7 @@ from tracklytics.schema import (
     TIMESTAMP,
     struct_of,
 )
-from tracklytics.sources.table import Part, Table, partition_name
+from tracklytics.sources.table import Part, Table
 
 CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
 
@@ -143,8 +143,7 @@ class EventStore(EventSource):
         The rows come from ``source`` if that is given, which converts a store kept in another
         layout. The new files only replace the old ones once their key has proved unique.
         """
-        snapshot = self.table.snapshot()
-        old = snapshot.parts if days is None else snapshot.parts_in(map(partition_name, days))
+        old = self.table.snapshot().parts_on(days)
         rows = self.table.read(old) if source is None else source
         staged = self.table.stage(rows, disjoint_files=True)
         assert_unique(self.table.scan(staged.parts), self.table.key)

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tracklytics.functions.times import from_micros
 from tracklytics.operators.joins import join_nulls_equal
 from tracklytics.schema import FACT, FACT_KEY, NUMBERED_FACT
-from tracklytics.sources.table import Part, Snapshot, Staged, Table, partition_name
+from tracklytics.sources.table import Part, Snapshot, Staged, Table
 
 
 class FactSink(Protocol):
@@ -94,7 +94,7 @@ class FactTable:
         ``progress`` is recorded by the same commit. Returns the number of ``rows``.
         """
         before = self.table.snapshot()
-        old = before.parts_in(map(partition_name, days))
+        old = before.parts_on(days)
         new = self.table.stage(rows)
         kept = self.table.scan(old).where(~obsolete.eqNullSafe(True))
         self._swap(before, old, kept, new, progress)

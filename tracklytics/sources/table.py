@@ -84,6 +84,10 @@ class Snapshot:
         wanted = set(partitions)
         return [part for part in self.parts if part.partition in wanted]
 
+    def parts_on(self, days: Iterable[date | None] | None) -> list[Part]:
+        """The parts of the given dates; all parts if no dates are given."""
+        return list(self.parts) if days is None else self.parts_in(map(partition_name, days))
+
     def parts_near(self, partitions: Iterable[str], days: int) -> list[Part]:
         """The parts whose date is at most ``days`` away from one of the given partitions."""
         centres = [date.fromisoformat(name).toordinal() for name in partitions]
