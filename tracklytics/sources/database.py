@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,10 +73,10 @@ class Database:
         reader = self.spark.read.format("jdbc").options(url=self.url, dbtable=table)
         return reader.options(**{"fetchsize": _ROWS_PER_BATCH, **self.properties, **options}).load()
 
-    def write(self, rows: DataFrame, table: str, mode: str) -> None:
+    def append(self, rows: DataFrame, table: str) -> None:
         """Insert ``rows`` in parallel. A task that is run again may insert its rows twice."""
         writer = rows.write.options(numPartitions=self.connections, batchsize=_ROWS_PER_BATCH)
-        writer.jdbc(self.url, checked_name(table), mode, dict(self.properties))
+        writer.jdbc(self.url, checked_name(table), "append", dict(self.properties))
 
     def has_table(self, table: str) -> bool:
         """Whether the table exists."""
@@ -92,6 +92,13 @@ class Database:
                     return True
             return False
 
+    def numbers(self, query: str) -> list[int]:
+        """The whole numbers in the single row of an aggregate query, with 0 for null."""
+        with self._connection() as connection:
+            row = connection.createStatement().executeQuery(query)
+            row.next()
+            return [row.getLong(n + 1) for n in range(row.getMetaData().getColumnCount())]
+
     def execute(self, *statements: str) -> None:
         """Run ``statements`` as one transaction."""
         with self._connection() as connection:
@@ -148,7 +155,7 @@ def export_dimension(dimension: DataFrame, database: Database, table: str) -> di
     database.execute(f"CREATE TABLE {checked_name(table)} ({column_list(types)})")
     with staged_in_database(database, numbered, {**types, "copy_no": "BIGINT"}) as staged:
         columns = ", ".join(types)
-        database.execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staged} AS s")
+        database.execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staged}")
     return {
         "partitionColumn": SHARD_COLUMN,
         "lowerBound": "0",
@@ -171,23 +178,31 @@ def column_list(types: Mapping[str, str]) -> str:
 def staged_in_database(
     database: Database, rows: DataFrame, types: Mapping[str, str]
 ) -> Iterator[str]:
-    """Copy distinct ``rows`` into a temporary table, and yield a subquery that gives each once.
+    """Copy distinct ``rows`` into a temporary table that holds each once, and yield its name.
 
-    Beside the columns in ``types`` the subquery has ``text_lengths``, the lengths of all text
-    values of the row. It keeps texts apart that differ only in trailing spaces, which standard SQL
-    treats as equal. It also marks null texts, which Spark can't bind to VARCHAR on every database.
+    Beside the columns in ``types`` the table has ``text_lengths``, the lengths of all text values
+    of the row. It keeps texts apart that differ only in trailing spaces, which standard SQL treats
+    as equal. It also marks null texts, which Spark can't bind to VARCHAR on every database.
     """
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     lengths = [F.expr(f"coalesce(lpad(length({name}), 5, '0'), '-----')") for name in texts]
-    restored = {
-        name: f"CASE WHEN SUBSTR(text_lengths, {5 * place + 1}, 1) <> '-' THEN {name} END AS {name}"
+    restore_nulls = ", ".join(
+        f"{name} = CASE WHEN SUBSTR(text_lengths, {5 * place + 1}, 1) <> '-' THEN {name} END"
         for place, name in enumerate(texts)
-    }
-    columns = ", ".join(restored.get(name, name) for name in types)
-    table = f"staging_{uuid.uuid4().hex}"
-    database.execute(f"CREATE TABLE {table} ({column_list(types)}, text_lengths VARCHAR(50))")
-    try:
-        database.write(rows.withColumn("text_lengths", F.concat(*lengths)).fillna(""), table, "append")
-        yield f"(SELECT DISTINCT {columns}, text_lengths FROM {table})"
-    finally:
-        database.execute(f"DROP TABLE {table}")
+    )
+    with ExitStack() as cleanup:
+
+        def temporary_table() -> str:
+            name = f"staging_{uuid.uuid4().hex}"
+            database.execute(f"CREATE TABLE {name} ({column_list(types)}, text_lengths VARCHAR(50))")
+            cleanup.callback(database.execute, f"DROP TABLE {name}")
+            return name
+
+        table = temporary_table()
+        database.append(rows.withColumn("text_lengths", F.concat(*lengths)).fillna(""), table)
+        # A task that is lost after its commit runs again, and inserts its rows a second time.
+        if database.numbers(f"SELECT COUNT(*) FROM {table}") != [rows.count()]:
+            with_repeats, table = table, temporary_table()
+            database.execute(f"INSERT INTO {table} SELECT DISTINCT * FROM {with_repeats}")
+        database.execute(f"UPDATE {table} SET {restore_nulls} WHERE text_lengths LIKE '%-%'")
+        yield table
