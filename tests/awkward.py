@@ -31,7 +31,9 @@ DOMAINS = {
     "publisher_id": ["P1"] * 4 + ["P2", "P3", "p1", "P1 ", "0", "", None, "😀" * 50, "W" * 51],
     "campaign_id": ["K1", "K1", "K2", "0", "", None],
     "group_id": ["G1", "G1", "G2", "0", None],
-    "tz": ["+0530", "-0330", "+0000", "+1459", "-1400", "+1500", "+0060", "+07", " +0100", "", None],
+    "tz": [
+        "+0530", "-0330", "+0000", "+1459", "-1400", "+1500", "+0060", "+07", " +0100", "", None
+    ],
     "bn": ["Lark 42", " lark  4.2 ", "Tern Way 9", "Lark42", "42", "Lark 4b", "Lark 1 2", "", None],
     "md": ["true", " TRUE ", "false", "False", "yes", "", None],
     "sr": ["767x1", "768 X 1024", "1439x900", " 1440x900 ", "0x0", "800x000", "00001x1"]
@@ -75,7 +77,8 @@ def _fields(rng: random.Random, ts: datetime) -> dict:
 
 
 def _delay(rng: random.Random) -> timedelta:
-    return timedelta(seconds=rng.choice([0, 0, 1, 300, 300.000001, 301, 7200, 172_800, -0.5, -7200]))
+    seconds = [0, 0, 1, 300, 300.000001, 301, 7200, 172_800, -0.5, -7200]
+    return timedelta(seconds=rng.choice(seconds))
 
 
 def _stored_events(rng: random.Random) -> list[dict]:
@@ -95,7 +98,9 @@ def _payload(rng: random.Random, ts: datetime, fields: dict) -> bytes | None:
     good_times = [plain] * 12 + [f"{plain}Z", ts.astimezone(zone).isoformat(), plain[:10]] * 2
     bad_times = [None, plain[11:], f"{plain} UTC", "2025-02-30", f"{plain[:10]} 24:00:00", 17]
     message = {**fields, "ts": rng.choice(good_times * 3 + bad_times)}
-    changes = [{"bid": 1.25}, {"md": True}, {"job_id": 7}, {"job_id": None}, {"dt": {"a": [1, None]}}]
+    changes = [
+        {"bid": 1.25}, {"md": True}, {"job_id": 7}, {"job_id": None}, {"dt": {"a": [1, None]}}
+    ]
     message.update(rng.choice([{}] * 12 + changes + [{"Job_ID": "x", "": [], 'q"/': -2}]))
     message.pop(rng.choice([*TEXT_FIELDS, "ts"] + ["nothing"] * 40), None)
     body = json.dumps(message, ensure_ascii=rng.random() < 0.5).encode()
@@ -160,7 +165,9 @@ def _csv_lines(rng: random.Random) -> list[dict]:
         "blank_first.csv": "",
         "no_first.csv": None,
     }
-    odd_lines = ["", " \t\r", ",,,", ",", "a", r"\N, \N ,x,y", '"a,b",c,d', "a,b,c,d,e", "a\rb,c,d,e\r"]
+    odd_lines = [
+        "", " \t\r", ",,,", ",", "a", r"\N, \N ,x,y", '"a,b",c,d', "a,b,c,d,e", "a\rb,c,d,e\r"
+    ]
     lines = []
     for file_name, header in headers.items():
         body = [",".join(value or "" for value in _listing(rng).values()) for _ in range(15)]

@@ -102,7 +102,9 @@ def _same(left, right) -> bool:
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:
     """Both have the same columns in the same order, and the same rows equally often."""
     found, wanted = (
-        sorted(rows_of(side) if isinstance(side, DataFrame) else side, key=lambda r: _order(r.values()))
+        sorted(
+            rows_of(side) if isinstance(side, DataFrame) else side, key=lambda r: _order(r.values())
+        )
         for side in (actual, expected)
     )
     for left, right in zip(found, wanted):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklytics.operators.hourly import countable_events, kind_counts
+from tracklytics.operators.keyed import any_null
 from tracklytics.schema import COUNTS, FACT_KEY, HOURLY_KEY, MEASURES, STORE_FEED
 from tracklytics.sources.dataset import read_events, read_facts, read_staged
 
@@ -13,9 +14,11 @@ from tracklytics.sources.dataset import read_events, read_facts, read_staged
 def key_violations(rows: DataFrame, table_name: str, row_id: str) -> DataFrame:
     """The fact keys that several of ``rows`` hold, and in how many ``versions`` of the measures."""
     versions = rows.groupBy(*FACT_KEY, *MEASURES).agg(
-        F.count("*").alias("row_count"), F.min(row_id).alias("first_id"), F.max(row_id).alias("last_id")
+        F.count("*").alias("row_count"),
+        F.min(row_id).alias("first_id"),
+        F.max(row_id).alias("last_id"),
     )
-    has_null_key = F.expr(" OR ".join(f"{name} IS NULL" for name in FACT_KEY))
+    has_null_key = any_null(FACT_KEY).alias("has_null_key")
     return (
         versions.groupBy(*FACT_KEY)
         .agg(
@@ -25,7 +28,7 @@ def key_violations(rows: DataFrame, table_name: str, row_id: str) -> DataFrame:
             F.max("last_id").alias("last_id"),
         )
         .where("row_count > 1")
-        .select(F.lit(table_name).alias("table_name"), "*", has_null_key.alias("has_null_key"))
+        .select(F.lit(table_name).alias("table_name"), "*", has_null_key)
     )
 
 

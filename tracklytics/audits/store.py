@@ -45,7 +45,8 @@ def watermark_losses(events: DataFrame, load_every: int = 5 * MINUTE) -> DataFra
 
 def clock_skew_by_zone(events: DataFrame, tolerance: int = MINUTE) -> DataFrame:
     """Per ``tz``, how many seconds ``ts`` is off from the time inside the event's own id."""
-    skews = events.select("tz", (F.unix_seconds("ts") - uuid_seconds(F.col("create_time"))).alias("skew"))
+    true_time = uuid_seconds(F.col("create_time"))
+    skews = events.select("tz", (F.unix_seconds("ts") - true_time).alias("skew"))
     skew, weight = F.col("skew"), F.col("weight")
     return exact_quantiles(
         skews,
@@ -58,7 +59,14 @@ def clock_skew_by_zone(events: DataFrame, tolerance: int = MINUTE) -> DataFrame:
         F.min(skew).alias("min_skew"),
         F.max(skew).alias("max_skew"),
     ).selectExpr(
-        "tz", "row_count AS event_count", "checked", "ahead", "behind", "min_skew", "median_skew", "max_skew"
+        "tz",
+        "row_count AS event_count",
+        "checked",
+        "ahead",
+        "behind",
+        "min_skew",
+        "median_skew",
+        "max_skew",
     )
 
 
@@ -107,7 +115,10 @@ def audit_listings(dimension: DataFrame, events: DataFrame) -> DataFrame:
         dimension.select(*JOB_DIMENSION.names)
         .distinct()
         .groupBy("job_id")
-        .agg(F.count("*").alias("distinct_listings"), F.count_distinct("company_id").alias("companies"))
+        .agg(
+            F.count("*").alias("distinct_listings"),
+            F.count_distinct("company_id").alias("companies"),
+        )
     )
     return (
         traffic.join(listed, "job_id", "left")

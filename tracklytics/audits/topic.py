@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tracklytics.functions.events import is_kind
 from tracklytics.functions.numbers import floor_div, sums
-from tracklytics.functions.times import utc_date
+from tracklytics.functions.times import is_one_of_dates, utc_date
 from tracklytics.operators.decode import payload_text, valid_events, with_json_object
 from tracklytics.operators.ordered import with_previous
 from tracklytics.schema import ARRIVAL_ORDER, EVENT_FIELDS, EVENT_KEY, PLACEMENT
-from tracklytics.session import materialize_measuring
+from tracklytics.session import materialize
 from tracklytics.sources.dataset import read_events, read_records
 
 _OFFSETS_PER_SLOT = 2**20
@@ -108,16 +108,16 @@ def ingest_backlog(records: DataFrame, stored: DataFrame) -> DataFrame:
     Only those partitions of the store are read that the topic has events for.
     """
     content = F.struct(*_COMPARED_FIELDS)
-    standing, found = materialize_measuring(
+    standing = materialize(
         valid_events(records, _COMPARED_FIELDS)
         .groupBy(*EVENT_KEY)
         .agg(
             F.count("*").alias("record_count"),
             F.max_by(content, F.struct(*ARRIVAL_ORDER)).alias("sent"),
-        ),
-        days=F.array_join(F.collect_set(F.col("event_date").cast("string")), " "),
+        )
     )
-    copies = stored.where(F.col("event_date").isin([F.lit(d).cast("date") for d in found["days"].split()]))
+    days = [row.event_date for row in standing.select("event_date").distinct().collect()]
+    copies = stored.where(is_one_of_dates("event_date", days))
     return (
         standing.join(copies.select(*EVENT_KEY, content.alias("kept")), list(EVENT_KEY), "left")
         .groupBy("event_date")

@@ -41,7 +41,7 @@ def _is_query(function: Callable) -> bool:
 
 
 def sql_definition(query: Query) -> str | None:
-    """One DuckDB statement over the data set's tables that gives the query's rows, if there is one."""
+    """The DuckDB statement over the data set's tables that gives the query's rows, if any."""
     file = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     if not file.exists():
         return None

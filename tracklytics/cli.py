@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import json
 import logging
 import sys
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date, datetime
@@ -17,14 +17,16 @@ from tracklytics import locations
 from tracklytics.catalog import all_queries
 from tracklytics.plans import loads
 from tracklytics.plans.compaction import store_manifest
-from tracklytics.plans.dimension import DimensionTable, load_csv_export
-from tracklytics.plans.facts import apply_staged, with_companies_restated, without_repeats
+from tracklytics.plans.dimension import load_csv_export
+from tracklytics.plans.facts import apply_staged, deduplicate_table, restate_table
 from tracklytics.plans.records import publish_events, replay_bad_timestamps
 from tracklytics.schema import STAGED_FACT
-from tracklytics.session import build_session
-from tracklytics.sources.event_store import EventStore
+from tracklytics.session import build_session, work_folder
+from tracklytics.sources.event_store import KEY_WITH_EVENT_ID, EventStore
 from tracklytics.sources.fact_table import FactTable
+from tracklytics.sources.job_dimension import DimensionTable, write_dimension
 from tracklytics.sources.quarantine import Quarantine
+from tracklytics.sources.table import unused_folders
 from tracklytics.sources.topic import EARLIEST, LATEST
 from tracklytics.streaming.closed_hours import ClosedHours
 from tracklytics.streaming.company_spend import CompanySpend
@@ -52,6 +54,7 @@ LIVE_TABLES = {
     "job-state": JobState,
 }
 
+_FLAG = {"action": "store_true"}
 _OPTIONS = {
     "topic": {"help": "kafka://<servers>/<topic>, or a folder"},
     "store": {"help": "cassandra://<keyspace>/<table>, or a folder"},
@@ -63,28 +66,28 @@ _OPTIONS = {
     "output": {"help": "folder to write"},
     "start-at": {"choices": [LATEST, EARLIEST], "default": LATEST, "help": "without a checkpoint"},
     "every": {"help": "keep running, with this interval between batches, such as '1 minute'"},
-    "utc-dates": {"action": "store_true", "help": "file events under the UTC date of their time"},
+    "utc-dates": {**_FLAG, "help": "file events under the UTC date of their time"},
+    "key-by-event-id": {**_FLAG, "help": "keep different events of one job and instant apart"},
     "mode": {"choices": ["recompute", "watermark"], "default": "recompute"},
-    "run-time": {"type": datetime.fromisoformat, "help": "ISO time, UTC unless stated; default now"},
+    "run-time": {"type": datetime.fromisoformat, "help": "UTC unless stated; default now"},
     "first-day": {"type": date.fromisoformat},
     "last-day": {"type": date.fromisoformat},
     "days": {"type": date.fromisoformat, "nargs": "+", "help": "only these dates"},
-    "zero-fill": {"action": "store_true", "help": "store 0 rather than null for absent measures"},
-    "strict-companies": {"action": "store_true", "help": "match companies by campaign and group too"},
-    "restate-companies": {"metavar": "DIMENSION", "help": "also fill in missing companies"},
+    "zero-fill": {**_FLAG, "help": "store 0 rather than null for absent measures"},
+    "strict-companies": {**_FLAG, "help": "match companies by campaign and group too"},
 }
-_RULES = "run-time zero-fill strict-companies"
+_FACT_RULES = ["run-time", "zero-fill", "strict-companies"]
 
 
-def _consume(spark: SparkSession, args: argparse.Namespace, job: TopicJob) -> None:
-    topic = locations.topic_at(spark, args.topic)
+def _consume(spark: SparkSession, args: Namespace, job: TopicJob) -> None:
+    source = (locations.topic_at(spark, args.topic), args.checkpoint, args.start_at)
     if args.every:
-        job.start(topic, args.checkpoint, args.start_at, processingTime=args.every).awaitTermination()
+        job.start(*source, processingTime=args.every).awaitTermination()
     else:
-        job.catch_up(topic, args.checkpoint, args.start_at)
+        job.catch_up(*source)
 
 
-def _load_arguments(spark: SparkSession, args: argparse.Namespace) -> dict:
+def _load_arguments(spark: SparkSession, args: Namespace) -> dict:
     return {
         "store": locations.events_at(spark, args.store),
         "dimension": locations.dimension_at(spark, args.dimension),
@@ -93,19 +96,20 @@ def _load_arguments(spark: SparkSession, args: argparse.Namespace) -> dict:
     }
 
 
-def _parquet_facts(spark: SparkSession, location: str) -> FactTable:
-    if locations.is_database(location):
+def _parquet_facts(spark: SparkSession, args: Namespace) -> FactTable:
+    if locations.is_database(args.facts):
         raise SystemExit("Facts in a database can only be loaded with: load --mode watermark")
-    return FactTable(spark, location)
+    return FactTable(spark, args.facts)
 
 
-def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Stream the topic into the event store."""
-    store = locations.store_at(spark, args.store)
+    key = KEY_WITH_EVENT_ID if args.key_by_event_id else None
+    store = locations.store_at(spark, args.store, key)
     _consume(spark, args, Ingest(store, Quarantine(spark, args.quarantine), args.utc_dates))
 
 
-def _live(spark: SparkSession, args: argparse.Namespace) -> None:
+def _live(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table current from the topic."""
     inputs = []
     if LIVE_TABLES[args.name] is CompanySpend:
@@ -115,86 +119,100 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> None:
     _consume(spark, args, LIVE_TABLES[args.name](spark, args.output, *inputs))
 
 
-def _load(spark: SparkSession, args: argparse.Namespace) -> dict:
+def _load(spark: SparkSession, args: Namespace) -> dict:
     """Bring the hourly facts up to date with the event store."""
     if args.mode == "watermark":
         load, facts = loads.load_new_events, locations.facts_at(spark, args.facts)
     else:
-        load, facts = loads.recompute_touched_hours, _parquet_facts(spark, args.facts)
+        load, facts = loads.recompute_touched_hours, _parquet_facts(spark, args)
     return asdict(load(facts=facts, **_load_arguments(spark, args)))
 
 
-def _preview(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _preview(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show some of the rows that the next watermark load would write."""
     arguments = _load_arguments(spark, args)
     watermark = loads.watermark_from(locations.facts_at(spark, args.facts).last_updated())
     return loads.build_facts(arguments.pop("store").after(watermark), **arguments)
 
 
-def _backfill(spark: SparkSession, args: argparse.Namespace) -> dict:
+def _backfill(spark: SparkSession, args: Namespace) -> dict:
     """Rebuild the facts of a range of dates."""
     days = {"first_day": args.first_day, "last_day": args.last_day}
-    facts = _parquet_facts(spark, args.facts)
+    facts = _parquet_facts(spark, args)
     return asdict(loads.backfill(facts=facts, **days, **_load_arguments(spark, args)))
 
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> dict:
+def _run(spark: SparkSession, args: Namespace) -> dict:
     """Ingest what the topic holds, then update the facts."""
     report = ingest_and_load(
         locations.topic_at(spark, args.topic),
         Ingest(EventStore(spark, args.store), Quarantine(spark, args.quarantine)),
         args.checkpoint,
         locations.dimension_at(spark, args.dimension),
-        _parquet_facts(spark, args.facts),
+        _parquet_facts(spark, args),
         args.run_time,
     )
     return asdict(report)
 
 
-def _load_jobs(spark: SparkSession, args: argparse.Namespace) -> dict:
+def _load_jobs(spark: SparkSession, args: Namespace) -> dict:
     """Replace the job dimension by a folder of CSV files."""
-    return asdict(load_csv_export(args.input, DimensionTable(spark, args.output)))
+    if not locations.is_database(args.dimension):
+        return asdict(load_csv_export(args.input, DimensionTable(spark, args.dimension)))
+    parsed = DimensionTable(spark, work_folder(spark, "jobs"))
+    report = load_csv_export(args.input, parsed)
+    write_dimension(parsed.read(), *locations.database_table(spark, args.dimension))
+    return asdict(report)
 
 
-def _upsert_facts(spark: SparkSession, args: argparse.Namespace) -> dict:
+def _upsert_facts(spark: SparkSession, args: Namespace) -> dict:
     """Merge staged hourly rows, kept as Parquet, into the facts."""
     staged = spark.read.schema(STAGED_FACT).parquet(args.input)
-    return {"rows_written": apply_staged(staged, _parquet_facts(spark, args.facts))}
+    facts = locations.facts_at(spark, args.facts)
+    return {"rows_written": apply_staged(staged, facts)}
 
 
-def _repair_facts(spark: SparkSession, args: argparse.Namespace) -> dict:
-    """Rewrite the facts with one row per key."""
-    facts = _parquet_facts(spark, args.facts)
-    stored = facts.table.read()
-    if args.restate_companies:
-        dimension = locations.dimension_at(spark, args.restate_companies)
-        repaired = with_companies_restated(stored, dimension).withColumnRenamed("source_id", "id")
-    else:
-        repaired = without_repeats(stored)
-    return {"rows_written": facts.overwrite(repaired)}
+def _repair_facts(spark: SparkSession, args: Namespace) -> dict:
+    """Rewrite the facts with one row per key; with a dimension, fill in missing companies."""
+    facts = _parquet_facts(spark, args)
+    if not args.dimension:
+        return {"rows_written": deduplicate_table(facts)}
+    return {"rows_written": restate_table(facts, locations.dimension_at(spark, args.dimension))}
+
 
+def _export_facts(spark: SparkSession, args: Namespace) -> None:
+    """Copy the current facts to a new folder of plain Parquet, partitioned by date."""
+    facts = locations.facts_at(spark, args.facts).read()
+    facts.hint("rebalance", "dates").write.partitionBy("dates").parquet(args.output)
 
-def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Rewrite the event store in key order, and show its manifest."""
+
+def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rewrite the event store in key order, and show what it then holds."""
     store = EventStore(spark, args.store)
     store.compact(args.days)
     return store_manifest(store, args.days)
 
 
-def _replay_rejects(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _unused_folders(spark: SparkSession, args: Namespace) -> dict:
+    """List the folders of a table that are no longer part of it."""
+    return {"unused": unused_folders(spark, args.input)}
+
+
+def _replay_rejects(spark: SparkSession, args: Namespace) -> DataFrame:
     """Recover quarantined records with a bad timestamp into the event store."""
     rejects = Quarantine(spark, args.quarantine).read()
-    return replay_bad_timestamps(rejects, locations.store_at(spark, args.store)).groupBy("recovered").count()
+    replayed = replay_bad_timestamps(rejects, locations.store_at(spark, args.store))
+    return replayed.groupBy("recovered").count()
 
 
-def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publish stored events to a topic."""
     store = locations.events_at(spark, args.store)
     events = store.on_dates(args.days) if args.days else store.read()
     publish_events(events, locations.topic_at(spark, args.topic))
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Run a named query on a data set; write it as Parquet, or show its first rows."""
     result = all_queries()[args.name](spark, args.input)
     if not args.output:
@@ -203,34 +221,38 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     return None
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser() -> ArgumentParser:
     """The parser of all subcommands."""
-    parser = argparse.ArgumentParser(prog="tracklytics", description="Job-ad tracking on Spark.")
+    parser = ArgumentParser(prog="tracklytics", description="Job-ad tracking on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def add(name: str, run: Callable, required: str, optional: str = "") -> argparse.ArgumentParser:
+    def add(
+        name: str, run: Callable, required: Sequence[str], optional: Sequence[str] = ()
+    ) -> ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for option in required.split():
-            command.add_argument(f"--{option}", required=True, **_OPTIONS[option])
-        for option in optional.split():
-            command.add_argument(f"--{option}", **_OPTIONS[option])
+        for option in [*required, *optional]:
+            command.add_argument(f"--{option}", required=option in required, **_OPTIONS[option])
         return command
 
-    add("ingest", _ingest, "topic store quarantine checkpoint", "start-at every utc-dates")
-    add("load", _load, "store dimension facts", f"mode {_RULES}")
-    add("preview", _preview, "store dimension facts", _RULES)
-    add("backfill", _backfill, "store dimension facts first-day last-day", _RULES)
-    add("run", _run, "topic store quarantine checkpoint dimension facts", "run-time")
-    add("load-jobs", _load_jobs, "input output")
-    add("upsert-facts", _upsert_facts, "input facts")
-    add("repair-facts", _repair_facts, "facts", "restate-companies")
-    add("compact", _compact, "store", "days")
-    add("replay-rejects", _replay_rejects, "quarantine store")
-    add("publish", _publish, "store topic", "days")
-    live = add("live", _live, "topic output checkpoint", "start-at every dimension")
+    stream = ["topic", "store", "quarantine", "checkpoint"]
+    tables = ["store", "dimension", "facts"]
+    add("ingest", _ingest, stream, ["start-at", "every", "utc-dates", "key-by-event-id"])
+    add("load", _load, tables, ["mode", *_FACT_RULES])
+    add("preview", _preview, tables, _FACT_RULES)
+    add("backfill", _backfill, [*tables, "first-day", "last-day"], _FACT_RULES)
+    add("run", _run, [*stream, "dimension", "facts"], ["run-time"])
+    add("load-jobs", _load_jobs, ["input", "dimension"])
+    add("upsert-facts", _upsert_facts, ["input", "facts"])
+    add("repair-facts", _repair_facts, ["facts"], ["dimension"])
+    add("export-facts", _export_facts, ["facts", "output"])
+    add("compact", _compact, ["store"], ["days"])
+    add("unused-folders", _unused_folders, ["input"])
+    add("replay-rejects", _replay_rejects, ["quarantine", "store"])
+    add("publish", _publish, ["store", "topic"], ["days"])
+    live = add("live", _live, ["topic", "output", "checkpoint"], ["start-at", "every", "dimension"])
     live.add_argument("name", choices=LIVE_TABLES)
-    query = add("query", _query, "input", "output")
+    query = add("query", _query, ["input"], ["output"])
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     commands.add_parser("list", help="List the named queries.")
     return parser

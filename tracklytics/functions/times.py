@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column
@@ -69,6 +70,12 @@ def utc_week(ts: Column | str) -> Column:
     return F.trunc(utc_date(ts), "week")
 
 
+def is_one_of_dates(column: str, days: Collection[date]) -> Column:
+    """Whether the date column holds one of ``days``, in a form that prunes partitions."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return F.expr(f"`{column}` IN ({listed})" if days else "false")
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """``end`` minus ``start`` in microseconds."""
     return F.unix_micros(end) - F.unix_micros(start)

@@ -47,7 +47,7 @@ def mobile_flag(text: Column) -> Column:
 
 
 def screen_class(resolution: Column) -> Column:
-    """``small``, ``medium`` or ``large`` by the width in text like ``1440x900``, or ``(unknown)``."""
+    """``small``, ``medium``, ``large`` or ``(unknown)``, by the width in text like ``1440x900``."""
     width = F.regexp_extract(_folded(resolution), _SCREEN_SIZE, 1).try_cast("int")
     return (
         F.when(width.isNull(), "(unknown)")

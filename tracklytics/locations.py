@@ -7,14 +7,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tracklytics.plans.dimension import open_dimension
 from tracklytics.session import shared_folder
-from tracklytics.sources.database import Database, read_dimension
+from tracklytics.sources.database import Database
 from tracklytics.sources.event_store import ConnectorStore, EventSource, EventStore, open_store
 from tracklytics.sources.fact_database import DatabaseFactTable
 from tracklytics.sources.fact_table import FactTable
+from tracklytics.sources.job_dimension import open_dimension, read_dimension
 from tracklytics.sources.topic import FolderTopic, KafkaTopic, Topic
 
 _KAFKA, _CASSANDRA, _JDBC = "kafka://", "cassandra://", "jdbc:"
@@ -32,6 +34,12 @@ def is_database(location: str) -> bool:
     return location.startswith(_JDBC)
 
 
+def database_table(spark: SparkSession, location: str) -> tuple[Database, str]:
+    """The connection and the table name in the address of a database table."""
+    url, table = _split(location, "#")
+    return Database.from_settings(spark, url), table
+
+
 def topic_at(spark: SparkSession, location: str) -> Topic:
     """A topic to read or to publish to."""
     if location.startswith(_KAFKA):
@@ -39,31 +47,35 @@ def topic_at(spark: SparkSession, location: str) -> Topic:
     return FolderTopic(spark, location)
 
 
-def store_at(spark: SparkSession, location: str) -> EventStore | ConnectorStore:
-    """An event store to write to; a folder need not exist yet."""
-    if location.startswith(_CASSANDRA):
-        keyspace, table = _split(location.removeprefix(_CASSANDRA), "/")
-        return ConnectorStore(spark, keyspace=keyspace, table=table)
-    return EventStore(spark, location)
+def store_at(
+    spark: SparkSession, location: str, key: Sequence[str] | None = None
+) -> EventStore | ConnectorStore:
+    """An event store to write to. A folder need not exist yet; ``key`` is as for `EventStore`."""
+    if not location.startswith(_CASSANDRA):
+        return EventStore(spark, location, key)
+    if key is not None:
+        raise ValueError("A Cassandra table has the key that it was created with.")
+    keyspace, table = _split(location.removeprefix(_CASSANDRA), "/")
+    return ConnectorStore(spark, keyspace=keyspace, table=table)
 
 
 def events_at(spark: SparkSession, location: str) -> EventSource:
     """Events to read: an event store, or plain Parquet in its schema."""
-    return store_at(spark, location) if location.startswith(_CASSANDRA) else open_store(spark, location)
+    if location.startswith(_CASSANDRA):
+        return store_at(spark, location)
+    return open_store(spark, location)
 
 
 def dimension_at(spark: SparkSession, location: str) -> DataFrame:
     """The job dimension."""
     if is_database(location):
-        url, table = _split(location, "#")
-        return read_dimension(Database.from_settings(spark, url), table)
+        return read_dimension(*database_table(spark, location))
     return open_dimension(spark, location)
 
 
 def facts_at(spark: SparkSession, location: str) -> FactTable | DatabaseFactTable:
     """A fact table. Rows that a database refuses are kept in the shared folder."""
     if is_database(location):
-        url, table = _split(location, "#")
-        refused_path = f"{shared_folder(spark)}/refused-{table}"
-        return DatabaseFactTable(Database.from_settings(spark, url), table, refused_path)
+        database, table = database_table(spark, location)
+        return DatabaseFactTable(database, table, f"{shared_folder(spark)}/refused-{table}")
     return FactTable(spark, location)

@@ -8,9 +8,7 @@ a robot can't make its own behaviour look normal by sending more events.
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +19,16 @@ from tracklytics.session import materialize
 from tracklytics.sources.dataset import read_events
 
 # All are non-negative, and higher for robots than for people.
-SIGNALS = ("clicks", "peak_minute_clicks", "clicks_per_job", "clicks_per_application", "hours_of_day")
+SIGNALS = (
+    "clicks",
+    "peak_minute_clicks",
+    "clicks_per_job",
+    "clicks_per_application",
+    "hours_of_day",
+)
 
 _BINS_PER_DOUBLING = 8
+_BINS = 32 * _BINS_PER_DOUBLING
 
 
 def visitor_signals(events: DataFrame) -> DataFrame:
@@ -40,45 +45,41 @@ def visitor_signals(events: DataFrame) -> DataFrame:
             F.bit_count(F.bit_or(hour_bit)).alias("hours_of_day"),
         )
     )
-    breadth = visits.where(is_kind("click")).groupBy("uid").agg(F.count_distinct("job_id").alias("jobs"))
+    clicks = visits.where(is_kind("click"))
+    breadth = clicks.groupBy("uid").agg(F.count_distinct("job_id").alias("jobs"))
     ratios = {
         "clicks_per_job": F.expr("nvl(clicks / jobs, 0)"),
         "clicks_per_application": F.expr("clicks / (conversions + 1)"),
     }
-    return pace.join(breadth, "uid", "left").withColumns(ratios).select("uid", *SIGNALS, "conversions", "spend")
+    signals = pace.join(breadth, "uid", "left").withColumns(ratios)
+    return signals.select("uid", *SIGNALS, "conversions", "spend")
 
 
 def _bin(signal: str) -> Column:
-    """A signal's place on a logarithmic scale, which has at most 512 places for 64-bit counts."""
-    return F.floor(F.log2(F.col(signal) + 1) * _BINS_PER_DOUBLING).cast("int")
+    """A signal's place on a logarithmic scale, whose last bin is open-ended."""
+    place = F.floor(F.log2(F.col(signal) + 1) * _BINS_PER_DOUBLING).cast("int")
+    return F.least(place, F.lit(_BINS - 1))
 
 
-def fit_surprises(signals: DataFrame) -> dict[str, list[float]]:
-    """For each signal, the surprise of every bin, and last that of anything beyond them."""
+def fit_surprises(signals: DataFrame) -> dict[str, np.ndarray]:
+    """For each signal, the surprise of every bin."""
     binned = signals.select(F.posexplode(F.array(*map(_bin, SIGNALS))).alias("signal", "bin"))
-    visitors = defaultdict(dict)
+    visitors = np.zeros((len(SIGNALS), _BINS))
     for signal, place, count in binned.groupBy("signal", "bin").count().collect():
-        visitors[SIGNALS[signal]][place] = count
-    surprises = {}
-    for signal in SIGNALS:
-        counts = [visitors[signal].get(place, 0) for place in range(max(visitors[signal], default=0) + 2)]
-        surprises[signal] = [
-            math.log((sum(counts) + 1) / (sum(counts[place:]) + 1)) for place in range(len(counts))
-        ]
-    return surprises
+        visitors[signal, place] = count
+    at_least = visitors[:, ::-1].cumsum(axis=1)[:, ::-1]
+    return dict(zip(SIGNALS, np.log((at_least[:, :1] + 1) / (at_least + 1)), strict=True))
 
 
-def score_visitors(signals: DataFrame, surprises: dict[str, list[float]]) -> DataFrame:
+def score_visitors(signals: DataFrame, surprises: dict[str, np.ndarray]) -> DataFrame:
     """Add ``anomaly_score`` and, unless that is 0, the ``main_signal`` behind it."""
-    parts = {
-        signal: F.get(
-            F.from_json(F.lit(str(values)), "array<double>"), F.least(_bin(signal), F.lit(len(values) - 1))
-        )
-        for signal, values in surprises.items()
-    }
+    parts = {name: F.get(F.lit(by_bin), _bin(name)) for name, by_bin in surprises.items()}
     score = sum(parts.values())
-    strongest = F.greatest(*[F.struct(part.alias("part"), F.lit(n).alias("name")) for n, part in parts.items()])
-    return signals.withColumns({"anomaly_score": score, "main_signal": F.when(score > 0, strongest["name"])})
+    named = [
+        F.struct(part.alias("part"), F.lit(name).alias("name")) for name, part in parts.items()
+    ]
+    main_signal = F.when(score > 0, F.greatest(*named)["name"])
+    return signals.withColumns({"anomaly_score": score, "main_signal": main_signal})
 
 
 def visitor_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

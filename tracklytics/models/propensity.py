@@ -1,37 +1,45 @@
 """How likely a click is to become an application, and an application to be qualified.
 
-Both models are logistic regressions on hashed categories, so their size doesn't depend on the
-number of jobs, and a missing or unseen value needs no special case.
+A probability has two layers. A logistic regression on hashed categories learns the effect of the
+channel: publisher, source, device and price. Each job then gets its own correction,
+shrunk towards none while it has few examples. The corrections stay tables, so what the regression
+sends between machines doesn't grow with the number of jobs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta, timezone
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklytics.functions.events import bid_amount, has_visitor, is_kind
-from tracklytics.functions.numbers import sum_or_zero
+from tracklytics.functions.numbers import sum_or_zero, sums
 from tracklytics.functions.times import DAY, as_utc, time_slot, within
 from tracklytics.operators.joins import lookup
 from tracklytics.schema import EVENT_KEY
-from tracklytics.session import materialize_measuring, work_folder
+from tracklytics.session import materialize, materialize_measuring, work_folder
 from tracklytics.sources.dataset import read_events
 
 DATASET_HOLDOUT_START = datetime(2025, 3, 24, tzinfo=timezone.utc)
 
-CLICK_FEATURES = ("publisher_id", "job_id", "campaign_id", "md", "utm_source", "bid_band")
-APPLICATION_FEATURES = ("publisher_id", "job_id", "utm_source", "bid_band")
+CLICK_CHANNEL = ("publisher_id", "utm_source", "md", "bid_band")
+APPLICATION_CHANNEL = ("publisher_id", "utm_source", "bid_band")
 
-# The inverse variance of the Gaussian prior on a weight: rare values stay close to the average.
+# The inverse variance of the Gaussian prior on an effect: rare values stay close to the average.
 _PRIOR_PRECISION = 5.0
-_MIN_HASH_BITS, _MAX_HASH_BITS = 14, 22
+# A job's own rate weighs as much as that of its channels once it has this many examples.
+_PRIOR_EXAMPLES = 30
+_HASHED_FEATURES = 2**14
+
+
+def _logistic(log_odds: str) -> Column:
+    return 1 / (1 + F.exp(-F.col(log_odds)))
 
 
 @dataclass(frozen=True)
@@ -41,48 +49,76 @@ class Propensity:
     base_rate: float
     hasher: FeatureHasher | None = None
     regression: LogisticRegressionModel | None = None
+    job_effects: DataFrame | None = None
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``probability`` to rows that have the model's feature columns."""
+        """Add ``probability`` to rows that have ``job_id`` and the model's channel columns."""
         if self.regression is None:
             return rows.withColumn("probability", F.lit(self.base_rate))
-        scored = self.regression.transform(self.hasher.transform(rows))
-        return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
+        scored = self.regression.transform(self.hasher.transform(rows)).select(
+            *rows.columns, vector_to_array("rawPrediction")[1].alias("log_odds")
+        )
+        if self.job_effects is not None:
+            scored = lookup(scored, self.job_effects, ["job_id"], "left")
+            scored = scored.withColumn("log_odds", F.expr("log_odds + nvl(effect, 0)"))
+        return scored.select(*rows.columns, _logistic("log_odds").alias("probability"))
 
 
-def fit_propensity(examples: DataFrame, features: Sequence[str], outcome: str) -> Propensity:
-    """Fit the boolean ``outcome`` on text ``features``. Equal examples become one weighted row."""
-    label, weight = F.col("label"), F.col("weight")
+def fit_propensity(examples: DataFrame, channel: Sequence[str], outcome: str) -> Propensity:
+    """Fit the boolean ``outcome`` on the text columns ``channel`` and on ``job_id``."""
     cases, seen = materialize_measuring(
-        examples.groupBy(*features, F.col(outcome).cast("double").alias("label")).agg(
-            F.count("*").alias("weight")
+        examples.groupBy("job_id", *channel).agg(
+            F.count("*").alias("examples"), F.count_if(outcome).alias("positives")
         ),
-        cases=F.count("*"),
-        examples=sum_or_zero(weight),
-        positives=sum_or_zero(weight * label),
+        examples=sum_or_zero("examples"),
+        positives=sum_or_zero("positives"),
     )
     base_rate = (seen["positives"] + 1) / (seen["examples"] + 2)
     if not 0 < seen["positives"] < seen["examples"]:
         return Propensity(base_rate)
-    bits = min(max(seen["cases"].bit_length(), _MIN_HASH_BITS), _MAX_HASH_BITS)
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**bits)
+    hasher = FeatureHasher(
+        inputCols=list(channel), outputCol="features", numFeatures=_HASHED_FEATURES
+    )
+    model = Propensity(base_rate, hasher, _fit_channels(cases, hasher, seen["examples"]))
+    return replace(model, job_effects=materialize(_job_effects(model.score(cases))))
+
+
+def _job_effects(scored_cases: DataFrame) -> DataFrame:
+    """Per job, the log odds ratio of its smoothed rate to the rate that its channels predict."""
+    expected = F.expr("sum(examples * probability) / sum(examples)")
+    observed = (F.sum("positives") + _PRIOR_EXAMPLES * expected) / (
+        F.sum("examples") + _PRIOR_EXAMPLES
+    )
+    odds_ratio = F.try_divide(observed * (1 - expected), expected * (1 - observed))
+    return scored_cases.groupBy("job_id").agg(F.log(odds_ratio).alias("effect"))
+
+
+def _fit_channels(
+    cases: DataFrame, hasher: FeatureHasher, example_count: int
+) -> LogisticRegressionModel:
+    """The regression, fitted on one weighted row per channel and outcome."""
+    channel = hasher.getInputCols()
+    outcomes = F.expr("stack(2, 1D, positives, 0D, examples - positives) AS (label, weight)")
+    totals = cases.groupBy(*channel).agg(*sums("examples", "positives"))
+    weighted = materialize(totals.select(*channel, outcomes).where("weight > 0"))
     regression = LogisticRegression(
         weightCol="weight",
-        regParam=_PRIOR_PRECISION / seen["examples"],
+        regParam=_PRIOR_PRECISION / example_count,
         standardization=False,
         maxIter=50,
         tol=1e-4,
     )
     # A fresh model's training summary holds the session, which can't be sent to executors.
-    saved = work_folder(examples.sparkSession, "model")
-    regression.fit(hasher.transform(cases)).save(saved)
-    return Propensity(base_rate, hasher, LogisticRegressionModel.load(saved))
+    saved = work_folder(cases.sparkSession, "model")
+    regression.fit(hasher.transform(weighted)).save(saved)
+    return LogisticRegressionModel.load(saved)
 
 
 def _with_bid_band(events: DataFrame) -> DataFrame:
     """Add ``bid_band``: the bid as a category, two bands to each doubling."""
     amount = bid_amount()
-    return events.withColumn("bid_band", F.floor(2 * F.log2(F.when(amount > 0, amount))).cast("string"))
+    band = F.floor(2 * F.log2(F.when(amount > 0, amount)))
+    return events.withColumn("bid_band", band.cast("string"))
 
 
 def labelled_clicks(events: DataFrame, horizon: int = DAY) -> DataFrame:
@@ -113,23 +149,22 @@ def labelled_clicks(events: DataFrame, horizon: int = DAY) -> DataFrame:
 
 
 def score_clicks(events: DataFrame, holdout_start: datetime) -> DataFrame:
-    """Score the clicks from ``holdout_start`` on, learning from those whose outcome was known then."""
+    """Score the clicks from ``holdout_start`` on, learning from those decided by then."""
     start = as_utc(holdout_start)
-    columns = dict.fromkeys([*EVENT_KEY, "uid", "converted", *CLICK_FEATURES])
-    clicks = _with_bid_band(labelled_clicks(events)).select(*columns)
-    known = clicks.where(F.col("ts") < start - timedelta(seconds=DAY))
-    scored = fit_propensity(known, CLICK_FEATURES, "converted").score(clicks.where(F.col("ts") >= start))
-    return scored.select(*EVENT_KEY, "uid", "converted", "probability")
+    clicks = _with_bid_band(labelled_clicks(events))
+    clicks = clicks.select(*EVENT_KEY, "uid", "converted", *CLICK_CHANNEL)
+    decided = clicks.where(F.col("ts") < start - timedelta(seconds=DAY))
+    model = fit_propensity(decided, CLICK_CHANNEL, "converted")
+    return model.score(clicks.where(F.col("ts") >= start)).drop(*CLICK_CHANNEL)
 
 
 def score_applications(events: DataFrame, holdout_start: datetime) -> DataFrame:
     """Score the applications judged from ``holdout_start`` on, learning from earlier verdicts."""
-    columns = dict.fromkeys([*EVENT_KEY, *APPLICATION_FEATURES])
     verdicts = _with_bid_band(events.where(is_kind("qualified", "unqualified"))).select(
-        *columns, is_kind("qualified").alias("is_qualified")
+        *EVENT_KEY, *APPLICATION_CHANNEL, is_kind("qualified").alias("is_qualified")
     )
     is_known = F.col("ts") < as_utc(holdout_start)
-    model = fit_propensity(verdicts.where(is_known), APPLICATION_FEATURES, "is_qualified")
+    model = fit_propensity(verdicts.where(is_known), APPLICATION_CHANNEL, "is_qualified")
     scored = model.score(verdicts.where(~is_known))
     return scored.select(*EVENT_KEY, "publisher_id", "is_qualified", "probability")
 

@@ -36,9 +36,11 @@ _RANKS_PER_PAGE = 1024
 def recommend_jobs(events: DataFrame, n: int = 10) -> DataFrame:
     """For every visitor with a click, the ``n`` best jobs that they haven't clicked."""
     clicks = events.where(is_kind("click") & has_visitor())
-    seen = materialize(lookup(clicks.select("uid", "job_id").distinct(), _topics(clicks), ["job_id"]))
+    pairs = clicks.select("uid", "job_id").distinct()
+    seen = materialize(lookup(pairs, _topics(clicks), ["job_id"]))
     lists, found = materialize_measuring(
-        _ranked_lists(seen), visits=sum_or_zero(F.when(F.col("list") == _ALL_JOBS, F.col("visitors")))
+        _ranked_lists(seen),
+        visits=sum_or_zero(F.when(F.col("list") == _ALL_JOBS, F.col("visitors"))),
     )
     interests = _in_both_lists(seen).groupBy("uid", "list").agg(F.count("*").alias("own_jobs"))
     is_general = F.col("list") == _ALL_JOBS
@@ -47,9 +49,8 @@ def recommend_jobs(events: DataFrame, n: int = 10) -> DataFrame:
     wanted = _ranks_up_to(lookup(interests, visitor_jobs, ["uid"]), f"own_jobs + {n}")
     general = _PRIOR_JOBS * F.col("visitors") / max(found["visits"], 1)
     topical = F.when(is_general, 0.0).otherwise(F.col("own_jobs") * F.col("list_share"))
-    offers = lookup(wanted, lists, ["list", "rank"]).select(
-        "uid", "job_id", ((general + topical) / (F.col("visitor_jobs") + _PRIOR_JOBS)).alias("score")
-    )
+    score = (general + topical) / (F.col("visitor_jobs") + _PRIOR_JOBS)
+    offers = lookup(wanted, lists, ["list", "rank"]).select("uid", "job_id", score.alias("score"))
     candidates = (
         offers.unionByName(seen.select("uid", "job_id"), allowMissingColumns=True)
         .groupBy("uid", "job_id")

@@ -17,7 +17,7 @@ _NEGLIGIBLE_SPREAD = 1e-12
 
 
 def segment_jobs(events: DataFrame, segments: int = 4, min_clicks: int = 10) -> DataFrame:
-    """Cluster the jobs with ``min_clicks`` by k-means on log clicks, mean bid and conversion rate."""
+    """k-means over the jobs with ``min_clicks``, on log clicks, mean bid and conversion rate."""
     axes = {"volume": F.log("clicks"), "price": F.col("mean_bid"), "rate": F.col("conversion_rate")}
     mean_bid = F.coalesce(F.avg(F.when(is_kind("click"), bid_amount())), F.lit(0.0))
     jobs, moments = materialize_measuring(
@@ -35,7 +35,8 @@ def segment_jobs(events: DataFrame, segments: int = 4, min_clicks: int = 10) ->
     scaled = []
     for name, axis in axes.items():
         mean, spread = moments[f"{name}_mean"], moments[f"{name}_spread"]
-        scaled.append((axis - mean) / spread if spread > _NEGLIGIBLE_SPREAD * abs(mean) else F.lit(0.0))
+        varies = spread > _NEGLIGIBLE_SPREAD * abs(mean)
+        scaled.append((axis - mean) / spread if varies else F.lit(0.0))
     points = jobs.withColumn("features", array_to_vector(F.array(*scaled)))
     clustering = KMeans(k=segments, seed=_SEED, maxIter=50, tol=5e-3, predictionCol="segment")
     return clustering.fit(points).transform(points).drop("features")

@@ -29,11 +29,9 @@ def with_companies(rows: DataFrame, dimension: DataFrame) -> DataFrame:
 
 
 def with_listings(rows: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Like `with_companies`, but one copy per dimension row, repeated listings included."""
-    listings = dimension.groupBy("job_id", "company_id").agg(F.count("*").alias("_listings"))
-    copies = F.explode(F.sequence(F.lit(1), F.coalesce("_listings", F.lit(1))))
-    joined = lookup(rows, listings, ["job_id"], "left")
-    return joined.withColumn("listing_no", copies).drop("_listings")
+    """`with_companies`, with the number of dimension rows behind each copy as ``listings``."""
+    listings = dimension.groupBy("job_id", "company_id").agg(F.count("*").alias("listings"))
+    return lookup(rows, listings, ["job_id"], "left").fillna(0, ["listings"])
 
 
 def with_placement_companies(rows: DataFrame, dimension: DataFrame) -> DataFrame:

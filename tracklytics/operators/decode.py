@@ -40,17 +40,18 @@ def with_json_object(rows: DataFrame, name: str, text: Column, object_type: str)
     ``from_json`` ignores whatever follows the first value. So the text is parsed as the sole
     item of an array in an envelope, whose closing checksum is only reached if nothing follows.
     """
-    checksum = F.xxhash64("_text")
+    checksum = F.col("_checksum")
+    summed = rows.withColumn("_text", text).withColumn("_checksum", F.xxhash64("_text"))
     envelope = F.concat(
         F.lit('{"items":['), "_text", F.lit('],"checksum":'), checksum.cast("string"), F.lit("}")
     )
     envelope_type = f"items array<{object_type}>, checksum bigint, unparsed string"
     parsed = with_computed_once(
-        rows.withColumn("_text", text), "_parsed", F.from_json(envelope, envelope_type, _STRICT_JSON)
+        summed, "_parsed", F.from_json(envelope, envelope_type, _STRICT_JSON)
     )
     is_whole = F.expr("_parsed.unparsed IS NULL AND size(_parsed.items) = 1")
     value = F.when(is_whole & (F.col("_parsed.checksum") == checksum), F.get("_parsed.items", 0))
-    return with_computed_once(parsed, name, value).drop("_text", "_parsed")
+    return with_computed_once(parsed, name, value).drop("_text", "_checksum", "_parsed")
 
 
 def decode_records(records: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
@@ -87,7 +88,8 @@ def accepted(decoded: DataFrame) -> DataFrame:
 
 def rejected(decoded: DataFrame) -> DataFrame:
     """The other decoded records, each with its reason and original bytes."""
-    return decoded.where("reason IS NOT NULL").select(*RECORD_KEY, "appended_at", "reason", "payload")
+    rejects = decoded.where("reason IS NOT NULL")
+    return rejects.select(*RECORD_KEY, "appended_at", "reason", "payload")
 
 
 def valid_events(records: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:

@@ -32,7 +32,7 @@ def _with_least(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for undirected edges ``(a, b)``; a component is named by its least node.
+    """``(node, component)`` for undirected edges ``(a, b)``; the least node names a component.
 
     That least node gets no row. This is the alternating star algorithm of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (2014), which halves a chain per iteration.
@@ -44,11 +44,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize(
             _with_least(lowered).selectExpr("IF(b = least, a, b) AS a", "least AS b").distinct()
         )
-        links = _both_ways(edges).groupBy("a").agg(F.count("*").alias("links"), F.min("b").alias("b"))
-        if links.where("b < a AND links > 1").isEmpty():
+        if _are_stars(edges):
             return edges.toDF("node", "component")
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a lesser neighbour has no other."""
+    nodes = _both_ways(edges).groupBy("a").agg(F.count("*").alias("links"), F.min("b").alias("b"))
+    return nodes.where("b < a AND links > 1").isEmpty()
+
+
 def two_core(pairs: DataFrame, left: str, right: str) -> DataFrame:
     """The largest subset of distinct ``pairs`` in which every left and right value occurs twice.
 
@@ -125,6 +130,6 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     for _ in range(iterations):
         passed_on = sum(amount * total for amount, total in zip(reversed(added), totals[1:]))
         added.append((1 - passed_on) / node_count)
-    weight = F.get(F.lit(added[::-1]), "steps")
-    scores = reduce(DataFrame.union, walks).groupBy("node").agg(F.sum(weight * F.col("mass")).alias("score"))
+    score = F.sum(F.get(F.lit(added[::-1]), "steps") * F.col("mass"))
+    scores = reduce(DataFrame.union, walks).groupBy("node").agg(score.alias("score"))
     return nodes.join(scores, "node")

@@ -36,7 +36,10 @@ def hourly_key() -> list[Column]:
 def countable_events(events: DataFrame, *keep: str) -> DataFrame:
     """The events that the facts count: their hourly key, kind and, for clicks, ``amount``."""
     return events.where(is_counted() & F.col("job_id").isNotNull()).select(
-        *hourly_key(), "custom_track", F.when(is_kind("click"), billed_amount()).alias("amount"), *keep
+        *hourly_key(),
+        "custom_track",
+        F.when(is_kind("click"), billed_amount()).alias("amount"),
+        *keep,
     )
 
 

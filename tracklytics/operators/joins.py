@@ -17,6 +17,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     which isn't so when ``table`` was just aggregated by ``keys``. Joining on a hash of the keys
     as well changes no result and guarantees those shuffles.
     """
+    row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
+    if unlike := [key for key in keys if row_types[key] != table_types[key]]:
+        raise TypeError(f"The keys {unlike} must have the same type on both sides.")
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     joined = rows.select("*", key_hash).join(table.select("*", key_hash), [*keys, "_key_hash"], how)
     return joined.drop("_key_hash")

@@ -34,6 +34,11 @@ def keep_last(
     return keep_first(rows, keys, [F.desc(column) for column in order])
 
 
+def any_null(keys: Sequence[str]) -> Column:
+    """Whether any of the key columns is null."""
+    return F.expr(" OR ".join(f"`{name}` IS NULL" for name in keys))
+
+
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that more than one row holds, with their ``row_count``."""
     return rows.groupBy(*keys).agg(F.count("*").alias("row_count")).where("row_count > 1")

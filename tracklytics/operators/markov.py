@@ -72,15 +72,12 @@ def _solve_in_memory(chain: pa.Table) -> pa.Table:
 
 def _solve_distributed(steps: DataFrame) -> DataFrame:
     won = F.when(F.col("succeeds"), F.col("steps"))
-    paths, successes = steps.where("source IS NULL").agg(sum_or_zero("steps"), sum_or_zero(won)).first()
-    inner = steps.where("source IS NOT NULL")
+    starts, inner = steps.where("source IS NULL"), steps.where("source IS NOT NULL")
+    paths, successes = starts.agg(sum_or_zero("steps"), sum_or_zero(won)).first()
     # A successful path ends where it arrives once more often than it leaves.
-    states = materialize(
-        steps.select(F.col("target").alias("state"), F.col("steps").alias("visits"), won.alias("ends"))
-        .union(inner.select("source", F.lit(0), -won))
-        .groupBy("state")
-        .agg(*sums("visits", "ends"))
-    )
+    arrivals = steps.select("target", "steps", won).toDF("state", "visits", "ends")
+    departures = inner.select("source", F.lit(0), -won)
+    states = materialize(arrivals.union(departures).groupBy("state").agg(*sums("visits", "ends")))
     power = lookup(inner, states.withColumnRenamed("state", "source"), ["source"]).selectExpr(
         "source", "target", "steps / visits AS value"
     )
@@ -108,7 +105,8 @@ def _solve_distributed(steps: DataFrame) -> DataFrame:
 
 
 def _product_terms(left: DataFrame, right: DataFrame) -> DataFrame:
-    joined = lookup(left.toDF("source", "via", "first"), right.toDF("via", "target", "second"), ["via"])
+    first, second = left.toDF("source", "via", "first"), right.toDF("via", "target", "second")
+    joined = lookup(first, second, ["via"])
     return joined.selectExpr("source", "target", "first * second AS value")
 
 

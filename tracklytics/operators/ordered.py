@@ -25,8 +25,9 @@ def with_previous(
 ) -> DataFrame:
     """Add ``previous``: the non-null ``value`` of the key's row before, null for its first row."""
     in_slot = Window.partitionBy(*keys, "_slot").orderBy(*order)
+    is_last = F.lead(F.lit(0)).over(in_slot).isNull()
     linked = rows.withColumn("_slot", slot).withColumns(
-        {"previous": F.lag(value).over(in_slot), "_is_last": F.lead(F.lit(0)).over(in_slot).isNull()}
+        {"previous": F.lag(value).over(in_slot), "_is_last": is_last}
     )
     is_first = F.col("previous").isNull()
     across_slots = Window.partitionBy(*keys).orderBy(*order)
@@ -159,13 +160,14 @@ def first_and_next(
             *[F.max(value).alias(name) for name, value in greatest.items()],
         )
     )
+    next_at = F.when(then_at >= first_at, then_at).otherwise(F.col("next_at"))
     return (
         slots.withColumn("first_at", F.min(first_at).over(Window.partitionBy(*keys)))
         .where(first_at.isNotNull())
         .groupBy(*keys)
         .agg(
             F.min(first_at).alias("first_at"),
-            F.min(F.when(then_at >= first_at, then_at).otherwise(F.col("next_at"))).alias("next_at"),
+            F.min(next_at).alias("next_at"),
             *[F.max(name).alias(name) for name in greatest],
         )
     )

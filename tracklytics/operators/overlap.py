@@ -19,7 +19,8 @@ def _with_degree(memberships: DataFrame, heavy_items: int) -> tuple[DataFrame, b
     """Distinct memberships with the member's ``degree`` and ``is_heavy``; and whether any is."""
     distinct = memberships.select("item", "member").distinct()
     degrees = distinct.groupBy("member").agg(F.count("*").alias("degree"))
-    marked = lookup(distinct, degrees, ["member"]).withColumn("is_heavy", F.col("degree") > heavy_items)
+    is_heavy = F.col("degree") > heavy_items
+    marked = lookup(distinct, degrees.withColumn("is_heavy", is_heavy), ["member"])
     edges, found = materialize_measuring(marked, heavy=F.count_if("is_heavy"))
     return edges, found["heavy"] > 0
 
@@ -45,11 +46,12 @@ def _light_overlaps(edges: DataFrame) -> DataFrame:
 def _meetings(edges: DataFrame) -> DataFrame:
     """``(a, b)`` for the items of each member, with one member's work spread over many tasks."""
     salt = F.pmod(F.xxhash64("item"), _PAIRING_SALTS).alias("salt")
-    every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_PAIRING_SALTS - 1))).alias("salt")
+    every_salt = F.expr(f"explode(sequence(0L, {_PAIRING_SALTS - 1}L)) AS salt")
     tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left = edges.select("member", salt, F.col("item").alias("a")).repartition(tasks, "member", "salt")
+    left = edges.select("member", salt, F.col("item").alias("a"))
     right = edges.select("member", every_salt, F.col("item").alias("b"))
-    return left.join(right, ["member", "salt"]).select("a", "b")
+    spread = left.repartition(tasks, "member", "salt")
+    return spread.join(right, ["member", "salt"]).select("a", "b")
 
 
 def _with_both_ends(pairs: DataFrame, items: DataFrame, column: str) -> DataFrame:
@@ -78,7 +80,9 @@ def all_overlaps(memberships: DataFrame, heavy_items: int = HEAVY_MEMBER_ITEMS)
     return _with_jaccard(pairs, edges.groupBy("item").agg(F.count("*").alias("size")))
 
 
-def most_similar(memberships: DataFrame, n: int, heavy_items: int = HEAVY_MEMBER_ITEMS) -> DataFrame:
+def most_similar(
+    memberships: DataFrame, n: int, heavy_items: int = HEAVY_MEMBER_ITEMS
+) -> DataFrame:
     """For each item ``a``, the ``n`` items ``b`` with the best ``jaccard`` that share two members.
 
     Ties go to more ``shared`` members and then to the lesser ``b``. The result is exact, although
@@ -90,7 +94,8 @@ def most_similar(memberships: DataFrame, n: int, heavy_items: int = HEAVY_MEMBER
         F.bit_xor(F.when(F.col("is_heavy"), F.xxhash64(F.lit(seed), "member"))).alias(f"hash{seed}")
         for seed in (1, 2)
     ]
-    items = edges.groupBy("item").agg(F.count("*").alias("size"), F.struct(*heavy_hashes).alias("cohort"))
+    cohort = F.struct(*heavy_hashes).alias("cohort")
+    items = edges.groupBy("item").agg(F.count("*").alias("size"), cohort)
     pairs = _light_overlaps(edges).selectExpr(
         "inline(array(struct(a, b), struct(b AS a, a AS b)))", "shared"
     )
@@ -110,8 +115,9 @@ def _with_heavy_members(pairs: DataFrame, heavy: DataFrame, items: DataFrame, n:
     """
     cohorts = ["cohort_a", "cohort_b"]
     pairs = materialize(_with_both_ends(pairs, items, "cohort"))
-    members = lookup(heavy, items, ["item"]).selectExpr("cohort AS item", "member", "degree")
-    overlaps = materialize(_cohort_overlaps(materialize(members.distinct()), pairs.select(*cohorts)))
+    of_cohorts = lookup(heavy, items, ["item"]).selectExpr("cohort AS item", "member", "degree")
+    members = materialize(of_cohorts.distinct())
+    overlaps = materialize(_cohort_overlaps(members, pairs.select(*cohorts)))
     completed = lookup(pairs, overlaps, cohorts, "left").selectExpr(
         "a", "b", "shared + coalesce(heavy_shared, 0) AS shared"
     )

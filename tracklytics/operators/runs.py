@@ -60,7 +60,7 @@ def equal_value_runs(
 
 
 def _slot_context(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key and hour, what the earlier hours leave behind and where the next run after it starts."""
+    """Per key and hour, what the earlier hours leave behind and where the next run starts."""
     is_change = F.col("place") > 1
     slots = pieces.groupBy(*keys, "slot").agg(
         F.max("slot_rows").alias("slot_rows"),
@@ -72,12 +72,13 @@ def _slot_context(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.min(F.when(is_change, F.col("ts"))).alias("change_ts"),
     )
     forward = Window.partitionBy(*keys).orderBy("slot")
-    later = Window.partitionBy(*keys).orderBy(F.desc("slot")).rowsBetween(Window.unboundedPreceding, -1)
+    backward = Window.partitionBy(*keys).orderBy(F.desc("slot"))
+    later = backward.rowsBetween(Window.unboundedPreceding, -1)
     opens_run = F.expr("value_before IS DISTINCT FROM first_value")
     runs = F.col("changes") + opens_run.cast("long")
-    first_start = F.when(opens_run, F.expr("struct(rows_before + 1 AS place, first_ts AS ts)")).when(
-        F.col("changes") > 0, F.expr("struct(rows_before + change_place AS place, change_ts AS ts)")
-    )
+    first_row = F.expr("struct(rows_before + 1 AS place, first_ts AS ts)")
+    first_change = F.expr("struct(rows_before + change_place AS place, change_ts AS ts)")
+    first_start = F.when(opens_run, first_row).when(F.col("changes") > 0, first_change)
     return slots.withColumns(
         {
             "value_before": F.lag("last_value").over(forward),

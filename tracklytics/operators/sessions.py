@@ -26,11 +26,12 @@ def with_session_no(spans: DataFrame, gap: int) -> DataFrame:
     in_time = Window.partitionBy("uid").orderBy("started_at")
     active_until = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(within(active_until, "started_at", gap), 0).otherwise(1)
-    numbered = spans.withColumn("_opens", opens).withColumn("session_no", F.sum("_opens").over(in_time))
-    return numbered.drop("_opens")
+    marked = spans.withColumn("_opens", opens)
+    return marked.withColumn("session_no", F.sum("_opens").over(in_time)).drop("_opens")
 
 
 def sessionize(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
-    """Add ``session_no``, from 1 per visitor, to the events that have a ``uid``."""
+    """Add ``session_no``, from 1 per visitor; null for an event without a ``uid``."""
     numbers = with_session_no(activity_spans(events, gap), gap).select("uid", "slot", "session_no")
-    return events.withColumn("slot", time_slot("ts", gap)).join(numbers, ["uid", "slot"]).drop("slot")
+    slotted = events.withColumn("slot", time_slot("ts", gap))
+    return slotted.join(numbers, ["uid", "slot"], "left").drop("slot")

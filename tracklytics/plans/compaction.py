@@ -16,7 +16,7 @@ from tracklytics.sources.event_store import EventStore
 
 def store_manifest(store: EventStore, days: Collection[date] | None = None) -> DataFrame:
     """Per ``event_date``, what the files hold. Only compaction removes overwritten rows."""
-    written = store.table.scan(store.table.snapshot().parts_on(days))
+    written = store.table.scan(store.table.manifest().parts_on(days))
     return (
         written.select("event_date", "ts", "job_id", F.input_file_name().alias("file"))
         .groupBy("event_date")

@@ -15,7 +15,7 @@ from tracklytics.operators.hourly import (
     kind_metrics,
     zero_filled,
 )
-from tracklytics.schema import COUNT_COLUMN_OF_KIND, HOURLY_KEY, HOURLY_METRICS
+from tracklytics.schema import COUNT_COLUMN_OF_KIND, HOURLY_KEY
 from tracklytics.sources.dataset import read_events, read_jobs
 
 
@@ -75,7 +75,5 @@ def hourly_company_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_listing_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly metrics once per dimension row of the job: what a plain join would multiply."""
-    metrics = hourly_metrics(read_events(spark, data_dir))
-    listed = with_listings(metrics, read_jobs(spark, data_dir))
-    return listed.select(*HOURLY_METRICS.names, "company_id", "listing_no")
+    """Hourly metrics per company, with how often a plain join to the dimension repeats each row."""
+    return with_listings(hourly_metrics(read_events(spark, data_dir)), read_jobs(spark, data_dir))

@@ -54,7 +54,14 @@ def reject_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the archived records with a bad timestamp into a new store, and list the outcome."""
     store = EventStore(spark, work_folder(spark, "recovered-events"))
     return replay_bad_timestamps(read_records(spark, data_dir), store).select(
-        *RECORD_KEY, "recovered", "event_date", "ts", "ts_text", "job_id", "create_time", "custom_track"
+        *RECORD_KEY,
+        "recovered",
+        "event_date",
+        "ts",
+        "ts_text",
+        "job_id",
+        "create_time",
+        "custom_track",
     )
 
 

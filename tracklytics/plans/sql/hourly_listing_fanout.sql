@@ -1,4 +1,3 @@
-SELECT h.*, company_id, row_number() OVER (
-           PARTITION BY job_id, dates, hours, publisher_id, h.campaign_id, h.group_id, company_id
-       ) AS listing_no
-FROM store_hours h LEFT JOIN job_table USING (job_id)
+SELECT h.*, j.company_id, count(j.job_id) AS listings
+FROM store_hours h LEFT JOIN job_table j ON j.job_id = h.job_id
+GROUP BY ALL

@@ -10,7 +10,7 @@ from tracklytics.functions.times import HOUR, MICROS_PER_SECOND, time_slot, utc_
 from tracklytics.operators.joins import lookup
 from tracklytics.operators.markov import removal_effects
 from tracklytics.operators.ordered import with_look_back, with_previous
-from tracklytics.schema import EVENT_KEY
+from tracklytics.schema import EVENT_KEY, VISITOR_ORDER
 from tracklytics.sources.dataset import read_events
 
 LOOK_BACK_HOURS = 168
@@ -22,7 +22,7 @@ def credit_last_click(events: DataFrame, hours: int = LOOK_BACK_HOURS) -> DataFr
     applications = events.where(is_kind("conversion")).select(*EVENT_KEY, "uid")
     applicants = applications.select(*keys).distinct()
     clicks = lookup(events.where(is_kind("click")), applicants, keys, "left_semi")
-    click = F.struct("ts", "event_date", id_or_unknown("publisher_id"), id_or_unknown("campaign_id"))
+    click = F.struct("ts", "event_date", *map(id_or_unknown, ["publisher_id", "campaign_id"]))
     return with_look_back(applications, clicks, keys, hours * HOUR, latest=click).selectExpr(
         *applications.columns,
         "candidates AS candidate_clicks",
@@ -45,32 +45,39 @@ def credit_all_clicks(events: DataFrame, hours: int = LOOK_BACK_HOURS) -> DataFr
     clicks = timed.where(is_kind("click") & has_visitor()).select(
         "uid", "hour", "at", id_or_unknown("publisher_id")
     )
-    sweep = _touch_changes(clicks, applications.select("uid", "hour").distinct(), hours).unionByName(
-        applications.withColumns({"change": F.lit(0), "applied": F.lit(1)}), allowMissingColumns=True
+    changes = _touch_changes(clicks, applications.select("uid", "hour").distinct(), hours)
+    marks = applications.withColumns({"change": F.lit(0), "applied": F.lit(1)})
+    swept = _swept(changes.unionByName(marks, allowMissingColumns=True))
+
+    change, own = F.col("change"), F.col("own_touches")
+    untouched = F.when(F.col("touches") == 0, F.col("applied"))
+    starts_assisting = (own > 0).cast("int") - (own - change > 0).cast("int")
+    credit = F.coalesce(untouched, change * F.col("later_shares"))
+    assisted = F.coalesce(untouched, starts_assisting * F.col("later_applications"))
+    day = utc_date(F.timestamp_seconds(F.col("hour") * HOUR))
+    return (
+        swept.groupBy(day.alias("dates"), "publisher_id")
+        .agg(F.sum(credit).alias("credit"), F.sum(assisted).alias("assisted_conversions"))
+        .where("assisted_conversions > 0")
     )
+
+
+def _swept(timeline: DataFrame) -> DataFrame:
+    """Add, within each visitor hour, the touches so far and the applications still to come."""
     forward = Window.partitionBy("uid", "hour").orderBy("at")
     backward = Window.partitionBy("uid", "hour").orderBy(F.desc("at"))
-    at_publisher = Window.partitionBy("uid", "hour", "publisher_id").orderBy("at", F.desc("change"))
-    change, applied, own = F.col("change"), F.col("applied"), F.col("own_touches")
-    swept = sweep.withColumn("touches", F.sum(change).over(forward)).withColumns(
+    at_publisher = (
+        Window.partitionBy("uid", "hour", "publisher_id")
+        .orderBy("at", F.desc("change"))
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
+    return timeline.withColumn("touches", F.sum("change").over(forward)).withColumns(
         {
-            "later_shares": F.sum(F.try_divide(applied, "touches")).over(backward),
-            "later_applications": F.sum(applied).over(backward),
-            "own_touches": F.sum(change).over(at_publisher.rowsBetween(Window.unboundedPreceding, 0)),
+            "later_shares": F.sum(F.try_divide("applied", "touches")).over(backward),
+            "later_applications": F.sum("applied").over(backward),
+            "own_touches": F.sum("change").over(at_publisher),
         }
     )
-    untouched = F.when(F.col("touches") == 0, applied)
-    starts_assisting = (own > 0).cast("int") - (own - change > 0).cast("int")
-    return (
-        swept.groupBy(utc_date(F.timestamp_seconds(F.col("hour") * HOUR)).alias("dates"), "publisher_id")
-        .agg(
-            F.sum(F.coalesce(untouched, change * F.col("later_shares"))).alias("credit"),
-            F.sum(F.coalesce(untouched, starts_assisting * F.col("later_applications"))).alias(
-                "assisted_conversions"
-            ),
-        )
-        .where("assisted_conversions > 0")
-    )
 
 
 def _touch_changes(clicks: DataFrame, wanted: DataFrame, hours: int) -> DataFrame:
@@ -87,10 +94,11 @@ def _touch_changes(clicks: DataFrame, wanted: DataFrame, hours: int) -> DataFram
                          struct(hour + {hours} AS hour, at + {reach} + 1 AS at, -1L AS change)))""",
     )
     block = F.floor(F.col("hour") / hours)
-    hourly = clicks.groupBy("uid", block.alias("block"), F.col("hour").alias("clicked"), "publisher_id")
+    clicked = F.col("hour").alias("clicked")
+    hourly = clicks.groupBy("uid", block.alias("block"), clicked, "publisher_id").count()
     openings = (
         wanted.withColumn("block", F.explode(F.array(block - 1, block)))
-        .join(hourly.count(), ["uid", "block"])
+        .join(hourly, ["uid", "block"])
         .where((F.col("hour") - F.col("clicked")).between(1, hours))
         .groupBy("uid", "hour", "publisher_id")
         .agg(F.sum("count").alias("change"))
@@ -106,16 +114,16 @@ def path_steps(events: DataFrame) -> DataFrame:
     application.
     """
     visits = events.where(has_visitor())
-    applied = visits.where(is_kind("conversion")).groupBy("uid").agg(F.min("ts").alias("applied_at"))
+    applications = visits.where(is_kind("conversion"))
+    applied = applications.groupBy("uid").agg(F.min("ts").alias("applied_at"))
     succeeds = F.col("applied_at").isNotNull()
     clicks = (
         lookup(visits.where(is_kind("click")), applied, ["uid"], "left")
         .where(~succeeds | (F.col("ts") <= F.col("applied_at")))
         .select("uid", *EVENT_KEY, id_or_unknown("publisher_id"), succeeds.alias("succeeds"))
     )
-    linked = with_previous(
-        clicks, ["uid"], time_slot("ts", HOUR), ["ts", "job_id", "event_date"], F.col("publisher_id")
-    )
+    slot = time_slot("ts", HOUR)
+    linked = with_previous(clicks, ["uid"], slot, VISITOR_ORDER, F.col("publisher_id"))
     steps = linked.selectExpr("previous AS source", "publisher_id AS target", "succeeds")
     return steps.groupBy(*steps.columns).agg(F.count("*").alias("steps"))
 

@@ -33,7 +33,11 @@ def tag_cube(events: DataFrame) -> DataFrame:
         .groupBy(*[marketing_tag(F.col(tag)).alias(tag) for tag in _CUBE_TAGS], "uid")
         .agg(*clicks_and_conversions(), click_spend().alias("spend"))
         .cube(*_CUBE_TAGS)
-        .agg(*sums("clicks", "conversions"), F.count_distinct("uid").alias("visitors"), *sums("spend"))
+        .agg(
+            *sums("clicks", "conversions"),
+            F.count_distinct("uid").alias("visitors"),
+            *sums("spend"),
+        )
     )
 
 

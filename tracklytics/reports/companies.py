@@ -26,7 +26,8 @@ from tracklytics.sources.dataset import read_events, read_facts, read_jobs
 def daily_totals(facts: DataFrame) -> DataFrame:
     """Each company's clicks, spend, applications and unit costs per date."""
     clicks, conversions, spend = map(sum_or_zero, ["clicks", "conversion", "spend_hour"])
-    qualified, disqualified = map(sum_or_zero, ["qualified_application", "disqualified_application"])
+    qualified = sum_or_zero("qualified_application")
+    disqualified = sum_or_zero("disqualified_application")
     priced_clicks = F.sum(F.when(F.col("bid_set").isNotNull(), F.col("clicks")))
     return (
         facts.where("company_id IS NOT NULL AND dates IS NOT NULL")
@@ -55,7 +56,11 @@ def monthly_subtotals(facts: DataFrame) -> DataFrame:
     measures = {"clicks": "clicks", "conversions": "conversion", "spend": "spend_hour"}
     jobs = (
         facts.where("company_id IS NOT NULL AND dates IS NOT NULL")
-        .groupBy(F.trunc("dates", "month").alias("month_start"), "company_id", *map(id_or_unknown, levels))
+        .groupBy(
+            F.trunc("dates", "month").alias("month_start"),
+            "company_id",
+            *map(id_or_unknown, levels),
+        )
         .agg(*[sum_or_zero(column).alias(name) for name, column in measures.items()])
     )
     subtotals = [owner + levels[:depth] for depth in range(len(levels) + 1)]
@@ -116,7 +121,12 @@ def verdict_waits(events: DataFrame, dimension: DataFrame) -> DataFrame:
         sum_or_zero(F.when(F.col("wait").isNull(), F.col("weight"))).alias("pending"),
         F.max("wait").alias("max_seconds"),
     ).selectExpr(
-        "company_id", "row_count AS applications", "pending", "p50_seconds", "p90_seconds", "max_seconds"
+        "company_id",
+        "row_count AS applications",
+        "pending",
+        "p50_seconds",
+        "p90_seconds",
+        "max_seconds",
     )
 
 

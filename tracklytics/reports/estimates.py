@@ -34,10 +34,11 @@ def _visitor_sketch() -> Column:
 
 def weekly_reach(events: DataFrame) -> DataFrame:
     """Exact clicks and estimated distinct visitors per campaign and week."""
+    visitors = F.hll_sketch_estimate(_visitor_sketch())
     return (
         events.where(is_kind("click"))
         .groupBy(id_or_unknown("campaign_id"), utc_week("ts").alias("week_start"))
-        .agg(F.count("*").alias("clicks"), F.hll_sketch_estimate(_visitor_sketch()).alias("visitors"))
+        .agg(F.count("*").alias("clicks"), visitors.alias("visitors"))
     )
 
 

@@ -25,7 +25,7 @@ def jobs_with_like_audiences(events: DataFrame, n: int = 5) -> DataFrame:
 
 
 def navigation_rank(events: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """PageRank of the clicked jobs, over visitors' moves from one job to the next within a visit."""
+    """PageRank of the clicked jobs, over visitors' moves from job to job within a visit."""
     clicks = events.where(is_kind("click") & has_visitor())
     job, previous = F.col("job_id"), F.col("previous")
     # Clicks that are no move stay under a null source, so this table also lists every node.

@@ -20,7 +20,8 @@ from tracklytics.sources.dataset import read_events
 
 def weekly_scorecard(events: DataFrame) -> DataFrame:
     """Reach, cost and applicant quality per publisher and week."""
-    week_before = Window.partitionBy("publisher_id").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    by_week = Window.partitionBy("publisher_id").orderBy(F.unix_date("week_start"))
+    week_before = by_week.rangeBetween(-7, -7)
     week_clicks = F.sum("clicks").over(Window.partitionBy("week_start"))
     return (
         events.where(is_counted())
@@ -43,7 +44,9 @@ def weekly_scorecard(events: DataFrame) -> DataFrame:
     )
 
 
-def click_spikes(events: DataFrame, factor: int = 3, min_clicks: int = 5, min_days: int = 3) -> DataFrame:
+def click_spikes(
+    events: DataFrame, factor: int = 3, min_clicks: int = 5, min_days: int = 3
+) -> DataFrame:
     """Hours with over ``factor`` times a publisher's usual clicks at that hour of the day.
 
     "Usual" is the mean over those of the seven dates before on which the publisher had any click.
@@ -53,12 +56,17 @@ def click_spikes(events: DataFrame, factor: int = 3, min_clicks: int = 5, min_da
         return Window.partitionBy(*keys).orderBy(F.unix_date("dates")).rangeBetween(-7, -1)
 
     clicks, days, baseline = F.col("clicks"), F.col("baseline_days"), F.col("baseline_clicks")
+    active_days = F.collect_set("dates").over(week_before("publisher_id"))
     same_hour = F.sum(clicks).over(week_before("publisher_id", "hours"))
     return (
         events.where(is_kind("click"))
-        .groupBy(id_or_unknown("publisher_id"), utc_date("ts").alias("dates"), utc_hour("ts").alias("hours"))
+        .groupBy(
+            id_or_unknown("publisher_id"),
+            utc_date("ts").alias("dates"),
+            utc_hour("ts").alias("hours"),
+        )
         .agg(F.count("*").alias("clicks"))
-        .withColumn("baseline_days", F.size(F.collect_set("dates").over(week_before("publisher_id"))))
+        .withColumn("baseline_days", F.size(active_days))
         .withColumn("baseline_clicks", F.coalesce(same_hour, F.lit(0)))
         .where((clicks >= min_clicks) & (days >= min_days) & (clicks * days > factor * baseline))
         .withColumn("expected_clicks", F.try_divide(baseline, days))
@@ -67,7 +75,8 @@ def click_spikes(events: DataFrame, factor: int = 3, min_clicks: int = 5, min_da
 
 def audience_overlap(events: DataFrame) -> DataFrame:
     """For each two publishers with a clicking visitor in common, the size of that overlap."""
-    audiences = events.where(is_kind("click") & has_visitor()).select(id_or_unknown("publisher_id"), "uid")
+    clicks = events.where(is_kind("click") & has_visitor())
+    audiences = clicks.select(id_or_unknown("publisher_id"), "uid")
     return all_overlaps(audiences.toDF("item", "member")).selectExpr(
         "a AS publisher_a",
         "b AS publisher_b",

@@ -24,7 +24,11 @@ def spend_pacing(events: DataFrame) -> DataFrame:
     """24 rows for each campaign and date with a click: hourly spend, and its running share."""
     hourly = (
         events.where(is_kind("click"))
-        .groupBy(id_or_unknown("campaign_id"), utc_date("ts").alias("dates"), utc_hour("ts").alias("hours"))
+        .groupBy(
+            id_or_unknown("campaign_id"),
+            utc_date("ts").alias("dates"),
+            utc_hour("ts").alias("hours"),
+        )
         .agg(F.struct(F.count("*").alias("clicks"), click_spend().alias("spend")).alias("totals"))
     )
     day = Window.partitionBy("campaign_id", "dates").orderBy("hours")
@@ -42,7 +46,10 @@ def spend_pacing(events: DataFrame) -> DataFrame:
             "nvl(by_hour[hours].spend, 0) AS spend",
         )
         .withColumns(
-            {"running_spend": running, "day_share": F.try_divide(running, F.sum("spend").over(whole_day))}
+            {
+                "running_spend": running,
+                "day_share": F.try_divide(running, F.sum("spend").over(whole_day)),
+            }
         )
     )
 
@@ -64,7 +71,9 @@ def bid_periods(events: DataFrame) -> DataFrame:
     """The periods in which a job paid one bid at a publisher. Unusable bids don't end a period."""
     bids = (
         events.where(is_kind("click"))
-        .select("job_id", id_or_unknown("publisher_id"), "ts", "event_date", bid_amount().alias("bid"))
+        .select(
+            "job_id", id_or_unknown("publisher_id"), "ts", "event_date", bid_amount().alias("bid")
+        )
         .where("bid IS NOT NULL")
     )
     return equal_value_runs(bids, ["job_id", "publisher_id"], ["event_date"], "bid").selectExpr(
@@ -80,9 +89,11 @@ def bid_periods(events: DataFrame) -> DataFrame:
 
 
 def repeat_clicks(events: DataFrame, within_seconds: int = MINUTE) -> DataFrame:
-    """Daily clicks and spend, split into quick repeats by the same visitor on a job and the rest."""
+    """Daily clicks and spend, split into a visitor's quick repeats on a job and the rest."""
     clicks = events.where(is_kind("click")).withColumn("amount", bid_amount())
-    linked = with_recent_previous(clicks, ["uid", "job_id"], within_seconds, ["event_date"], F.col("ts"))
+    linked = with_recent_previous(
+        clicks, ["uid", "job_id"], within_seconds, ["event_date"], F.col("ts")
+    )
     is_repeat = has_visitor() & F.col("previous").isNotNull()
     return linked.groupBy(
         utc_date("ts").alias("dates"), id_or_unknown("campaign_id"), id_or_unknown("publisher_id")

@@ -10,10 +10,9 @@ from tracklytics.functions.numbers import sums
 from tracklytics.functions.times import utc_week
 from tracklytics.operators.ordered import first_and_next
 from tracklytics.operators.sessions import SESSION_GAP, sessionize
+from tracklytics.schema import VISITOR_ORDER
 from tracklytics.sources.dataset import read_events
 
-_VISITOR_ORDER = ("ts", "job_id", "event_date")
-
 
 def describe_sessions(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """One row per visit, which ends after a pause of more than ``gap`` seconds."""
@@ -21,7 +20,7 @@ def describe_sessions(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
         sessionize(events.where(has_visitor()), gap)
         .groupBy("uid", "session_no", "job_id")
         .agg(
-            F.min(F.struct(*_VISITOR_ORDER, "publisher_id")).alias("first"),
+            F.min(F.struct(*VISITOR_ORDER, "publisher_id")).alias("first"),
             F.max("ts").alias("ts"),
             F.count("*").alias("event_count"),
             *clicks_and_conversions(),
@@ -63,7 +62,7 @@ def funnel_by_job(events: DataFrame) -> DataFrame:
 
 def retention_cohorts(events: DataFrame) -> DataFrame:
     """Per week and publisher of the first click, the visitors who click again in later weeks."""
-    first_click = F.struct(*_VISITOR_ORDER, id_or_unknown("publisher_id"))
+    first_click = F.struct(*VISITOR_ORDER, id_or_unknown("publisher_id"))
     cohort_week = utc_week("first.ts")
     # Every member is active in the first week, so that week's count is the greatest.
     cohort_size = F.max("active_visitors").over(Window.partitionBy("cohort_week", "publisher_id"))

@@ -31,6 +31,7 @@ FALLBACK_WATERMARK = datetime(1998, 1, 1, 23, 59, 59, tzinfo=timezone.utc)
 EVENT_KEY = ("event_date", "ts", "job_id")
 RECORD_KEY = ("partition_no", "record_offset")
 ARRIVAL_ORDER = ("appended_at", *RECORD_KEY)
+VISITOR_ORDER = ("ts", "job_id", "event_date")
 PLACEMENT = ("publisher_id", "campaign_id", "group_id")
 HOURLY_KEY = ("job_id", "dates", "hours", *PLACEMENT)
 FACT_KEY = (*HOURLY_KEY, "company_id", "sources")
@@ -38,7 +39,7 @@ COUNTS = tuple(COUNT_COLUMN_OF_KIND.values())
 MEASURES = ("bid_set", "spend_hour", *COUNTS)
 
 TEXT, INT, LONG, DOUBLE = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType()
-DATE, TIMESTAMP, BINARY = T.DateType(), T.TimestampType(), T.BinaryType()
+DATE, TIMESTAMP, BINARY, BOOLEAN = T.DateType(), T.TimestampType(), T.BinaryType(), T.BooleanType()
 
 
 def struct_of(*bases: T.StructType, **columns: T.DataType) -> T.StructType:
@@ -47,9 +48,8 @@ def struct_of(*bases: T.StructType, **columns: T.DataType) -> T.StructType:
     return T.StructType(inherited + [T.StructField(name, kind) for name, kind in columns.items()])
 
 
-TOPIC_RECORD = struct_of(
-    partition_no=LONG, record_offset=LONG, appended_at=TIMESTAMP, payload=BINARY
-)
+RECORD_POSITION = struct_of(appended_at=TIMESTAMP, partition_no=LONG, record_offset=LONG)
+TOPIC_RECORD = struct_of(RECORD_POSITION, payload=BINARY)
 EVENT = struct_of(event_date=DATE, ts=TIMESTAMP, **dict.fromkeys(TEXT_FIELDS, TEXT))
 STORED_EVENT = struct_of(EVENT, written_at=TIMESTAMP)
 JOB_DIMENSION = struct_of(job_id=TEXT, group_id=TEXT, campaign_id=TEXT, company_id=TEXT)

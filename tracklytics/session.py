@@ -49,11 +49,16 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` in memory or on disk for the length of a ``with`` block."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+    """Keep ``rows`` in memory or on disk for the length of a ``with`` block.
+
+    They are read only a few times, so compressing them would cost more than it saves.
+    """
+    uncompressed = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+    with using_settings(rows.sparkSession, uncompressed):
+        try:
+            yield rows.persist()
+        finally:
+            rows.unpersist()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -1,20 +1,21 @@
-"""SQL databases over JDBC: the connection, and the job dimension kept in one."""
+"""A SQL database over JDBC. Rows travel between executors and the database, in parallel."""
 
 from __future__ import annotations
 
 import re
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tracklytics.schema import JOB_DIMENSION
+from tracklytics.sources.dialects import DIALECTS, Dialect, TableLayout
 
 SETTINGS_PREFIX = "spark.tracklytics.jdbc."
-SHARD_COLUMN = "shard"
+DEFAULT_CONNECTIONS = 8
 
 _ROWS_PER_BATCH = 10_000
 
@@ -30,26 +31,30 @@ def checked_name(name: str) -> str:
 class Database:
     """A JDBC connection. ``properties`` holds ``user``, ``password`` and the like.
 
-    Rows always travel between executors and the database, over at most ``connections`` at once.
+    At most ``connections`` tasks use the database at once.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
+    connections: int = DEFAULT_CONNECTIONS
 
     @classmethod
     def from_settings(cls, spark: SparkSession, url: str | None = None) -> Database:
-        """The database named by ``spark.tracklytics.jdbc.url``, or else an `embedded` one.
+        """The database at ``url`` or ``spark.tracklytics.jdbc.url``, or else an `embedded` one.
 
         Connection properties come from the settings with the same prefix.
         """
-        url = url or spark.conf.get(f"{SETTINGS_PREFIX}url", None)
+
+        def setting(name: str) -> str | None:
+            return spark.conf.get(SETTINGS_PREFIX + name, None)
+
+        url = url or setting("url")
         if url is None:
             return cls.embedded(spark)
-        given = {n: spark.conf.get(SETTINGS_PREFIX + n, None) for n in ("user", "password", "driver")}
+        given = {name: setting(name) for name in ("user", "password", "driver")}
         properties = {name: value for name, value in given.items() if value is not None}
-        return cls(spark, url, properties, int(spark.conf.get(f"{SETTINGS_PREFIX}connections", "8")))
+        return cls(spark, url, properties, int(setting("connections") or DEFAULT_CONNECTIONS))
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
@@ -58,29 +63,60 @@ class Database:
             raise RuntimeError(
                 f"Executors can't reach an embedded database. Set {SETTINGS_PREFIX}url."
             )
+        # Derby would otherwise leave a log file in the working directory.
         spark._jvm.java.lang.System.setProperty(
             "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
         )
         return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=2)
 
     @property
-    def product(self) -> str:
-        """The kind of database, such as ``mysql`` or ``derby``."""
-        return self.url.split(":")[1]
-
-    def read(self, table: str, **options: str) -> DataFrame:
-        """A table or an aliased subquery. ``options`` go to Spark's JDBC source."""
-        reader = self.spark.read.format("jdbc").options(url=self.url, dbtable=table)
-        return reader.options(**{"fetchsize": _ROWS_PER_BATCH, **self.properties, **options}).load()
+    def dialect(self) -> Dialect:
+        """The statements that write to this database. Reading works with any JDBC source."""
+        product = self.url.split(":")[1]
+        if product not in DIALECTS:
+            raise ValueError(f"Only {sorted(DIALECTS)} databases can be written, not {product}.")
+        return DIALECTS[product]
+
+    def read(self, table: str, split_by: str | None = None) -> DataFrame:
+        """A table or an aliased subquery; in parallel ranges of an integer column, if named."""
+        options = {"url": self.url, "dbtable": table, "fetchsize": _ROWS_PER_BATCH}
+        if split_by is not None:
+            column = checked_name(split_by)
+            least, greatest = self._numbers(f"SELECT MIN({column}), MAX({column}) FROM {table}")
+            options |= {
+                "partitionColumn": column,
+                "lowerBound": least,
+                "upperBound": greatest + 1,
+                "numPartitions": self.connections,
+            }
+        return self.spark.read.format("jdbc").options(**options, **self.properties).load()
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Insert ``rows`` in parallel. A task that is run again may insert its rows twice."""
         writer = rows.write.options(numPartitions=self.connections, batchsize=_ROWS_PER_BATCH)
         writer.jdbc(self.url, checked_name(table), "append", dict(self.properties))
 
+    @contextmanager
+    def staged(self, rows: DataFrame, layout: TableLayout) -> Iterator[str]:
+        """Copy ``rows`` into a temporary table, and yield a subquery that gives each row once.
+
+        ``rows`` has the layout's columns and a ``row_no`` that tells equal rows apart. So the rows
+        that a task inserted again after its executor was lost can be left out.
+        """
+        dialect, table = self.dialect, f"staging_{uuid.uuid4().hex}"
+        types = [f"{col.name} {dialect.staging_type(col, layout)}" for col in layout.schema]
+        columns = ", ".join(dialect.from_staging(col, layout) for col in layout.schema)
+        self.execute(f"CREATE TABLE {table} ({', '.join(types)}, row_no BIGINT)")
+        try:
+            self.append(rows.select(*layout.schema.names, "row_no"), table)
+            has_repeats = self._numbers(f"SELECT COUNT(*) FROM {table}") != [rows.count()]
+            yield f"(SELECT {'DISTINCT' if has_repeats else 'ALL'} {columns}, row_no FROM {table})"
+        finally:
+            self.execute(f"DROP TABLE {table}")
+
     def has_table(self, table: str) -> bool:
         """Whether the table exists."""
-        with self._connection() as connection:
+        with self._transaction() as connection:
             catalog = connection.getMetaData()
             if catalog.storesUpperCaseIdentifiers():
                 table = table.upper()
@@ -92,23 +128,22 @@ class Database:
                     return True
             return False
 
-    def numbers(self, query: str) -> list[int]:
-        """The whole numbers in the single row of an aggregate query, with 0 for null."""
-        with self._connection() as connection:
-            row = connection.createStatement().executeQuery(query)
-            row.next()
-            return [row.getLong(n + 1) for n in range(row.getMetaData().getColumnCount())]
-
     def execute(self, *statements: str) -> None:
         """Run ``statements`` as one transaction."""
-        with self._connection() as connection:
+        with self._transaction() as connection:
             runner = connection.createStatement()
             for statement in statements:
                 runner.execute(statement)
-            connection.commit()
+
+    def _numbers(self, query: str) -> list[int]:
+        """The whole numbers in the single row of an aggregate query, with 0 for null."""
+        with self._transaction() as connection:
+            row = connection.createStatement().executeQuery(query)
+            row.next()
+            return [row.getLong(n + 1) for n in range(row.getMetaData().getColumnCount())]
 
     @contextmanager
-    def _connection(self) -> Iterator:
+    def _transaction(self) -> Iterator[JavaObject]:
         jvm = self.spark._jvm
         properties = jvm.java.util.Properties()
         for name, value in self.properties.items():
@@ -116,93 +151,13 @@ class Database:
                 jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(value)
             else:
                 properties.setProperty(name, value)
-        connection = jvm.java.sql.DriverManager.getConnection(self.url, properties)
-        try:
+        with closing(jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
             connection.setAutoCommit(False)
-            yield connection
-        finally:
-            connection.rollback()
-            connection.close()
-
-
-def read_dimension(database: Database, table: str, **options: str) -> DataFrame:
-    """The four columns of the job dimension, as text; no other column leaves the database.
-
-    Pass Spark's ``partitionColumn`` options to read over several connections.
-    """
-    columns = [F.col(name).cast("string").alias(name) for name in JOB_DIMENSION.names]
-    return database.read(checked_name(table), **options).select(*columns)
-
-
-def export_dimension(dimension: DataFrame, database: Database, table: str) -> dict[str, str]:
-    """Copy the job dimension into a new table. Returns the options to read it in parallel.
-
-    Rows get a number that tells equal listings apart, so that rows which a repeated task has
-    inserted twice can be told from real repeats and left out.
-    """
-    names, shards = JOB_DIMENSION.names, database.connections
-    numbered = (
-        dimension.groupBy(*names)
-        .agg(F.count("*").alias("copies"))
-        .select(
-            *names,
-            F.pmod(F.hash(*names), shards).alias(SHARD_COLUMN),
-            F.explode(F.sequence(F.lit(1), "copies")).alias("copy_no"),
-        )
-    )
-    text_type = "VARCHAR(32672)" if database.product == "derby" else "TEXT"
-    types = {**dict.fromkeys(names, exact_text(database, text_type)), SHARD_COLUMN: "INTEGER"}
-    database.execute(f"CREATE TABLE {checked_name(table)} ({column_list(types)})")
-    with staged_in_database(database, numbered, {**types, "copy_no": "BIGINT"}) as staged:
-        columns = ", ".join(types)
-        database.execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staged}")
-    return {
-        "partitionColumn": SHARD_COLUMN,
-        "lowerBound": "0",
-        "upperBound": str(shards),
-        "numPartitions": str(shards),
-    }
-
-
-def exact_text(database: Database, sql_type: str) -> str:
-    """A text type that tells case and accents apart, which MySQL's default collation doesn't."""
-    return f"{sql_type} COLLATE utf8mb4_0900_bin" if database.product == "mysql" else sql_type
-
-
-def column_list(types: Mapping[str, str]) -> str:
-    """Column definitions for ``CREATE TABLE``."""
-    return ", ".join(f"{name} {sql_type}" for name, sql_type in types.items())
-
-
-@contextmanager
-def staged_in_database(
-    database: Database, rows: DataFrame, types: Mapping[str, str]
-) -> Iterator[str]:
-    """Copy distinct ``rows`` into a temporary table that holds each once, and yield its name.
-
-    Beside the columns in ``types`` the table has ``text_lengths``, the lengths of all text values
-    of the row. It keeps texts apart that differ only in trailing spaces, which standard SQL treats
-    as equal. It also marks null texts, which Spark can't bind to VARCHAR on every database.
-    """
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    lengths = [F.expr(f"coalesce(lpad(length({name}), 5, '0'), '-----')") for name in texts]
-    restore_nulls = ", ".join(
-        f"{name} = CASE WHEN SUBSTR(text_lengths, {5 * place + 1}, 1) <> '-' THEN {name} END"
-        for place, name in enumerate(texts)
-    )
-    with ExitStack() as cleanup:
-
-        def temporary_table() -> str:
-            name = f"staging_{uuid.uuid4().hex}"
-            database.execute(f"CREATE TABLE {name} ({column_list(types)}, text_lengths VARCHAR(50))")
-            cleanup.callback(database.execute, f"DROP TABLE {name}")
-            return name
-
-        table = temporary_table()
-        database.append(rows.withColumn("text_lengths", F.concat(*lengths)).fillna(""), table)
-        # A task that is lost after its commit runs again, and inserts its rows a second time.
-        if database.numbers(f"SELECT COUNT(*) FROM {table}") != [rows.count()]:
-            with_repeats, table = table, temporary_table()
-            database.execute(f"INSERT INTO {table} SELECT DISTINCT * FROM {with_repeats}")
-        database.execute(f"UPDATE {table} SET {restore_nulls} WHERE text_lengths LIKE '%-%'")
-        yield table
+            try:
+                yield connection
+                connection.commit()
+            except BaseException:
+                # A broken connection can't roll back, which must not hide the first error.
+                with suppress(Py4JJavaError):
+                    connection.rollback()
+                raise

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from abc import ABC, abstractmethod
+from bisect import bisect_left, bisect_right
 from collections.abc import Collection, Sequence
 from datetime import date, datetime
 from functools import partial
@@ -10,23 +11,33 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklytics.functions.times import DAY, as_utc, time_slot, to_micros, unix_day, utc_date
+from tracklytics.functions.times import (
+    DAY,
+    as_utc,
+    is_one_of_dates,
+    time_slot,
+    to_micros,
+    unix_day,
+    utc_date,
+)
 from tracklytics.operators.keyed import assert_unique, keep_last
 from tracklytics.schema import (
     ARRIVAL_ORDER,
     EVENT,
     EVENT_KEY,
-    LONG,
+    RECORD_POSITION,
     STORED_EVENT,
-    TIMESTAMP,
     struct_of,
 )
-from tracklytics.sources.table import Part, Table
+from tracklytics.sources.manifest import Manifests, Part
+from tracklytics.sources.table import Progress, Table
 
 CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
+# With this key, different events of one job in one instant don't overwrite each other.
+KEY_WITH_EVENT_ID = (*EVENT_KEY, "create_time")
 
 # Beside each event lies the position of the record that it came from; null for imported events.
-_ROW = struct_of(STORED_EVENT, appended_at=TIMESTAMP, partition_no=LONG, record_offset=LONG)
+_ROW = struct_of(STORED_EVENT, RECORD_POSITION)
 _MAX_PUSHED_RANGES = 32
 
 
@@ -40,20 +51,17 @@ def _ts_on_dates(days: Collection[date]) -> Column:
         starts, ends, listed = starts[:1], ends[-1:], time_slot("ts", DAY).isin(numbers)
     ranges = [
         f"ts >= timestamp_seconds({start * DAY}) AND ts < timestamp_seconds({end * DAY})"
-        for start, end in zip(starts, ends)
+        for start, end in zip(starts, ends, strict=True)
     ]
     return F.expr(" OR ".join(ranges) or "false") & listed
 
 
-class EventSource:
-    """Events in any DataFrame, with the selections that the loads make."""
-
-    def __init__(self, events: DataFrame):
-        self._events = events
+class EventSource(ABC):
+    """Stored events, with the selections that the loads make."""
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """All events."""
-        return self._events
 
     def after(self, moment: datetime) -> DataFrame:
         """The events that happened strictly after ``moment``, by the sender's clock."""
@@ -70,17 +78,28 @@ class EventSource:
 
     def as_of(self, moment: datetime) -> EventSource:
         """The events that had been received by ``moment``."""
-        return EventSource(self.read().where(F.col("written_at") <= as_utc(moment)))
+        return EventFrame(self.read().where(F.col("written_at") <= as_utc(moment)))
+
+
+class EventFrame(EventSource):
+    """The events of any DataFrame."""
+
+    def __init__(self, events: DataFrame):
+        self._events = events
+
+    def read(self) -> DataFrame:
+        """All events."""
+        return self._events
 
 
 class EventStore(EventSource):
     """The store as a keyed Parquet table, partitioned by ``event_date``, sorted by time and job.
 
-    Under the default ``key``, different events of one job in one instant overwrite each other.
-    Add ``create_time`` to it to keep them all.
+    ``key`` defaults to that of the existing store, and for a new one to `EVENT_KEY`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = EVENT_KEY):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] | None = None):
+        key = key or Manifests(spark, path).latest().key or EVENT_KEY
         if not set(EVENT_KEY) <= set(key):
             raise ValueError(f"The store's key must include {EVENT_KEY}.")
         self.table = Table(
@@ -91,8 +110,9 @@ class EventStore(EventSource):
             sort_by=("ts", "job_id"),
             key=key,
             merge=partial(keep_last, keys=key, order=(*ARRIVAL_ORDER, "written_at")),
-            stats={
+            summary={
                 "last_written": F.max(F.unix_micros("written_at")),
+                # event_date is the date as the sender wrote it, so it can be off the UTC date.
                 "days_off": F.max(F.abs(F.datediff("event_date", utc_date("ts")))),
             },
         )
@@ -104,63 +124,59 @@ class EventStore(EventSource):
     def after(self, moment: datetime) -> DataFrame:
         """As in `EventSource`, opening only the partitions that can hold such events."""
         first_day = as_utc(moment).toordinal()
-        parts = [part for part in self.table.snapshot().parts if _day_span(part)[1] >= first_day]
-        return EventSource(self.table.read(parts)).after(moment)
+        parts = self.table.manifest().parts
+        parts = [part for part in parts if part.day_no + part.summary["days_off"] >= first_day]
+        return EventFrame(self.table.read(parts)).after(moment)
 
     def on_dates(self, days: Collection[date]) -> DataFrame:
         """As in `EventSource`, opening only the partitions that can hold such events."""
         wanted = sorted(day.toordinal() for day in days)
 
         def overlaps(part: Part) -> bool:
-            first, last = _day_span(part)
-            return bisect_left(wanted, first) < bisect_left(wanted, last + 1)
+            off = part.summary["days_off"]
+            return bisect_left(wanted, part.day_no - off) < bisect_right(wanted, part.day_no + off)
 
-        parts = [part for part in self.table.snapshot().parts if overlaps(part)]
-        return EventSource(self.table.read(parts)).on_dates(days)
+        parts = [part for part in self.table.manifest().parts if overlaps(part)]
+        return EventFrame(self.table.read(parts)).on_dates(days)
 
     def times_written_after(self, moment: datetime | None) -> DataFrame:
         """As in `EventSource`, opening only the files written since, and without merging them."""
-        parts = self.table.snapshot().parts
+        parts = self.table.manifest().parts
         if moment is not None:
-            parts = [part for part in parts if part.stats["last_written"] > to_micros(moment)]
-        return EventSource(self.table.scan(parts)).times_written_after(moment)
+            parts = [part for part in parts if part.summary["last_written"] > to_micros(moment)]
+        return EventFrame(self.table.scan(parts)).times_written_after(moment)
 
     def import_events(self, events: DataFrame) -> int:
         """Fill the store from a dump of stored events, which has one row per key."""
         return self.table.overwrite(events)
 
-    def upsert(self, events: DataFrame, progress: dict[str, int] | None = None) -> int:
+    def upsert(self, events: DataFrame, progress: Progress | None = None) -> None:
         """Write decoded records; of those with one key, the last in the topic wins whole.
 
         The winner is decided by topic position, so neither the order of upserts nor repeating
         one changes the store. ``progress`` names a micro-batch, which is written at most once.
         """
-        return self.table.append(events.withColumn("written_at", F.current_timestamp()), progress)
+        self.table.append(events.withColumn("written_at", F.current_timestamp()), progress)
 
-    def compact(self, days: Collection[date] | None = None, source: DataFrame | None = None) -> None:
-        """Rewrite the store, or some ``event_date`` partitions, as files of disjoint key ranges.
+    def compact(
+        self, days: Collection[date] | None = None, source: DataFrame | None = None
+    ) -> None:
+        """Rewrite the store, or some ``event_date`` partitions, as large files in key order.
 
         The rows come from ``source`` if that is given, which converts a store kept in another
         layout. The new files only replace the old ones once their key has proved unique.
         """
-        old = self.table.snapshot().parts_on(days)
+        old = self.table.manifest().parts_on(days)
         rows = self.table.read(old) if source is None else source
-        staged = self.table.stage(rows, disjoint_files=True)
+        if days is not None:
+            rows = rows.where(is_one_of_dates("event_date", days))
+        staged = self.table.stage(rows)
         assert_unique(self.table.scan(staged.parts), self.table.key)
         self.table.commit(add=staged.parts, remove=old)
 
 
-def _day_span(part: Part) -> tuple[int, int]:
-    """Bounds on the UTC dates of a part's events, which can differ from the date as written."""
-    day = date.fromisoformat(part.partition).toordinal()
-    return day - part.stats["days_off"], day + part.stats["days_off"]
-
-
 class ConnectorStore(EventSource):
-    """A store behind a Spark connector whose appends upsert on the key, as Cassandra's do.
-
-    Such a table has no ``written_at``, so it serves the watermark load and backfills only.
-    """
+    """A store behind a Spark connector whose appends upsert on the key, as Cassandra's do."""
 
     def __init__(self, spark: SparkSession, data_format: str = CASSANDRA_FORMAT, **options: str):
         self._spark, self._format, self._options = spark, data_format, options
@@ -169,14 +185,18 @@ class ConnectorStore(EventSource):
         """All events."""
         return self._spark.read.format(self._format).options(**self._options).load()
 
-    def upsert(self, events: DataFrame, progress: dict[str, int] | None = None) -> None:
+    def times_written_after(self, moment: datetime | None) -> DataFrame:
+        """Not available: such a table doesn't say when it received a row."""
+        raise ValueError("This store has no written_at. Use the watermark load or a backfill.")
+
+    def upsert(self, events: DataFrame, progress: Progress | None = None) -> None:
         """Write the last record of each key. Repeats are harmless, so ``progress`` isn't kept."""
         latest = keep_last(events, EVENT_KEY, ARRIVAL_ORDER).to(EVENT)
         latest.write.format(self._format).options(**self._options).mode("append").save()
 
 
-def open_store(spark: SparkSession, path: str, key: Sequence[str] = EVENT_KEY) -> EventSource:
+def open_store(spark: SparkSession, path: str) -> EventSource:
     """The events at ``path``: an `EventStore`, or else plain Parquet in the store's schema."""
     if Table.is_at(spark, path):
-        return EventStore(spark, path, key)
-    return EventSource(spark.read.schema(STORED_EVENT).parquet(path))
+        return EventStore(spark, path)
+    return EventFrame(spark.read.schema(STORED_EVENT).parquet(path))

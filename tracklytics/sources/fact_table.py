@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection
 from datetime import date, datetime
 from typing import Protocol
 
@@ -12,12 +12,13 @@ from pyspark.sql.types import StructType
 
 from tracklytics.functions.times import from_micros
 from tracklytics.operators.joins import join_nulls_equal
+from tracklytics.operators.keyed import keep_last
 from tracklytics.schema import FACT, FACT_KEY, NUMBERED_FACT
-from tracklytics.sources.table import Part, Snapshot, Staged, Table
+from tracklytics.sources.table import Progress, Table
 
 
 class FactSink(Protocol):
-    """What the watermark load needs of a fact table, wherever that is kept."""
+    """What an upsert needs of a fact table, wherever that is kept."""
 
     def create(self) -> None:
         """Create the table with its declared schema and key, unless it exists."""
@@ -25,8 +26,11 @@ class FactSink(Protocol):
     def last_updated(self) -> datetime | None:
         """The greatest ``updated_at``; None if there is none."""
 
-    def upsert(self, rows: DataFrame) -> int:
-        """Insert or replace ``rows``, which hold no key twice. Returns their number."""
+    def upsert(self, rows: DataFrame, order: str | None = None) -> int:
+        """Insert or replace ``rows``, and return how many were written.
+
+        If a key can occur twice, ``order`` names the unique number by which the later row wins.
+        """
 
 
 def last_updated(facts: DataFrame) -> datetime | None:
@@ -43,12 +47,18 @@ class FactTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType = NUMBERED_FACT):
         self.table = Table(
-            spark, path, schema, partition_by="dates", sort_by=("hours",), key=FACT_KEY
+            spark,
+            path,
+            schema,
+            partition_by="dates",
+            sort_by=("hours",),
+            key=FACT_KEY,
+            summary={"last_updated": F.max(F.unix_micros("updated_at"))},
         )
 
     def create(self) -> None:
         """Create the table with its declared schema and key, unless it exists."""
-        if self.table.snapshot().version == 0:
+        if self.table.manifest().version == 0:
             self.table.commit()
 
     def read(self) -> DataFrame:
@@ -56,30 +66,49 @@ class FactTable:
         return self.table.read().selectExpr(*FACT.names)
 
     def last_updated(self) -> datetime | None:
-        """The greatest ``updated_at``; None if there is none."""
-        parts = self.table.snapshot().parts
-        return last_updated(self.table.scan(parts)) if parts else None
+        """The greatest ``updated_at``; None if there is none.
+
+        The rows of the newest write are read first. The others are only needed if its newest rows
+        have been replaced since.
+        """
+        parts = [p for p in self.table.manifest().parts if p.summary["last_updated"] is not None]
+        if not parts:
+            return None
+        bound = max(part.summary["last_updated"] for part in parts)
+        newest = [part for part in parts if part.summary["last_updated"] == bound]
+        found = last_updated(self.table.scan(newest))
+        return found if found == from_micros(bound) else last_updated(self.table.scan(parts))
 
     def progress(self, name: str) -> int | None:
         """The position that the last completed `replace` recorded under ``name``."""
-        return self.table.snapshot().progress.get(name)
+        return self.table.manifest().progress.get(name)
 
     def overwrite(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table. Returns their number."""
         return self.table.overwrite(rows)
 
-    def upsert(self, rows: DataFrame) -> int:
-        """Write ``rows``, which hold no key twice, in place of all stored rows with their keys.
+    def rewrite(self, repair: Callable[[DataFrame], DataFrame]) -> int:
+        """Replace all rows by ``repair`` of them, unless a load commits meanwhile."""
+        before = self.table.manifest()
+        new = self.table.stage(repair(self.table.scan(before.parts)))
+        self.table.commit(new.parts, before.parts, unchanged_since=before)
+        return new.row_count
 
-        Null key columns equal each other. Returns the number of ``rows``.
-        """
-        before = self.table.snapshot()
-        new = self.table.stage(rows)
-        if new.row_count:
-            old = before.parts_in(new.partitions)
-            new_keys = self.table.scan(new.parts).select(*FACT_KEY)
+    def upsert(self, rows: DataFrame, order: str | None = None) -> int:
+        """As in `FactSink`. A row replaces all stored rows with its key, nulls being equal."""
+        before = self.table.manifest()
+        new = self.table.stage(rows if order is None else keep_last(rows, FACT_KEY, [order]))
+        if new.row_count == 0:
+            return 0
+        carried = ()
+        if old := before.parts_in(new.partitions):
+            shared_dates = {part.partition for part in old}
+            rivals = [part for part in new.parts if part.partition in shared_dates]
+            # Keys compress so well that their file size would tempt Spark into a huge broadcast.
+            new_keys = self.table.scan(rivals).select(*FACT_KEY).hint("merge")
             kept = join_nulls_equal(self.table.scan(old), new_keys, FACT_KEY, "left_anti")
-            self._swap(before, old, kept, new)
+            carried = self.table.stage(kept).parts
+        self.table.commit(carried + new.parts, old, unchanged_since=before)
         return new.row_count
 
     def replace(
@@ -87,26 +116,16 @@ class FactTable:
         rows: DataFrame,
         days: Collection[date],
         obsolete: Column,
-        progress: Mapping[str, int] | None = None,
+        progress: Progress | None = None,
     ) -> int:
         """Delete the rows of ``days`` for which ``obsolete`` is true, and add ``rows``.
 
         ``progress`` is recorded by the same commit. Returns the number of ``rows``.
         """
-        before = self.table.snapshot()
-        old = before.parts_on(days)
+        before = self.table.manifest()
         new = self.table.stage(rows)
-        kept = self.table.scan(old).where(~obsolete.eqNullSafe(True))
-        self._swap(before, old, kept, new, progress)
-        return new.row_count
-
-    def _swap(
-        self,
-        before: Snapshot,
-        old: Sequence[Part],
-        kept: DataFrame,
-        new: Staged,
-        progress: Mapping[str, int] | None = None,
-    ) -> None:
-        carried = self.table.stage(kept).parts if old else ()
+        carried = ()
+        if old := before.parts_on(days):
+            carried = self.table.stage(self.table.scan(old).where(~obsolete.eqNullSafe(True))).parts
         self.table.commit(carried + new.parts, old, progress, unchanged_since=before)
+        return new.row_count

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tracklytics.functions.numbers import floor_div
 from tracklytics.operators.joins import lookup
 from tracklytics.schema import JOB_DIMENSION
-from tracklytics.sources.table import NULL_PARTITION
+from tracklytics.sources.manifest import NULL_PARTITION
 
 NULL_FIELD = r"\N"
 LINES_PER_PIECE = 1_000_000
@@ -74,7 +74,8 @@ def read_export(spark: SparkSession, folder: str) -> CsvExport:
         F.col("fields").alias("header"),
     )
     is_valid = F.array_sort("header") == F.lit(sorted(JOB_DIMENSION.names))
-    body = lines.where(~F.col("is_first") & (_stripped(F.col("value")) != "")).select("path", "fields")
+    is_blank = _stripped(F.col("value")) == ""
+    body = lines.where(~F.col("is_first") & ~is_blank).select("path", "fields")
 
     def field(name: str) -> Column:
         value = F.get("fields", F.array_position("header", name).cast("int") - 1)

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklytics.functions.times import utc_date
 from tracklytics.schema import DATE, RECORD_KEY, TEXT, TOPIC_RECORD, struct_of
-from tracklytics.sources.table import Table
+from tracklytics.sources.table import Progress, Table
 
 _ROW = struct_of(TOPIC_RECORD, reason=TEXT, appended_on=DATE)
 
@@ -19,9 +17,10 @@ class Quarantine:
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(spark, path, _ROW, partition_by="appended_on", key=RECORD_KEY)
 
-    def add(self, rejects: DataFrame, progress: Mapping[str, int] | None = None) -> int:
+    def add(self, rejects: DataFrame, progress: Progress | None = None) -> int:
         """Keep ``rejects``. ``progress`` names a micro-batch, which is written at most once."""
-        return self.table.append(rejects.withColumn("appended_on", utc_date("appended_at")), progress)
+        dated = rejects.withColumn("appended_on", utc_date("appended_at"))
+        return self.table.append(dated, progress)
 
     def read(self) -> DataFrame:
         """All rejected records, with their original bytes."""

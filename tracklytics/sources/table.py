@@ -1,24 +1,22 @@
 """Partitioned Parquet tables whose changes become visible all at once or not at all.
 
 Overwriting partitions in place would leave a half-changed table after a failure, and a retry
-would then start from the wrong rows. So Spark always writes into a new folder, and a small commit
-file names the folders that make up the table::
+would then start from the wrong rows. So Spark always writes into a new folder, and a manifest
+that is published afterwards names the folders that make up the table::
 
-    <table>/data/write=<id>/<partition column>=<value>/part-*.parquet
-    <table>/_commits/000000000042.json
+    <table>/data/write=<id>/<partition column>=<date>/part-*.parquet
+    <table>/_manifests/000000000042.json
 
-Nothing is deleted here. `Table.unused_folders` lists what a retention policy may remove.
+Nothing is deleted here. `unused_folders` lists what a retention policy may remove.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from datetime import date
-from typing import Any
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,38 +24,24 @@ from pyspark.sql.types import StructType
 
 from tracklytics.session import using_settings
 from tracklytics.sources.files import Files
+from tracklytics.sources.manifest import Manifest, Manifests, Part
+
+Progress = Mapping[str, int]
 
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 PARTS_PER_FOLD = 8
 
-_COMMIT_ATTEMPTS = 5
-# Spark's default timestamp encoding carries no min/max statistics to skip files by.
-_WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+_WRITE_SETTINGS = {
+    # Spark's default timestamp encoding carries no min/max statistics to skip files by.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Opening a file costs more than filling a small one, so small dates are spread over tasks too.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
 
 
 class ConcurrentChange(RuntimeError):
     """Another writer changed the rows that a commit was computed from. Run the job again."""
 
 
-def partition_name(value: date | None) -> str:
-    """The folder name of a partition value."""
-    return NULL_PARTITION if value is None else value.isoformat()
-
-
-@dataclass(frozen=True)
-class Part:
-    """The files that one write put into one partition.
-
-    ``folds`` is how often appended rows were rewritten into larger parts; None for a bulk write.
-    ``stats`` holds the table's statistics over the whole write, for readers to skip parts by.
-    """
-
-    write: str
-    partition: str
-    folds: int | None = None
-    stats: Mapping[str, Any] = field(default_factory=dict, compare=False)
-
-
 @dataclass(frozen=True)
 class Staged:
     """Written rows that readers don't see until they are committed."""
@@ -71,38 +55,13 @@ class Staged:
         return {part.partition for part in self.parts}
 
 
-@dataclass(frozen=True)
-class Snapshot:
-    """A table as of one commit. ``progress`` holds the positions that its writers have reached."""
-
-    version: int = 0
-    parts: tuple[Part, ...] = ()
-    progress: Mapping[str, Any] = field(default_factory=dict)
-
-    def parts_in(self, partitions: Iterable[str]) -> list[Part]:
-        """The parts of the given partitions."""
-        wanted = set(partitions)
-        return [part for part in self.parts if part.partition in wanted]
-
-    def parts_on(self, days: Iterable[date | None] | None) -> list[Part]:
-        """The parts of the given dates; all parts if no dates are given."""
-        return list(self.parts) if days is None else self.parts_in(map(partition_name, days))
-
-    def parts_near(self, partitions: Iterable[str], days: int) -> list[Part]:
-        """The parts whose date is at most ``days`` away from one of the given partitions."""
-        centres = [date.fromisoformat(name).toordinal() for name in partitions]
-        near = {centre + shift for centre in centres for shift in range(-days, days + 1)}
-        dated = [part for part in self.parts if part.partition != NULL_PARTITION]
-        return [part for part in dated if date.fromisoformat(part.partition).toordinal() in near]
-
-
 class Table:
     """A Parquet table at ``path``, optionally partitioned by a date column.
 
-    With ``merge`` the table is keyed. ``merge`` reduces rows that share a key to one; it must not
-    depend on their order or grouping, and a key must lie within one partition. An `append` then
-    acts as an upsert whose cost depends only on the new rows: a partition with several parts is
-    merged when it is read, and its parts are folded together as they pile up.
+    With ``merge`` an `append` is an upsert whose cost depends only on the new rows: a partition
+    that several writes share is merged when it is read or rewritten. ``merge`` reduces the rows of
+    each ``key`` to one. It must not depend on their order or grouping, and a key must lie within
+    one partition. ``summary`` names aggregates to record with each write.
     """
 
     def __init__(
@@ -111,44 +70,35 @@ class Table:
         path: str,
         schema: StructType,
         partition_by: str | None = None,
+        *,
         sort_by: Sequence[str] = (),
-        merge: Callable[[DataFrame], DataFrame] | None = None,
         key: Sequence[str] = (),
-        stats: Mapping[str, Column] | None = None,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+        summary: Mapping[str, Column] | None = None,
     ):
-        self.spark = spark
-        self.schema = schema
-        self.key = tuple(key)
-        self._files = Files(spark, path)
+        self.spark, self.path, self.schema, self.key = spark, path.rstrip("/"), schema, tuple(key)
+        self._manifests = Manifests(spark, path)
         self._partition_by = [partition_by] if partition_by else []
         self._file_order = [*self._partition_by, *sort_by]
         self._merge = merge
-        self._stats = [value.alias(name) for name, value in (stats or {}).items()]
+        self._summary = [value.alias(name) for name, value in (summary or {}).items()]
 
     @staticmethod
     def is_at(spark: SparkSession, path: str) -> bool:
         """Whether ``path`` holds such a table, as opposed to plain files or nothing."""
-        return Files(spark, path).exists("_commits")
+        return Manifests(spark, path).latest().version > 0
 
-    @property
-    def path(self) -> str:
-        """Where the table lies."""
-        return self._files.root
-
-    def snapshot(self) -> Snapshot:
-        """The latest commit; an empty snapshot if there is none yet."""
-        name = self._files.last_name("_commits/*.json")
-        if name is None:
-            return Snapshot()
-        commit = json.loads(self._files.read_text(f"_commits/{name}"))
-        if commit["schema"] != self.schema.simpleString() or tuple(commit["key"]) != self.key:
+    def manifest(self) -> Manifest:
+        """The table's current manifest."""
+        current = self._manifests.latest()
+        declared = (self.schema.simpleString(), self.key)
+        if current.version and (current.columns, current.key) != declared:
             raise ValueError(f"{self.path} holds a table with another schema or key.")
-        parts = tuple(Part(**part) for part in commit["parts"])
-        return Snapshot(commit["version"], parts, commit["progress"])
+        return current
 
-    def has_reached(self, progress: Mapping[str, int]) -> bool:
+    def has_reached(self, progress: Progress) -> bool:
         """Whether commits have recorded these positions, or later ones."""
-        recorded = self.snapshot().progress
+        recorded = self.manifest().progress
         return all(name in recorded and recorded[name] >= at for name, at in progress.items())
 
     def scan(self, parts: Sequence[Part]) -> DataFrame:
@@ -156,88 +106,80 @@ class Table:
         if not parts:
             nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
             return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-        folders = [f"{self.path}/{self._folder(part)}" for part in parts]
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*folders).selectExpr(*self.schema.names)
+        return reader.parquet(*map(self._folder, parts)).selectExpr(*self.schema.names)
 
     def read(self, parts: Sequence[Part] | None = None) -> DataFrame:
-        """The rows of the table, or of ``parts``; for a keyed table, one row per key."""
-        parts = self.snapshot().parts if parts is None else parts
-        writes = Counter(part.partition for part in parts)
-        unmerged = [part for part in parts if writes[part.partition] > 1]
-        if not (self._merge and unmerged):
+        """The rows of the table, or of ``parts``. Only shared partitions need a merge."""
+        parts = self.manifest().parts if parts is None else parts
+        unmerged = _sharing_a_partition(parts) if self._merge else []
+        if not unmerged:
             return self.scan(parts)
-        settled = [part for part in parts if writes[part.partition] == 1]
+        settled = list(set(parts).difference(unmerged))
         return self.scan(settled).unionByName(self._merge(self.scan(unmerged)))
 
-    def stage(self, rows: DataFrame, disjoint_files: bool = False) -> Staged:
+    def stage(self, rows: DataFrame, folds: int | None = None) -> Staged:
         """Write ``rows``, which hold no key twice, to a new folder without committing them.
 
-        A large partition is split over many tasks and small ones share a task. With
-        ``disjoint_files`` the files also cover separate ranges of the sort order, which costs a
-        sampling pass and lets readers skip most of them.
+        A large partition is split over many tasks, and small ones get one file each.
         """
-        rows = rows.to(self.schema)
-        if disjoint_files and self._file_order:
-            rows = rows.repartitionByRange(*self._file_order)
-        else:
-            rows = rows.hint("rebalance", *self._partition_by)
         written = Observation()
-        rows = rows.observe(written, F.count("*").alias("row_count"), *self._stats)
+        rows = rows.to(self.schema).hint("rebalance", *self._partition_by)
+        rows = rows.observe(written, F.count("*").alias("row_count"), *self._summary)
         if self._file_order:
             rows = rows.sortWithinPartitions(*self._file_order)
         write = f"w{uuid.uuid4().hex}"
         with using_settings(rows.sparkSession, _WRITE_SETTINGS):
             rows.write.partitionBy(self._partition_by).parquet(f"{self.path}/data/write={write}")
-        stats = dict(written.get)
-        row_count = stats.pop("row_count")
+        summary = dict(written.get)
+        row_count = summary.pop("row_count")
         partitions = self._partitions_of(write) if row_count else []
-        return Staged(tuple(Part(write, name, stats=stats) for name in partitions), row_count)
+        return Staged(tuple(Part(write, name, folds, summary) for name in partitions), row_count)
 
     def commit(
         self,
         add: Sequence[Part] = (),
         remove: Sequence[Part] = (),
-        progress: Mapping[str, Any] | None = None,
-        unchanged_since: Snapshot | None = None,
+        progress: Progress | None = None,
+        unchanged_since: Manifest | None = None,
     ) -> None:
         """Add and remove parts and record ``progress``, all in one step.
 
         Raises `ConcurrentChange` if a part to remove is gone already, or if there has been any
         commit after ``unchanged_since``. Appends and compactions otherwise don't block each other.
         """
-        removed = set(remove)
-        for _ in range(_COMMIT_ATTEMPTS):
-            current = self.snapshot()
+        removed, taken_version = set(remove), 0
+        while (current := self.manifest()).version >= taken_version:
             is_stale = unchanged_since is not None and current.version != unchanged_since.version
             if is_stale or not removed.issubset(current.parts):
-                break
-            commit = {
-                "version": current.version + 1,
-                "schema": self.schema.simpleString(),
-                "key": self.key,
-                "parts": [asdict(part) for part in (*current.parts, *add) if part not in removed],
-                "progress": {**current.progress, **(progress or {})},
-            }
+                raise ConcurrentChange(f"{self.path} was changed by another writer.")
+            following = Manifest(
+                version=current.version + 1,
+                columns=self.schema.simpleString(),
+                key=self.key,
+                parts=tuple(part for part in (*current.parts, *add) if part not in removed),
+                progress={**current.progress, **(progress or {})},
+            )
             try:
-                self._files.create_text(f"_commits/{commit['version']:012d}.json", json.dumps(commit))
-                return
+                return self._manifests.publish(following)
             except FileExistsError:
-                continue
-        raise ConcurrentChange(f"{self.path} was changed by another writer.")
+                taken_version = following.version
+        raise OSError(f"Version {taken_version} of {self.path} could not be published.")
 
     def stage_append(self, rows: DataFrame) -> Staged:
         """The first half of `append`: write ``rows``, merged by key, without committing them."""
-        staged = self.stage(self._merge(rows) if self._merge else rows)
-        return replace(staged, parts=tuple(replace(part, folds=0) for part in staged.parts))
+        return self.stage(self._merge(rows) if self._merge else rows, folds=0)
 
-    def commit_append(self, staged: Staged, progress: Mapping[str, Any] | None = None) -> None:
-        """The second half of `append`: commit, then fold parts that have piled up."""
+    def commit_append(self, staged: Staged, progress: Progress | None = None) -> None:
+        """The second half of `append`: commit, then join the small files that have piled up."""
         self.commit(add=staged.parts, progress=progress)
-        self._fold_small_parts()
+        # A compaction that ran meanwhile has done that work already.
+        with suppress(ConcurrentChange):
+            while crowded := _crowded(self.manifest().parts):
+                self._rewrite(crowded, crowded[0].folds + 1)
 
-    def append(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> int:
-        """Add ``rows``, as an upsert if the table is keyed. Returns the number of rows written.
+    def append(self, rows: DataFrame, progress: Progress | None = None) -> int:
+        """Add ``rows``, as an upsert if the table merges. Returns the number of rows written.
 
         Rows whose ``progress`` the table has reached already are a repeat, and are not written.
         """
@@ -249,44 +191,55 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> int:
         """Make ``rows``, which hold no key twice, the whole table. Returns their number."""
-        before = self.snapshot()
+        before = self.manifest()
         staged = self.stage(rows)
         self.commit(add=staged.parts, remove=before.parts, unchanged_since=before)
         return staged.row_count
 
     def compact(self) -> None:
-        """Rewrite every partition that has several parts, so that reading it needs no merge."""
-        snapshot = self.snapshot()
-        writes = Counter(part.partition for part in snapshot.parts)
-        self._rewrite([part for part in snapshot.parts if writes[part.partition] > 1], folds=None)
-
-    def unused_folders(self) -> list[str]:
-        """Data folders outside the latest commit: replaced, abandoned or still being written."""
-        used = {self._folder(part) for part in self.snapshot().parts}
-        writes = [name.removeprefix("write=") for name in self._files.names("data/write=*")]
-        found = [self._folder(Part(w, name)) for w in writes for name in self._partitions_of(w)]
-        return [f"{self.path}/{folder}" for folder in found if folder not in used]
-
-    def _fold_small_parts(self) -> None:
-        """Join parts of like size, so that a row is rewritten a logarithmic number of times."""
-        appended = [part for part in self.snapshot().parts if part.folds is not None]
-        alike = Counter((part.partition, part.folds) for part in appended)
-        crowded = [part for part in appended if alike[part.partition, part.folds] >= PARTS_PER_FOLD]
-        if crowded:
-            folds = min(part.folds for part in crowded)
-            self._rewrite([part for part in crowded if part.folds == folds], folds + 1)
-            self._fold_small_parts()
+        """Rewrite every partition that several writes share, so that reading it needs no merge."""
+        if shared := _sharing_a_partition(self.manifest().parts):
+            self._rewrite(shared, folds=None)
 
     def _rewrite(self, parts: Sequence[Part], folds: int | None) -> None:
-        if parts:
-            staged = self.stage(self.read(parts))
-            self.commit(add=[replace(part, folds=folds) for part in staged.parts], remove=parts)
+        self.commit(add=self.stage(self.read(parts), folds).parts, remove=parts)
 
     def _partitions_of(self, write: str) -> list[str]:
         if not self._partition_by:
             return [""]
-        return [name.partition("=")[2] for name in self._files.names(f"data/write={write}/*=*")]
+        folders = Files(self.spark, self.path).names(f"data/write={write}/*=*")
+        return [folder.partition("=")[2] for folder in folders]
 
     def _folder(self, part: Part) -> str:
         inner = "".join(f"/{column}={part.partition}" for column in self._partition_by)
-        return f"data/write={part.write}{inner}"
+        return f"{self.path}/data/write={part.write}{inner}"
+
+
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """A table's folders outside its manifest: replaced, abandoned or still being written."""
+    files = Files(spark, f"{path.rstrip('/')}/data")
+    used = {(part.write, part.partition) for part in Manifests(spark, path).latest().parts}
+    used_writes = {write for write, _ in used}
+    unused = []
+    for folder in files.names("write=*"):
+        write = folder.removeprefix("write=")
+        if write not in used_writes:
+            unused.append(folder)
+            continue
+        for inner in files.names(f"{folder}/*=*"):
+            if (write, inner.partition("=")[2]) not in used:
+                unused.append(f"{folder}/{inner}")
+    return [f"{files.root}/{folder}" for folder in unused]
+
+
+def _sharing_a_partition(parts: Sequence[Part]) -> list[Part]:
+    writes = Counter(part.partition for part in parts)
+    return [part for part in parts if writes[part.partition] > 1]
+
+
+def _crowded(parts: Sequence[Part]) -> list[Part]:
+    """Appended parts to join next. Only equals in size are joined, so rows are seldom rewritten."""
+    alike = Counter((part.partition, part.folds) for part in parts if part.folds is not None)
+    crowded = [part for part in parts if alike[part.partition, part.folds] >= PARTS_PER_FOLD]
+    fewest = min((part.folds for part in crowded), default=None)
+    return [part for part in crowded if part.folds == fewest]

@@ -1,4 +1,4 @@
-"""Final hourly metrics: each hour is written once, after a lateness allowance, and never revised."""
+"""Final hourly metrics: each hour is written once, after a lateness allowance."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ from tracklytics.schema import (
     struct_of,
 )
 from tracklytics.session import cached, using_settings
-from tracklytics.sources.table import Table
+from tracklytics.sources.table import Progress, Table
 from tracklytics.sources.topic import LATEST, Topic
 from tracklytics.streaming.job import LiveTable
 from tracklytics.streaming.replay import replayed
@@ -58,12 +58,18 @@ class ClosedHours(LiveTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, allowance: int = 2 * HOUR, clock_tolerance: int = 5 * MINUTE
+        self,
+        spark: SparkSession,
+        path: str,
+        allowance: int = 2 * HOUR,
+        clock_tolerance: int = 5 * MINUTE,
     ):
         self._allowance, self._tolerance = allowance, clock_tolerance
         self._delay = allowance + clock_tolerance
         self.table = Table(spark, f"{path}/hours", HOURLY_METRICS, "dates", key=HOURLY_KEY)
-        self.set_aside = Table(spark, f"{path}/set_aside", _SET_ASIDE, "appended_on", key=RECORD_KEY)
+        self.set_aside = Table(
+            spark, f"{path}/set_aside", _SET_ASIDE, "appended_on", key=RECORD_KEY
+        )
 
     def start(
         self, topic: Topic, checkpoint: str, start_at: str = LATEST, **trigger: str | bool
@@ -77,8 +83,8 @@ class ClosedHours(LiveTable):
         reason = F.when(~within("appended_at", "ts", self._tolerance), CLOCK_AHEAD).when(
             F.unix_seconds("appended_at") >= _hour_end() + self._allowance, LATE
         )
-        counted = countable_events(valid_events(records, METRIC_FIELDS), "ts", "bid", *ARRIVAL_ORDER)
-        events = counted.withColumn("reason", reason)
+        valid = valid_events(records, METRIC_FIELDS)
+        events = countable_events(valid, "ts", "bid", *ARRIVAL_ORDER).withColumn("reason", reason)
         hours = (
             events.where("reason IS NULL")
             .withWatermark("ts", f"{self._delay} seconds")
@@ -88,7 +94,7 @@ class ClosedHours(LiveTable):
         )
         return hours.unionByName(events, allowMissingColumns=True)
 
-    def write(self, batch: DataFrame, progress: dict[str, int]) -> None:
+    def write(self, batch: DataFrame, progress: Progress) -> None:
         """Append the closed hours, and set aside the events that no hour has counted.
 
         These include a punctual event that is only read after its hour has closed, as from a
@@ -99,7 +105,7 @@ class ClosedHours(LiveTable):
             newest = rows.agg(F.max(punctual_ts)).first()[0] or 0
             if self.table.has_reached(progress):
                 return
-            before = {"newest_ts": 0, "closed_until": 0, **self.table.snapshot().progress}
+            before = {"newest_ts": 0, "closed_until": 0, **self.table.manifest().progress}
             reason = F.coalesce("reason", F.when(_hour_end() <= before["closed_until"], LATE))
             judged = rows.withColumns({"reason": reason, "appended_on": utc_date("appended_at")})
             self.set_aside.append(judged.where("reason IS NOT NULL"), progress)

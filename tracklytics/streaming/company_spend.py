@@ -13,7 +13,7 @@ from tracklytics.operators.decode import valid_events
 from tracklytics.operators.joins import lookup
 from tracklytics.schema import BINARY, DATE, DOUBLE, LONG, TEXT, TIMESTAMP, struct_of
 from tracklytics.sources.dataset import read_jobs
-from tracklytics.sources.table import Table
+from tracklytics.sources.table import Progress, Table
 from tracklytics.streaming.job import LiveTable
 from tracklytics.streaming.replay import replayed
 
@@ -37,10 +37,20 @@ class CompanySpend(LiveTable):
     def __init__(self, spark: SparkSession, path: str, dimension: DataFrame):
         self._links = company_links(dimension)
         self._ledger = Table(
-            spark, f"{path}/ledger", _BILLED_CLICK, "dates", merge=DataFrame.distinct, key=["digest"]
+            spark,
+            f"{path}/ledger",
+            _BILLED_CLICK,
+            "dates",
+            merge=DataFrame.distinct,
+            key=["digest"],
         )
         self.table = Table(
-            spark, f"{path}/spend", _COMPANY_DAY, "dates", merge=_daily_totals, key=_COMPANY_DAY.names[:2]
+            spark,
+            f"{path}/spend",
+            _COMPANY_DAY,
+            "dates",
+            merge=_daily_totals,
+            key=_COMPANY_DAY.names[:2],
         )
 
     def prepare(self, records: DataFrame) -> DataFrame:
@@ -58,14 +68,15 @@ class CompanySpend(LiveTable):
             )
         )
 
-    def write(self, batch: DataFrame, progress: dict[str, int]) -> None:
-        """Bill the clicks not yet in the ledger. It commits last, so a retry finds the same ones."""
+    def write(self, batch: DataFrame, progress: Progress) -> None:
+        """Bill the clicks not yet in the ledger, which commits last so that a retry finds them."""
         if self._ledger.has_reached(progress):
             return
         arrived = self._ledger.stage_append(batch)
-        billed = self._ledger.scan(self._ledger.snapshot().parts_in(arrived.partitions))
+        billed = self._ledger.scan(self._ledger.manifest().parts_in(arrived.partitions))
         new = self._ledger.scan(arrived.parts).join(billed, "digest", "left_anti")
-        self.table.append(lookup(_daily_totals(new, "job_id"), self._links, ["job_id"], "left"), progress)
+        owed = lookup(_daily_totals(new, "job_id"), self._links, ["job_id"], "left")
+        self.table.append(owed, progress)
         self._ledger.commit_append(arrived, progress)
 
 

@@ -22,7 +22,7 @@ from tracklytics.sources.dataset import read_events, read_jobs, read_records, ta
 from tracklytics.sources.event_store import ConnectorStore, EventStore
 from tracklytics.sources.fact_table import FactTable
 from tracklytics.sources.quarantine import Quarantine
-from tracklytics.sources.table import Table
+from tracklytics.sources.table import Progress, Table
 from tracklytics.sources.topic import EARLIEST, LATEST, FolderTopic, Topic
 from tracklytics.streaming.job import TopicJob
 from tracklytics.streaming.replay import replay, split_by_arrival
@@ -50,12 +50,12 @@ class Ingest(TopicJob):
             decoded = decoded.withColumn("event_date", utc_date("ts"))
         return decoded.withColumn("payload", F.expr("IF(reason IS NULL, NULL, payload)"))
 
-    def write(self, batch: DataFrame, progress: dict[str, int]) -> None:
+    def write(self, batch: DataFrame, progress: Progress) -> None:
         """Send every record to exactly one of the two tables."""
         with cached(batch) as decoded:
             self._distribute(decoded, progress)
 
-    def _distribute(self, decoded: DataFrame, progress: dict[str, int]) -> None:
+    def _distribute(self, decoded: DataFrame, progress: Progress) -> None:
         self.store.upsert(accepted(decoded), progress)
         self.quarantine.add(rejected(decoded), progress)
 
@@ -76,7 +76,7 @@ class TalliedIngest(Ingest):
         spark = quarantine.table.spark
         self.tally = Table(spark, tally_path, _TALLY, merge=_merge_tallies, key=["partition_no"])
 
-    def _distribute(self, decoded: DataFrame, progress: dict[str, int]) -> None:
+    def _distribute(self, decoded: DataFrame, progress: Progress) -> None:
         super()._distribute(decoded, progress)
         one_each = decoded.selectExpr(
             "partition_no",

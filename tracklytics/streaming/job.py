@@ -13,7 +13,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tracklytics.sources.table import Table
+from tracklytics.sources.table import Progress, Table
 from tracklytics.sources.topic import LATEST, Topic
 
 
@@ -25,7 +25,7 @@ class TopicJob(ABC):
         """The streaming part of the job: from records to the rows that `write` takes."""
 
     @abstractmethod
-    def write(self, batch: DataFrame, progress: dict[str, int]) -> None:
+    def write(self, batch: DataFrame, progress: Progress) -> None:
         """Apply one micro-batch. Doing so again with the same ``progress`` changes nothing."""
 
     def start(
@@ -35,10 +35,11 @@ class TopicJob(ABC):
 
         ``trigger`` is as for Spark's ``trigger``; by default batches follow without a pause.
         """
-        writer = self.prepare(topic.stream(checkpoint, start_at)).writeStream
+        rows = self.prepare(topic.stream(checkpoint, start_at))
+        writer = rows.writeStream.outputMode("append").foreachBatch(self._apply)
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.outputMode("append").foreachBatch(self._apply).start(checkpointLocation=checkpoint)
+        return writer.start(checkpointLocation=checkpoint)
 
     def catch_up(self, topic: Topic, checkpoint: str, start_at: str = LATEST) -> None:
         """Consume what the topic holds now, then stop."""
@@ -55,7 +56,7 @@ class LiveTable(TopicJob):
 
     table: Table
 
-    def write(self, batch: DataFrame, progress: dict[str, int]) -> None:
+    def write(self, batch: DataFrame, progress: Progress) -> None:
         """Merge the batch into the table."""
         self.table.append(batch, progress)
 

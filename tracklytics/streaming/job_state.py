@@ -10,13 +10,13 @@ from tracklytics.functions.numbers import sum_or_zero, sums
 from tracklytics.operators.decode import valid_events
 from tracklytics.operators.joins import lookup
 from tracklytics.operators.keyed import keep_last
-from tracklytics.schema import ARRIVAL_ORDER, DOUBLE, LONG, TEXT, TIMESTAMP, struct_of
-from tracklytics.sources.table import Table
+from tracklytics.schema import DOUBLE, LONG, RECORD_POSITION, TEXT, TIMESTAMP, struct_of
+from tracklytics.sources.table import Progress, Table
 from tracklytics.streaming.job import LiveTable
 from tracklytics.streaming.replay import replayed
 
 _JOB_COUNTS = struct_of(job_id=TEXT, clicks=LONG, conversions=LONG)
-_BID = struct_of(ts=TIMESTAMP, appended_at=TIMESTAMP, partition_no=LONG, record_offset=LONG, amount=DOUBLE)
+_BID = struct_of(struct_of(ts=TIMESTAMP), RECORD_POSITION, amount=DOUBLE)
 _ACTIVITY = struct_of(_JOB_COUNTS, ts=TIMESTAMP, last_bid=_BID)
 _STATE = struct_of(
     _JOB_COUNTS,
@@ -28,7 +28,8 @@ _STATE = struct_of(
 
 
 def _with_last_conversion(activity: DataFrame) -> DataFrame:
-    last = activity.where("conversions > 0").groupBy("job_id").agg(F.max("ts").alias("converted_at"))
+    applications = activity.where("conversions > 0")
+    last = applications.groupBy("job_id").agg(F.max("ts").alias("converted_at"))
     return lookup(activity, last, ["job_id"], "left")
 
 
@@ -67,28 +68,34 @@ class JobState(LiveTable):
     """The state of every job that has a click or an application. Repeats all count."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._activity = Table(spark, f"{path}/activity", _ACTIVITY, merge=_condense, key=["job_id", "ts"])
+        self._activity = Table(
+            spark, f"{path}/activity", _ACTIVITY, merge=_condense, key=["job_id", "ts"]
+        )
         self.table = Table(spark, f"{path}/jobs", _STATE, merge=_newest_states, key=["job_id"])
 
     def prepare(self, records: DataFrame) -> DataFrame:
         """Each click or application as one row of activity."""
-        events = valid_events(records, ["custom_track", "bid"]).where(is_kind("click", "conversion"))
-        priced = events.withColumn("amount", F.when(is_kind("click"), bid_amount()))
-        return priced.select(
-            "job_id",
-            is_kind("click").cast("int").alias("clicks"),
-            is_kind("conversion").cast("int").alias("conversions"),
-            "ts",
-            F.when(F.isnotnull("amount"), F.struct("ts", *ARRIVAL_ORDER, "amount")).alias("last_bid"),
+        bid = F.when(F.isnotnull("amount"), F.struct(*_BID.names))
+        return (
+            valid_events(records, ["custom_track", "bid"])
+            .where(is_kind("click", "conversion"))
+            .withColumn("amount", F.when(is_kind("click"), bid_amount()))
+            .select(
+                "job_id",
+                is_kind("click").cast("int").alias("clicks"),
+                is_kind("conversion").cast("int").alias("conversions"),
+                "ts",
+                bid.alias("last_bid"),
+            )
         )
 
-    def write(self, batch: DataFrame, progress: dict[str, int]) -> None:
+    def write(self, batch: DataFrame, progress: Progress) -> None:
         """Upsert the state of the jobs in the batch; other jobs are not rewritten."""
         if self._activity.has_reached(progress):
             return
         arrived = self._activity.stage_append(batch)
         new = self._activity.scan(arrived.parts)
-        earlier = self._activity.scan(self._activity.snapshot().parts)
+        earlier = self._activity.scan(self._activity.manifest().parts)
         relevant = lookup(earlier, new.select("job_id").distinct(), ["job_id"], "left_semi")
         self.table.append(_states(new.unionByName(relevant)), progress)
         self._activity.commit_append(arrived, progress)

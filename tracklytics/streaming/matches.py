@@ -9,11 +9,13 @@ from tracklytics.functions.events import has_visitor, id_or_unknown, is_kind
 from tracklytics.functions.times import DAY, HOUR, seconds_between, time_slot, utc_date, within
 from tracklytics.operators.decode import valid_events
 from tracklytics.schema import DATE, LONG, TEXT, TIMESTAMP, struct_of
-from tracklytics.sources.table import Table
+from tracklytics.sources.table import Progress, Table
 from tracklytics.streaming.job import LiveTable
 from tracklytics.streaming.replay import replayed
 
-_STEP = struct_of(uid=TEXT, job_id=TEXT, ts=TIMESTAMP, custom_track=TEXT, publisher_id=TEXT, day=DATE)
+_STEP = struct_of(
+    uid=TEXT, job_id=TEXT, ts=TIMESTAMP, custom_track=TEXT, publisher_id=TEXT, day=DATE
+)
 _MATCH_KEY = struct_of(
     uid=TEXT, job_id=TEXT, click_ts=TIMESTAMP, conversion_ts=TIMESTAMP, publisher_id=TEXT
 )
@@ -31,7 +33,10 @@ def match_steps(clicks_from: DataFrame, applications_from: DataFrame, seconds: i
         "uid", "job_id", slot.alias("slot"), F.col("ts").alias("click_ts"), "publisher_id", "day"
     )
     applications = applications_from.where(is_kind("conversion")).select(
-        "uid", "job_id", F.explode(F.array(slot - 1, slot)).alias("slot"), F.col("ts").alias("conversion_ts")
+        "uid",
+        "job_id",
+        F.explode(F.array(slot - 1, slot)).alias("slot"),
+        F.col("ts").alias("conversion_ts"),
     )
     follows = F.expr("conversion_ts >= click_ts") & within("click_ts", "conversion_ts", seconds)
     matches = clicks.join(applications, ["uid", "job_id", "slot"]).where(follows).drop("slot")
@@ -43,7 +48,9 @@ class ClickApplicationMatches(LiveTable):
 
     def __init__(self, spark: SparkSession, path: str, seconds: int = HOUR):
         self._seconds = seconds
-        self._steps = Table(spark, f"{path}/steps", _STEP, "day", merge=DataFrame.distinct, key=_STEP.names)
+        self._steps = Table(
+            spark, f"{path}/steps", _STEP, "day", merge=DataFrame.distinct, key=_STEP.names
+        )
         self.table = Table(
             spark, f"{path}/matches", _MATCH, "day", merge=DataFrame.distinct, key=_MATCH_KEY.names
         )
@@ -58,12 +65,12 @@ class ClickApplicationMatches(LiveTable):
             .select(*_STEP.names)
         )
 
-    def write(self, batch: DataFrame, progress: dict[str, int]) -> None:
+    def write(self, batch: DataFrame, progress: Progress) -> None:
         """Match the batch with itself and with the earlier steps of the dates around it."""
         if self._steps.has_reached(progress):
             return
         arrived = self._steps.stage_append(batch)
-        nearby = self._steps.snapshot().parts_near(arrived.partitions, self._seconds // DAY + 1)
+        nearby = self._steps.manifest().parts_near(arrived.partitions, self._seconds // DAY + 1)
         new, known = self._steps.scan(arrived.parts), self._steps.scan(nearby)
         of_new_clicks = match_steps(new, new.union(known), self._seconds)
         self.table.append(of_new_clicks.union(match_steps(known, new, self._seconds)), progress)

@@ -17,13 +17,13 @@ from tracklytics.streaming.job import LiveTable, TopicJob
 
 
 def split_by_arrival(archive: DataFrame, cuts: Sequence[datetime]) -> list[DataFrame]:
-    """The records appended before the first cut, from each cut to the next, and from the last on."""
+    """The records appended before the first cut, between each two, and from the last on."""
     reached = [F.lit(True), *[F.col("appended_at") >= as_utc(cut) for cut in cuts], F.lit(False)]
     return [archive.where(start & ~end) for start, end in pairwise(reached)]
 
 
 def replay(job: TopicJob, archive: DataFrame, stops: Sequence[datetime] | None = None) -> None:
-    """Feed ``archive`` to ``job`` through a new topic, stopping and restarting at each of ``stops``.
+    """Feed ``archive`` to ``job`` through a new topic, restarting it at each of ``stops``.
 
     By default there is one stop, at the mean arrival time. Nothing but the checkpoint and the
     job's tables is carried over a stop.

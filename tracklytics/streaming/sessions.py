@@ -12,7 +12,8 @@ from tracklytics.operators.decode import valid_events
 from tracklytics.operators.sessions import SESSION_GAP, activity_spans, with_session_no
 from tracklytics.schema import DATE, LONG, TEXT, TIMESTAMP, struct_of
 from tracklytics.session import cached
-from tracklytics.sources.table import NULL_PARTITION, Table, partition_name
+from tracklytics.sources.manifest import NULL_PARTITION, partition_name
+from tracklytics.sources.table import Progress, Table
 from tracklytics.streaming.job import LiveTable
 from tracklytics.streaming.replay import replayed
 
@@ -26,7 +27,8 @@ _SESSION = struct_of(
 def _merge(rows: DataFrame) -> DataFrame:
     """Add up each session's rows. One that was withdrawn by a negated copy disappears."""
     standing = rows.groupBy(*_KEY).agg(*sums(*_COUNTS)).where("event_count != 0")
-    return standing.withColumn("day", F.when(within("started_at", "ended_at", DAY), utc_date("started_at")))
+    is_short = within("started_at", "ended_at", DAY)
+    return standing.withColumn("day", F.when(is_short, utc_date("started_at")))
 
 
 class LiveSessions(LiveTable):
@@ -45,22 +47,33 @@ class LiveSessions(LiveTable):
         events = valid_events(records, ["uid", "custom_track"]).where(has_visitor())
         return events.select("uid", "ts", "custom_track")
 
-    def write(self, batch: DataFrame, progress: dict[str, int]) -> None:
+    def write(self, batch: DataFrame, progress: Progress) -> None:
         """Withdraw the sessions that the batch touches, and write what they have become."""
-        with cached(activity_spans(batch, self._gap, F.count("*").alias("event_count"), *clicks_and_conversions())) as spans:
-            days = spans.select(utc_date("started_at")).distinct().collect()
-            snapshot = self.table.snapshot()
-            parts = snapshot.parts_near([partition_name(day) for day, in days], 2 + 2 * self._gap // DAY)
-            stored = self.table.read(parts + snapshot.parts_in([NULL_PARTITION]))
-            before = stored.join(spans, "uid", "left_semi").select(*_KEY, *_COUNTS)
+        if self.table.has_reached(progress):
+            return
+        counts = [F.count("*").alias("event_count"), *clicks_and_conversions()]
+        with cached(activity_spans(batch, self._gap, *counts).drop("slot")) as spans:
+            before = self._sessions_near(spans)
             after = (
-                with_session_no(before.union(spans.select(*before.columns)), self._gap)
+                with_session_no(before.unionByName(spans), self._gap)
                 .groupBy("uid", "session_no")
-                .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), *sums(*_COUNTS))
+                .agg(
+                    F.min("started_at").alias("started_at"),
+                    F.max("ended_at").alias("ended_at"),
+                    *sums(*_COUNTS),
+                )
                 .drop("session_no")
             )
             withdrawn = before.withColumns({name: -F.col(name) for name in _COUNTS})
-            self.table.append(after.union(withdrawn), progress)
+            self.table.append(after.unionByName(withdrawn), progress)
+
+    def _sessions_near(self, spans: DataFrame) -> DataFrame:
+        """The stored sessions of these visitors that lie close enough for a span to reach."""
+        days = spans.select(utc_date("started_at").alias("day")).distinct().collect()
+        manifest, reach = self.table.manifest(), 2 + 2 * self._gap // DAY
+        parts = manifest.parts_near([partition_name(row.day) for row in days], reach)
+        stored = self.table.read(parts + manifest.parts_in([NULL_PARTITION]))
+        return stored.join(spans, "uid", "left_semi").drop("day")
 
     def read(self) -> DataFrame:
         """The sessions so far."""

@@ -45,7 +45,8 @@ class LiveHourlyMetrics(LiveTable):
         """The metrics of each counted event alone."""
         counts = {column: F.when(is_kind(kind), 1) for kind, column in COUNT_COLUMN_OF_KIND.items()}
         bids = {"spend_hour": F.col("amount"), "priced_clicks": F.isnotnull("amount").cast("int")}
-        return countable_events(valid_events(records, METRIC_FIELDS)).withColumns({**counts, **bids})
+        events = countable_events(valid_events(records, METRIC_FIELDS))
+        return events.withColumns({**counts, **bids})
 
     def read(self) -> DataFrame:
         """The metrics so far."""
@@ -61,7 +62,9 @@ class LiveHourlyMetrics(LiveTable):
 class SlidingClicks(LiveTable):
     """Each campaign's clicks and spend in windows of ``length`` that start every ``step``."""
 
-    def __init__(self, spark: SparkSession, path: str, length: str = "1 hour", step: str = "15 minutes"):
+    def __init__(
+        self, spark: SparkSession, path: str, length: str = "1 hour", step: str = "15 minutes"
+    ):
         row = struct_of(
             campaign_id=TEXT,
             window_start=TIMESTAMP,
@@ -75,10 +78,15 @@ class SlidingClicks(LiveTable):
 
     def prepare(self, records: DataFrame) -> DataFrame:
         """Each click once for every window that holds it."""
-        clicks = valid_events(records, ["custom_track", "campaign_id", "bid"]).where(is_kind("click"))
+        events = valid_events(records, ["custom_track", "campaign_id", "bid"])
+        clicks = events.where(is_kind("click"))
         priced = clicks.select(id_or_unknown("campaign_id"), "ts", bid_amount().alias("spend"))
         return priced.withColumn("period", F.window("ts", self._length, self._step)).selectExpr(
-            "campaign_id", "period.start AS window_start", "period.end AS window_end", "1 AS clicks", "spend"
+            "campaign_id",
+            "period.start AS window_start",
+            "period.end AS window_end",
+            "1 AS clicks",
+            "spend",
         )
 
     def read(self) -> DataFrame:
@@ -87,7 +95,8 @@ class SlidingClicks(LiveTable):
 
     @staticmethod
     def _merge(rows: DataFrame) -> DataFrame:
-        merged = rows.groupBy("campaign_id", "window_start", "window_end").agg(*sums("clicks", "spend"))
+        windows = rows.groupBy("campaign_id", "window_start", "window_end")
+        merged = windows.agg(*sums("clicks", "spend"))
         return merged.withColumn("day", utc_date("window_start"))
 
 
@@ -150,7 +159,8 @@ class UniqueEvents(LiveTable):
 
     def prepare(self, records: DataFrame) -> DataFrame:
         """The valid records, in the table's columns."""
-        return valid_events(records, ["create_time", *self._fields]).select(*self.table.schema.names)
+        events = valid_events(records, ["create_time", *self._fields])
+        return events.select(*self.table.schema.names)
 
     def read(self) -> DataFrame:
         """The events so far."""
