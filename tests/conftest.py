@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -16,7 +17,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
@@ -25,6 +27,38 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def started_cases():
+    return {}
+
+
+@pytest.fixture(scope="session")
+def pool(spark):
+    threads = ThreadPoolExecutor(4)
+    yield threads
+    threads.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result_of(request, spark, pool, started_cases):
+    """``result_of(case, run)`` is ``run(session, case)``, for a test with one parameter.
+
+    On small data a job mostly waits for planning. So the first call starts all selected cases of
+    the test side by side, each in a session of its own.
+    """
+    test = request.function
+
+    def result(case, run):
+        if (test, case) not in started_cases:
+            for item in request.session.items:
+                if item.function is test:
+                    (other,) = item.callspec.params.values()
+                    started_cases[test, other] = pool.submit(run, spark.newSession(), other)
+        return started_cases.pop((test, case)).result()
+
+    return result
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -4,18 +4,24 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Sequence
-from datetime import datetime, timezone
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import date, datetime, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tracklytics.catalog import with_shared_views
 from tracklytics.functions.times import as_utc
+from tracklytics.schema import PLACEMENT, STORE_FEED, UNKNOWN_ID
 from tracklytics.sources.dataset import TABLE_SCHEMAS, table_path
 
 # The opposite of what is comfortable: every join shuffles, and local time isn't UTC.
@@ -43,11 +49,29 @@ def record(offset: int, payload: dict | bytes | None, at: str = "2025-04-01", pa
     return {**position, "payload": body}
 
 
+def message(ts: str, job_id: str | None = "J1", kind: str = "click", **fields) -> dict:
+    """The fields of a message on the topic."""
+    return {"ts": ts, "job_id": job_id, "custom_track": kind, **fields}
+
+
+def fact(day: str | None = "2025-03-10", hours: int = 10, **columns) -> dict:
+    """A fact row of job J1 and company C1, with unknown placement and no measures."""
+    key = {"job_id": "J1", "dates": day and date.fromisoformat(day), "hours": hours}
+    owner = {**dict.fromkeys(PLACEMENT, UNKNOWN_ID), "company_id": "C1", "sources": STORE_FEED}
+    return {**key, **owner, **columns}
+
+
 def frame(spark: SparkSession, rows: Iterable[dict], schema: StructType) -> DataFrame:
     """A DataFrame of ``rows``, with null for the columns that a row doesn't name."""
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
 
 
+def tuples(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """A DataFrame of ``rows``, whose ``columns`` are given as DDL."""
+    schema = StructType.fromDDL(columns)
+    return frame(spark, [dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
 def write_dataset(folder: Path, **tables: Sequence[dict]) -> str:
     """Write a data set whose unnamed tables are empty."""
     for name, schema in TABLE_SCHEMAS.items():
@@ -68,8 +92,8 @@ def rows_of(result: DataFrame) -> list[dict]:
 
 def values_of(result: DataFrame, *columns: str) -> list:
     """The sorted values of one column, or tuples of several."""
-    tuples = sorted((tuple(row.values()) for row in rows_of(result.select(*columns))), key=_order)
-    return tuples if len(columns) > 1 else [value for (value,) in tuples]
+    rows = sorted((tuple(row.values()) for row in rows_of(result.select(*columns))), key=_order)
+    return rows if len(columns) > 1 else [value for (value,) in rows]
 
 
 def run_sql(data_dir: str, statement: str) -> list[dict]:
@@ -85,6 +109,11 @@ def run_sql(data_dir: str, statement: str) -> list[dict]:
         return [dict(zip(names, map(_plain, row))) for row in result.fetchall()]
 
 
+def query_views(data_dir: str, statement: str) -> list[dict]:
+    """`run_sql` for a statement that uses the views which the definitions share."""
+    return run_sql(data_dir, with_shared_views(statement))
+
+
 def _order(values: Iterable) -> tuple:
     """A sort key that allows nulls and doesn't depend on the last digits of a float."""
     return tuple(
@@ -99,21 +128,41 @@ def _same(left, right) -> bool:
     return left == right and type(left) is type(right)
 
 
+def _sorted_rows(rows: DataFrame | list[dict]) -> list[dict]:
+    listed = rows_of(rows) if isinstance(rows, DataFrame) else rows
+    return sorted(listed, key=lambda row: _order(row.values()))
+
+
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:
     """Both have the same columns in the same order, and the same rows equally often."""
-    found, wanted = (
-        sorted(
-            rows_of(side) if isinstance(side, DataFrame) else side, key=lambda r: _order(r.values())
-        )
-        for side in (actual, expected)
-    )
-    for left, right in zip(found, wanted):
+    found, wanted = _sorted_rows(actual), _sorted_rows(expected)
+    for left, right in zip(found, wanted, strict=False):
         assert list(left) == list(right), f"{list(left)} != {list(right)}"
         assert all(_same(left[name], right[name]) for name in left), f"{left} != {right}"
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-def final_plan(result: DataFrame) -> str:
-    """Run ``result`` and return the physical plan that adaptive execution settled on."""
-    result.collect()
+def physical_plan(result: DataFrame) -> str:
+    """The physical plan; once ``result`` has run, the one that adaptive execution settled on."""
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+class Crash(Exception):
+    """A failure made up for a test."""
+
+
+@contextmanager
+def crashing(owner: object, method: str, after: bool = False) -> Iterator[None]:
+    """Expect the block to fail in ``owner.method``: on entering it, or ``after`` it has run."""
+    original = getattr(owner, method)
+
+    def fail(*args, **kwargs):
+        if after:
+            original(*args, **kwargs)
+        raise Crash("made-up crash")
+
+    with (
+        mock.patch.object(owner, method, fail),
+        pytest.raises((Crash, StreamingQueryException), match="made-up crash"),
+    ):
+        yield

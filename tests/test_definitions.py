@@ -1,24 +1,49 @@
-"""Every query that has a definition in SQL returns exactly its rows."""
+"""Every query that has a definition in SQL returns exactly its rows, whatever the data."""
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pytest
 
-from tests.support import HARSH_SETTINGS, assert_same_rows, run_sql
+import tracklytics
+from tests.support import HARSH_SETTINGS, assert_same_rows, physical_plan, rows_of, run_sql
 from tracklytics.catalog import all_queries, sql_definition
 from tracklytics.session import using_settings
 
-DEFINED = [query for query in all_queries().values() if sql_definition(query)]
+QUERIES = list(all_queries().values())
+DEFINED = [query for query in QUERIES if sql_definition(query)]
+
+UNSCALABLE_OPERATORS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
+
+
+def test_every_definition_belongs_to_a_query():
+    files = Path(tracklytics.__file__).parent.glob("*/sql/*.sql")
+    assert {file.stem for file in files} == {query.__name__ for query in DEFINED}
 
 
 @pytest.mark.parametrize("query", DEFINED)
-def test_on_sample_data(spark, sample_dir, query):
-    assert_same_rows(query(spark, sample_dir), run_sql(sample_dir, sql_definition(query)))
+def test_on_sample_data(result_of, sample_dir, query):
+    rows = result_of(query, lambda spark, case: rows_of(case(spark, sample_dir)))
+    assert_same_rows(rows, run_sql(sample_dir, sql_definition(query)))
 
 
 @pytest.mark.parametrize("query", DEFINED)
-def test_on_awkward_data(spark, awkward_dir, query):
-    expected = run_sql(awkward_dir, sql_definition(query))
-    assert expected, "the data should give every query something to return"
-    with using_settings(spark, HARSH_SETTINGS):
-        assert_same_rows(query(spark, awkward_dir), expected)
+def test_on_awkward_data(result_of, awkward_dir, query):
+    def run(spark, case):
+        with using_settings(spark, HARSH_SETTINGS):
+            result = case(spark, awkward_dir)
+            return rows_of(result), physical_plan(result)
+
+    rows, plan = result_of(query, run)
+    assert rows, "the data should give every query something to return"
+    assert_same_rows(rows, run_sql(awkward_dir, sql_definition(query)))
+    assert not UNSCALABLE_OPERATORS.search(plan)
+    assert "Broadcast" not in plan, "nothing may be broadcast beyond the session's size limit"
+
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_on_empty_tables(result_of, empty_dir, query):
+    rows = result_of(query, lambda spark, case: rows_of(case(spark, empty_dir)))
+    assert_same_rows(rows, run_sql(empty_dir, sql_definition(query)) if query in DEFINED else [])

@@ -43,6 +43,9 @@ def _is_query(function: Callable) -> bool:
 def sql_definition(query: Query) -> str | None:
     """The DuckDB statement over the data set's tables that gives the query's rows, if any."""
     file = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    if not file.exists():
-        return None
-    return f"{(_ROOT / 'shared_views.sql').read_text()}\nSELECT * FROM (\n{file.read_text()})"
+    return with_shared_views(file.read_text()) if file.exists() else None
+
+
+def with_shared_views(statement: str) -> str:
+    """A DuckDB statement, completed by the views of ``shared_views.sql`` that it may use."""
+    return f"{(_ROOT / 'shared_views.sql').read_text()}\nSELECT * FROM (\n{statement})"

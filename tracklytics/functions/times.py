@@ -114,10 +114,11 @@ def date_as_written(text: Column) -> Column:
 
 def format_utc(ts: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` in UTC, followed by ``.SSS`` unless the milliseconds are zero."""
-    wall_clock = F.timestamp_add(
-        "MICROSECOND", F.unix_micros(ts), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    )
-    return F.replace(F.date_format(wall_clock, "yyyy-MM-dd HH:mm:ss.SSS"), F.lit(".000"))
+    # date_format would go through the session's zone, which may skip that time of day.
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    wall_clock = F.timestamp_add("SECOND", F.unix_seconds(ts), epoch).cast("string")
+    millis = F.pmod(F.unix_millis(ts), 1000)
+    return F.concat_ws(".", wall_clock, F.when(millis > 0, F.lpad(millis.cast("string"), 3, "0")))
 
 
 def uuid_seconds(text: Column) -> Column:

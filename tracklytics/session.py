@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -81,6 +81,13 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Write ``rows`` to a new folder, with timestamps that carry statistics to skip files by."""
+    micros = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+    with using_settings(rows.sparkSession, micros):
+        rows.write.partitionBy(list(partition_by)).parquet(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
@@ -89,7 +96,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = work_folder(spark, "intermediate")
-    rows.write.parquet(folder)
+    write_parquet(rows, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

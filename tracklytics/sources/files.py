@@ -26,10 +26,6 @@ class Files:
         """Whether there is a file, rather than a folder, at the path."""
         return self._system.isFile(self._path(relative))
 
-    def make_folder(self, relative: str = "") -> None:
-        """Create a folder, with its parents, unless it exists."""
-        self._system.mkdirs(self._path(relative))
-
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob pattern, in ascending order."""
         return [match.getPath().getName() for match in self._matches(pattern)]

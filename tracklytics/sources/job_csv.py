@@ -86,7 +86,8 @@ def read_export(spark: SparkSession, folder: str) -> CsvExport:
         *map(field, JOB_DIMENSION.names),
         (F.size("fields") == len(JOB_DIMENSION)).alias("well_formed"),
     )
-    return CsvExport(listings, headers.where(~is_valid).select("file_name", "first_line"))
+    refused = headers.where(~is_valid).select("file_name", "first_line").distinct()
+    return CsvExport(listings, refused)
 
 
 def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tracklytics.session import using_settings
+from tracklytics.session import using_settings, write_parquet
 from tracklytics.sources.files import Files
 from tracklytics.sources.manifest import Manifest, Manifests, Part
 
@@ -30,12 +30,8 @@ Progress = Mapping[str, int]
 
 PARTS_PER_FOLD = 8
 
-_WRITE_SETTINGS = {
-    # Spark's default timestamp encoding carries no min/max statistics to skip files by.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Opening a file costs more than filling a small one, so small dates are spread over tasks too.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-}
+# Opening a file costs more than filling a small one, so small dates are spread over tasks too.
+_SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
 
 
 class ConcurrentChange(RuntimeError):
@@ -129,8 +125,8 @@ class Table:
         if self._file_order:
             rows = rows.sortWithinPartitions(*self._file_order)
         write = f"w{uuid.uuid4().hex}"
-        with using_settings(rows.sparkSession, _WRITE_SETTINGS):
-            rows.write.partitionBy(self._partition_by).parquet(f"{self.path}/data/write={write}")
+        with using_settings(rows.sparkSession, _SPREAD_SMALL_WRITES):
+            write_parquet(rows, f"{self.path}/data/write={write}", self._partition_by)
         summary = dict(written.get)
         row_count = summary.pop("row_count")
         partitions = self._partitions_of(write) if row_count else []

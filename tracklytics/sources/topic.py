@@ -71,14 +71,14 @@ class KafkaTopic:
 class FolderTopic:
     """A topic kept as Parquet: a folder that files are added to, or a single archived file.
 
-    ``options`` go to Spark's file stream source. Unless they set a limit of their own, a backlog
-    is read in micro-batches sized to the cluster.
+    A backlog is read in micro-batches sized to the cluster, or all at once if not ``paced``.
+    ``options`` go to Spark's file stream source, and may set a limit of their own.
     """
 
-    def __init__(self, spark: SparkSession, path: str, **options: str):
+    def __init__(self, spark: SparkSession, path: str, paced: bool = True, **options: str):
         self._spark = spark
         self._files = Files(spark, path)
-        if "maxFilesPerTrigger" not in options:
+        if paced and "maxFilesPerTrigger" not in options:
             cores = spark.sparkContext.defaultParallelism
             options.setdefault("maxBytesPerTrigger", str(cores * _BATCH_BYTES_PER_CORE))
         self._options = options

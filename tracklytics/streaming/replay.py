@@ -1,20 +1,23 @@
-"""Running a streaming job over an archive of the topic, with the stops of a scheduled consumer."""
+"""Running a streaming job over an archive of the topic, in the order in which it was received."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from itertools import pairwise
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklytics.functions.times import as_utc, from_micros
-from tracklytics.session import work_folder
+from tracklytics.session import materialize, work_folder
 from tracklytics.sources.dataset import read_records
 from tracklytics.sources.topic import EARLIEST, FolderTopic
 from tracklytics.streaming.job import LiveTable, TopicJob
 
+_BATCH_RECORDS_PER_CORE = 4_000_000
+
 
 def split_by_arrival(archive: DataFrame, cuts: Sequence[datetime]) -> list[DataFrame]:
     """The records appended before the first cut, between each two, and from the last on."""
@@ -22,19 +25,29 @@ def split_by_arrival(archive: DataFrame, cuts: Sequence[datetime]) -> list[DataF
     return [archive.where(start & ~end) for start, end in pairwise(reached)]
 
 
-def replay(job: TopicJob, archive: DataFrame, stops: Sequence[datetime] | None = None) -> None:
-    """Feed ``archive`` to ``job`` through a new topic, restarting it at each of ``stops``.
+def _even_cuts(archive: DataFrame, portions: int) -> list[datetime]:
+    """Arrival times that cut the archive into about equal portions."""
+    shares = [n / portions for n in range(1, portions)]
+    cuts = archive.agg(F.percentile_approx(F.unix_micros("appended_at"), shares)).first()[0]
+    return [from_micros(cut) for cut in sorted(set(cuts or ()))]
+
+
+def replay(job: TopicJob, archive: DataFrame, portions: int | None = None) -> None:
+    """Feed ``archive`` to ``job`` through a new topic, one micro-batch per portion.
 
-    By default there is one stop, at the mean arrival time. Nothing but the checkpoint and the
-    job's tables is carried over a stop.
+    By default a portion is sized to the cluster, and there are at least two. The job stops after
+    each, as a scheduled consumer does, and carries on from its checkpoint and tables alone.
     """
     spark = archive.sparkSession
-    if stops is None:
-        middle = archive.agg(F.avg(F.unix_micros("appended_at"))).first()[0]
-        stops = [] if middle is None else [from_micros(int(middle))]
+    if portions is None:
+        batch_records = spark.sparkContext.defaultParallelism * _BATCH_RECORDS_PER_CORE
+        portions = max(2, ceil(archive.count() / batch_records))
+    if portions > 2:
+        # In arrival order, each portion can skip the files of the others.
+        archive = materialize(archive.orderBy("appended_at"))
     folder = work_folder(spark, "replay")
-    topic = FolderTopic(spark, f"{folder}/topic")
-    for records in split_by_arrival(archive, stops):
+    topic = FolderTopic(spark, f"{folder}/topic", paced=False)
+    for records in split_by_arrival(archive, _even_cuts(archive, portions)):
         topic.append(records)
         job.catch_up(topic, f"{folder}/checkpoint", EARLIEST)
 
