@@ -44,6 +44,7 @@ def test_iso_text_is_utc_unless_it_has_an_offset(check):
             "2025-03-09 02:30:00": utc("2025-03-09 02:30"),
             "2025-03-09T02:30:00.25Z": utc("2025-03-09 02:30:00.25"),
             "2025-03-09T02:30:00+05:30": utc("2025-03-08 21:00"),
+            "9999-12-31 10:00:00-05:00": utc("9999-12-31 15:00"),
             "1969-12-31 23:59:59.1234567": utc("1969-12-31 23:59:59.123456"),
         },
     )
@@ -52,7 +53,8 @@ def test_iso_text_is_utc_unless_it_has_an_offset(check):
 def test_text_that_a_cast_would_guess_at_is_no_instant(check):
     guesses = ["10:11:12", "2025", "2025-3-9", "2025-03-09 10:11", "2025-03-09 10:11:12 UTC", "now"]
     impossible = ["2025-02-29", "2025-03-09 24:00:00", "2025-03-09 10:11:12+25:00", "", None]
-    check(times.parse_iso_instant, dict.fromkeys(guesses + impossible))
+    beyond_calendar = ["0000-01-01", "0001-01-01T00:00:00+01:00", "9999-12-31 23:00:00-05:00"]
+    check(times.parse_iso_instant, dict.fromkeys(guesses + impossible + beyond_calendar))
 
 
 def test_format_utc_shows_milliseconds_only_if_there_are_any(check):

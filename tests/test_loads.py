@@ -19,6 +19,7 @@ from tracklytics.plans.loads import (
     load_new_events,
     recompute_touched_hours,
 )
+from tracklytics.reports.daily_table import DailyReportTable
 from tracklytics.schema import (
     FALLBACK_WATERMARK,
     JOB_DIMENSION,
@@ -170,3 +171,16 @@ def test_a_stored_table_can_be_repaired(spark, jobs, facts):
     assert deduplicate_table(facts) == 1
     assert restate_table(facts, jobs) == 1
     assert values_of(facts.table.read(), "id", "company_id", "clicks") == [(2, "C1", 2)]
+
+
+def test_the_daily_report_follows_only_the_dates_that_changed(
+    spark, tmp_path, store_of, jobs, facts
+):
+    report = DailyReportTable(facts, f"{tmp_path}/report")
+    facts.overwrite(frame(spark, [fact(clicks=1), fact("2025-03-09", clicks=2)], NUMBERED_FACT))
+    assert report.refresh() == ["2025-03-09", "2025-03-10"]
+    assert report.refresh() == []
+    for events, clicks in [(SPLIT_HOUR, [2, 4]), ([], [2])]:
+        backfill(store_of(events), jobs, facts, MARCH_10, MARCH_10)
+        assert report.refresh() == ["2025-03-10"]
+        assert values_of(report.table.read(), "clicks") == clicks

@@ -26,6 +26,7 @@ from tracklytics.sources.event_store import EventStore
 from tracklytics.sources.fact_table import FactTable
 from tracklytics.sources.quarantine import Quarantine
 from tracklytics.sources.topic import EARLIEST, FolderTopic
+from tracklytics.streaming.alerts import ClickAlerts
 from tracklytics.streaming.closed_hours import CLOCK_AHEAD, LATE, ClosedHours
 from tracklytics.streaming.company_spend import CompanySpend
 from tracklytics.streaming.ingest import Ingest, ingest_and_load
@@ -50,6 +51,7 @@ LIVE_TABLES = {
     "stream_visitor_sessions": LiveSessions,
     "stream_job_state": JobState,
 }
+WATERMARKED_TABLES = {"stream_closed_hours": ClosedHours, "stream_click_alerts": ClickAlerts}
 
 
 class Feed:
@@ -163,11 +165,32 @@ def test_a_late_event_joins_two_sessions_even_if_one_lasts_days(spark, tmp_path,
     assert values_of(sessions.read(), "started_at", "ended_at", "event_count") == [joined]
 
 
-def test_closed_hours_survive_crashes(spark, tmp_path, feed, awkward_dir):
+@pytest.mark.parametrize("name", WATERMARKED_TABLES)
+def test_watermarked_tables_survive_crashes(result_of, awkward_dir, name):
+    def run(spark, case):
+        job = WATERMARKED_TABLES[case](spark, work_folder(spark, "live"))
+        cuts = [utc("2025-03-10 10:00:02"), utc("2025-03-24 01:00")]
+        portions = split_by_arrival(read_records(spark, awkward_dir), cuts)
+        Feed(spark).run_with_crashes(job, job.table, portions)
+        return rows_of(job.read())
+
+    assert_same_rows(result_of(name, run), defined_rows(awkward_dir, name))
+
+
+def test_a_job_with_state_can_start_at_the_end_of_the_topic(spark, tmp_path, feed):
+    alerts = ClickAlerts(spark, str(tmp_path), min_clicks=2)
+    for jobs in ("AB", "CDD", "DE"):
+        feed.send(*[message("2025-04-01", job_id, uid="V1") for job_id in jobs])
+        alerts.catch_up(feed.topic, feed.checkpoint)
+    assert values_of(alerts.read(), "uid", "clicks") == [("V1", 3)]
+
+
+def test_closed_hours_can_start_at_the_end_of_the_topic(spark, tmp_path, feed):
     job = ClosedHours(spark, str(tmp_path))
-    cuts = [utc("2025-03-10 10:30"), utc("2025-03-24 01:00")]
-    feed.run_with_crashes(job, job.table, split_by_arrival(read_records(spark, awkward_dir), cuts))
-    assert_same_rows(job.read(), defined_rows(awkward_dir, "stream_closed_hours"))
+    for moment in ("2025-04-01 09:00:00", "2025-04-01 10:00:00", "2025-04-01 20:00:00"):
+        feed.send(message(moment), at=moment)
+        job.catch_up(feed.topic, feed.checkpoint)
+    assert values_of(job.read(), "hours") == [10]
 
 
 def test_a_replay_in_more_portions_keeps_the_order_of_arrival(spark, tmp_path, awkward_dir):

@@ -8,7 +8,8 @@ WITH declared_fields(names) AS (
     FROM objects, declared_fields WHERE message IS NOT NULL
 )
 SELECT dates, field_name,
-       CASE coalesce(json_type(message, '/' || replace(replace(field_name, '~', '~0'), '/', '~1')), '')
+       CASE coalesce(
+               json_type(message, '/' || replace(replace(field_name, '~', '~0'), '/', '~1')), '')
            WHEN '' THEN 'missing' WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
            WHEN 'NULL' THEN 'null' WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
            ELSE 'number' END AS json_type,

@@ -8,7 +8,8 @@ WITH frequencies AS (
 )
 SELECT column_name, coalesce(sum(frequency) FILTER (content IS NULL), 0)::BIGINT AS null_count,
        coalesce(sum(frequency) FILTER (content = ''), 0)::BIGINT AS empty_count,
-       coalesce(sum(frequency) FILTER (content LIKE ' %' OR content LIKE '% '), 0)::BIGINT AS padded_count,
+       coalesce(sum(frequency) FILTER (content LIKE ' %' OR content LIKE '% '), 0)::BIGINT
+           AS padded_count,
        count(content) AS distinct_values, max(length(content))::INTEGER AS max_length,
        first(content ORDER BY frequency DESC, content) FILTER (content IS NOT NULL) AS top_value,
        coalesce(max(frequency) FILTER (content IS NOT NULL), 0) AS top_count

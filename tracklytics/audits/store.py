@@ -1,4 +1,4 @@
-"""Checks of the event store: late arrivals, wrong clocks, dirty columns and unlisted jobs."""
+"""Checks of what the event store holds: dirt, unlisted jobs, repeats and missing steps."""
 
 from __future__ import annotations
 
@@ -7,69 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklytics.functions.events import bid_amount, id_or_unknown, is_counted, is_kind
-from tracklytics.functions.numbers import floor_div, sum_or_zero, sums
-from tracklytics.functions.times import (
-    MICROS_PER_SECOND,
-    MINUTE,
-    seconds_between,
-    utc_date,
-    uuid_seconds,
-)
-from tracklytics.operators.quantiles import exact_quantiles
-from tracklytics.schema import JOB_DIMENSION, TEXT_FIELDS
+from tracklytics.functions.events import bid_amount, has_visitor, id_or_unknown, is_kind
+from tracklytics.functions.numbers import sum_or_zero, sums
+from tracklytics.functions.times import utc_week
+from tracklytics.operators.joins import lookup
+from tracklytics.schema import EVENT_KEY, JOB_DIMENSION, TEXT_FIELDS
 from tracklytics.sources.dataset import read_events, read_jobs
 
 
-def watermark_losses(events: DataFrame, load_every: int = 5 * MINUTE) -> DataFrame:
-    """Per date and publisher, what a watermark load run every ``load_every`` seconds never sees.
-
-    An event is lost if the last load before it was written had already passed its ``ts``.
-    """
-    period = load_every * MICROS_PER_SECOND
-    last_load = floor_div(F.unix_micros("written_at") - 1, period) * period
-    is_lost = F.unix_micros("ts") <= last_load
-    is_lost_click = is_lost & is_kind("click")
-    return (
-        events.where(is_counted())
-        .groupBy(utc_date("ts").alias("dates"), id_or_unknown("publisher_id"))
-        .agg(
-            F.count("*").alias("event_count"),
-            F.count_if(is_lost).alias("lost_events"),
-            F.count_if(is_lost_click).alias("lost_clicks"),
-            sum_or_zero(F.when(is_lost_click, bid_amount())).alias("lost_spend"),
-            F.max(seconds_between("ts", "written_at")).alias("max_delay_seconds"),
-        )
-    )
-
-
-def clock_skew_by_zone(events: DataFrame, tolerance: int = MINUTE) -> DataFrame:
-    """Per ``tz``, how many seconds ``ts`` is off from the time inside the event's own id."""
-    true_time = uuid_seconds(F.col("create_time"))
-    skews = events.select("tz", (F.unix_seconds("ts") - true_time).alias("skew"))
-    skew, weight = F.col("skew"), F.col("weight")
-    return exact_quantiles(
-        skews,
-        ["tz"],
-        "skew",
-        {"median_skew": 50},
-        sum_or_zero(F.when(skew.isNotNull(), weight)).alias("checked"),
-        sum_or_zero(F.when(skew > tolerance, weight)).alias("ahead"),
-        sum_or_zero(F.when(skew < -tolerance, weight)).alias("behind"),
-        F.min(skew).alias("min_skew"),
-        F.max(skew).alias("max_skew"),
-    ).selectExpr(
-        "tz",
-        "row_count AS event_count",
-        "checked",
-        "ahead",
-        "behind",
-        "min_skew",
-        "median_skew",
-        "max_skew",
-    )
-
-
 def profile_text_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Nulls, padding, length and the dominant value of each text column, from one scan."""
     value, frequency = F.col("value"), F.col("frequency")
@@ -139,14 +84,58 @@ def audit_listings(dimension: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def late_event_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events and spend that a five-minute watermark load misses because they arrive late."""
-    return watermark_losses(read_events(spark, data_dir))
+def repeated_ids(events: DataFrame) -> DataFrame:
+    """Event ids, in lower case, that are stored under several keys, and what the extra copies bill.
+
+    A correction that changes ``ts`` or ``job_id`` doesn't overwrite the original. The copy that
+    was written last is taken to be the right one.
+    """
+    identified = events.withColumn("event_id", F.lower("create_time")).where("event_id != ''")
+    repeated = identified.groupBy("event_id").count().where("count > 1").select("event_id")
+    copies = lookup(identified, repeated, ["event_id"], "left_semi").withColumns(
+        {
+            "clicks": F.when(is_kind("click"), 1).otherwise(0),
+            "spend": F.coalesce(F.when(is_kind("click"), bid_amount()), F.lit(0.0)),
+        }
+    )
+    last = F.max(F.struct("written_at", *EVENT_KEY, "clicks", "spend"))
+    return copies.groupBy("event_id").agg(
+        F.count("*").alias("copies"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        (F.sum("clicks") - last["clicks"]).alias("extra_clicks"),
+        (F.sum("spend") - last["spend"]).alias("extra_spend"),
+    )
+
 
+def missing_steps(events: DataFrame) -> DataFrame:
+    """Per publisher and week, applications without a click and verdicts without an application.
 
-def event_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the time zones whose senders report wrong event times."""
-    return clock_skew_by_zone(read_events(spark, data_dir))
+    The step before must be by the same visitor on the same job, and not later. Without a visitor
+    it can't be found, so such events count as missing it.
+    """
+    journey, ts = ["uid", "job_id"], F.col("ts")
+    is_application, is_verdict = is_kind("conversion"), is_kind("qualified", "unqualified")
+    firsts = (
+        events.where(has_visitor() & is_kind("click", "conversion"))
+        .groupBy(*journey)
+        .agg(
+            F.min(F.when(is_kind("click"), ts)).alias("clicked_at"),
+            F.min(F.when(is_application, ts)).alias("applied_at"),
+        )
+    )
+    lacks_click = F.expr("clicked_at IS NULL OR clicked_at > ts")
+    lacks_application = F.expr("applied_at IS NULL OR applied_at > ts")
+    return (
+        lookup(events.where(is_application | is_verdict), firsts, journey, "left")
+        .groupBy(id_or_unknown("publisher_id"), utc_week(ts).alias("week_start"))
+        .agg(
+            F.count_if(is_application).alias("applications"),
+            F.count_if(is_application & lacks_click).alias("without_click"),
+            F.count_if(is_verdict).alias("verdicts"),
+            F.count_if(is_verdict & lacks_application).alias("without_application"),
+        )
+    )
 
 
 def store_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,3 +146,13 @@ def store_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_dimension_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find jobs that are unlisted, idle, without a company or claimed by several."""
     return audit_listings(read_jobs(spark, data_dir), read_events(spark, data_dir))
+
+
+def repeated_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find events that the store holds more than once, and so bills more than once."""
+    return repeated_ids(read_events(spark, data_dir))
+
+
+def journey_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find publishers whose tracking loses the step before an application or a verdict."""
+    return missing_steps(read_events(spark, data_dir))

@@ -14,9 +14,8 @@ from tracklytics.schema import ARRIVAL_ORDER, EVENT_FIELDS, EVENT_KEY, PLACEMENT
 from tracklytics.session import materialize
 from tracklytics.sources.dataset import read_events, read_records
 
-_OFFSETS_PER_SLOT = 2**20
+_OFFSETS_PER_SLOT = 2**14
 _COMPARED_FIELDS = ("create_time", "custom_track", "bid", *PLACEMENT)
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 
 
 def offset_gaps(records: DataFrame, offsets_per_slot: int = _OFFSETS_PER_SLOT) -> DataFrame:
@@ -41,21 +40,20 @@ def offset_gaps(records: DataFrame, offsets_per_slot: int = _OFFSETS_PER_SLOT) -
 def field_usage(records: DataFrame) -> DataFrame:
     """Per day, top-level field and JSON type, the number of messages, undeclared fields included.
 
-    Reading an object as a map of text would lose the difference between ``1`` and ``"1"``. So every
-    JSON string first gets the prefix ``s``; a value's first character then tells its type.
-    Messages of the same shape are counted before their fields are listed.
+    Reading an object as a map of text would lose the difference between ``1`` and ``"1"``. So a
+    space is first put after every quote; a value's first character then tells its type. Messages
+    of the same shape are counted before their fields are listed.
     """
-    marked = F.regexp_replace(payload_text(), _JSON_STRING, '"s$1')
+    marked = F.replace(payload_text(), F.lit('"'), F.lit('" '))
     shapes = (
         with_json_object(records, "message", marked, "map<string, string>")
         .where("message IS NOT NULL")
         .groupBy(
             utc_date("appended_at").alias("dates"),
-            F.map_keys("message").alias("names"),
+            F.json_object_keys(F.col("payload").cast("string")).alias("names"),
             F.expr("transform(map_values(message), value -> left(value, 1))").alias("initials"),
         )
         .agg(F.count("*").alias("record_count"))
-        .withColumn("names", F.expr("transform(names, name -> substring(name, 2))"))
     )
     declared = F.lit(list(EVENT_FIELDS))
     return (
@@ -65,7 +63,7 @@ def field_usage(records: DataFrame) -> DataFrame:
             "json_type",
             F.expr(
                 """IF(from_end = 0, 'missing', CASE nvl(element_at(initials, -from_end), 'n')
-                       WHEN 's' THEN 'string' WHEN 'n' THEN 'null'
+                       WHEN ' ' THEN 'string' WHEN 'n' THEN 'null'
                        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean'
                        WHEN '{' THEN 'object' WHEN '[' THEN 'array'
                        ELSE 'number' END)"""

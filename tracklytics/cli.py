@@ -28,6 +28,7 @@ from tracklytics.sources.job_dimension import DimensionTable, write_dimension
 from tracklytics.sources.quarantine import Quarantine
 from tracklytics.sources.table import unused_folders
 from tracklytics.sources.topic import EARLIEST, LATEST
+from tracklytics.streaming.alerts import ClickAlerts
 from tracklytics.streaming.closed_hours import ClosedHours
 from tracklytics.streaming.company_spend import CompanySpend
 from tracklytics.streaming.ingest import Ingest, ingest_and_load
@@ -52,6 +53,7 @@ LIVE_TABLES = {
     "matches": ClickApplicationMatches,
     "sessions": LiveSessions,
     "job-state": JobState,
+    "click-alerts": ClickAlerts,
 }
 
 _FLAG = {"action": "store_true"}

@@ -15,8 +15,7 @@ MICROS_PER_SECOND = 1_000_000
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 _ISO_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d++)?(?:Z|[+-]\d\d:\d\d)?)?\z"
-_ZONE_SUFFIX = r"(?:Z|[+-]\d\d:\d\d)\z"
-_DATE_LENGTH = len("yyyy-MM-dd")
+_DATE_LENGTH, _OFFSET_LENGTH = len("yyyy-MM-dd"), len("+HH:MM")
 _TIME_UUID = r"\A\p{XDigit}{8}-\p{XDigit}{4}-1\p{XDigit}{3}-\p{XDigit}{4}-\p{XDigit}{12}\z"
 _UUID_TICKS_PER_SECOND = 10_000_000
 _UUID_EPOCH = datetime(1582, 10, 15, tzinfo=timezone.utc)
@@ -97,14 +96,13 @@ def parse_iso_instant(text: Column) -> Column:
     Text without an offset is UTC and a bare date is midnight. The pattern keeps out what a bare
     cast would guess at, such as a time alone, a year alone or a zone name.
     """
-    zone = (
-        F.when(F.length(text) == _DATE_LENGTH, "T00:00:00Z")
-        .when(text.rlike(_ZONE_SUFFIX), "")
-        .otherwise("Z")
-    )
-    instant = F.concat(text, zone).try_cast("timestamp")
+    has_zone = text.endswith("Z") | F.substring(text, -_OFFSET_LENGTH, 1).isin("+", "-")
+    suffix = F.when(F.octet_length(text) == _DATE_LENGTH, "T00:00:00Z").when(has_zone, "")
+    instant = F.concat(text, suffix.otherwise("Z")).try_cast("timestamp")
+    # Only in its first and last year can an offset push an instant out of the calendar.
+    at_edge = text.startswith("0001") | text.startswith("9999")
     in_calendar = F.unix_micros(instant).between(to_micros(datetime.min), to_micros(datetime.max))
-    return F.when(in_calendar & text.rlike(_ISO_TEXT), instant)
+    return F.when(text.rlike(_ISO_TEXT) & (~at_edge | in_calendar), instant)
 
 
 def date_as_written(text: Column) -> Column:

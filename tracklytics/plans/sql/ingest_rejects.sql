@@ -1 +1,2 @@
-SELECT partition_no, record_offset, appended_at, reason, payload FROM decoded WHERE reason IS NOT NULL
+SELECT partition_no, record_offset, appended_at, reason, payload FROM decoded
+WHERE reason IS NOT NULL

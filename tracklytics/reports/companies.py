@@ -12,8 +12,8 @@ from tracklytics.functions.events import (
     id_or_unknown,
     is_kind,
 )
-from tracklytics.functions.numbers import sum_or_zero
-from tracklytics.functions.times import seconds_between, utc_date
+from tracklytics.functions.numbers import sum_or_zero, sums
+from tracklytics.functions.times import seconds_between, utc_date, utc_week
 from tracklytics.operators.companies import company_links
 from tracklytics.operators.graph import connected_components
 from tracklytics.operators.joins import lookup
@@ -94,6 +94,38 @@ def split_spend(events: DataFrame, dimension: DataFrame) -> DataFrame:
     )
 
 
+def spend_changes(events: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Each company's change in spend from the week before, as the sum of four causes.
+
+    ``started`` and ``stopped`` are jobs with clicks in only one of the weeks. For the other jobs,
+    ``volume`` is the change in clicks at the old mean price, and ``price`` the rest.
+    """
+    weekly = (
+        events.where(is_kind("click"))
+        .groupBy("job_id", utc_week("ts").alias("week"))
+        .agg(F.count("*").alias("n"), click_spend().alias("amount"))
+    )
+    as_current_and_previous = """
+        stack(2, week, n, amount, 0L, 0D, week + 7, 0L, 0D, n, amount)
+        AS (week_start, clicks, spend, previous_clicks, previous_spend)"""
+    causes = {
+        "started": "IF(previous_clicks = 0, spend, 0)",
+        "stopped": "IF(clicks = 0, -previous_spend, 0)",
+        "volume": "at_old_price - previous_spend",
+        "price": "spend - at_old_price",
+    }
+    at_old_price = F.expr("nullif(clicks, 0) * try_divide(previous_spend, previous_clicks)")
+    jobs = (
+        weekly.selectExpr("job_id", as_current_and_previous)
+        .groupBy("job_id", "week_start")
+        .agg(*sums("clicks", "spend", "previous_clicks", "previous_spend"))
+        .withColumn("at_old_price", at_old_price)
+        .withColumns({name: F.expr(cause) for name, cause in causes.items()})
+    )
+    owned = lookup(jobs, company_links(dimension), ["job_id"])
+    return owned.groupBy("company_id", "week_start").agg(*sums("previous_spend", "spend", *causes))
+
+
 def best_jobs(events: DataFrame, dimension: DataFrame, n: int = 5) -> DataFrame:
     """Each company's ``n`` jobs with the most qualified applications, then applications, clicks."""
     ranked_by = ["qualified", "conversions", "clicks"]
@@ -168,6 +200,11 @@ def company_spend_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_spend(read_events(spark, data_dir), read_jobs(spark, data_dir))
 
 
+def company_spend_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each company's spend changed from week to week: other jobs, clicks or prices."""
+    return spend_changes(read_events(spark, data_dir), read_jobs(spark, data_dir))
+
+
 def top_jobs_per_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's five jobs that bring the most qualified applications."""
     return best_jobs(read_events(spark, data_dir), read_jobs(spark, data_dir))

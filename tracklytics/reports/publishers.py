@@ -13,7 +13,18 @@ from tracklytics.functions.events import (
     is_counted,
     is_kind,
 )
-from tracklytics.functions.times import sender_offset_seconds, utc_date, utc_hour, utc_week
+from tracklytics.functions.numbers import sums
+from tracklytics.functions.times import (
+    HOUR,
+    seconds_between,
+    sender_offset_seconds,
+    time_slot,
+    utc_date,
+    utc_hour,
+    utc_week,
+    within,
+)
+from tracklytics.operators.joins import lookup
 from tracklytics.operators.overlap import all_overlaps
 from tracklytics.sources.dataset import read_events
 
@@ -73,6 +84,48 @@ def click_spikes(
     )
 
 
+def silences(events: DataFrame, longer_than: int = 3 * HOUR) -> DataFrame:
+    """The periods of over ``longer_than`` seconds in which nothing was received from a publisher.
+
+    No such period fits into a slot of that length, so each slot's first and last arrival suffice.
+    """
+    before = F.lag("last_at").over(Window.partitionBy("publisher_id").orderBy("last_at"))
+    period = ["silent_from", "silent_until"]
+    return (
+        events.groupBy(id_or_unknown("publisher_id"), time_slot("written_at", longer_than))
+        .agg(F.min("written_at").alias("silent_until"), F.max("written_at").alias("last_at"))
+        .withColumn("silent_from", before)
+        .where(~within(*period, longer_than))
+        .select("publisher_id", *period, seconds_between(*period).alias("seconds"))
+    )
+
+
+def conversion_lift(events: DataFrame) -> DataFrame:
+    """Per publisher, its applications against those that its clicks would have brought elsewhere.
+
+    A plain conversion rate mostly reflects which jobs a publisher shows. Here each click is
+    expected to convert at the rate of its job at all other publishers; jobs without clicks
+    elsewhere can't be compared and are left out.
+    """
+    cells = (
+        events.where(is_kind("click", "conversion"))
+        .groupBy("job_id", id_or_unknown("publisher_id"))
+        .agg(*clicks_and_conversions())
+    )
+    jobs = cells.groupBy("job_id").agg(
+        F.sum("clicks").alias("job_clicks"), F.sum("conversions").alias("job_conversions")
+    )
+    rate_elsewhere = F.expr("try_divide(job_conversions - conversions, job_clicks - clicks)")
+    expected = F.sum(F.col("clicks") * rate_elsewhere).alias("expected_conversions")
+    return (
+        lookup(cells, jobs, ["job_id"])
+        .where("job_clicks > clicks")
+        .groupBy("publisher_id")
+        .agg(F.count("*").alias("jobs"), *sums("clicks", "conversions"), expected)
+        .withColumn("lift", F.try_divide("conversions", "expected_conversions"))
+    )
+
+
 def audience_overlap(events: DataFrame) -> DataFrame:
     """For each two publishers with a clicking visitor in common, the size of that overlap."""
     clicks = events.where(is_kind("click") & has_visitor())
@@ -112,6 +165,16 @@ def publisher_click_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return click_spikes(read_events(spark, data_dir))
 
 
+def publisher_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of over three hours without an event from a publisher, a sign of broken tracking."""
+    return silences(read_events(spark, data_dir))
+
+
+def publisher_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each publisher converts, compared with the others on the same jobs."""
+    return conversion_lift(read_events(spark, data_dir))
+
+
 def publisher_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each pair of publishers reaches the same visitors."""
     return audience_overlap(read_events(spark, data_dir))

@@ -12,5 +12,6 @@ WITH clicked AS (
 )
 SELECT job_id, count(*) AS clicked, count(applied_at) AS converted,
        count(*) FILTER (verdict = 'qualified') AS qualified,
-       count(*) FILTER (verdict = 'unqualified') AS unqualified, count(applied_at) / count(*) AS conversion_rate
+       count(*) FILTER (verdict = 'unqualified') AS unqualified,
+       count(applied_at) / count(*) AS conversion_rate
 FROM judged GROUP BY job_id

@@ -1,5 +1,6 @@
 WITH hourly AS (
-    SELECT campaign AS campaign_id, dates, hours, count(ts) AS clicks, coalesce(sum(amount), 0) AS spend
+    SELECT campaign AS campaign_id, dates, hours, count(ts) AS clicks,
+           coalesce(sum(amount), 0) AS spend
     FROM (SELECT DISTINCT campaign, dates, unnest(range(24))::INTEGER AS hours FROM store_clicks)
     LEFT JOIN store_clicks USING (campaign, dates, hours) GROUP BY ALL
 )

@@ -4,6 +4,7 @@ WITH loaded AS (
     FROM visitor_clicks
 )
 SELECT uid, max(recent) AS peak_clicks, first(ts ORDER BY recent DESC, ts) AS peak_at,
-       count(*) FILTER (recent >= 10) AS burst_clicks, count(*) AS clicks, count(DISTINCT job_id) AS jobs,
+       count(*) FILTER (recent >= 10) AS burst_clicks, count(*) AS clicks,
+       count(DISTINCT job_id) AS jobs,
        coalesce(sum(amount), 0) AS spend
 FROM loaded GROUP BY uid HAVING peak_clicks >= 10

@@ -6,7 +6,8 @@ WITH RECURSIVE reached(company_id, other) AS (
 ), clustered AS (
     SELECT company_id, min(other) AS cluster_id FROM reached GROUP BY company_id
 ), sizes AS (
-    SELECT cluster_id, count(DISTINCT company_id) AS cluster_companies, count(DISTINCT job_id) AS cluster_jobs
+    SELECT cluster_id, count(DISTINCT company_id) AS cluster_companies,
+           count(DISTINCT job_id) AS cluster_jobs
     FROM clustered JOIN job_table USING (company_id) GROUP BY cluster_id
 )
 SELECT * FROM clustered JOIN sizes USING (cluster_id)

@@ -1,6 +1,7 @@
 WITH shifted AS (
     SELECT *, CASE WHEN regexp_full_match(tz, '[+-](0\d|1[0-4])[0-5]\d') THEN
-                   ts + to_minutes(if(tz[1] = '-', -1, 1) * (tz[2:3]::INTEGER * 60 + tz[4:5]::INTEGER))
+                   ts + to_minutes(
+                       if(tz[1] = '-', -1, 1) * (tz[2:3]::INTEGER * 60 + tz[4:5]::INTEGER))
               END AS local_ts
     FROM store WHERE custom_track IN ('click', 'conversion')
 )

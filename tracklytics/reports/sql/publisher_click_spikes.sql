@@ -1,5 +1,6 @@
 WITH hourly AS (
-    SELECT publisher AS publisher_id, dates, hours, count(*) AS clicks FROM store_clicks GROUP BY ALL
+    SELECT publisher AS publisher_id, dates, hours, count(*) AS clicks FROM store_clicks
+    GROUP BY ALL
 ), compared AS (
     SELECT h.*, count(DISTINCT p.dates)::INTEGER AS baseline_days,
            coalesce(sum(p.clicks) FILTER (p.hours = h.hours), 0)::BIGINT AS baseline_clicks

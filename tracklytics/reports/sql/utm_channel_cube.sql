@@ -6,6 +6,7 @@ WITH tagged AS (
     FROM store WHERE custom_track IN ('click', 'conversion')
 )
 SELECT utm_source, utm_medium, utm_campaign, count(*) FILTER (custom_track = 'click') AS clicks,
-       count(*) FILTER (custom_track = 'conversion') AS conversions, count(DISTINCT uid) AS visitors,
+       count(*) FILTER (custom_track = 'conversion') AS conversions,
+       count(DISTINCT uid) AS visitors,
        coalesce(sum(amount) FILTER (custom_track = 'click'), 0) AS spend
 FROM tagged GROUP BY CUBE (utm_source, utm_medium, utm_campaign) HAVING count(*) > 0

@@ -1,6 +1,7 @@
 WITH marked AS (
     SELECT *, coalesce(ts - INTERVAL 30 MINUTE
-                       > lag(ts) OVER (PARTITION BY uid ORDER BY ts, job_id, event_date), true) AS opens
+                       > lag(ts) OVER (PARTITION BY uid ORDER BY ts, job_id, event_date), true)
+                           AS opens
     FROM store WHERE uid IS NOT NULL
 ), numbered AS (
     SELECT *, count(*) FILTER (opens) OVER (PARTITION BY uid ORDER BY ts) AS session_no FROM marked

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracklytics.functions.events import clicks_and_conversions, has_visitor, id_or_unknown, is_kind
-from tracklytics.functions.numbers import sums
-from tracklytics.functions.times import utc_week
+from tracklytics.functions.numbers import floor_div, sums
+from tracklytics.functions.times import HOUR, seconds_between, utc_week
 from tracklytics.operators.ordered import first_and_next
 from tracklytics.operators.sessions import SESSION_GAP, sessionize
 from tracklytics.schema import VISITOR_ORDER
@@ -60,6 +60,36 @@ def funnel_by_job(events: DataFrame) -> DataFrame:
     )
 
 
+def application_delays(events: DataFrame, hours: int = 168) -> DataFrame:
+    """Per publisher, the share of visitors who have applied some hours after first clicking a job.
+
+    This is the Kaplan-Meier estimate: a visitor who clicked shortly before the store's last write
+    is ``waiting`` only for the hours that could be observed. An hour without applications has no
+    row, and none has from ``hours`` on.
+    """
+    observed_until = events.agg(F.max(F.unix_micros("written_at"))).first()[0]
+    earliness = (-F.unix_micros("ts")).alias("earliness")
+    journeys = first_and_next(
+        events.where(has_visitor() & is_kind("click", "conversion")),
+        ["uid", "job_id"],
+        first=is_kind("click"),
+        then=is_kind("conversion"),
+        entry=F.when(is_kind("click"), F.struct(earliness, id_or_unknown("publisher_id"))),
+    )
+    left_at = F.coalesce("next_at", F.timestamp_micros(F.lit(observed_until).cast("long")))
+    waited = F.least(floor_div(seconds_between("first_at", left_at), HOUR), F.lit(hours))
+    curve = Window.partitionBy("publisher_id")
+    not_yet = F.product(1 - F.col("applied") / F.col("waiting")).over(curve.orderBy("hours_later"))
+    return (
+        journeys.groupBy("entry.publisher_id", waited.alias("hours_later"))
+        .agg(F.count("*").alias("leaving"), F.count("next_at").alias("applied"))
+        .withColumn("waiting", F.sum("leaving").over(curve.orderBy(F.desc("hours_later"))))
+        .where((F.col("applied") > 0) & (F.col("hours_later") < hours))
+        .withColumn("applied_share", 1 - not_yet)
+        .select("publisher_id", "hours_later", "waiting", "applied", "applied_share")
+    )
+
+
 def retention_cohorts(events: DataFrame) -> DataFrame:
     """Per week and publisher of the first click, the visitors who click again in later weeks."""
     first_click = F.struct(*VISITOR_ORDER, id_or_unknown("publisher_id"))
@@ -92,6 +122,11 @@ def application_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel_by_job(read_events(spark, data_dir))
 
 
+def application_delay_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon each publisher's visitors apply, for choosing an attribution window."""
+    return application_delays(read_events(spark, data_dir))
+
+
 def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many visitors come back, by their first week and the publisher that brought them."""
     return retention_cohorts(read_events(spark, data_dir))

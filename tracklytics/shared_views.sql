@@ -45,7 +45,8 @@ load_watermark AS (
 
 -- Topic records. message is null unless the payload is a JSON object.
 objects AS (
-    SELECT partition_no, record_offset, make_timestamp(epoch_us(appended_at)) AS appended_at, payload,
+    SELECT partition_no, record_offset, make_timestamp(epoch_us(appended_at)) AS appended_at,
+           payload,
            CASE WHEN json_valid(body) AND regexp_matches(body, '^\s*\{') THEN body END AS message
     FROM (SELECT *, try(decode(payload)) AS body FROM topic_records)
 ),
@@ -62,10 +63,10 @@ message_fields AS (
 ),
 timed_messages AS (
     SELECT *, CASE WHEN regexp_full_match(ts_text,
-                    '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)?')
+                '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)?')
               THEN TRY_CAST(regexp_replace(ts_text, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP)
-                   - coalesce(TRY_CAST(ltrim(regexp_extract(ts_text, '[+-]\d\d:\d\d$'), '+') || ':00'
-                                       AS INTERVAL), INTERVAL 0 SECOND) END AS ts
+                   - coalesce(TRY_CAST(ltrim(regexp_extract(ts_text, '[+-]\d\d:\d\d$'), '+')
+                                       || ':00' AS INTERVAL), INTERVAL 0 SECOND) END AS ts
     FROM message_fields
 ),
 decoded AS (
@@ -85,17 +86,20 @@ sent AS (
 
 -- The lines of accepted CSV files, bound by their headers.
 csv_fields AS (
-    SELECT *, [trim(field, ' ' || chr(9) || chr(13)) FOR field IN string_split(line_text, ',')] AS fields
+    SELECT *, [trim(field, ' ' || chr(9) || chr(13)) FOR field IN string_split(line_text, ',')]
+        AS fields
     FROM job_csv_lines
 ),
 csv_listings AS (
     SELECT file_name,
            nullif(nullif(l.fields[list_position(h.fields, 'job_id')], ''), '\N') AS job_id,
            nullif(nullif(l.fields[list_position(h.fields, 'group_id')], ''), '\N') AS group_id,
-           nullif(nullif(l.fields[list_position(h.fields, 'campaign_id')], ''), '\N') AS campaign_id,
+           nullif(nullif(l.fields[list_position(h.fields, 'campaign_id')], ''), '\N')
+               AS campaign_id,
            nullif(nullif(l.fields[list_position(h.fields, 'company_id')], ''), '\N') AS company_id,
            len(l.fields) = 4 AS well_formed
     FROM csv_fields l JOIN csv_fields h USING (file_name)
-    WHERE h.line_no = 1 AND list_sort(h.fields) = ['campaign_id', 'company_id', 'group_id', 'job_id']
+    WHERE h.line_no = 1
+      AND list_sort(h.fields) = ['campaign_id', 'company_id', 'group_id', 'job_id']
       AND l.line_no > 1 AND l.fields <> ['']
 )

@@ -17,7 +17,7 @@ from tracklytics.schema import JOB_DIMENSION
 from tracklytics.sources.manifest import NULL_PARTITION
 
 NULL_FIELD = r"\N"
-LINES_PER_PIECE = 1_000_000
+LINES_PER_PIECE = 100_000
 
 _PADDING = " \t\r"
 _PIECE_PATH = r"/file_name=([^/]*)/piece=[^/]*/[^/]*\z"

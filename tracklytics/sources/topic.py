@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from tracklytics.schema import TOPIC_RECORD
 from tracklytics.sources.files import Files
 
+Transform = Callable[[DataFrame], DataFrame]
+
 EARLIEST, LATEST = "earliest", "latest"
 
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
@@ -19,11 +22,13 @@ _ROW_IN_TASK_BITS = 33
 class Topic(Protocol):
     """A partitioned log of records ``(partition_no, record_offset, appended_at, payload)``."""
 
+    spark: SparkSession
+
     def read(self) -> DataFrame:
         """All records that the topic holds now."""
 
-    def stream(self, checkpoint: str, start_at: str = LATEST) -> DataFrame:
-        """The records as a stream. ``start_at`` only applies while ``checkpoint`` is new."""
+    def stream(self, query: Transform, checkpoint: str, start_at: str = LATEST) -> DataFrame:
+        """``query`` over the stream of records. ``start_at`` applies to a new ``checkpoint``."""
 
     def publish(self, messages: DataFrame) -> None:
         """Append the ``payload`` of every row, without a message key."""
@@ -43,24 +48,24 @@ class KafkaTopic:
     """A Kafka topic. ``options``, such as ``maxOffsetsPerTrigger``, go to Spark's connector."""
 
     def __init__(self, spark: SparkSession, servers: str, name: str, **options: str):
-        self._spark, self._name = spark, name
+        self.spark, self._name = spark, name
         self._options = {"kafka.bootstrap.servers": servers, **options}
 
     def source_options(self, start_at: str) -> dict[str, str]:
         """The reader's options. A topic has few partitions, so each is cut into several tasks."""
-        tasks = str(self._spark.sparkContext.defaultParallelism)
+        tasks = str(self.spark.sparkContext.defaultParallelism)
         defaults = {"subscribe": self._name, "startingOffsets": start_at, "minPartitions": tasks}
         return {**defaults, **self._options}
 
     def read(self) -> DataFrame:
         """All records that the topic holds now."""
-        reader = self._spark.read.format("kafka").options(**self.source_options(EARLIEST))
+        reader = self.spark.read.format("kafka").options(**self.source_options(EARLIEST))
         return from_kafka_columns(reader.load())
 
-    def stream(self, checkpoint: str, start_at: str = LATEST) -> DataFrame:
-        """The records as a stream. ``start_at`` only applies while ``checkpoint`` is new."""
-        reader = self._spark.readStream.format("kafka").options(**self.source_options(start_at))
-        return from_kafka_columns(reader.load())
+    def stream(self, query: Transform, checkpoint: str, start_at: str = LATEST) -> DataFrame:
+        """``query`` over the stream of records. ``start_at`` applies to a new ``checkpoint``."""
+        reader = self.spark.readStream.format("kafka").options(**self.source_options(start_at))
+        return query(from_kafka_columns(reader.load()))
 
     def publish(self, messages: DataFrame) -> None:
         """Append the ``payload`` of every row, without a message key."""
@@ -76,7 +81,7 @@ class FolderTopic:
     """
 
     def __init__(self, spark: SparkSession, path: str, paced: bool = True, **options: str):
-        self._spark = spark
+        self.spark = spark
         self._files = Files(spark, path)
         if paced and "maxFilesPerTrigger" not in options:
             cores = spark.sparkContext.defaultParallelism
@@ -85,20 +90,20 @@ class FolderTopic:
 
     def read(self) -> DataFrame:
         """All records that the topic holds now."""
-        return self._spark.read.schema(TOPIC_RECORD).parquet(self._files.root)
+        return self.spark.read.schema(TOPIC_RECORD).parquet(self._files.root)
 
-    def stream(self, checkpoint: str, start_at: str = LATEST) -> DataFrame:
-        """The records as a stream. ``start_at`` only applies while ``checkpoint`` is new."""
+    def stream(self, query: Transform, checkpoint: str, start_at: str = LATEST) -> DataFrame:
+        """``query`` over the stream of records. ``start_at`` applies to a new ``checkpoint``."""
         if start_at not in (EARLIEST, LATEST):
             raise ValueError(f"start_at must be {EARLIEST!r} or {LATEST!r}, not {start_at!r}.")
-        reader = self._spark.readStream.schema(TOPIC_RECORD).options(**self._options)
+        reader = self.spark.readStream.schema(TOPIC_RECORD).options(**self._options)
         records = reader.parquet(self._watched_path())
-        state = Files(self._spark, checkpoint)
+        state = Files(self.spark, checkpoint)
         if not state.exists("started_at"):
             if start_at == LATEST:
-                _skip_backlog(records, checkpoint)
+                _skip_backlog(records, query, checkpoint)
             state.create_text("started_at", start_at)
-        return records
+        return query(records)
 
     def append(self, records: DataFrame) -> None:
         """Add records that already have their positions, as those of an archive do."""
@@ -123,7 +128,16 @@ class FolderTopic:
         return self._files.root
 
 
-def _skip_backlog(records: DataFrame, checkpoint: str) -> None:
-    """Move a new checkpoint past the files that exist now, without reading them."""
-    writer = records.writeStream.foreachBatch(lambda batch, batch_id: None)
+def drain(batch: DataFrame) -> None:
+    """Compute a micro-batch and discard its rows, so that the state behind it is committed."""
+    batch.write.format("noop").mode("append").save()
+
+
+def _skip_backlog(records: DataFrame, query: Transform, checkpoint: str) -> None:
+    """Move a new checkpoint past the files that exist now, reading only their statistics.
+
+    A checkpoint is tied to the state of its query, so that query runs, but on no records.
+    """
+    nothing = query(records.where("record_offset IS NULL"))
+    writer = nothing.writeStream.outputMode("update").foreachBatch(lambda batch, _: drain(batch))
     writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()

@@ -13,13 +13,24 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tracklytics.session import using_settings
 from tracklytics.sources.table import Progress, Table
 from tracklytics.sources.topic import LATEST, Topic
 
+# The jobs that do use a watermark keep their state on the executors' disks rather than heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class TopicJob(ABC):
     """A streaming query over topic records."""
 
+    output_mode = "append"
+
     @abstractmethod
     def prepare(self, records: DataFrame) -> DataFrame:
         """The streaming part of the job: from records to the rows that `write` takes."""
@@ -35,11 +46,12 @@ class TopicJob(ABC):
 
         ``trigger`` is as for Spark's ``trigger``; by default batches follow without a pause.
         """
-        rows = self.prepare(topic.stream(checkpoint, start_at))
-        writer = rows.writeStream.outputMode("append").foreachBatch(self._apply)
-        if trigger:
-            writer = writer.trigger(**trigger)
-        return writer.start(checkpointLocation=checkpoint)
+        with using_settings(topic.spark, _STATE_ON_DISK):
+            rows = topic.stream(self.prepare, checkpoint, start_at)
+            writer = rows.writeStream.outputMode(self.output_mode).foreachBatch(self._apply)
+            if trigger:
+                writer = writer.trigger(**trigger)
+            return writer.start(checkpointLocation=checkpoint)
 
     def catch_up(self, topic: Topic, checkpoint: str, start_at: str = LATEST) -> None:
         """Consume what the topic holds now, then stop."""
