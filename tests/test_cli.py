@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -57,7 +58,8 @@ def test_from_raw_messages_to_exported_facts(spark, tmp_path, run, at):
     assert json.loads(run("load", **tables))["rows_written"] == 1
     assert "2022-02-22" in run("compact", **at("store"))
     assert json.loads(run("load", **tables))["status"] == "no_new_data"
-    assert len(json.loads(run("unused-folders", input=tmp_path / "store"))["unused"]) == 2
+    unused = json.loads(run("unused-paths", input=tmp_path / "store"))["unused"]
+    assert [Path(path).parent.name for path in unused] == ["_manifests"] * 2 + ["data"] * 2
 
     run("backfill", "--zero-fill", **tables, first_day="2025-04-01", last_day="2025-04-01")
     assert json.loads(run("repair-facts", **at("facts"))) == {"rows_written": 2}

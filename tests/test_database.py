@@ -109,12 +109,20 @@ def test_the_dimension_comes_back_as_it_was_written(spark, database, awkward_dir
     dimension = read_jobs(spark, awkward_dir)
     write_dimension(dimension.limit(3), database, "jobs")
     write_dimension(dimension, database, "jobs")
-    stored = read_dimension(database, "jobs", split_by=SHARD_COLUMN)
+    stored = read_dimension(database, "jobs")
     assert_same_rows(stored, dimension)
     assert f"numPartitions={database.connections}" in physical_plan(stored)
     assert SHARD_COLUMN not in physical_plan(stored).lower()
 
 
+def test_a_dimension_table_that_others_created_can_be_reloaded(spark, database):
+    columns = ", ".join(f"{name} VARCHAR(20)" for name in [*JOB_DIMENSION.names, "note"])
+    database.execute(f"CREATE TABLE jobs ({columns})", "INSERT INTO jobs (job_id) VALUES ('old')")
+    dimension = frame(spark, [{"job_id": "J1", "company_id": "C1"}] * 2, JOB_DIMENSION)
+    write_dimension(dimension, database, "jobs")
+    assert_same_rows(read_dimension(database, "jobs"), dimension)
+
+
 def test_mysql_statements():
     layout = TableLayout("totals", struct_of(name=TEXT, total=LONG), {"name": 50}, ["name"])
     assert MySql().create_keyed(layout) == (

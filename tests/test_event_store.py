@@ -15,11 +15,13 @@ from tests.support import (
     event,
     frame,
     message,
+    physical_plan,
     record,
     run_sql,
     utc,
     values_of,
 )
+from tracklytics.functions.times import HOUR
 from tracklytics.operators.decode import valid_events
 from tracklytics.plans.compaction import store_compaction, store_manifest
 from tracklytics.schema import EVENT, STORED_EVENT, TOPIC_RECORD
@@ -81,9 +83,18 @@ def test_selections_by_time_open_only_nearby_dates(spark, store):
 
 
 def test_many_scattered_dates_are_selected_exactly(spark, store):
-    store.import_events(frame(spark, [event("2000-01-01"), event("2000-01-02")], STORED_EVENT))
-    new_years = [date(year, 1, 1) for year in range(1970, 2030)]
-    assert values_of(store.on_dates(new_years), "ts") == [utc("2000-01-01")]
+    days = ["2000-01-01", "2000-01-02", "2029-01-01", "2027-06-01"]
+    store.import_events(frame(spark, map(event, days), STORED_EVENT))
+    new_years = store.on_dates([date(year, 1, 1) for year in range(1970, 2030)])
+    assert values_of(new_years, "ts") == [utc("2000-01-01"), utc("2029-01-01")]
+
+
+def test_a_selection_of_hours_reaches_the_scan_below_the_merge(store, sent):
+    store.upsert(sent(EARLIER))
+    store.upsert(sent(LATER))
+    noon = store.in_slots([int(utc(NOON).timestamp()) // HOUR], HOUR)
+    assert "GreaterThanOrEqual(ts" in physical_plan(noon)
+    assert values_of(noon, "create_time") == ["second"]
 
 
 def test_compaction_keeps_every_row_and_orders_each_file(spark, store, awkward_dir):

@@ -12,7 +12,7 @@ from tracklytics.functions.numbers import sums
 from tracklytics.schema import DATE, LONG, TEXT, struct_of
 from tracklytics.sources import table as table_module
 from tracklytics.sources.manifest import Manifest, Manifests
-from tracklytics.sources.table import ConcurrentChange, Table, unused_folders
+from tracklytics.sources.table import ConcurrentChange, Table, unused_paths
 
 COUNTER = struct_of(name=TEXT, day=DATE, total=LONG)
 MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
@@ -69,7 +69,7 @@ def test_a_failed_write_is_invisible_and_listed_as_unused(spark, counters, ones)
     with crashing(counters, "commit"):
         counters.overwrite(ones(TUESDAY))
     assert totals(counters) == {MONDAY: 1}
-    (abandoned,) = unused_folders(spark, counters.path)
+    (abandoned,) = unused_paths(spark, counters.path)
     assert Path(abandoned, f"day={TUESDAY}").is_dir()
 
 
@@ -79,7 +79,7 @@ def test_replaced_folders_stay_for_readers_that_started_earlier(spark, counters,
     counters.append(ones(MONDAY))
     counters.compact()
     assert values_of(earlier, "total") == [1, 1]
-    unused = [f for d in unused_folders(spark, counters.path) for f in Path(d).rglob("*.parquet")]
+    unused = [f for d in unused_paths(spark, counters.path) for f in Path(d).rglob("*.parquet")]
     assert [file.parent.name for file in unused] == [f"day={MONDAY}"] * 2
     assert {file.as_uri() for file in unused}.isdisjoint(counters.read().inputFiles())
 
@@ -113,6 +113,16 @@ def test_only_one_writer_gets_a_version(spark, tmp_path):
     assert second.latest().progress == {"writer": 1}
 
 
+def test_an_idle_reader_catches_up_after_old_manifests_expire(spark, tmp_path):
+    reader, writer = Manifests(spark, str(tmp_path)), Manifests(spark, str(tmp_path))
+    reader.publish(Manifest(1))
+    for version in (2, 3):
+        writer.publish(Manifest(version))
+    for path in writer.superseded():
+        Path(path).unlink()
+    assert reader.latest().version == 3
+
+
 def test_a_table_of_another_shape_is_refused(spark, counters):
     counters.commit()
     with pytest.raises(ValueError, match="another schema or key"):

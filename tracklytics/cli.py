@@ -26,7 +26,7 @@ from tracklytics.sources.event_store import KEY_WITH_EVENT_ID, EventStore
 from tracklytics.sources.fact_table import FactTable
 from tracklytics.sources.job_dimension import DimensionTable, write_dimension
 from tracklytics.sources.quarantine import Quarantine
-from tracklytics.sources.table import unused_folders
+from tracklytics.sources.table import unused_paths
 from tracklytics.sources.topic import EARLIEST, LATEST
 from tracklytics.streaming.alerts import ClickAlerts
 from tracklytics.streaming.closed_hours import ClosedHours
@@ -195,9 +195,9 @@ def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
     return store_manifest(store, args.days)
 
 
-def _unused_folders(spark: SparkSession, args: Namespace) -> dict:
-    """List the folders of a table that are no longer part of it."""
-    return {"unused": unused_folders(spark, args.input)}
+def _unused_paths(spark: SparkSession, args: Namespace) -> dict:
+    """List the files and folders of a table that are no longer part of it."""
+    return {"unused": unused_paths(spark, args.input)}
 
 
 def _replay_rejects(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -249,7 +249,7 @@ def build_parser() -> ArgumentParser:
     add("repair-facts", _repair_facts, ["facts"], ["dimension"])
     add("export-facts", _export_facts, ["facts", "output"])
     add("compact", _compact, ["store"], ["days"])
-    add("unused-folders", _unused_folders, ["input"])
+    add("unused-paths", _unused_paths, ["input"])
     add("replay-rejects", _replay_rejects, ["quarantine", "store"])
     add("publish", _publish, ["store", "topic"], ["days"])
     live = add("live", _live, ["topic", "output", "checkpoint"], ["start-at", "every", "dimension"])

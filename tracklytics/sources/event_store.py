@@ -7,19 +7,13 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Collection, Sequence
 from datetime import date, datetime
 from functools import partial
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklytics.functions.times import (
-    DAY,
-    as_utc,
-    is_one_of_dates,
-    time_slot,
-    to_micros,
-    unix_day,
-    utc_date,
-)
+from tracklytics.functions.times import DAY, as_utc, is_one_of_dates, to_micros, unix_day, utc_date
 from tracklytics.operators.keyed import assert_unique, keep_last
 from tracklytics.schema import (
     ARRIVAL_ORDER,
@@ -38,22 +32,24 @@ KEY_WITH_EVENT_ID = (*EVENT_KEY, "create_time")
 
 # Beside each event lies the position of the record that it came from; null for imported events.
 _ROW = struct_of(STORED_EVENT, RECORD_POSITION)
-_MAX_PUSHED_RANGES = 32
+_MAX_PUSHED_GAPS = 16
+
+
+def _ts_in_slots(slots: Collection[int], seconds: int) -> Column:
+    """Whether ``ts`` lies in one of the time slots, stated as ranges that a scan can skip by."""
+    if not slots:
+        return F.lit(False)
 
+    def start(slot: int) -> str:
+        return f"timestamp_seconds({slot * seconds})"
 
-def _ts_on_dates(days: Collection[date]) -> Column:
-    """Whether ``ts`` lies on one of the UTC dates, stated as ranges that a scan can skip by."""
-    numbers = {unix_day(day) for day in days}
-    starts = sorted(day for day in numbers if day - 1 not in numbers)
-    ends = sorted(day + 1 for day in numbers if day + 1 not in numbers)
-    listed = F.lit(True)
-    if len(starts) > _MAX_PUSHED_RANGES:
-        starts, ends, listed = starts[:1], ends[-1:], time_slot("ts", DAY).isin(numbers)
-    ranges = [
-        f"ts >= timestamp_seconds({start * DAY}) AND ts < timestamp_seconds({end * DAY})"
-        for start, end in zip(starts, ends, strict=True)
-    ]
-    return F.expr(" OR ".join(ranges) or "false") & listed
+    gaps = [(last + 1, first) for last, first in pairwise(sorted(slots)) if first > last + 1]
+    widest = nlargest(_MAX_PUSHED_GAPS, gaps, key=lambda gap: gap[1] - gap[0])
+    conditions = [f"ts >= {start(min(slots))} AND ts < {start(max(slots) + 1)}"]
+    conditions += [f"(ts < {start(first)} OR ts >= {start(end)})" for first, end in widest]
+    if len(widest) < len(gaps):
+        conditions.append(f"floor(unix_seconds(ts) / {seconds}) IN ({', '.join(map(str, slots))})")
+    return F.expr(" AND ".join(conditions))
 
 
 class EventSource(ABC):
@@ -67,9 +63,13 @@ class EventSource(ABC):
         """The events that happened strictly after ``moment``, by the sender's clock."""
         return self.read().where(F.col("ts") > as_utc(moment))
 
+    def in_slots(self, slots: Collection[int], seconds: int) -> DataFrame:
+        """The events whose `time_slot` of ``seconds``, which divide a day, is one of ``slots``."""
+        return self.read().where(_ts_in_slots(slots, seconds))
+
     def on_dates(self, days: Collection[date]) -> DataFrame:
         """The events that happened on the given UTC dates."""
-        return self.read().where(_ts_on_dates(days))
+        return self.in_slots([unix_day(day) for day in days], DAY)
 
     def times_written_after(self, moment: datetime | None) -> DataFrame:
         """``ts`` and ``written_at`` of the events received strictly after ``moment``, if given."""
@@ -123,21 +123,21 @@ class EventStore(EventSource):
 
     def after(self, moment: datetime) -> DataFrame:
         """As in `EventSource`, opening only the partitions that can hold such events."""
-        first_day = as_utc(moment).toordinal()
+        first_day = unix_day(as_utc(moment).date())
         parts = self.table.manifest().parts
         parts = [part for part in parts if part.day_no + part.summary["days_off"] >= first_day]
         return EventFrame(self.table.read(parts)).after(moment)
 
-    def on_dates(self, days: Collection[date]) -> DataFrame:
+    def in_slots(self, slots: Collection[int], seconds: int) -> DataFrame:
         """As in `EventSource`, opening only the partitions that can hold such events."""
-        wanted = sorted(day.toordinal() for day in days)
+        wanted = sorted({slot * seconds // DAY for slot in slots})
 
         def overlaps(part: Part) -> bool:
             off = part.summary["days_off"]
             return bisect_left(wanted, part.day_no - off) < bisect_right(wanted, part.day_no + off)
 
         parts = [part for part in self.table.manifest().parts if overlaps(part)]
-        return EventFrame(self.table.read(parts)).on_dates(days)
+        return EventFrame(self.table.read(parts)).in_slots(slots, seconds)
 
     def times_written_after(self, moment: datetime | None) -> DataFrame:
         """As in `EventSource`, opening only the files written since, and without merging them."""

@@ -26,6 +26,10 @@ class Files:
         """Whether there is a file, rather than a folder, at the path."""
         return self._system.isFile(self._path(relative))
 
+    def size(self) -> int:
+        """The bytes in all files under ``root``."""
+        return self._system.getContentSummary(self._path("")).getLength()
+
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob pattern, in ascending order."""
         return [match.getPath().getName() for match in self._matches(pattern)]

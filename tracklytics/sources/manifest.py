@@ -9,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from tracklytics.functions.times import unix_day
 from tracklytics.sources.files import Files
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -34,8 +35,8 @@ class Part:
 
     @property
     def day_no(self) -> int:
-        """The ordinal of the part's date, which must not be null."""
-        return date.fromisoformat(self.partition).toordinal()
+        """Days from the epoch to the part's date, which must not be null."""
+        return unix_day(date.fromisoformat(self.partition))
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,7 @@ class Manifest:
 
     def parts_near(self, partitions: Iterable[str], days: int) -> list[Part]:
         """The parts whose date is at most ``days`` away from one of the named partitions."""
-        centres = [date.fromisoformat(name).toordinal() for name in partitions]
+        centres = [unix_day(date.fromisoformat(name)) for name in partitions]
         near = {centre + shift for centre in centres for shift in range(-days, days + 1)}
         dated = [part for part in self.parts if part.partition != NULL_PARTITION]
         return [part for part in dated if part.day_no in near]
@@ -75,10 +76,10 @@ class Manifests:
     def latest(self) -> Manifest:
         """The current manifest; an empty one of version 0 if there is no table yet.
 
-        A stream adds a file per batch, so the folder is listed once and then only probed.
+        A stream adds a file per batch, so the folder is only listed if no version in it is known.
         """
         version = self._known.version
-        if version == 0:
+        if not self._files.exists(self._name(version)):
             version = int((self._files.last_name("*.json") or "0").removesuffix(".json"))
         while self._files.exists(self._name(version + 1)):
             version += 1
@@ -93,6 +94,10 @@ class Manifests:
         self._files.create_text(self._name(manifest.version), json.dumps(asdict(manifest)))
         self._known = manifest
 
+    def superseded(self) -> list[str]:
+        """The paths of all manifests but the current one, oldest first."""
+        return [f"{self._files.root}/{name}" for name in self._files.names("*.json")[:-1]]
+
     @staticmethod
     def _name(version: int) -> str:
         return f"{version:012d}.json"

@@ -7,7 +7,7 @@ that is published afterwards names the folders that make up the table::
     <table>/data/write=<id>/<partition column>=<date>/part-*.parquet
     <table>/_manifests/000000000042.json
 
-Nothing is deleted here. `unused_folders` lists what a retention policy may remove.
+Nothing is deleted here. `unused_paths` lists what a retention policy may remove.
 """
 
 from __future__ import annotations
@@ -211,10 +211,13 @@ class Table:
         return f"{self.path}/data/write={part.write}{inner}"
 
 
-def unused_folders(spark: SparkSession, path: str) -> list[str]:
-    """A table's folders outside its manifest: replaced, abandoned or still being written."""
-    files = Files(spark, f"{path.rstrip('/')}/data")
-    used = {(part.write, part.partition) for part in Manifests(spark, path).latest().parts}
+def unused_paths(spark: SparkSession, path: str) -> list[str]:
+    """A table's old manifests, and its folders that are replaced, abandoned or being written."""
+    files, manifests = Files(spark, f"{path.rstrip('/')}/data"), Manifests(spark, path)
+    current = manifests.latest()
+    if current.version == 0:
+        raise ValueError(f"There is no table at {path}.")
+    used = {(part.write, part.partition) for part in current.parts}
     used_writes = {write for write, _ in used}
     unused = []
     for folder in files.names("write=*"):
@@ -225,7 +228,7 @@ def unused_folders(spark: SparkSession, path: str) -> list[str]:
         for inner in files.names(f"{folder}/*=*"):
             if (write, inner.partition("=")[2]) not in used:
                 unused.append(f"{folder}/{inner}")
-    return [f"{files.root}/{folder}" for folder in unused]
+    return manifests.superseded() + [f"{files.root}/{folder}" for folder in unused]
 
 
 def _sharing_a_partition(parts: Sequence[Part]) -> list[Part]:

@@ -73,8 +73,11 @@ class CompanySpend(LiveTable):
         if self._ledger.has_reached(progress):
             return
         arrived = self._ledger.stage_append(batch)
+        clicks = self._ledger.scan(arrived.parts)
         billed = self._ledger.scan(self._ledger.manifest().parts_in(arrived.partitions))
-        new = self._ledger.scan(arrived.parts).join(billed, "digest", "left_anti")
+        # Narrowed to the batch first, so that a small batch doesn't make the ledger shuffle.
+        repeats = billed.join(clicks, "digest", "left_semi")
+        new = clicks.join(repeats, "digest", "left_anti")
         owed = lookup(_daily_totals(new, "job_id"), self._links, ["job_id"], "left")
         self.table.append(owed, progress)
         self._ledger.commit_append(arrived, progress)
