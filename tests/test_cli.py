@@ -7,11 +7,13 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import fact, frame, message, record, values_of
+from tests.support import assert_same_rows, fact, frame, message, record, run_sql, values_of
 from tracklytics import cli, locations
-from tracklytics.catalog import all_queries
+from tracklytics.catalog import all_queries, sql_definition
+from tracklytics.plans.loads import hourly_load_recompute
 from tracklytics.schema import STAGED_FACT, TOPIC_RECORD
 from tracklytics.sources.database import Database
+from tracklytics.sources.dataset import TABLE_SCHEMAS, table_path
 from tracklytics.sources.event_store import ConnectorStore
 from tracklytics.sources.topic import FolderTopic, KafkaTopic
 from tracklytics.streaming.summaries import LiveHourlyMetrics
@@ -83,6 +85,19 @@ def test_with_the_dimension_and_the_facts_in_a_database(spark, tmp_path, run, at
         run("load", **tables)
 
 
+def test_imported_tables_can_be_loaded_on(spark, tmp_path, run, at, awkward_dir):
+    given = {name: table_path(awkward_dir, name) for name in TABLE_SCHEMAS}
+    with pytest.raises(SystemExit, match="no table"):
+        run("compact", **at("store"))
+    run("import-events", store=given["tracking_store"], output=tmp_path / "store")
+    run("import-facts", facts=given["hourly_fact"], output=tmp_path / "facts")
+    with pytest.raises(SystemExit, match="already"):
+        run("import-facts", facts=given["hourly_fact"], output=tmp_path / "facts")
+    run("load", **at("store", "facts"), dimension=given["job_table"], run_time="2025-04-08")
+    expected = run_sql(awkward_dir, sql_definition(hourly_load_recompute))
+    assert_same_rows(locations.fact_rows_at(spark, f"{tmp_path}/facts"), expected)
+
+
 def test_published_events_feed_a_live_table(spark, tmp_path, run, at, awkward_dir):
     topic = tmp_path / "replayed"
     run("publish", store=f"{awkward_dir}/tracking_store.parquet", topic=topic, days="2025-03-04")

@@ -23,7 +23,7 @@ from tests.support import (
 )
 from tracklytics.functions.times import HOUR
 from tracklytics.operators.decode import valid_events
-from tracklytics.plans.compaction import store_compaction, store_manifest
+from tracklytics.plans.compaction import describe_partitions, store_compaction
 from tracklytics.schema import EVENT, STORED_EVENT, TOPIC_RECORD
 from tracklytics.sources.dataset import read_events
 from tracklytics.sources.event_store import (
@@ -106,7 +106,7 @@ def test_compaction_keeps_every_row_and_orders_each_file(spark, store, awkward_d
     for file in files:
         keys = pq.ParquetFile(file).read(["ts", "job_id"])
         assert keys == keys.sort_by([("ts", "ascending"), ("job_id", "ascending")])
-    listed = values_of(store_manifest(store), "event_date", "file_count")
+    listed = values_of(describe_partitions(store), "event_date", "file_count")
     assert {f"event_date={day}": n for day, n in listed} == Counter(f.parent.name for f in files)
 
 
@@ -126,14 +126,14 @@ def test_compaction_refuses_a_repeated_key(spark, store):
     assert store.read().isEmpty()
 
 
-def test_the_manifest_describes_the_events(spark, awkward_dir):
+def test_compaction_describes_the_events(spark, awkward_dir):
     expected = """
         SELECT event_date, count(*) AS row_count, count(DISTINCT job_id) AS jobs,
                min(ts) AS first_ts, max(ts) AS last_ts,
                count(*) FILTER (CAST(ts AS DATE) <> event_date) AS other_day_rows
         FROM tracking_store GROUP BY event_date"""
-    manifest = store_compaction(spark, awkward_dir)
-    assert_same_rows(manifest.drop("file_count"), run_sql(awkward_dir, expected))
+    described = store_compaction(spark, awkward_dir)
+    assert_same_rows(described.drop("file_count"), run_sql(awkward_dir, expected))
 
 
 def test_a_connector_is_sent_one_row_per_key_in_the_declared_columns(spark, tmp_path, sent):

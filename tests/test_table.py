@@ -127,3 +127,9 @@ def test_a_table_of_another_shape_is_refused(spark, counters):
     counters.commit()
     with pytest.raises(ValueError, match="another schema or key"):
         Table(spark, counters.path, struct_of(name=TEXT)).read()
+
+
+def test_plain_parquet_is_never_hidden_under_a_new_table(counters, ones):
+    ones(MONDAY).write.mode("append").partitionBy("day").parquet(counters.path)
+    with pytest.raises(ValueError, match="plain files"):
+        counters.overwrite(ones(TUESDAY))

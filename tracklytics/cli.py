@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tracklytics import locations
 from tracklytics.catalog import all_queries
 from tracklytics.plans import loads
-from tracklytics.plans.compaction import store_manifest
+from tracklytics.plans.compaction import describe_partitions
 from tracklytics.plans.dimension import load_csv_export
 from tracklytics.plans.facts import apply_staged, deduplicate_table, restate_table
 from tracklytics.plans.records import publish_events, replay_bad_timestamps
@@ -26,7 +26,7 @@ from tracklytics.sources.event_store import KEY_WITH_EVENT_ID, EventStore
 from tracklytics.sources.fact_table import FactTable
 from tracklytics.sources.job_dimension import DimensionTable, write_dimension
 from tracklytics.sources.quarantine import Quarantine
-from tracklytics.sources.table import unused_paths
+from tracklytics.sources.table import Table, unused_paths
 from tracklytics.sources.topic import EARLIEST, LATEST
 from tracklytics.streaming.alerts import ClickAlerts
 from tracklytics.streaming.closed_hours import ClosedHours
@@ -104,6 +104,30 @@ def _parquet_facts(spark: SparkSession, args: Namespace) -> FactTable:
     return FactTable(spark, args.facts)
 
 
+def _existing(spark: SparkSession, path: str) -> str:
+    if not Table.is_at(spark, path):
+        raise SystemExit(f"There is no table at {path}.")
+    return path
+
+
+def _unused(spark: SparkSession, path: str) -> str:
+    if Table.is_at(spark, path):
+        raise SystemExit(f"There is a table at {path} already.")
+    return path
+
+
+def _import_events(spark: SparkSession, args: Namespace) -> dict:
+    """Start a new event store from plain Parquet or from a Cassandra table."""
+    events = locations.events_at(spark, args.store).read()
+    return {"rows_written": EventStore(spark, _unused(spark, args.output)).import_events(events)}
+
+
+def _import_facts(spark: SparkSession, args: Namespace) -> dict:
+    """Start a new fact table from plain Parquet or from a database table."""
+    rows = locations.fact_rows_at(spark, args.facts)
+    return {"rows_written": FactTable(spark, _unused(spark, args.output)).overwrite(rows)}
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Stream the topic into the event store."""
     key = KEY_WITH_EVENT_ID if args.key_by_event_id else None
@@ -177,6 +201,7 @@ def _upsert_facts(spark: SparkSession, args: Namespace) -> dict:
 def _repair_facts(spark: SparkSession, args: Namespace) -> dict:
     """Rewrite the facts with one row per key; with a dimension, fill in missing companies."""
     facts = _parquet_facts(spark, args)
+    _existing(spark, args.facts)
     if not args.dimension:
         return {"rows_written": deduplicate_table(facts)}
     return {"rows_written": restate_table(facts, locations.dimension_at(spark, args.dimension))}
@@ -184,15 +209,15 @@ def _repair_facts(spark: SparkSession, args: Namespace) -> dict:
 
 def _export_facts(spark: SparkSession, args: Namespace) -> None:
     """Copy the current facts to a new folder of plain Parquet, partitioned by date."""
-    facts = locations.facts_at(spark, args.facts).read()
+    facts = locations.fact_rows_at(spark, args.facts)
     facts.hint("rebalance", "dates").write.partitionBy("dates").parquet(args.output)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rewrite the event store in key order, and show what it then holds."""
-    store = EventStore(spark, args.store)
+    store = EventStore(spark, _existing(spark, args.store))
     store.compact(args.days)
-    return store_manifest(store, args.days)
+    return describe_partitions(store, args.days)
 
 
 def _unused_paths(spark: SparkSession, args: Namespace) -> dict:
@@ -247,6 +272,8 @@ def build_parser() -> ArgumentParser:
     add("load-jobs", _load_jobs, ["input", "dimension"])
     add("upsert-facts", _upsert_facts, ["input", "facts"])
     add("repair-facts", _repair_facts, ["facts"], ["dimension"])
+    add("import-events", _import_events, ["store", "output"])
+    add("import-facts", _import_facts, ["facts", "output"])
     add("export-facts", _export_facts, ["facts", "output"])
     add("compact", _compact, ["store"], ["days"])
     add("unused-paths", _unused_paths, ["input"])

@@ -11,12 +11,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tracklytics.schema import NUMBERED_FACT
 from tracklytics.session import shared_folder
 from tracklytics.sources.database import Database
 from tracklytics.sources.event_store import ConnectorStore, EventSource, EventStore, open_store
 from tracklytics.sources.fact_database import DatabaseFactTable
 from tracklytics.sources.fact_table import FactTable
 from tracklytics.sources.job_dimension import open_dimension, read_dimension
+from tracklytics.sources.table import Table
 from tracklytics.sources.topic import FolderTopic, KafkaTopic, Topic
 
 _KAFKA, _CASSANDRA, _JDBC = "kafka://", "cassandra://", "jdbc:"
@@ -79,3 +81,10 @@ def facts_at(spark: SparkSession, location: str) -> FactTable | DatabaseFactTabl
         database, table = database_table(spark, location)
         return DatabaseFactTable(database, table, f"{shared_folder(spark)}/refused-{table}")
     return FactTable(spark, location)
+
+
+def fact_rows_at(spark: SparkSession, location: str) -> DataFrame:
+    """Facts to read: those of a fact table, or plain Parquet in its schema."""
+    if is_database(location) or Table.is_at(spark, location):
+        return facts_at(spark, location).read()
+    return spark.read.schema(NUMBERED_FACT).parquet(location)

@@ -1,4 +1,4 @@
-"""Compaction of the event store, and a manifest of what it then holds."""
+"""Compaction of the event store, and a description of what it then holds."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from tracklytics.sources.dataset import read_events
 from tracklytics.sources.event_store import EventStore
 
 
-def store_manifest(store: EventStore, days: Collection[date] | None = None) -> DataFrame:
+def describe_partitions(store: EventStore, days: Collection[date] | None = None) -> DataFrame:
     """Per ``event_date``, what the files hold. Only compaction removes overwritten rows."""
     written = store.table.scan(store.table.manifest().parts_on(days))
     return (
@@ -32,7 +32,7 @@ def store_manifest(store: EventStore, days: Collection[date] | None = None) -> D
 
 
 def store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the stored events by date and in key order, and return the manifest."""
+    """Rewrite the stored events by date and in key order, and describe each date's files."""
     store = EventStore(spark, work_folder(spark, "events"))
     store.compact(source=read_events(spark, data_dir))
-    return store_manifest(store)
+    return describe_partitions(store)

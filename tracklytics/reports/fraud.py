@@ -27,15 +27,12 @@ def bursting_visitors(events: DataFrame, min_load: int = 10, seconds: int = MINU
             F.sum("clicks").alias("burst_clicks"),
         )
     )
-    return (
-        lookup(clicks, peaks, ["uid"])
-        .groupBy(*peaks.columns)
-        .agg(
-            F.count("*").alias("clicks"),
-            F.count_distinct("job_id").alias("jobs"),
-            click_spend().alias("spend"),
-        )
+    totals = clicks.groupBy("uid").agg(
+        F.count("*").alias("clicks"),
+        F.count_distinct("job_id").alias("jobs"),
+        click_spend().alias("spend"),
     )
+    return peaks.join(totals.where(F.col("clicks") >= min_load), "uid")
 
 
 def click_rings(events: DataFrame, min_clicks: int = 4) -> DataFrame:

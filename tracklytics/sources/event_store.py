@@ -147,8 +147,10 @@ class EventStore(EventSource):
         return EventFrame(self.table.scan(parts)).times_written_after(moment)
 
     def import_events(self, events: DataFrame) -> int:
-        """Fill the store from a dump of stored events, which has one row per key."""
-        return self.table.overwrite(events)
+        """Fill the store from events with one row per key; if undated, they count as new."""
+        rows = events.to(STORED_EVENT)
+        written_at = F.coalesce("written_at", F.current_timestamp())
+        return self.table.overwrite(rows.withColumn("written_at", written_at))
 
     def upsert(self, events: DataFrame, progress: Progress | None = None) -> None:
         """Write decoded records; of those with one key, the last in the topic wins whole.

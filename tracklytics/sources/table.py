@@ -82,13 +82,16 @@ class Table:
     @staticmethod
     def is_at(spark: SparkSession, path: str) -> bool:
         """Whether ``path`` holds such a table, as opposed to plain files or nothing."""
-        return Manifests(spark, path).latest().version > 0
+        return not Files(spark, path).is_file() and Manifests(spark, path).latest().version > 0
 
     def manifest(self) -> Manifest:
         """The table's current manifest."""
         current = self._manifests.latest()
-        declared = (self.schema.simpleString(), self.key)
-        if current.version and (current.columns, current.key) != declared:
+        if current.version == 0:
+            files = Files(self.spark, self.path)
+            if files.is_file() or files.last_name("{*.parquet,*=*}"):
+                raise ValueError(f"{self.path} holds plain files. Import them into a new folder.")
+        elif (current.columns, current.key) != (self.schema.simpleString(), self.key):
             raise ValueError(f"{self.path} holds a table with another schema or key.")
         return current
 
