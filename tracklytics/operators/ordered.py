@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tracklytics.functions.numbers import floor_div
 from tracklytics.functions.times import HOUR, MICROS_PER_SECOND, time_slot, within
+from tracklytics.operators.joins import lookup
 
 _SLOTS_PER_REACH = 4
 
@@ -86,10 +87,17 @@ def with_look_back(
         F.struct(entered.alias("_at"), F.lit(1).alias("candidates"), latest.alias("latest")),
         F.struct(left.alias("_at"), F.lit(-1).alias("candidates"), F.lit(None).alias("latest")),
     )
-    timeline = sources.select(*keys, F.inline(moves)).unionByName(
-        targets.withColumns({"_at": entered, "candidates": F.lit(0), "_is_target": F.lit(True)}),
-        allowMissingColumns=True,
+    last_target = targets.groupBy(*keys).agg(F.max(entered).alias("_until"))
+    # Only changes up to a key's last target matter. The join stays an outer one, as Spark could
+    # otherwise underestimate a narrow scan of the sources and broadcast them.
+    changes = (
+        lookup(sources, last_target, keys, "left")
+        .select(*keys, "_until", F.inline(moves))
+        .where("nvl(_at <= _until, false)")
+        .drop("_until")
     )
+    marks = targets.withColumns({"_at": entered, "candidates": F.lit(0), "_is_target": F.lit(True)})
+    timeline = changes.unionByName(marks, allowMissingColumns=True)
     slot = floor_div(F.col("_at"), HOUR * MICROS_PER_SECOND)
     running = with_running(timeline, keys, slot, "_at", {"candidates": F.sum, "latest": F.max})
     in_reach = F.when(F.col("candidates") > 0, F.col("latest")).alias("latest")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tracklytics.functions.times import utc_date, uuid_seconds
 from tracklytics.operators.decode import BAD_TS, decode_records, encode_events, rejected
-from tracklytics.schema import EVENT_FIELDS, RECORD_KEY, TEXT_FIELDS
+from tracklytics.schema import MESSAGE, RECORD_KEY, TEXT_FIELDS
 from tracklytics.session import materialize, work_folder
 from tracklytics.sources.dataset import read_events, read_records
 from tracklytics.sources.event_store import EventStore
@@ -68,6 +68,6 @@ def event_publish(spark: SparkSession, data_dir: str, topic: Topic | None = None
     topic = topic or FolderTopic(spark, work_folder(spark, "topic"))
     publish_events(read_events(spark, data_dir), topic)
     messages = topic.read().select(F.col("payload").cast("string").alias("message"))
-    parsed = messages.withColumn("fields", F.from_json("message", "map<string, string>"))
-    values = [f"fields['{name}'] AS {name}" for name in EVENT_FIELDS]
-    return parsed.selectExpr(*values, "size(fields) AS field_count", "message")
+    return messages.withColumn("fields", F.from_json("message", MESSAGE)).select(
+        "fields.*", F.size(F.json_object_keys("message")).alias("field_count"), "message"
+    )

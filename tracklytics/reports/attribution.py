@@ -20,8 +20,7 @@ def credit_last_click(events: DataFrame, hours: int = LOOK_BACK_HOURS) -> DataFr
     """Each application with the visitor's latest click on that job in the ``hours`` before."""
     keys = ["uid", "job_id"]
     applications = events.where(is_kind("conversion")).select(*EVENT_KEY, "uid")
-    applicants = applications.select(*keys).distinct()
-    clicks = lookup(events.where(is_kind("click")), applicants, keys, "left_semi")
+    clicks = events.where(is_kind("click"))
     click = F.struct("ts", "event_date", *map(id_or_unknown, ["publisher_id", "campaign_id"]))
     return with_look_back(applications, clicks, keys, hours * HOUR, latest=click).selectExpr(
         *applications.columns,
@@ -83,25 +82,23 @@ def _swept(timeline: DataFrame) -> DataFrame:
 def _touch_changes(clicks: DataFrame, wanted: DataFrame, hours: int) -> DataFrame:
     """Within the ``wanted`` visitor hours, each ``change`` in a publisher's number of touches.
 
-    Opening balances have no time ``at``, so they sort first. They come from hourly counts, joined
-    within blocks of ``hours``, so the work per visitor is bounded by the calendar.
+    Opening balances have no time ``at``, so they sort first. They are running sums of hourly
+    totals, so their number per visitor and publisher is bounded by the calendar.
     """
+    owner = ["uid", "publisher_id"]
     reach = hours * HOUR * MICROS_PER_SECOND
     moves = clicks.selectExpr(
-        "uid",
-        "publisher_id",
-        f"""inline(array(struct(hour, at, 1L AS change),
-                         struct(hour + {hours} AS hour, at + {reach} + 1 AS at, -1L AS change)))""",
+        *owner,
+        f"stack(2, hour, at, 1L, hour + {hours}, at + {reach} + 1, -1L) AS (hour, at, change)",
     )
-    block = F.floor(F.col("hour") / hours)
-    clicked = F.col("hour").alias("clicked")
-    hourly = clicks.groupBy("uid", block.alias("block"), clicked, "publisher_id").count()
+    hourly = moves.groupBy(*owner, "hour").agg(F.sum("change").alias("net"))
+    probes = clicks.select(*owner).distinct().join(wanted, "uid")
+    before = Window.partitionBy(*owner).orderBy("hour").rangeBetween(Window.unboundedPreceding, -1)
     openings = (
-        wanted.withColumn("block", F.explode(F.array(block - 1, block)))
-        .join(hourly, ["uid", "block"])
-        .where((F.col("hour") - F.col("clicked")).between(1, hours))
-        .groupBy("uid", "hour", "publisher_id")
-        .agg(F.sum("count").alias("change"))
+        hourly.unionByName(probes, allowMissingColumns=True)
+        .withColumn("change", F.sum("net").over(before))
+        .where("net IS NULL AND change > 0")
+        .drop("net")
     )
     in_wanted = lookup(moves, wanted, ["uid", "hour"], "left_semi")
     return in_wanted.unionByName(openings, allowMissingColumns=True)

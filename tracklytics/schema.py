@@ -50,6 +50,7 @@ def struct_of(*bases: T.StructType, **columns: T.DataType) -> T.StructType:
 
 RECORD_POSITION = struct_of(appended_at=TIMESTAMP, partition_no=LONG, record_offset=LONG)
 TOPIC_RECORD = struct_of(RECORD_POSITION, payload=BINARY)
+MESSAGE = struct_of(**dict.fromkeys(EVENT_FIELDS, TEXT))
 EVENT = struct_of(event_date=DATE, ts=TIMESTAMP, **dict.fromkeys(TEXT_FIELDS, TEXT))
 STORED_EVENT = struct_of(EVENT, written_at=TIMESTAMP)
 JOB_DIMENSION = struct_of(job_id=TEXT, group_id=TEXT, campaign_id=TEXT, company_id=TEXT)

@@ -17,6 +17,8 @@ EARLIEST, LATEST = "earliest", "latest"
 
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 _SMALL_BYTES_PER_CORE = 2 * 1024 * 1024
+# Decoding is bound by the processor, so topic files can be split finely.
+_ROW_GROUP_BYTES = 4 * 1024 * 1024
 _ROW_IN_TASK_BITS = 33
 
 
@@ -108,7 +110,8 @@ class FolderTopic:
 
     def append(self, records: DataFrame) -> None:
         """Add records that already have their positions, as those of an archive do."""
-        records.to(TOPIC_RECORD).write.mode("append").parquet(self._files.root)
+        writer = records.to(TOPIC_RECORD).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.mode("append").parquet(self._files.root)
 
     def publish(self, messages: DataFrame) -> None:
         """Append the ``payload`` of every row. Each task writes one partition of the topic."""

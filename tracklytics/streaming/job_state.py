@@ -11,6 +11,7 @@ from tracklytics.operators.decode import valid_events
 from tracklytics.operators.joins import lookup
 from tracklytics.operators.keyed import keep_last
 from tracklytics.schema import DOUBLE, LONG, RECORD_POSITION, TEXT, TIMESTAMP, struct_of
+from tracklytics.session import cached
 from tracklytics.sources.table import Progress, Table
 from tracklytics.streaming.job import LiveTable
 from tracklytics.streaming.replay import replayed
@@ -93,7 +94,8 @@ class JobState(LiveTable):
         """Upsert the state of the jobs in the batch; other jobs are not rewritten."""
         if self._activity.has_reached(progress):
             return
-        arrived = self._activity.stage_append(batch)
+        with cached(batch) as activity:
+            arrived = self._activity.stage_append(activity)
         new = self._activity.scan(arrived.parts)
         earlier = self._activity.scan(self._activity.manifest().parts)
         relevant = lookup(earlier, new.select("job_id").distinct(), ["job_id"], "left_semi")
