@@ -113,7 +113,9 @@ def test_queries_are_listed_and_run_by_name(spark, tmp_path, run, sample_dir):
 
 
 def test_addresses_choose_the_connector(spark):
-    assert isinstance(locations.topic_at(spark, "kafka://broker.example:9092/ads"), KafkaTopic)
+    topic = locations.topic_at(spark, "kafka://broker.example:9092/ads?maxOffsetsPerTrigger=500")
+    assert isinstance(topic, KafkaTopic)
+    assert topic.source_options("latest")["maxOffsetsPerTrigger"] == "500"
     assert isinstance(locations.events_at(spark, "cassandra://ads/tracking"), ConnectorStore)
     with pytest.raises(ValueError, match="must end in"):
         locations.topic_at(spark, "kafka://broker.example:9092")

@@ -60,6 +60,18 @@ def test_the_last_record_wins_whole_in_any_order_of_writes(spark, store, sent):
         assert values_of(store.read(), "create_time", "bid", "uid") == [("second", None, None)]
 
 
+def test_a_write_that_was_overtaken_still_counts_as_newer(spark, store, sent, monkeypatch):
+    def commit_after_a_rival(*arguments):
+        monkeypatch.undo()
+        EventStore(spark, store.table.path).upsert(sent(record(5, message("2025-04-02", "rival"))))
+        store.table.commit_append(*arguments)
+
+    monkeypatch.setattr(store.table, "commit_append", commit_after_a_rival)
+    store.upsert(sent(EARLIER))
+    (seen_by_a_load,) = values_of(store.read().where("job_id = 'rival'"), "written_at")
+    assert values_of(store.times_written_after(seen_by_a_load), "ts") == [utc(NOON)]
+
+
 def test_with_the_event_id_in_the_key_both_events_stay(spark, tmp_path, sent):
     EventStore(spark, str(tmp_path), KEY_WITH_EVENT_ID).upsert(sent(EARLIER, LATER))
     reopened = open_store(spark, str(tmp_path))

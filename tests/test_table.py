@@ -102,7 +102,7 @@ def test_a_compaction_keeps_rows_appended_meanwhile(spark, tmp_path, counters, o
     with pytest.raises(ConcurrentChange):
         counters.commit(compacted.parts, before.parts)
     with pytest.raises(ConcurrentChange):
-        counters.commit(unchanged_since=before)
+        counters.commit(unless=before.precedes)
 
 
 def test_only_one_writer_gets_a_version(spark, tmp_path):

@@ -1,6 +1,6 @@
 """Opening a topic or table by its address. Anything not listed here is a folder.
 
-* ``kafka://<servers>/<topic>``
+* ``kafka://<servers>/<topic>``, optionally followed by ``?<connector option>=<value>&...``
 * ``cassandra://<keyspace>/<table>``, with the hosts in the connector's own Spark settings
 * ``<JDBC URL>#<table>``, with the credentials in the ``spark.tracklytics.jdbc.*`` settings
 """
@@ -8,6 +8,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,7 +46,8 @@ def database_table(spark: SparkSession, location: str) -> tuple[Database, str]:
 def topic_at(spark: SparkSession, location: str) -> Topic:
     """A topic to read or to publish to."""
     if location.startswith(_KAFKA):
-        return KafkaTopic(spark, *_split(location.removeprefix(_KAFKA), "/"))
+        address, _, options = location.removeprefix(_KAFKA).partition("?")
+        return KafkaTopic(spark, *_split(address, "/"), **dict(parse_qsl(options)))
     return FolderTopic(spark, location)
 
 

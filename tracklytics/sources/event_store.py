@@ -5,7 +5,8 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from bisect import bisect_left, bisect_right
 from collections.abc import Collection, Sequence
-from datetime import date, datetime
+from contextlib import suppress
+from datetime import date, datetime, timezone
 from functools import partial
 from heapq import nlargest
 from itertools import pairwise
@@ -13,7 +14,15 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklytics.functions.times import DAY, as_utc, is_one_of_dates, to_micros, unix_day, utc_date
+from tracklytics.functions.times import (
+    DAY,
+    as_utc,
+    from_micros,
+    is_one_of_dates,
+    to_micros,
+    unix_day,
+    utc_date,
+)
 from tracklytics.operators.keyed import assert_unique, keep_last
 from tracklytics.schema import (
     ARRIVAL_ORDER,
@@ -24,7 +33,7 @@ from tracklytics.schema import (
     struct_of,
 )
 from tracklytics.sources.manifest import Manifests, Part
-from tracklytics.sources.table import Progress, Table
+from tracklytics.sources.table import ConcurrentChange, Progress, Table
 
 CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
 # With this key, different events of one job in one instant don't overwrite each other.
@@ -33,6 +42,7 @@ KEY_WITH_EVENT_ID = (*EVENT_KEY, "create_time")
 # Beside each event lies the position of the record that it came from; null for imported events.
 _ROW = struct_of(STORED_EVENT, RECORD_POSITION)
 _MAX_PUSHED_GAPS = 16
+_WRITE_ATTEMPTS = 3
 
 
 def _ts_in_slots(slots: Collection[int], seconds: int) -> Column:
@@ -158,7 +168,21 @@ class EventStore(EventSource):
         The winner is decided by topic position, so neither the order of upserts nor repeating
         one changes the store. ``progress`` names a micro-batch, which is written at most once.
         """
-        self.table.append(events.withColumn("written_at", F.current_timestamp()), progress)
+        for _ in range(_WRITE_ATTEMPTS):
+            if self.table.has_reached(progress):
+                return
+            with suppress(ConcurrentChange):
+                return self._append_as_newest(events, progress or {})
+        raise ConcurrentChange(f"Other writers keep overtaking this one at {self.table.path}.")
+
+    def _append_as_newest(self, events: DataFrame, progress: Progress) -> None:
+        """Loads go by ``written_at``, so a commit fails unless that is later than in all before."""
+        current = self.table.manifest()
+        stored = [part.summary["last_written"] for part in current.parts]
+        last = max([current.progress.get("written_at", 0), *stored])
+        now = max(to_micros(datetime.now(timezone.utc)), last + 1)
+        staged = self.table.stage_append(events.withColumn("written_at", F.lit(from_micros(now))))
+        self.table.commit_append(staged, {**progress, "written_at": now})
 
     def compact(
         self, days: Collection[date] | None = None, source: DataFrame | None = None

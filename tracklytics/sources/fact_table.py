@@ -91,7 +91,7 @@ class FactTable:
         """Replace all rows by ``repair`` of them, unless a load commits meanwhile."""
         before = self.table.manifest()
         new = self.table.stage(repair(self.table.scan(before.parts)))
-        self.table.commit(new.parts, before.parts, unchanged_since=before)
+        self.table.commit(new.parts, before.parts, unless=before.precedes)
         return new.row_count
 
     def upsert(self, rows: DataFrame, order: str | None = None) -> int:
@@ -108,7 +108,7 @@ class FactTable:
             new_keys = self.table.scan(rivals).select(*FACT_KEY).hint("merge")
             kept = join_nulls_equal(self.table.scan(old), new_keys, FACT_KEY, "left_anti")
             carried = self.table.stage(kept).parts
-        self.table.commit(carried + new.parts, old, unchanged_since=before)
+        self.table.commit(carried + new.parts, old, unless=before.precedes)
         return new.row_count
 
     def replace(
@@ -127,5 +127,5 @@ class FactTable:
         carried = ()
         if old := before.parts_on(days):
             carried = self.table.stage(self.table.scan(old).where(~obsolete.eqNullSafe(True))).parts
-        self.table.commit(carried + new.parts, old, progress, unchanged_since=before)
+        self.table.commit(carried + new.parts, old, progress, unless=before.precedes)
         return new.row_count

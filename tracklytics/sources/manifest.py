@@ -49,6 +49,15 @@ class Manifest:
     parts: tuple[Part, ...] = ()
     progress: Mapping[str, int] = field(default_factory=dict)
 
+    def precedes(self, other: Manifest) -> bool:
+        """Whether there have been commits from this version to the other."""
+        return self.version < other.version
+
+    def has_reached(self, progress: Mapping[str, int] | None) -> bool:
+        """Whether any of these positions, or a later one, has been recorded."""
+        known = self.progress.keys() & (progress or {})
+        return any(self.progress[name] >= progress[name] for name in known)
+
     def parts_in(self, partitions: Iterable[str]) -> list[Part]:
         """The parts of the named partitions."""
         wanted = set(partitions)

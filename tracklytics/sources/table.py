@@ -95,10 +95,9 @@ class Table:
             raise ValueError(f"{self.path} holds a table with another schema or key.")
         return current
 
-    def has_reached(self, progress: Progress) -> bool:
-        """Whether commits have recorded these positions, or later ones."""
-        recorded = self.manifest().progress
-        return all(name in recorded and recorded[name] >= at for name, at in progress.items())
+    def has_reached(self, progress: Progress | None) -> bool:
+        """Whether a write with this ``progress`` would be a repeat."""
+        return self.manifest().has_reached(progress)
 
     def scan(self, parts: Sequence[Part]) -> DataFrame:
         """The rows in the files of ``parts``, as written."""
@@ -140,17 +139,16 @@ class Table:
         add: Sequence[Part] = (),
         remove: Sequence[Part] = (),
         progress: Progress | None = None,
-        unchanged_since: Manifest | None = None,
+        unless: Callable[[Manifest], bool] | None = None,
     ) -> None:
         """Add and remove parts and record ``progress``, all in one step.
 
-        Raises `ConcurrentChange` if a part to remove is gone already, or if there has been any
-        commit after ``unchanged_since``. Appends and compactions otherwise don't block each other.
+        Raises `ConcurrentChange` if a part to remove is gone already, or if ``unless`` holds for
+        the manifest that would be replaced. Writers otherwise don't block each other.
         """
         removed, taken_version = set(remove), 0
         while (current := self.manifest()).version >= taken_version:
-            is_stale = unchanged_since is not None and current.version != unchanged_since.version
-            if is_stale or not removed.issubset(current.parts):
+            if (unless and unless(current)) or not removed.issubset(current.parts):
                 raise ConcurrentChange(f"{self.path} was changed by another writer.")
             following = Manifest(
                 version=current.version + 1,
@@ -170,8 +168,11 @@ class Table:
         return self.stage(self._merge(rows) if self._merge else rows, folds=0)
 
     def commit_append(self, staged: Staged, progress: Progress | None = None) -> None:
-        """The second half of `append`: commit, then join the small files that have piled up."""
-        self.commit(add=staged.parts, progress=progress)
+        """The second half of `append`: commit, then join the small files that have piled up.
+
+        Raises `ConcurrentChange` unless every position in ``progress`` moves forward.
+        """
+        self.commit(staged.parts, progress=progress, unless=lambda now: now.has_reached(progress))
         # A compaction that ran meanwhile has done that work already.
         with suppress(ConcurrentChange):
             while crowded := _crowded(self.manifest().parts):
@@ -182,7 +183,7 @@ class Table:
 
         Rows whose ``progress`` the table has reached already are a repeat, and are not written.
         """
-        if progress and self.has_reached(progress):
+        if self.has_reached(progress):
             return 0
         staged = self.stage_append(rows)
         self.commit_append(staged, progress)
@@ -192,7 +193,7 @@ class Table:
         """Make ``rows``, which hold no key twice, the whole table. Returns their number."""
         before = self.manifest()
         staged = self.stage(rows)
-        self.commit(add=staged.parts, remove=before.parts, unchanged_since=before)
+        self.commit(add=staged.parts, remove=before.parts, unless=before.precedes)
         return staged.row_count
 
     def compact(self) -> None:

@@ -94,11 +94,9 @@ class ClosedHours(LiveTable):
             reason = F.coalesce("reason", F.when(_hour_end() <= before["closed_until"], LATE))
             judged = rows.withColumns({"reason": reason, "appended_on": utc_date("appended_at")})
             self.set_aside.append(judged.where("reason IS NOT NULL"), progress)
-            reached = {
-                "newest_ts": max(newest, before["newest_ts"]),
-                "closed_until": max(before["newest_ts"] - self._delay, 0),
-            }
-            self.table.append(rows.where("ts IS NULL"), {**progress, **reached})
+            reached = {"newest_ts": newest, "closed_until": before["newest_ts"] - self._delay}
+            moved = {name: at for name, at in reached.items() if at > before[name]}
+            self.table.append(rows.where("ts IS NULL"), {**progress, **moved})
 
 
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
