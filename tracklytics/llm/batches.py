@@ -16,7 +16,6 @@ import pyarrow.compute as pc
 from pyspark import SparkContext, SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import ArrowUDFType
 
 # NumPy code keeps some tens of bytes per character, so this bounds a worker's memory.
 TEXT_BYTES_AT_ONCE = 1 << 20
@@ -89,13 +88,13 @@ def on_texts(
     """The column ``compute(texts, *more)``, evaluated on Arrow arrays of about a megabyte."""
     ship_library(SparkSession.active())
 
-    def evaluate(batches):
+    def evaluate(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
             for part in text_slices(columns[0]):
                 yield compute(*(column[part] for column in columns))
 
-    function = F.arrow_udf(evaluate, result_type, ArrowUDFType.SCALAR_ITER)
+    function = F.arrow_udf(evaluate, result_type)
     # The results are repeatable. The mark keeps a filter on them from being given its own copy.
     return function.asNondeterministic()(whole_text(text_col), *more)
 
