@@ -20,9 +20,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
     if unlike := [key for key in keys if row_types[key] != table_types[key]]:
         raise TypeError(f"The keys {unlike} must have the same type on both sides.")
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
-    joined = rows.select("*", key_hash).join(table.select("*", key_hash), [*keys, "_key_hash"], how)
-    return joined.drop("_key_hash")
+    name = "_key_hash"
+    while name in row_types or name in table_types:
+        name += "_"
+    key_hash = F.xxhash64(*keys).alias(name)
+    joined = rows.select("*", key_hash).join(table.select("*", key_hash), [*keys, name], how)
+    return joined.drop(name)
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
