@@ -4,13 +4,14 @@ A word is itself and its character n-grams, hashed into buckets, so a misspellin
 seen shares most vectors with the word it imitates (Bojanowski et al. and Joulin et al., 2017).
 
 Insults are a few words among hundreds, and a plain fit would memorise the others. So Spark first
-counts in how many examples of each class every subword occurs. Subwords whose counts tell the
-classes apart get a vector, with a prior that widens with their odds ratio; all others keep the
-zero vector. The vectors and the softmax are then trained jointly in NumPy.
+counts in how many examples of each class every subword occurs. Those that are clearly more common
+in toxic ones get a vector, with a prior that widens with that ratio; all others keep the zero
+vector. The vectors and the softmax are then trained jointly in NumPy.
 """
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -19,7 +20,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklytics.llm.batches import (
@@ -40,10 +41,13 @@ from tracklytics.session import materialize_measuring
 
 _BUCKET_BITS = 21
 _GRAM_SIZES = (3, 4, 5, 6)
-# The likelihood-ratio statistic from which a subword gets a vector; chance reaches it once in 100.
-_MIN_EVIDENCE = 6.6
-# The prior size of a vector per unit of log odds ratio. It is large, as the average dilutes it.
-_PRIOR_SCALE = 30.0
+# A subword gets a vector if it is over twice as common in toxic examples, and its likelihood-ratio
+# statistic is one that chance reaches once in 100.
+_MIN_LOG_RATIO, _MIN_EVIDENCE = math.log(2), 6.6
+# The prior size of a vector per unit of log ratio beyond that. The average dilutes it greatly.
+_PRIOR_SCALE = 300.0
+# Listing every subword of a text takes far more memory than averaging them.
+_BYTES_COUNTED_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -60,7 +64,8 @@ class SubwordBags:
         """Words are split at white space, in lower case and without punctuation at their ends."""
         tokens, text_offsets = list_parts(pc.utf8_split_whitespace(texts))
         tokens = tokens.dictionary_encode()
-        forms = pc.utf8_trim(pc.utf8_lower(tokens.dictionary), string.punctuation).dictionary_encode()
+        forms = pc.utf8_trim(pc.utf8_lower(tokens.dictionary), string.punctuation)
+        forms = forms.dictionary_encode()
         marked = [f"<{word}>" for word in forms.dictionary.to_numpy(zero_copy_only=False)]
         starts = offsets_of(list(map(len, marked)))
         size = starts[-1]
@@ -163,7 +168,7 @@ def fit_toxicity_model(
     )
     bags = with_fields(examples, entries).drop("text").toArrow()
     bags = bags.sort_by([("family", "ascending"), ("label", "ascending")])
-    priors = _PRIOR_SCALE * np.abs(telling["log_odds"].to_numpy())
+    priors = _PRIOR_SCALE * (telling["log_ratio"].to_numpy() - _MIN_LOG_RATIO)
     return ToxicityModel(buckets, *_train(bags, priors, dimensions, steps))
 
 
@@ -177,7 +182,7 @@ def _count_examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """In how many examples of each class every bucket occurs, summed over a partition."""
     counts = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
     for batch in batches:
-        for part in text_slices(batch["text"], 1 << 18):
+        for part in text_slices(batch["text"], _BYTES_COUNTED_AT_ONCE):
             texts, buckets, _ = SubwordBags.of(batch["text"][part]).counts()
             labels = batch["label"][part].to_numpy()[texts]
             np.add.at(counts.ravel(), (labels << _BUCKET_BITS) + buckets, np.int32(1))
@@ -185,30 +190,26 @@ def _count_examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 
 
-def _telling_subwords(examples: DataFrame, clean: int, toxic: int, limit: int) -> pa.Table:
-    """``bucket, examples, log_odds`` of the subwords with the most evidence, best first."""
+def _telling_subwords(examples: DataFrame, all_clean: int, all_toxic: int, limit: int) -> pa.Table:
+    """``bucket, examples, log_ratio`` of the subwords with the most evidence, best first."""
 
-    def log_likelihood(*counts: str) -> str:
-        total = " + ".join(f"({count})" for count in counts)
-        return " + ".join(f"IF({n} > 0, ({n}) * ln(({n}) / ({total})), 0)" for n in counts)
+    def log_likelihood(first: Column, second: Column) -> Column:
+        terms = (F.when(n > 0, n * F.log(n / (first + second))) for n in (first, second))
+        return sum(term.otherwise(0) for term in terms)
 
-    apart = f"{log_likelihood('clean', 'toxic')} + " + log_likelihood(
-        f"{clean} - clean", f"{toxic} - toxic"
-    )
-    # One example in each class, shared out by the classes' sizes, tames the odds of rare subwords.
-    extra = 2 / max(clean + toxic, 1)
+    clean, toxic = F.col("clean"), F.col("toxic")
+    apart = log_likelihood(clean, toxic) + log_likelihood(all_clean - clean, all_toxic - toxic)
+    evidence = 2 * (apart - log_likelihood(F.lit(all_clean), F.lit(all_toxic)))
+    # Two more occurrences, shared out by the classes' sizes, tame the ratios of rare subwords.
+    extra = 2 / max(all_clean + all_toxic, 1)
+    ratio = (toxic / max(all_toxic, 1) + extra) / (clean / max(all_clean, 1) + extra)
     return (
         examples.select("text", "label")
         .mapInArrow(_count_examples, "bucket long, clean int, toxic int")
         .groupBy("bucket")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .selectExpr(
-            "bucket",
-            "clean + toxic AS examples",
-            f"ln(toxic / {max(toxic, 1)} + {extra}) - ln(clean / {max(clean, 1)} + {extra}) AS log_odds",
-            f"2 * ({apart} - ({log_likelihood(str(clean), str(toxic))})) AS evidence",
-        )
-        .where(F.col("evidence") >= _MIN_EVIDENCE)
+        .agg(F.sum(clean).alias("clean"), F.sum(toxic).alias("toxic"))
+        .withColumns({"examples": clean + toxic, "log_ratio": F.log(ratio), "evidence": evidence})
+        .where((F.col("evidence") >= _MIN_EVIDENCE) & (F.col("log_ratio") > _MIN_LOG_RATIO))
         .orderBy(F.desc("evidence"), "bucket")
         .limit(limit)
         .toArrow()
@@ -220,7 +221,7 @@ def _shares_of(texts: pa.Array, buckets: np.ndarray) -> pa.StructArray:
     row_of = np.full(1 << _BUCKET_BITS, -1, np.int32)
     row_of[buckets] = np.arange(len(buckets))
     parts = []
-    for part in text_slices(texts, 1 << 18):
+    for part in text_slices(texts, _BYTES_COUNTED_AT_ONCE):
         bags = SubwordBags.of(texts[part])
         text, bucket, count = bags.counts()
         held = row_of[bucket] >= 0
