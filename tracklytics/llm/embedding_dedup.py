@@ -53,7 +53,8 @@ class HashTables:
         cell = _CELL_OVER_RADIUS * radius
         near, far = collision_chance(radius, cell), collision_chance(math.sqrt(2), cell)
         projections = math.ceil(math.log(_STRANGERS_PER_BUCKET / max(vector_count, 1), far))
-        return cls(math.ceil(math.log1p(-recall) / math.log1p(-(near**projections))), projections, cell)
+        tables = math.ceil(math.log1p(-recall) / math.log1p(-(near**projections)))
+        return cls(tables, projections, cell)
 
     def keys(self, units: np.ndarray, spaces: np.ndarray) -> np.ndarray:
         """A bucket per unit vector and table. Vectors of different ``spaces`` share none."""
@@ -80,7 +81,10 @@ class HashTables:
             values = list_parts(rows["payload"].field("vector"))[0].to_numpy()
             units = _unit_length(values.reshape(-1, size))
             keys = self.keys(units, word_hashes(spaces))
-            digests = [xxh3_128_digest(s.encode() + unit.tobytes()) for s, unit in zip(spaces, units)]
+            digests = [
+                xxh3_128_digest(space.encode() + unit.tobytes())
+                for space, unit in zip(spaces, units)
+            ]
             yield pa.record_batch(
                 {
                     "id": rows["id"],

@@ -82,7 +82,7 @@ def fit_language_identifier(
     ``calibration_rows`` texts of ``calibration_bytes`` in all, and expects ``unknown_share`` of a
     corpus to be in no learned language. With no text to calibrate on, every score is one half.
     """
-    rows = docs.select(F.col(lang_col).cast("string").alias("lang"), whole_text(text_col).alias("text"))
+    rows = docs.select(F.col(lang_col).cast("string"), whole_text(text_col)).toDF("lang", "text")
     rows = rows.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
     languages = sorted(row.lang for row in rows.select("lang").distinct().take(max_languages + 1))
     if len(languages) > max_languages:

@@ -95,5 +95,6 @@ def _time_steps(offsets: np.ndarray) -> Iterator[np.ndarray]:
     order = np.argsort(-lengths, kind="stable")
     ends = np.stack([offsets[:-1][order], offsets[1:][order] - 1])
     moves = np.array([[1], [-1]])
-    for step, count in enumerate((-lengths[order]).searchsorted(-np.arange(lengths.max(initial=0)))):
+    long_enough = (-lengths[order]).searchsorted(-np.arange(lengths.max(initial=0)))
+    for step, count in enumerate(long_enough):
         yield ends[:, :count] + step * moves

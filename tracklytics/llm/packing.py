@@ -99,8 +99,8 @@ def tokenize_pieces(
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     encoder = docs.sparkSession.sparkContext.broadcast(DocumentEncoder(definition))
-    pieces = on_texts(lambda texts: encoder.value.pieces(texts, capacity, end_id), _PIECES, text_col)
-    return with_fields(docs.withColumn(text_col, pieces), F.explode(text_col)).drop(text_col)
+    cut = on_texts(lambda texts: encoder.value.pieces(texts, capacity, end_id), _PIECES, text_col)
+    return with_fields(docs.withColumn(text_col, cut), F.explode(text_col)).drop(text_col)
 
 
 def pack_pieces(
@@ -164,14 +164,11 @@ def _pack_group(group: pa.Table, capacity: int, rounds: int) -> pa.Table:
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """One training row per sequence: its ``ids``, and the ``lengths`` of the pieces in them."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "length", "ids")))
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return (
         placed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
-        .select(
-            "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
-            F.col("parts.length").alias("lengths"),
-        )
+        .select("sequence_id", ids.alias("ids"), F.col("parts.length").alias("lengths"))
     )
 
 

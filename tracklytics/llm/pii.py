@@ -58,9 +58,9 @@ def replace_personal_data(docs: DataFrame, key: bytes, text_col: str = "text") -
     mentions = keyed.select(text_key, found.alias("found")).select(text_key, F.inline("found"))
     mentions = materialize(mentions)
 
-    redrawn = settle_collisions(mentions.select("kind", "value").distinct(), key).where("attempt > 0")
+    settled = settle_collisions(mentions.select("kind", "value").distinct(), key)
     exceptions = materialize(
-        lookup(mentions, redrawn, ["kind", "value"])
+        lookup(mentions, settled.where("attempt > 0"), ["kind", "value"])
         .groupBy(text_key)
         .agg(F.collect_set(F.struct("kind", "value", "attempt")).alias(attempts_col))
     )
@@ -118,7 +118,8 @@ def _rewrite(texts: pa.Array, exceptions: pa.Array, key: bytes) -> pa.StructArra
     for row, mentions in enumerate(find_mentions(texts)):
         if not mentions:
             continue
-        attempts = {(of["kind"], of["value"]): of["attempt"] for of in exceptions[row].as_py() or ()}
+        redrawn = exceptions[row].as_py() or ()
+        attempts = {(entity["kind"], entity["value"]): entity["attempt"] for entity in redrawn}
         text, parts, read, written = texts[row].as_py(), [], 0, 0
         for start, end, kind, value in mentions:
             stand_in = surrogate(key, kind, value, attempts.get((kind, value), 0))

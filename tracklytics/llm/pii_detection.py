@@ -38,7 +38,7 @@ _IPV6 = regex.compile(r"(?i)(?<![\w:])[0-9a-f]{4}(?::[0-9a-f]{0,4}){1,6}:[0-9a-f
 _PHONE = regex.compile(
     r"(?<![\w+])(?:"
     r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\)[ .-]?[0-9]{3}[ .-]?|[0-9]{3}([.-])[0-9]{3}\1)[0-9]{4}"
-    r"|\+[1-9](?:[ ./()-]{0,2}[0-9]){7,14}"
+    r"|\+[1-9](?:[ ./()-]{0,2}[0-9]){7,10}[0-9]{0,4}"
     r"|0[1-9](?:[ .][0-9]{2}){4}"
     r"|0[1-9][0-9]{1,3}[ /-][0-9]{3,4}[ -]?[0-9]{3,4}"
     r")(?!\w)"
@@ -49,7 +49,8 @@ _SECRET_NAMES = r"passw(?:or)?[dt]|pwd|secret|token|(?:api|access|secret)[_-]?ke
 _SECRET = regex.compile(
     rf"\b(?:{_KEY_PREFIXES})(?P<value>[A-Z0-9]{{16}}\b|(?=[\w-]{{0,64}}[0-9])[A-Za-z0-9_-]{{20,}})"
     rf"|(?i:{_SECRET_NAMES})[\"']? ?[=:] ?"
-    r"(?:[\"'](?P<value>[^\s\"']{6,})[\"']|(?P<value>(?<==)[^\s\"',;&]{6,}|(?=\S{0,64}[0-9])\w{6,}))"
+    r"(?:[\"'](?P<value>[^\s\"']{6,})[\"']"
+    r"|(?P<value>(?<==)[^\s\"',;&]{6,}|(?=\S{0,64}[0-9])\w{6,}))"
     r"|\bBearer (?P<value>[\w.~+/-]{20,})"
 )
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)

@@ -78,7 +78,8 @@ def describe_documents(
         )
 
     tags = F.array(*(F.concat_ws("=", F.lit(name), F.col(name)) for name in tag_cols))
-    views = on_texts(describe, "content binary, metadata binary", text_col, tags.cast("array<string>"))
+    schema = "content binary, metadata binary"
+    views = on_texts(describe, schema, text_col, tags.cast("array<string>"))
     described = docs.select(F.col(id_col).alias("doc_id"), views.alias("views"))
     return materialize(described.select("doc_id", "views.*"))
 
@@ -98,9 +99,9 @@ def co_train(
     in the proportions of the true labels. Copies count as one candidate, and ties go by a hash.
     Without labels the model scores every document one half.
     """
-    chosen = sample_labels(described, labels, label_col, per_class).withColumnRenamed("id", "doc_id")
+    chosen = sample_labels(described, labels, label_col, per_class)
     known = (
-        described.join(F.broadcast(chosen), "doc_id")
+        described.join(F.broadcast(chosen.withColumnRenamed("id", "doc_id")), "doc_id")
         .groupBy("doc_id", "label", "weight")
         .agg(F.min(F.struct(*VIEWS)).alias("views"))
         .selectExpr("*", "views.*", f"pmod(xxhash64(views.content), {_FOLDS}) AS fold")

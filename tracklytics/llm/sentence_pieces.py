@@ -65,9 +65,9 @@ class PieceCodec:
     def _ids(self) -> dict[str, int]:
         library = self._library
         return {
-            library.id_to_piece(piece): piece
-            for piece in range(library.get_piece_size())
-            if not (library.is_byte(piece) or library.is_control(piece) or library.is_unknown(piece))
+            library.id_to_piece(n): n
+            for n in range(library.get_piece_size())
+            if not (library.is_byte(n) or library.is_control(n) or library.is_unknown(n))
         }
 
     @cached_property
@@ -176,12 +176,16 @@ class PieceCodec:
         size = len(self._surfaces)
         if ids.max(initial=0) >= size:
             raise ValueError(f"The id {ids.max()} is not in the vocabulary.")
-        visible = np.flatnonzero(pc.binary_length(self._surfaces).to_numpy()[ids])
+        is_control = (pc.binary_length(self._surfaces).to_numpy() == 0)[ids]
+        visible = np.flatnonzero(~is_control)
         first = visible.searchsorted(offsets[:-1])
         choice = ids.astype(np.int32)
         choice[visible[first[first < len(visible)]]] += size
         surfaces = pa.concat_arrays([self._surfaces, self._opening_surfaces]).take(choice)
-        return pa.array(map(_as_text, join_runs(surfaces, offsets).to_pylist()), pa.string())
+        # Bytes on the two sides of a control id never form one character.
+        cuts = np.union1d(offsets, np.flatnonzero(is_control))
+        runs = pa.array(map(_as_text, join_runs(surfaces, cuts).to_pylist()), pa.binary())
+        return join_runs(runs, cuts.searchsorted(offsets)).cast(pa.string())
 
     def round_trip(self, texts: pa.Array, add_bos: bool, add_eos: bool) -> pa.StructArray:
         """Encode and decode a batch.

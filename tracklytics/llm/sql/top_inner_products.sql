@@ -1,9 +1,9 @@
 -- Every twentieth embedding against all others, by brute force.
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(64 * x::DOUBLE)) AS cells
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS cells
     FROM embeddings
     WHERE len(embedding) > 0
-        AND len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+        AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ),
 scores AS (
     SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.cells, v.cells)::BIGINT AS score
