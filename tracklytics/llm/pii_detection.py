@@ -93,21 +93,32 @@ def _secrets(text: str) -> Iterator[Mention]:
             yield Mention(start, start + len(value), "secret", value)
 
 
-def _numbers(text: str) -> Iterator[Mention]:
+def _bank_accounts(text: str) -> Iterator[Mention]:
     for found in _IBAN.finditer(text):
         value = found[0].replace(" ", "")
         if value[2:4] == iban_digits(value[:2], value[4:]):
             yield Mention(*found.span(), "iban", value)
-    for found in _CARD.finditer(text):
-        value = digits_of(found[0])
+
+
+def _cards(text: str) -> Iterator[Mention]:
+    position = 0
+    while found := _CARD.search(text, position):
+        # After a wrong check digit, a card may still start at one of the later groups.
+        value, position = digits_of(found[0]), found.start() + 1
         if value[-1] == luhn_digit(value[:-1]):
+            position = found.end()
             yield Mention(*found.span(), "card", value)
+
+
+def _social_security_numbers(text: str) -> Iterator[Mention]:
+    return (Mention(*found.span(), "ssn", digits_of(found[0])) for found in _SSN.finditer(text))
+
+
+def _ipv4_addresses(text: str) -> Iterator[Mention]:
     for found in _IPV4.finditer(text):
         octets = list(map(int, found[0].split(".")))
         if max(octets) <= 255:
             yield Mention(*found.span(), "ipv4", ".".join(map(str, octets)))
-    for found in _SSN.finditer(text):
-        yield Mention(*found.span(), "ssn", digits_of(found[0]))
 
 
 def _phones(text: str) -> Iterator[Mention]:
@@ -138,26 +149,26 @@ def _names(text: str) -> Iterator[Mention]:
             yield Mention(found.start(), found.start() + len(stem), "family_name", stem)
 
 
-# In order of precedence, each with a pattern that a text must hold for the detector to be run.
+# The detectors in order of precedence, under a pattern that a text must hold for them to be run.
 # Arrow tests these in linear time, so Python never sees most texts.
-_DETECTORS: list[tuple[str, Callable[[str], Iterator[Mention]]]] = [
-    ("@", _emails),
-    (rf"{_KEY_PREFIXES}|Bearer |(?i:{_SECRET_NAMES})[\"']? ?[=:]", _secrets),
-    (r"[0-9][0-9.]", _numbers),
-    (r":[0-9A-Fa-f]{0,4}:", _ipv6_addresses),
-    (r"\+[0-9]|[0-9]{2}", _phones),
-    (rf"(?:{_GIVEN}|{_TITLE})\.? \p{{Lu}}", _names),
-]
+_DETECTORS: dict[str, list[Callable[[str], Iterator[Mention]]]] = {
+    "@": [_emails],
+    rf"{_KEY_PREFIXES}|Bearer |(?i:{_SECRET_NAMES})[\"']? ?[=:]": [_secrets],
+    "[0-9]": [_bank_accounts, _social_security_numbers, _ipv4_addresses, _cards, _phones],
+    ":[0-9A-Fa-f]{0,4}:": [_ipv6_addresses],
+    rf"(?:{_GIVEN}|{_TITLE})\.? \p{{Lu}}": [_names],
+}
 
 
 def find_mentions(texts: pa.Array) -> list[list[Mention]]:
     """The mentions in each text, in order and without overlaps."""
     mentions: list[list[Mention]] = [[] for _ in range(len(texts))]
-    for sign, detect in _DETECTORS:
+    for sign, detectors in _DETECTORS.items():
         likely = pc.match_substring_regex(texts, sign).to_numpy(zero_copy_only=False)
         for row in np.flatnonzero(likely):
-            rest = _blanked(texts[row].as_py(), mentions[row])
-            mentions[row] = sorted([*mentions[row], *detect(rest)])
+            text = texts[row].as_py()
+            for detect in detectors:
+                mentions[row] = sorted([*mentions[row], *detect(_blanked(text, mentions[row]))])
     return mentions
 
 
