@@ -128,6 +128,11 @@ def _topic_records(rng: random.Random, stored: list[dict]) -> list[dict]:
                 "payload": rng.choice(records)["payload"] if repeats else _payload(rng, ts, fields),
             }
         )
+    # Deliberately corrupted: an object that closes the array which the decoder puts around it.
+    whole = b'{"ts":"2025-04-01","job_id":"J1"}'
+    for offset, payload in enumerate([whole + b'],"x":[', b'],"items":[' + whole]):
+        position = {"partition_no": 3, "record_offset": offset, "appended_at": utc("2025-04-01")}
+        records.append({**position, "payload": payload})
     rng.shuffle(records)
     return records
 

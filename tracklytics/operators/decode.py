@@ -13,11 +13,17 @@ from tracklytics.schema import EVENT_FIELDS, RECORD_KEY, TEXT_FIELDS
 BAD_JSON, BAD_TS, NULL_JOB_ID = "bad_json", "bad_ts", "null_job_id"
 REJECT_REASONS = (BAD_JSON, BAD_TS, NULL_JOB_ID)
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unparsed",
-}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_CHECKSUM = "payload_checksum"
+
+# Spark reads a fraction as a double before it makes text of it. One with many digits or a large
+# exponent would not survive that, so it passes the parser as a string between two non-characters.
+_MARK = "﷐"
+_WIDE = r"-?+(?:[\d.]{17}|[\d.]++[eE][+-]?\d{3})"
+_WIDE_NUMBER = rf"(?={_WIDE})-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,\]}}])"
+_OTHER_TOKEN = rf'[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!{_WIDE_NUMBER})[-+.\deE]++'
+_UP_TO_WIDE_NUMBER = rf"\G((?:{_OTHER_TOKEN})*+)({_WIDE_NUMBER})"
+_MARKED_NUMBER = f'"?{_MARK}([-+.0-9eE]+){_MARK}"?'
 
 
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -37,23 +43,24 @@ def payload_text() -> Column:
 def with_json_object(rows: DataFrame, name: str, text: Column, object_type: str) -> DataFrame:
     """Add ``text`` parsed as ``object_type``, or null unless it is exactly one JSON object.
 
-    ``from_json`` ignores whatever follows the first value. So the text is parsed as the sole
-    item of an array in an envelope, whose closing checksum is only reached if nothing follows.
+    ``from_json`` ignores whatever follows the first value. So the text is parsed as the first item
+    of an array. The second holds the text's checksum, and is only reached if nothing else follows.
     """
     checksum = F.col("_checksum")
-    summed = rows.withColumn("_text", text).withColumn("_checksum", F.xxhash64("_text"))
-    envelope = F.concat(
-        F.lit('{"items":['), "_text", F.lit('],"checksum":'), checksum.cast("string"), F.lit("}")
-    )
-    envelope_type = f"items array<{object_type}>, checksum bigint, unparsed string"
-    parsed = with_computed_once(
-        summed, "_parsed", F.from_json(envelope, envelope_type, _STRICT_JSON)
-    )
-    is_whole = F.expr("_parsed.unparsed IS NULL AND size(_parsed.items) = 1")
-    value = F.when(is_whole & (F.col("_parsed.checksum") == checksum), F.get("_parsed.items", 0))
+    summed = rows.withColumn("_text", text).withColumn("_checksum", F.hex(F.xxhash64("_text")))
+    array = F.concat(F.lit("["), "_text", F.lit(f',{{"{_CHECKSUM}":"'), checksum, F.lit('"}]'))
+    items = F.from_json(array, f"array<{object_type}>", _STRICT_JSON)
+    parsed = with_computed_once(summed, "_parsed", items)
+    is_whole = (F.size("_parsed") == 2) & (F.get("_parsed", 1)[_CHECKSUM] == checksum)
+    value = F.when(is_whole, F.get("_parsed", 0))
     return with_computed_once(parsed, name, value).drop("_text", "_checksum", "_parsed")
 
 
+def _with_wide_numbers_quoted(text: Column) -> Column:
+    """JSON text with each number that a double can't hold turned into a marked string."""
+    return F.regexp_replace(text, _UP_TO_WIDE_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+
+
 def decode_records(records: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
     """Decode every topic record, batch or streaming, keeping the record's own columns.
 
@@ -62,13 +69,21 @@ def decode_records(records: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> D
     the first of `REJECT_REASONS` that keeps the record out of the event store, else null.
     """
     text_fields = list(dict.fromkeys([*fields, "job_id"]))
-    message_type = ", ".join(f"`{name}`: string" for name in [*text_fields, "ts"])
-    messages = with_json_object(records, "_message", payload_text(), f"struct<{message_type}>")
+    message_type = ", ".join(f"`{name}`: string" for name in [*text_fields, "ts", _CHECKSUM])
+    text = payload_text()
+    flagged = with_computed_once(records, "_has_wide", text.rlike(rf"[:,\[]\s*+{_WIDE}"))
+    text = F.when(F.col("_has_wide"), _with_wide_numbers_quoted(text)).otherwise(text)
+    messages = with_json_object(flagged, "_message", text, f"struct<{message_type}>")
+
+    def field(name: str) -> str:
+        value = f"_message.`{name}`"
+        return f"IF(_has_wide, regexp_replace({value}, '{_MARKED_NUMBER}', '$1'), {value})"
+
     flat = messages.selectExpr(
         *records.columns,
         "_message IS NOT NULL AS is_object",
-        "_message.ts AS ts_text",
-        *[f"_message.`{name}`" for name in text_fields],
+        f"{field('ts')} AS ts_text",
+        *[f"{field(name)} AS `{name}`" for name in text_fields],
     )
     ts_text, ts = F.col("ts_text"), F.col("ts")
     reason = (
