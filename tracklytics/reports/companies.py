@@ -99,7 +99,12 @@ def spend_changes(events: DataFrame, dimension: DataFrame) -> DataFrame:
 
     ``started`` and ``stopped`` are jobs with clicks in only one of the weeks. For the other jobs,
     ``volume`` is the change in clicks at the old mean price, and ``price`` the rest.
+
+    A week is reported only if it and the week before lie within the dates on which the store was
+    written; any other would seem to start or stop everything.
     """
+    observed = events.agg(*(utc_date(end("written_at")) for end in (F.min, F.max))).first()
+    first_day, last_day = (F.lit(day).cast("date") for day in observed)
     weekly = (
         events.where(is_kind("click"))
         .groupBy("job_id", utc_week("ts").alias("week"))
@@ -117,6 +122,7 @@ def spend_changes(events: DataFrame, dimension: DataFrame) -> DataFrame:
     at_old_price = F.expr("nullif(clicks, 0) * try_divide(previous_spend, previous_clicks)")
     jobs = (
         weekly.selectExpr("job_id", as_current_and_previous)
+        .where(F.col("week_start").between(first_day + 7, last_day - 6))
         .groupBy("job_id", "week_start")
         .agg(*sums("clicks", "spend", "previous_clicks", "previous_spend"))
         .withColumn("at_old_price", at_old_price)

@@ -87,16 +87,19 @@ def click_spikes(
 def silences(events: DataFrame, longer_than: int = 3 * HOUR) -> DataFrame:
     """The periods of over ``longer_than`` seconds in which nothing was received from a publisher.
 
-    No such period fits into a slot of that length, so each slot's first and last arrival suffice.
+    A silence that lasts up to the store's last write is ``ongoing``. No such period fits into a
+    slot of that length, so each slot's first and last arrival suffice.
     """
-    before = F.lag("last_at").over(Window.partitionBy("publisher_id").orderBy("last_at"))
+    last_write = F.lit(events.agg(F.max(F.unix_micros("written_at"))).first()[0]).cast("long")
+    next_at = F.lead("first_at").over(Window.partitionBy("publisher_id").orderBy("first_at"))
+    until = F.coalesce(next_at, F.timestamp_micros(last_write))
     period = ["silent_from", "silent_until"]
     return (
         events.groupBy(id_or_unknown("publisher_id"), time_slot("written_at", longer_than))
-        .agg(F.min("written_at").alias("silent_until"), F.max("written_at").alias("last_at"))
-        .withColumn("silent_from", before)
+        .agg(F.min("written_at").alias("first_at"), F.max("written_at").alias("silent_from"))
+        .withColumns({"silent_until": until, "ongoing": next_at.isNull()})
         .where(~within(*period, longer_than))
-        .select("publisher_id", *period, seconds_between(*period).alias("seconds"))
+        .select("publisher_id", *period, seconds_between(*period).alias("seconds"), "ongoing")
     )
 
 

@@ -15,7 +15,7 @@ waits AS (
 steps AS (
     SELECT s.publisher AS publisher_id, s.waited AS hours_later, count(*) AS waiting,
            count(*) FILTER (w.has_applied AND w.waited = s.waited) AS applied
-    FROM (SELECT DISTINCT publisher, waited FROM waits WHERE has_applied AND waited < 168) s
+    FROM (SELECT DISTINCT publisher, waited FROM waits WHERE has_applied) s
     JOIN waits w ON w.publisher = s.publisher AND w.waited >= s.waited
     GROUP BY ALL
 )

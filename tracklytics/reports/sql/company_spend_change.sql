@@ -13,4 +13,6 @@ FROM weekly now
 FULL JOIN (SELECT * REPLACE (week_start + 7 AS week_start) FROM weekly) was
     USING (job_id, week_start)
 JOIN links USING (job_id)
+WHERE week_start - 7 >= (SELECT min(written_at)::DATE FROM store)
+  AND week_start + 6 <= (SELECT max(written_at)::DATE FROM store)
 GROUP BY ALL

@@ -60,12 +60,12 @@ def funnel_by_job(events: DataFrame) -> DataFrame:
     )
 
 
-def application_delays(events: DataFrame, hours: int = 168) -> DataFrame:
+def application_delays(events: DataFrame) -> DataFrame:
     """Per publisher, the share of visitors who have applied some hours after first clicking a job.
 
     This is the Kaplan-Meier estimate: a visitor who clicked shortly before the store's last write
-    is ``waiting`` only for the hours that could be observed. An hour without applications has no
-    row, and none has from ``hours`` on.
+    is ``waiting`` only for the hours that could be observed. The curve runs up to the slowest
+    application, and an hour without any has no row.
     """
     observed_until = events.agg(F.max(F.unix_micros("written_at"))).first()[0]
     earliness = (-F.unix_micros("ts")).alias("earliness")
@@ -77,14 +77,14 @@ def application_delays(events: DataFrame, hours: int = 168) -> DataFrame:
         entry=F.when(is_kind("click"), F.struct(earliness, id_or_unknown("publisher_id"))),
     )
     left_at = F.coalesce("next_at", F.timestamp_micros(F.lit(observed_until).cast("long")))
-    waited = F.least(floor_div(seconds_between("first_at", left_at), HOUR), F.lit(hours))
+    waited = floor_div(seconds_between("first_at", left_at), HOUR)
     curve = Window.partitionBy("publisher_id")
     not_yet = F.product(1 - F.col("applied") / F.col("waiting")).over(curve.orderBy("hours_later"))
     return (
         journeys.groupBy("entry.publisher_id", waited.alias("hours_later"))
         .agg(F.count("*").alias("leaving"), F.count("next_at").alias("applied"))
         .withColumn("waiting", F.sum("leaving").over(curve.orderBy(F.desc("hours_later"))))
-        .where((F.col("applied") > 0) & (F.col("hours_later") < hours))
+        .where("applied > 0")
         .withColumn("applied_share", 1 - not_yet)
         .select("publisher_id", "hours_later", "waiting", "applied", "applied_share")
     )
