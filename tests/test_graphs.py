@@ -12,7 +12,7 @@ import pytest
 
 from tests.support import assert_same_rows, event, rows_of, tuples, values_of, write_dataset
 from tracklytics.operators.graph import connected_components, two_core
-from tracklytics.operators.markov import MAX_DENSE_STATES, removal_effects
+from tracklytics.operators.markov import removal_effects
 from tracklytics.reports.attribution import channel_removal_effect
 from tracklytics.reports.jobs import job_navigation_rank
 from tracklytics.sources.dataset import read_events
@@ -124,12 +124,8 @@ def test_removal_effects_equal_one_solved_chain_per_publisher(spark, awkward_dir
     assert_same_rows(channel_removal_effect(spark, awkward_dir), expected)
 
 
-@pytest.mark.parametrize(
-    ("won", "max_dense_states"),
-    [(["ab", "bbc", "ca"], MAX_DENSE_STATES), (["ab", "bbc", "ca"], 0), ([], MAX_DENSE_STATES)],
-    ids=["in memory", "distributed", "no success"],
-)
-def test_removal_effects_of_a_chain_with_loops(spark, won, max_dense_states):
+@pytest.mark.parametrize("won", [["ab", "bbc", "ca"], ["ab" * 300], []])
+def test_removal_effects_of_a_chain_with_loops(spark, won):
     paths = [[START, *p, SUCCESS] for p in won] + [[START, *p, FAILURE] for p in ["a", "cab", "d"]]
     steps = [
         (None if source is START else source, target, path[-1] is SUCCESS, 1)
@@ -138,4 +134,4 @@ def test_removal_effects_of_a_chain_with_loops(spark, won, max_dense_states):
     ]
     chain = tuples(spark, steps, "source string, target string, succeeds boolean, steps bigint")
     expected = plain_removal_effects(paths, "state", "visits")
-    assert_same_rows(removal_effects(chain, max_dense_states), expected)
+    assert_same_rows(removal_effects(chain), expected)

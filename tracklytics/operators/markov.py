@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,104 +9,70 @@ from tracklytics.functions.numbers import sum_or_zero, sums
 from tracklytics.operators.joins import lookup
 from tracklytics.session import materialize, materialize_measuring
 
-# A dense matrix of this order takes 128 MB.
-MAX_DENSE_STATES = 4096
-
-_MAX_COLLECTED_STEPS = 2_000_000
 _TOLERANCE = 1e-13
 
 
-def removal_effects(steps: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
+def removal_effects(steps: DataFrame) -> DataFrame:
     """Per ``state``, the chance of success from the start, and that chance if entering it fails.
 
     ``steps`` counts the ``steps`` from ``source`` (null at the start of a path) to ``target``, on
     paths that do or don't end in success (``succeeds``).
 
     What is lost without a state is the chance of reaching it times the chance of success from
-    there. Both follow from the expected visits between all states, so one matrix inverse serves
-    every removal. A small chain is inverted in memory, a larger one by distributed squaring.
+    there. Both follow from the expected visits between all states, so one matrix serves every
+    removal. Steps from a state to itself change neither chance, and are left out of it.
     """
-    steps, size = materialize_measuring(steps, rows=F.count("*"))
-    chain = steps.toArrow() if size["rows"] <= _MAX_COLLECTED_STEPS else None
-    if chain is not None and len(chain["target"].unique()) <= max_dense_states:
-        solved = steps.sparkSession.createDataFrame(_solve_in_memory(chain))
-    else:
-        solved = _solve_distributed(steps)
-    base = F.col("base_probability")
-    remaining = base - F.col("lost")
-    without = F.when(remaining > base * _TOLERANCE, F.least(remaining, base)).otherwise(0.0)
-    return solved.select(
-        "state",
-        "visits",
-        base,
-        without.alias("probability_without"),
-        (1 - F.try_divide(without, base)).alias("removal_effect"),
+    won, starts = F.when(F.col("succeeds"), F.col("steps")), F.isnull("source")
+    steps, paths = materialize_measuring(
+        steps, all=sum_or_zero(F.when(starts, F.col("steps"))), won=sum_or_zero(F.when(starts, won))
     )
-
-
-def _solve_in_memory(chain: pa.Table) -> pa.Table:
-    states = chain["target"].unique()
-    start = len(states)
-    place = {state: index for index, state in enumerate([*states.to_pylist(), None])}
-    source, target = ([place[s] for s in chain[end].to_pylist()] for end in ("source", "target"))
-    counts, won = np.zeros((2, start + 1, start + 1))
-    np.add.at(counts, (source, target), chain["steps"].to_numpy())
-    np.add.at(won, (source, target), chain["steps"].to_numpy() * chain["succeeds"].to_numpy())
-
-    visits = counts.sum(axis=0)[:start]
-    successes = (won.sum(axis=0) - won.sum(axis=1))[:start]
-    paths = max(counts[start].sum(), 1)
-    expected = np.linalg.inv(np.eye(start) - counts[:start, :start] / visits[:, None])
-    lost = visits / paths / expected.diagonal() * (expected @ (successes / visits))
-    return pa.table(
-        {
-            "state": states,
-            "visits": visits.astype(np.int64),
-            "base_probability": np.full(start, successes.sum() / paths),
-            "lost": lost,
-        }
-    )
-
-
-def _solve_distributed(steps: DataFrame) -> DataFrame:
-    won = F.when(F.col("succeeds"), F.col("steps"))
-    starts, inner = steps.where("source IS NULL"), steps.where("source IS NOT NULL")
-    paths, successes = starts.agg(sum_or_zero("steps"), sum_or_zero(won)).first()
     # A successful path ends where it arrives once more often than it leaves.
-    arrivals = steps.select("target", "steps", won).toDF("state", "visits", "ends")
-    departures = inner.select("source", F.lit(0), -won)
-    states = materialize(arrivals.union(departures).groupBy("state").agg(*sums("visits", "ends")))
-    power = lookup(inner, states.withColumnRenamed("state", "source"), ["source"]).selectExpr(
-        "source", "target", "steps / visits AS value"
-    )
-    expected = states.selectExpr("state AS source", "state AS target", "1D AS value")
-    # (I + Q)(I + Q^2)(I + Q^4)... doubles the length of the paths covered with every factor.
-    while True:
-        expected = materialize(_summed(expected.union(_product_terms(expected, power))))
-        power, left = materialize_measuring(
-            _summed(_product_terms(power, power)), mass=sum_or_zero("value")
-        )
-        if left["mass"] < _TOLERANCE:
-            break
+    entries = F.expr("IF(source = target, 0, steps)")
+    arrivals = steps.select("target", "steps", entries, won)
+    departures = steps.where(~starts).select("source", F.lit(0), F.lit(0), -won)
+    counts = ("visits", "entries", "ends")
+    states = arrivals.union(departures).toDF("state", *counts).groupBy("state").agg(*sums(*counts))
+    states = materialize(states)
+
+    moves = lookup(steps, states.withColumnRenamed("state", "source"), ["source"])
+    chances = moves.where("source != target").selectExpr("source", "target", "steps / entries")
     onward = (
-        lookup(expected, states.withColumnRenamed("state", "target"), ["target"])
+        lookup(_expected_visits(chances, states), states.toDF("target", *counts), ["target"])
         .groupBy(F.col("source").alias("state"))
         .agg(
-            F.expr("sum(value * ends / visits)").alias("success"),
-            F.expr("sum(IF(source = target, value, 0))").alias("returns"),
+            F.expr("sum(expected * ends / entries)").alias("success"),
+            F.expr("sum(IF(source = target, expected, 0))").alias("returns"),
         )
     )
-    lost = F.col("visits") / paths / F.col("returns") * F.col("success")
-    return states.join(onward, "state").withColumns(
-        {"base_probability": F.lit(successes / paths), "lost": lost}
+    base = F.lit(paths["won"] / max(paths["all"], 1))
+    remaining = base - F.col("entries") / paths["all"] / F.col("returns") * F.col("success")
+    without = F.when(remaining > base * _TOLERANCE, F.least(remaining, base)).otherwise(0.0)
+    return states.join(onward, "state").select(
+        "state",
+        "visits",
+        base.alias("base_probability"),
+        without.alias("probability_without"),
+        (1 - F.try_divide(without, base)).alias("removal_effect"),
     )
 
 
-def _product_terms(left: DataFrame, right: DataFrame) -> DataFrame:
-    first, second = left.toDF("source", "via", "first"), right.toDF("via", "target", "second")
-    joined = lookup(first, second, ["via"])
-    return joined.selectExpr("source", "target", "first * second AS value")
-
+def _expected_visits(chances: DataFrame, states: DataFrame) -> DataFrame:
+    """``expected`` = I + Q + Q^2 + ... for the matrix Q of ``chances``, as (I + Q)(I + Q^2)...
 
-def _summed(terms: DataFrame) -> DataFrame:
-    return terms.groupBy("source", "target").agg(F.sum("value").alias("value"))
+    Each step is one join, and doubles the length of the paths that are covered.
+    """
+    identity = states.selectExpr("state", "state", "0D", "1D")
+    matrices = chances.selectExpr("*", "0D").union(identity)
+    left_over = {"mass": 1.0}
+    while left_over["mass"] >= _TOLERANCE:
+        matrices = matrices.toDF("source", "target", "power", "expected")
+        first_half = matrices.where("power > 0").selectExpr("source", "target AS via", "power AS p")
+        products = lookup(first_half, matrices.withColumnRenamed("source", "via"), ["via"])
+        matrices, left_over = materialize_measuring(
+            matrices.withColumn("power", F.lit(0.0))
+            .union(products.selectExpr("source", "target", "p * power", "p * expected"))
+            .groupBy("source", "target")
+            .agg(*sums("power", "expected")),
+            mass=sum_or_zero("power"),
+        )
+    return matrices

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracklytics.functions.numbers import sums
 from tracklytics.operators.joins import lookup
 from tracklytics.operators.keyed import keep_last, top_n
 from tracklytics.session import materialize, materialize_measuring
@@ -13,6 +14,8 @@ HEAVY_MEMBER_ITEMS = 128
 
 _MIN_SHARED = 2
 _PAIRING_SALTS = 32
+_ITEMS_PER_SALT = 1024
+_SEED_PREFIXES = (2, 4, 8, 64)
 
 
 def _with_degree(memberships: DataFrame, heavy_items: int) -> tuple[DataFrame, bool]:
@@ -54,17 +57,21 @@ def _meetings(edges: DataFrame) -> DataFrame:
     return spread.join(right, ["member", "salt"]).select("a", "b")
 
 
-def _with_both_ends(pairs: DataFrame, items: DataFrame, column: str) -> DataFrame:
-    """Add ``<column>_a`` and ``<column>_b``: the value in ``items`` for each end of a pair."""
+def _with_both_ends(pairs: DataFrame, items: DataFrame, *columns: str) -> DataFrame:
+    """Add ``<column>_a`` and ``<column>_b``: the values in ``items`` for each end of a pair."""
     for end in ("a", "b"):
-        values = items.select(F.col("item").alias(end), F.col(column).alias(f"{column}_{end}"))
+        values = items.select("item", *columns).toDF(end, *(f"{name}_{end}" for name in columns))
         pairs = lookup(pairs, values, [end])
     return pairs
 
 
+def _scored(pairs: DataFrame, shared: Column) -> DataFrame:
+    jaccard = shared / (F.col("size_a") + F.col("size_b") - shared)
+    return pairs.withColumns({"shared": shared, "jaccard": jaccard})
+
+
 def _with_jaccard(pairs: DataFrame, items: DataFrame) -> DataFrame:
-    sized = _with_both_ends(pairs, items, "size")
-    return sized.withColumn("jaccard", F.expr("shared / (size_a + size_b - shared)"))
+    return _scored(_with_both_ends(pairs, items, "size"), F.col("shared"))
 
 
 def all_overlaps(memberships: DataFrame, heavy_items: int = HEAVY_MEMBER_ITEMS) -> DataFrame:
@@ -86,64 +93,76 @@ def most_similar(
     """For each item ``a``, the ``n`` items ``b`` with the best ``jaccard`` that share two members.
 
     Ties go to more ``shared`` members and then to the lesser ``b``. The result is exact, although
-    a *heavy* member, one of more than ``heavy_items`` items, is never expanded into item pairs.
-    Instead, items with the same heavy members form a *cohort*, and cohorts are compared.
+    the pairs of a *heavy* member, one of more than ``heavy_items`` items, are never shuffled.
+    Instead each item carries the list of its heavy members, and lists are intersected in place.
     """
     edges, any_heavy = _with_degree(memberships, heavy_items)
-    heavy_hashes = [
-        F.bit_xor(F.when(F.col("is_heavy"), F.xxhash64(F.lit(seed), "member"))).alias(f"hash{seed}")
-        for seed in (1, 2)
-    ]
-    cohort = F.struct(*heavy_hashes).alias("cohort")
-    items = edges.groupBy("item").agg(F.count("*").alias("size"), cohort)
+    member = F.struct("degree", F.xxhash64("member").alias("member"))
+    rarest_first = F.sort_array(F.collect_list(F.when(F.col("is_heavy"), member)))
+    items = edges.groupBy("item").agg(F.count("*").alias("size"), rarest_first.alias("members"))
     pairs = _light_overlaps(edges).selectExpr(
         "inline(array(struct(a, b), struct(b AS a, a AS b)))", "shared"
     )
-    if any_heavy:
-        items = materialize(items)
-        pairs = _with_heavy_members(pairs, edges.where("is_heavy"), items, n)
-    candidates = _with_jaccard(pairs.where(F.col("shared") >= _MIN_SHARED), items)
+    if not any_heavy:
+        return _best(_with_jaccard(pairs, items), n)
+
+    items = materialize(items.withColumn("heavy", F.col("members.member")))
+    # Among items with the same heavy members, a smaller audience gives a better Jaccard index. So
+    # only the n smallest can win without a light member, or one more if one of them is ``a``.
+    crawled = items.where(F.size("heavy") >= _MIN_SHARED)
+    offers = materialize(top_n(crawled, ["heavy"], ["size", "item"], n + 1))
+    pairs = pairs.union(_likely_pairs(crawled, offers, n)).groupBy("a", "b").agg(*sums("shared"))
+    counted = _with_both_ends(pairs, items, "size", "heavy")
+    so_far = materialize(_best(_scored(counted, F.col("shared") + F.size(_in_both())), n))
+    found = so_far.union(_best(_heavy_rivals(crawled, offers, so_far, n), n))
+    return _best(keep_last(found, ["a", "b"], ["shared"]), n)
+
+
+def _best(pairs: DataFrame, n: int) -> DataFrame:
+    candidates = pairs.where(F.col("shared") >= _MIN_SHARED).select("a", "b", "shared", "jaccard")
     return top_n(candidates, ["a"], [F.desc("jaccard"), F.desc("shared"), "b"], n)
 
 
-def _with_heavy_members(pairs: DataFrame, heavy: DataFrame, items: DataFrame, n: int) -> DataFrame:
-    """Add the heavy members to ``shared``, and add the pairs that can win through them alone.
+def _in_both() -> Column:
+    """The heavy members of both ends of a pair, the rarest first."""
+    return F.array_intersect("heavy_a", "heavy_b")
 
-    Among items that share equally many heavy members with ``a``, a smaller audience gives a better
-    Jaccard index. So only the ``n`` smallest can be in its top ``n`` without a light member; one
-    more is kept because ``a`` itself may be among them.
-    """
-    cohorts = ["cohort_a", "cohort_b"]
-    pairs = materialize(_with_both_ends(pairs, items, "cohort"))
-    of_cohorts = lookup(heavy, items, ["item"]).selectExpr("cohort AS item", "member", "degree")
-    members = materialize(of_cohorts.distinct())
-    overlaps = materialize(_cohort_overlaps(members, pairs.select(*cohorts)))
-    completed = lookup(pairs, overlaps, cohorts, "left").selectExpr(
-        "a", "b", "shared + coalesce(heavy_shared, 0) AS shared"
-    )
-    smallest = top_n(items, ["cohort"], ["size", "item"], n + 1).selectExpr(
-        "cohort AS cohort_b", "item AS b", "size"
-    )
-    offers = lookup(overlaps.where(F.col("heavy_shared") >= _MIN_SHARED), smallest, ["cohort_b"])
-    best = top_n(offers, ["cohort_a", "heavy_shared"], ["size", "b"], n + 1)
-    heavy_only = lookup(items.selectExpr("item AS a", "cohort AS cohort_a"), best, ["cohort_a"])
-    return (
-        completed.union(heavy_only.where("a != b").select("a", "b", "heavy_shared"))
-        .groupBy("a", "b")
-        .agg(F.max("shared").alias("shared"))
-    )
+
+def _likely_pairs(items: DataFrame, offers: DataFrame, n: int) -> DataFrame:
+    """For each item, a few small ones with the same rarest heavy members, to start from."""
+    prefixes = F.array_distinct(F.array(*(F.slice("heavy", 1, size) for size in _SEED_PREFIXES)))
+    prefix = F.explode(prefixes).alias("prefix")
+    smallest = top_n(offers.select("item", "size", prefix), ["prefix"], ["size", "item"], n + 1)
+    pairs = lookup(items.select(F.col("item").alias("a"), prefix), smallest, ["prefix"])
+    return pairs.where("a != item").selectExpr("a", "item AS b", "0 AS shared")
 
 
-def _cohort_overlaps(members: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``heavy_shared`` for the ``wanted`` pairs of cohorts and for all that share two members.
+def _heavy_rivals(items: DataFrame, offers: DataFrame, so_far: DataFrame, n: int) -> DataFrame:
+    """The pairs that reach an item's ``n``th best so far by their heavy members alone.
 
-    Two cohorts that share two members also share one that is the most active of neither. Leaving
-    out each cohort's most active member thus loses no pair, and a member of everything makes none.
+    That bound says how many members a rival must share, so it must hold one of the item's rarest
+    few, and how large it can be. A pair is made under its rarest shared member only.
     """
-    most_active = keep_last(members, ["item"], ["degree", "member"])
-    others = members.join(most_active, ["item", "member"], "left_anti")
-    candidates = wanted.union(_meetings(others)).distinct()
-    of_a = lookup(candidates, members.selectExpr("item AS cohort_a", "member"), ["cohort_a"])
-    in_b = members.selectExpr("item AS cohort_b", "member")
-    of_both = lookup(of_a, in_b, ["cohort_b", "member"], "left_semi")
-    return of_both.groupBy("cohort_a", "cohort_b").agg(F.count("*").alias("heavy_shared"))
+    bounds = so_far.where(F.col("rank_no") == n).selectExpr("a AS item", "jaccard AS bound")
+    needed = f"greatest({_MIN_SHARED}, int(ceil(bound * size - 1e-6)))"
+    salts = f"ceil(degree / {_ITEMS_PER_SALT})"
+    askers = (
+        items.join(bounds, "item", "left")
+        .fillna(0.0, ["bound"])
+        .selectExpr("*", f"inline(slice(members, 1, greatest(0, size(heavy) - {needed} + 1)))")
+        .selectExpr("member", f"pmod(xxhash64(item), {salts})", "item", "size", "heavy", "bound")
+        .toDF("member", "salt", "a", "size_a", "heavy_a", "bound")
+    )
+    everywhere = (
+        offers.selectExpr("*", "inline(members)")
+        .selectExpr("member", f"explode(sequence(0L, {salts} - 1))", "item", "size", "heavy")
+        .toDF("member", "salt", "b", "size_b", "heavy_b")
+    )
+    tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = (
+        askers.repartition(tasks, "member", "salt")
+        .join(everywhere, ["member", "salt"])
+        .where("a != b AND least(size_a, size_b) / greatest(size_a, size_b) >= bound")
+        .where(F.get(_in_both(), 0) == F.col("member"))
+    )
+    return _scored(pairs, F.size(_in_both()).cast("long")).where("jaccard >= bound")

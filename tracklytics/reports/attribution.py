@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracklytics.functions.events import has_visitor, id_or_unknown, is_kind
+from tracklytics.functions.numbers import floor_div
 from tracklytics.functions.times import HOUR, MICROS_PER_SECOND, time_slot, utc_date
 from tracklytics.operators.joins import lookup
 from tracklytics.operators.markov import removal_effects
 from tracklytics.operators.ordered import with_look_back, with_previous
 from tracklytics.schema import EVENT_KEY, VISITOR_ORDER
+from tracklytics.session import materialize
 from tracklytics.sources.dataset import read_events
 
 LOOK_BACK_HOURS = 168
@@ -39,12 +41,18 @@ def credit_all_clicks(events: DataFrame, hours: int = LOOK_BACK_HOURS) -> DataFr
     enter and leave. A change affects all later applications of that hour, so it is booked with
     their summed shares. Applications without a touch are credited to a null publisher.
     """
-    timed = events.withColumns({"hour": time_slot("ts", HOUR), "at": F.unix_micros("ts")})
-    applications = timed.where(is_kind("conversion")).select("uid", "hour", "at")
-    clicks = timed.where(is_kind("click") & has_visitor()).select(
-        "uid", "hour", "at", id_or_unknown("publisher_id")
+    steps = materialize(
+        events.where(is_kind("conversion") | is_kind("click") & has_visitor()).select(
+            "uid",
+            time_slot("ts", HOUR).alias("hour"),
+            F.unix_micros("ts").alias("at"),
+            F.when(is_kind("click"), id_or_unknown("publisher_id")).alias("publisher_id"),
+        )
     )
-    changes = _touch_changes(clicks, applications.select("uid", "hour").distinct(), hours)
+    applications = steps.where("publisher_id IS NULL").drop("publisher_id")
+    clicks = steps.where("publisher_id IS NOT NULL")
+    wanted = materialize(applications.select("uid", "hour").distinct())
+    changes = _touch_changes(clicks, wanted, hours)
     marks = applications.withColumns({"change": F.lit(0), "applied": F.lit(1)})
     swept = _swept(changes.unionByName(marks, allowMissingColumns=True))
 
@@ -92,10 +100,13 @@ def _touch_changes(clicks: DataFrame, wanted: DataFrame, hours: int) -> DataFram
         f"stack(2, hour, at, 1L, hour + {hours}, at + {reach} + 1, -1L) AS (hour, at, change)",
     )
     hourly = moves.groupBy(*owner, "hour").agg(F.sum("change").alias("net"))
-    probes = clicks.select(*owner).distinct().join(wanted, "uid")
+    # An hour is probed only for the publishers clicked in its period or in the one before.
+    period = floor_div(F.col("hour"), hours)
+    reached = clicks.select(*owner, F.explode(F.array(period, period + 1)).alias("period"))
+    probes = lookup(reached.distinct(), wanted.withColumn("period", period), ["uid", "period"])
     before = Window.partitionBy(*owner).orderBy("hour").rangeBetween(Window.unboundedPreceding, -1)
     openings = (
-        hourly.unionByName(probes, allowMissingColumns=True)
+        hourly.unionByName(probes.drop("period"), allowMissingColumns=True)
         .withColumn("change", F.sum("net").over(before))
         .where("net IS NULL AND change > 0")
         .drop("net")
