@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, timezone
@@ -22,6 +23,7 @@ from pyspark.sql.types import StructType
 from tracklytics.catalog import with_shared_views
 from tracklytics.functions.times import as_utc
 from tracklytics.schema import PLACEMENT, STORE_FEED, UNKNOWN_ID
+from tracklytics.session import work_folder
 from tracklytics.sources.dataset import TABLE_SCHEMAS, table_path
 
 # The opposite of what is comfortable: every join shuffles, and local time isn't UTC.
@@ -147,6 +149,42 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def counting_rows(spark: SparkSession) -> Iterator[Counter]:
+    """After the block: the rows ``scanned`` in Parquet and ``shuffled``, by Spark's event log."""
+    jvm, context, folder = spark._jvm, spark._jsc.sc(), Path(work_folder(spark, "event-log"))
+    folder.mkdir()
+    settings = context.getConf()
+    for feature in ("compress", "rolling.enabled"):
+        settings.set(f"spark.eventLog.{feature}", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "log", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.addSparkListener(log)
+    counts = Counter()
+    try:
+        yield counts
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+
+    def scan_counters(node: dict) -> set[int]:
+        rows = [m["accumulatorId"] for m in node["metrics"] if m["name"] == "number of output rows"]
+        own = set(rows) if node["nodeName"].startswith("Scan parquet") else set()
+        return own.union(*map(scan_counters, node["children"]))
+
+    events = list(map(json.loads, (folder / "log").read_text().splitlines()))
+    plans = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event]
+    scans = set().union(*map(scan_counters, plans))
+    for task in (event for event in events if "Task Metrics" in event):
+        updates = task["Task Info"]["Accumulables"]
+        counts["scanned"] += sum(int(one["Update"]) for one in updates if one["ID"] in scans)
+        written = task["Task Metrics"]["Shuffle Write Metrics"]
+        counts["shuffled"] += written["Shuffle Records Written"]
+
+
 class Crash(Exception):
     """A failure made up for a test."""
 

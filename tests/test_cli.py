@@ -62,6 +62,8 @@ def test_from_raw_messages_to_exported_facts(spark, tmp_path, run, at):
     assert json.loads(run("load", **tables))["status"] == "no_new_data"
     unused = json.loads(run("unused-paths", input=tmp_path / "store"))["unused"]
     assert [Path(path).parent.name for path in unused] == ["_manifests"] * 2 + ["data"] * 2
+    expired = json.loads(run("expire", **at("store"), keep_days=30))
+    assert expired == {"rows_expired": 0, "paths_to_delete": unused}
 
     run("backfill", "--zero-fill", **tables, first_day="2025-04-01", last_day="2025-04-01")
     assert json.loads(run("repair-facts", **at("facts"))) == {"rows_written": 2}
@@ -81,8 +83,21 @@ def test_with_the_dimension_and_the_facts_in_a_database(spark, tmp_path, run, at
     frame(spark, [fact(stage_id=1, clicks=7)], STAGED_FACT).write.parquet(f"{tmp_path}/input")
     run("upsert-facts", **at("input"), facts=tables["facts"])
     assert values_of(locations.facts_at(spark, tables["facts"]).read(), "clicks") == [2, 7]
-    with pytest.raises(SystemExit, match="--mode watermark"):
-        run("load", **tables)
+    run("replay-rejects", **at("quarantine", "store"))
+    assert json.loads(run("load", **tables))["rows_written"] == 1
+    assert json.loads(run("repair-facts", facts=tables["facts"])) == {"rows_removed": 0}
+    assert values_of(locations.facts_at(spark, tables["facts"]).read(), "clicks") == [1, 2, 7]
+
+
+def test_an_export_without_listings_empties_the_dimension_only_by_force(spark, tmp_path, run, at):
+    options = {"input": tmp_path / "export", **at("dimension")}
+    run("load-jobs", **options)
+    (tmp_path / "export/jobs.csv").write_text("no header\n")
+    with pytest.raises(SystemExit, match="--force"):
+        run("load-jobs", **options)
+    assert locations.dimension_at(spark, options["dimension"]).count() == 1
+    run("load-jobs", "--force", **options)
+    assert locations.dimension_at(spark, options["dimension"]).isEmpty()
 
 
 def test_imported_tables_can_be_loaded_on(spark, tmp_path, run, at, awkward_dir):

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+from datetime import date
+from unittest import mock
+
 import pytest
 from py4j.protocol import Py4JJavaError
 
@@ -14,12 +18,29 @@ from tests.support import (
     utc,
     values_of,
 )
-from tracklytics.plans.loads import LOADED, NO_NEW_DATA, load_new_events
-from tracklytics.schema import FACT, JOB_DIMENSION, LONG, STAGED_FACT, STORED_EVENT, TEXT, struct_of
+from tracklytics.plans.loads import (
+    LOADED,
+    NO_NEW_DATA,
+    database_facts,
+    load_database,
+    load_new_events,
+)
+from tracklytics.schema import (
+    FACT,
+    FACT_KEY,
+    JOB_DIMENSION,
+    LONG,
+    NUMBERED_FACT,
+    STAGED_FACT,
+    STORED_EVENT,
+    TEXT,
+    struct_of,
+)
 from tracklytics.session import using_settings
+from tracklytics.sources import fact_database
 from tracklytics.sources.database import SETTINGS_PREFIX, Database
 from tracklytics.sources.dataset import read_jobs
-from tracklytics.sources.dialects import Derby, MySql, TableLayout, insert_all
+from tracklytics.sources.dialects import Derby, MySql, TableLayout, create_keyed, insert_all
 from tracklytics.sources.event_store import EventFrame
 from tracklytics.sources.fact_database import DatabaseFactTable
 from tracklytics.sources.job_dimension import SHARD_COLUMN, read_dimension, write_dimension
@@ -62,11 +83,76 @@ def test_the_database_itself_enforces_the_key(database, facts, upsert):
 
 
 def test_rows_that_do_not_fit_are_set_aside(facts, upsert):
-    misfits = [fact(job_id="J" * 51), fact(spend_hour=float("nan"))]
-    assert upsert(fact(job_id="😀" * 50), *misfits) == 1
+    misfits = [fact(job_id="J" * 51), fact(sources="S" * 256)]
+    for _ in range(2):
+        assert upsert(fact(job_id="😀" * 50), *misfits) == 1
     assert values_of(facts.read(), "job_id") == ["😀" * 50]
     reasons = values_of(facts.refused.read(), "reason")
-    assert reasons == ["job_id is too long", "spend_hour is not finite"]
+    assert reasons == ["job_id is too long", "sources is too long"]
+
+
+def test_long_companies_and_non_finite_measures_survive(facts, upsert):
+    companies = ["C" * 301, "C" * 40_000 + "1", "C" * 40_000 + "2"]
+    upsert(*[fact(company_id=company, bid_set=1.0, spend_hour=math.nan) for company in companies])
+    assert all(map(math.isnan, values_of(facts.read(), "spend_hour")))
+    ids = values_of(facts.read_numbered(), "company_id", "id")
+    upsert(*[fact(company_id=company, bid_set=-math.inf, spend_hour=2.0) for company in companies])
+    found = values_of(facts.read(), "company_id", "bid_set", "spend_hour")
+    assert found == [(company, -math.inf, 2.0) for company in companies]
+    assert values_of(facts.read_numbered(), "company_id", "id") == ids
+
+
+def test_a_repair_removes_repeats_all_or_none_and_keeps_them_out(spark, database, facts, upsert):
+    times = {7: utc("2025-03-11"), 8: utc("2025-03-10"), 9: None}
+    repeats = [fact(company_id=None, id=n, clicks=n, updated_at=at) for n, at in times.items()]
+    facts.import_numbered(frame(spark, repeats, NUMBERED_FACT))
+    with (
+        mock.patch.object(Derby, "forbid_null", lambda *_: "made-up bad SQL"),
+        pytest.raises(Py4JJavaError, match="Syntax error"),
+    ):
+        facts.repair()
+    assert (facts.repair(), facts.repair()) == (2, 0)
+    upsert(fact(company_id=None, clicks=1), fact(company_id="", clicks=2))
+    assert values_of(facts.read_numbered(), "id", "clicks") == [(7, 1), (10, 2)]
+    with pytest.raises(Py4JJavaError, match="NULL value"):
+        database.execute("INSERT INTO facts (job_id) VALUES ('J1')")
+
+
+def test_a_fact_table_that_others_created_can_be_written_and_repaired(spark, database, tmp_path):
+    theirs = TableLayout("theirs", FACT, dict.fromkeys(FACT_KEY, 50), FACT_KEY)
+    database.execute(create_keyed(database.dialect, theirs))
+    facts = DatabaseFactTable(database, "theirs", str(tmp_path))
+    for clicks in (1, 2):
+        rows = [fact(clicks=clicks), fact(company_id=None, clicks=clicks)]
+        facts.upsert(frame(spark, rows, FACT))
+    assert values_of(facts.read(), "company_id", "clicks") == [(None, 1), (None, 2), ("C1", 2)]
+    assert facts.repair() == 1
+    assert values_of(facts.read(), "company_id", "clicks") == [(None, 2), ("C1", 2)]
+
+
+def test_two_loads_over_a_split_hour_equal_one_and_spare_other_feeds(spark, database):
+    write_dimension(frame(spark, [], JOB_DIMENSION), database, "jobs")
+    facts = database_facts(database, "lossless")
+    facts.create()
+    facts.upsert(frame(spark, [fact(sources="Cassandra ", clicks=99)], FACT))
+    late = event("2025-03-10 10:20", written_at=utc("2025-03-10 10:50"))
+    events = [event("2025-03-09"), event("2025-03-10 10:10"), event("2025-03-10 10:40"), late]
+    store = EventFrame(frame(spark, events, STORED_EVENT))
+
+    def load(at: str, **options) -> tuple[str, int]:
+        report = load_database(store.as_of(utc(at)), database, "jobs", "lossless", **options)
+        return report.status, report.rows_written
+
+    assert load("2025-03-10 10:30", rebuild=(date(2025, 3, 9),) * 2) == (LOADED, 1)
+    assert load("2025-03-10 10:30") == (LOADED, 2)
+    with (
+        mock.patch.object(fact_database, "insert_all", lambda *_: "made-up bad SQL"),
+        pytest.raises(Py4JJavaError, match="Syntax error"),
+    ):
+        load("2025-03-10 11:00")
+    assert values_of(facts.read(), "clicks") == [1, 1, 99]
+    assert [load("2025-03-10 11:00") for _ in range(2)] == [(LOADED, 1), (NO_NEW_DATA, 0)]
+    assert values_of(facts.read(), "company_id", "clicks") == [(None, 1), (None, 3), ("C1", 99)]
 
 
 def test_tasks_that_insert_their_rows_twice_change_nothing(facts, upsert, monkeypatch):
@@ -86,7 +172,7 @@ def test_a_failed_upsert_is_rolled_back_and_leaves_no_table(database, facts, ups
         upsert(fact(clicks=2), fact(hours=11))
     assert values_of(facts.read(), "clicks") == [1]
     tables = database.read("(SELECT tablename FROM sys.systables WHERE tabletype = 'T') AS t")
-    assert values_of(tables, "tablename") == ["FACTS"]
+    assert values_of(tables, "tablename") == ["FACTS", "FACTS_PROGRESS"]
 
 
 def test_the_watermark_load_runs_against_the_database(spark, database, tmp_path):
@@ -106,7 +192,8 @@ def test_the_watermark_load_runs_against_the_database(spark, database, tmp_path)
 
 
 def test_the_dimension_comes_back_as_it_was_written(spark, database, awkward_dir):
-    dimension = read_jobs(spark, awkward_dir)
+    long_ids = frame(spark, [{"job_id": "J" * 4001, "company_id": "C" * 70_000}], JOB_DIMENSION)
+    dimension = read_jobs(spark, awkward_dir).union(long_ids)
     write_dimension(dimension.limit(3), database, "jobs")
     write_dimension(dimension, database, "jobs")
     stored = read_dimension(database, "jobs")
@@ -125,7 +212,7 @@ def test_a_dimension_table_that_others_created_can_be_reloaded(spark, database):
 
 def test_mysql_statements():
     layout = TableLayout("totals", struct_of(name=TEXT, total=LONG), {"name": 50}, ["name"])
-    assert MySql().create_keyed(layout) == (
+    assert create_keyed(MySql(), layout) == (
         "CREATE TABLE totals (id BIGINT AUTO_INCREMENT PRIMARY KEY, "
         "name VARCHAR(50) COLLATE utf8mb4_0900_bin, total BIGINT, UNIQUE (name))"
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -12,6 +12,7 @@ import pytest
 
 from tests.support import (
     assert_same_rows,
+    crashing,
     event,
     frame,
     message,
@@ -24,6 +25,7 @@ from tests.support import (
 from tracklytics.functions.times import HOUR
 from tracklytics.operators.decode import valid_events
 from tracklytics.plans.compaction import describe_partitions, store_compaction
+from tracklytics.plans.retention import expire_details, store_retention
 from tracklytics.schema import EVENT, STORED_EVENT, TOPIC_RECORD
 from tracklytics.sources.dataset import read_events
 from tracklytics.sources.event_store import (
@@ -32,6 +34,7 @@ from tracklytics.sources.event_store import (
     EventStore,
     open_store,
 )
+from tracklytics.sources.table import ConcurrentChange
 
 NOON = "2025-04-01 12:00:00"
 EARLIER = record(9, message(NOON, bid="1", create_time="first"), at="2025-04-01 12:00:01")
@@ -60,13 +63,15 @@ def test_the_last_record_wins_whole_in_any_order_of_writes(spark, store, sent):
         assert values_of(store.read(), "create_time", "bid", "uid") == [("second", None, None)]
 
 
-def test_a_write_that_was_overtaken_still_counts_as_newer(spark, store, sent, monkeypatch):
-    def commit_after_a_rival(*arguments):
+def test_an_overtaken_write_fails_and_counts_as_newer_when_rerun(spark, store, sent, monkeypatch):
+    def commit_after_a_rival(*arguments, **options):
         monkeypatch.undo()
         EventStore(spark, store.table.path).upsert(sent(record(5, message("2025-04-02", "rival"))))
-        store.table.commit_append(*arguments)
+        store.table.commit(*arguments, **options)
 
-    monkeypatch.setattr(store.table, "commit_append", commit_after_a_rival)
+    monkeypatch.setattr(store.table, "commit", commit_after_a_rival)
+    with pytest.raises(ConcurrentChange):
+        store.upsert(sent(EARLIER))
     store.upsert(sent(EARLIER))
     (seen_by_a_load,) = values_of(store.read().where("job_id = 'rival'"), "written_at")
     assert values_of(store.times_written_after(seen_by_a_load), "ts") == [utc(NOON)]
@@ -91,6 +96,7 @@ def test_selections_by_time_open_only_nearby_dates(spark, store):
     recent = store.after(utc("2025-03-10 12:00"))
     assert values_of(recent, "ts") == [utc("2025-03-10 23:00"), utc("2025-03-20 12:00")]
     assert "2025-03-03" not in partitions_read(recent)
+    assert partitions_read(store.times_written_after(utc("2025-03-20 11:00"))) == {"2025-03-20"}
     assert store.times_written_after(utc("2025-03-20 12:00")).inputFiles() == []
 
 
@@ -155,3 +161,31 @@ def test_a_connector_is_sent_one_row_per_key_in_the_declared_columns(spark, tmp_
     assert values_of(store.after(utc("2025-04-01")), "create_time") == ["second"]
     with pytest.raises(ValueError, match="no written_at"):
         store.times_written_after(None)
+
+
+def test_retention_erases_by_write_time_and_rewrites_only_those_dates(spark, store):
+    late = event("2025-03-03 11:00", uid="late", bid="2", written_at=utc("2025-03-05"))
+    events = [event("2025-03-03", uid="old", bid="1"), late, event("2025-03-06", uid="new")]
+    store.import_events(frame(spark, events, STORED_EVENT))
+    before = set(store.read().inputFiles())
+
+    def expire():
+        return expire_details(store, timedelta(days=2), utc("2025-03-07"))
+
+    with crashing(store.table, "commit"):
+        expire()
+    first, again = expire(), expire()
+
+    assert (first.rows_expired, again.rows_expired) == (1, 0)
+    assert values_of(store.read(), "uid", "bid") == [(None, "1"), ("late", "2"), ("new", None)]
+    (untouched,) = before.intersection(store.read().inputFiles())
+    (superseded,) = before - {untouched}
+    assert "event_date=2025-03-06" in untouched
+    assert str(Path(urlparse(superseded).path).parent) in again.paths_to_delete
+
+
+def test_the_retention_query_leaves_no_erased_value_in_any_file(spark, awkward_dir):
+    folder = Path(urlparse(store_retention(spark, awkward_dir).inputFiles()[0]).path).parents[2]
+    everything = spark.read.parquet(str(folder))
+    assert everything.count() == read_events(spark, awkward_dir).count()
+    assert everything.where("written_at < '2025-03-17' AND uid IS NOT NULL").isEmpty()

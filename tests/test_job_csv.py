@@ -6,7 +6,7 @@ import gzip
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql, values_of
+from tests.support import assert_same_rows, counting_rows, run_sql, values_of
 from tracklytics.catalog import sql_definition
 from tracklytics.plans.dimension import CsvLoadReport, job_csv_load, load_csv_export
 from tracklytics.schema import JOB_DIMENSION
@@ -45,6 +45,21 @@ def test_files_bind_by_their_headers_and_faults_are_reported(spark, tmp_path, ex
     assert refused == [("no header.csv", "J4,G4,K4,C4")]
 
 
+def test_every_file_is_loaded_or_reported_and_no_line_is_shuffled(spark, export):
+    (export / "_old").mkdir()
+    for name in ("a.csv", "_b.csv", ".c.csv", "_old/d.csv"):
+        (export / name).write_text(HEADER + "J1,G1,K1,C1\n" * 1000)
+    for name in ("empty.csv", "_SUCCESS"):
+        (export / name).touch()
+    (export / "empty.csv.gz").write_bytes(gzip.compress(b""))
+    with counting_rows(spark) as counts:
+        parsed = read_export(spark, str(export))
+        assert values_of(parsed.listings, "file_name") == ["a.csv"] * 1000
+    assert counts["shuffled"] < 10
+    refused = [".c.csv", "_b.csv", "d.csv", "empty.csv", "empty.csv.gz"]
+    assert values_of(parsed.refused_files, "file_name") == refused
+
+
 def test_a_large_file_is_split_between_tasks(spark, export):
     jobs = [f"J{number:04}" for number in range(1000)]
     (export / "large.csv").write_text(HEADER + "".join(f"{job},G,K,C\n" for job in jobs))

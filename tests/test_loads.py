@@ -140,6 +140,17 @@ def test_a_failed_load_changes_nothing_and_can_be_run_again(spark, store_of, job
     assert "dates=2025-03-09" in untouched
 
 
+@pytest.mark.parametrize("before", ["backfill", "upsert"])
+def test_a_load_after_a_partial_write_equals_a_full_load(spark, store_of, jobs, facts, before):
+    store = store_of([event("2025-03-09"), *SPLIT_HOUR])
+    if before == "backfill":
+        backfill(store, jobs, facts, MARCH_10, MARCH_10)
+    else:
+        apply_staged(frame(spark, [fact(stage_id=1, updated_at=SECOND_RUN)], STAGED_FACT), facts)
+    assert recompute_touched_hours(store, jobs, facts, SECOND_RUN).status == LOADED
+    assert_same_rows(facts.read(), build_facts(store.read(), jobs, SECOND_RUN))
+
+
 def test_backfill_refuses_a_reversed_range(store_of, jobs, facts):
     with pytest.raises(ValueError, match="before it starts"):
         backfill(store_of([]), jobs, facts, MARCH_10, date(2025, 3, 9))

@@ -39,7 +39,9 @@ def test_anything_but_one_json_object_is_bad_json(spark):
     not_objects = [None, b"", b" ", b"null", b"7", b'"text"', b"[]", b"[" + GOOD + b"]"]
     damaged = [GOOD[:-1], GOOD.replace(b'"', b"'"), GOOD.replace(b"J", b"\xff"), b'{"bid": NaN}']
     followed = [GOOD + rest for rest in (GOOD, b"," + GOOD, b",", b" x", b"]}", b'],"checksum":0}')]
-    for row in decode(spark, *not_objects, *damaged, *followed):
+    reopened = [GOOD + b'],"x":[', b'],"items":[' + GOOD, GOOD + b',{"payload_checksum":"0"}]']
+    wide = [b'{1e999: 1}', b'{"bid": 01e999}', b'{"bid": 1e999 2}', b"1e999"]
+    for row in decode(spark, *not_objects, *damaged, *followed, *reopened, *wide):
         assert (row["reason"], row["is_object"], row["job_id"]) == ("bad_json", False, None), row
 
 
@@ -55,6 +57,14 @@ def test_other_json_values_become_their_compact_text(spark):
     assert found == ["1.25", "true", '{"a":[1,null]}', "3", None]
 
 
+def test_numbers_that_no_double_holds_keep_their_text(spark):
+    digits = "0.12345678901234567890123"
+    fields = f'"bid": 1e999, "v":-{digits},"dt":[1.5, 2E-400], "dl": "\\":1e999,", "cd": {"9" * 30}'
+    (row,) = decode(spark, f'{{"ua": "{"x" * 100_000}", {fields}}}'.encode())
+    found = [row[name] for name in ("bid", "v", "dt", "dl", "cd")]
+    assert found == ["1e999", f"-{digits}", "[1.5,2E-400]", '":1e999,', "9" * 30]
+
+
 def test_event_date_is_the_date_as_written(spark):
     (row,) = decode(spark, message("2025-04-02T01:00:00+08:00", tz="-0500"))
     assert (row["event_date"], row["ts"]) == (date(2025, 4, 2), utc("2025-04-01 17:00"))
@@ -105,4 +115,5 @@ def test_kafka_options_can_be_overridden(spark):
         "subscribe": "tracking",
         "startingOffsets": "latest",
         "minPartitions": "64",
+        "maxOffsetsPerTrigger": str(250_000 * spark.sparkContext.defaultParallelism),
     }

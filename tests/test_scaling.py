@@ -5,14 +5,18 @@ from __future__ import annotations
 import re
 from unittest import mock
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import HARSH_SETTINGS, physical_plan
+from tests.support import HARSH_SETTINGS, counting_rows, physical_plan, values_of
 from tracklytics.operators.joins import lookup
 from tracklytics.operators.keyed import keep_last
+from tracklytics.operators.overlap import most_similar
+from tracklytics.operators.ranges import MAX_RANGES, covering_ranges
 from tracklytics.plans.loads import pending_events
 from tracklytics.plans.metrics import hourly_metrics_zero_filled
+from tracklytics.reports.attribution import linear_attribution
 from tracklytics.schema import FACT_KEY
 from tracklytics.session import materialize, shared_folder, using_settings
 from tracklytics.sources.dataset import read_staged
@@ -62,6 +66,33 @@ def test_lookup_splits_a_hot_key_when_nothing_is_broadcast(spark, skewed):
     assert max(sizes) < 15_000
 
 
+def test_crawlers_do_not_make_the_pairs_of_jobs_shuffle(spark):
+    clicks = spark.range(2000 * 16).selectExpr("id DIV 16 AS item", "id % 16 AS member")
+    halves = clicks.where("xxhash64(item, member) > 0")
+    with counting_rows(spark) as counts:
+        found = values_of(most_similar(halves, 5), "a", "rank_no", "b")
+    assert counts["shuffled"] < 400_000
+
+    audiences = np.zeros((2000, 16))
+    audiences[tuple(np.transpose(values_of(halves, "item", "member")))] = 1
+    shared, sizes = audiences @ audiences.T, audiences.sum(axis=1)
+    np.fill_diagonal(shared, 0)
+    order = np.lexsort((-shared, -shared / (sizes[:, None] + sizes - shared)))[:, :5]
+    ranked = [(a, rank, b) for a, best in enumerate(order) for rank, b in enumerate(best, 1)]
+    assert found == [(a, rank, b) for a, rank, b in ranked if shared[a, b] >= 2]
+
+
+def test_attribution_does_not_go_back_to_the_store(spark, sample_dir):
+    assert "tracking_store" not in "".join(linear_attribution(spark, sample_dir).inputFiles())
+
+
+@pytest.mark.parametrize("count", [0, 1, 3, 500])
+def test_a_bounded_number_of_ranges_covers_every_value(spark, count):
+    ranges = covering_ranges(spark.range(count), F.expr("id * id"))
+    assert len(ranges) == min(count - (count > 1), MAX_RANGES)
+    assert all(any(low <= n * n <= high for low, high in ranges) for n in range(count))
+
+
 def test_a_hot_date_is_written_by_several_tasks(spark, tmp_path, skewed):
     rows = skewed.withColumn("day", F.expr("DATE '2025-03-03'"))
     table = Table(spark, str(tmp_path), rows.schema, "day")

@@ -8,9 +8,11 @@ import pytest
 
 from tests.support import (
     assert_same_rows,
+    counting_rows,
     crashing,
     frame,
     message,
+    physical_plan,
     record,
     rows_of,
     run_sql,
@@ -26,10 +28,11 @@ from tracklytics.sources.event_store import EventStore
 from tracklytics.sources.fact_table import FactTable
 from tracklytics.sources.quarantine import Quarantine
 from tracklytics.sources.topic import EARLIEST, FolderTopic
+from tracklytics.streaming import job as job_module
 from tracklytics.streaming.alerts import ClickAlerts
 from tracklytics.streaming.closed_hours import CLOCK_AHEAD, LATE, ClosedHours
 from tracklytics.streaming.company_spend import CompanySpend
-from tracklytics.streaming.ingest import Ingest, ingest_and_load
+from tracklytics.streaming.ingest import Ingest, ingest_and_load, keep_facts_current
 from tracklytics.streaming.job_state import JobState
 from tracklytics.streaming.matches import ClickApplicationMatches
 from tracklytics.streaming.replay import replay, split_by_arrival
@@ -50,8 +53,8 @@ LIVE_TABLES = {
     "stream_click_conversion_join": ClickApplicationMatches,
     "stream_visitor_sessions": LiveSessions,
     "stream_job_state": JobState,
+    "stream_click_alerts": ClickAlerts,
 }
-WATERMARKED_TABLES = {"stream_closed_hours": ClosedHours, "stream_click_alerts": ClickAlerts}
 
 
 class Feed:
@@ -85,6 +88,11 @@ def scrambled(records):
     return [records.where(f"pmod(hash(record_offset), 3) = {n}") for n in range(3)]
 
 
+def new_live_table(spark, name: str, data_dir: str):
+    inputs = [read_jobs(spark, data_dir)] if LIVE_TABLES[name] is CompanySpend else []
+    return LIVE_TABLES[name](spark, work_folder(spark, "live"), *inputs)
+
+
 def defined_rows(data_dir: str, name: str) -> list[dict]:
     return run_sql(data_dir, sql_definition(all_queries()[name]))
 
@@ -102,14 +110,78 @@ def ingest(spark, tmp_path) -> Ingest:
 @pytest.mark.parametrize("name", LIVE_TABLES)
 def test_live_tables_survive_crashes_and_late_records(result_of, awkward_dir, name):
     def run(spark, case):
-        inputs = [read_jobs(spark, awkward_dir)] if LIVE_TABLES[case] is CompanySpend else []
-        job = LIVE_TABLES[case](spark, work_folder(spark, "live"), *inputs)
+        job = new_live_table(spark, case, awkward_dir)
         Feed(spark).run_with_crashes(job, job.table, scrambled(read_records(spark, awkward_dir)))
         return rows_of(job.read())
 
     assert_same_rows(result_of(name, run), defined_rows(awkward_dir, name))
 
 
+@pytest.mark.parametrize("name", LIVE_TABLES)
+def test_a_small_batch_reads_little_of_a_long_history(spark, feed, awkward_dir, name):
+    fields = """'ts', string(at), 'job_id', string(id % 60000), 'uid', string(id),
+        'create_time', string(id), 'custom_track', 'click'"""
+    times = "TIMESTAMP '2025-04-01' + make_dt_interval(0, 0, 0, 2 * id) AS at"
+    history = spark.range(100_000).selectExpr("id", times)
+    payload = f"binary(to_json(map({fields})))"
+    feed.topic.append(history.selectExpr("at", "1L", "id", payload).toDF(*TOPIC_RECORD.names))
+    job = new_live_table(spark, name, awkward_dir)
+    feed.run(job)
+
+    at = "2025-04-03 06:00:00"
+    batch = [message(at, "7", uid="V", create_time=str(n % 2), bid=str(n)) for n in range(9)]
+    feed.send(*batch, message(at, "7", "conversion", uid="V", create_time="1"), at=at)
+    with counting_rows(spark) as counts:
+        feed.run(job)
+    assert 10 <= counts["scanned"] < 20_000
+
+
+def test_redeliveries_in_later_batches_are_dropped_when_they_arrive(spark, tmp_path, feed):
+    job = UniqueEvents(spark, str(tmp_path))
+    for at, bid in [("2025-04-02", "second"), ("2025-04-03", "third"), ("2025-04-01", "first")]:
+        feed.send(message("2025-04-01", create_time="one event", bid=bid), at=at)
+        feed.run(job)
+    assert values_of(job.table.scan(job.table.manifest().parts), "bid") == ["first"]
+    assert "Exchange" not in physical_plan(job.read())
+
+
+def test_small_batches_do_not_pile_up(spark, tmp_path, feed, monkeypatch):
+    monkeypatch.setattr(job_module, "WRITES_PER_COMPACTION", 2)
+    job = JobState(spark, str(tmp_path))
+    for _ in range(2):
+        feed.send(message("2025-04-01"))
+        feed.run(job)
+    assert [len(table.manifest().parts) for table in (job.table, *job.memory)] == [1, 1]
+    assert values_of(job.read(), "clicks_since_conversion") == [2]
+
+
+def test_a_burst_across_a_minute_from_a_lagging_partition_is_flagged(spark, tmp_path, feed):
+    alerts = ClickAlerts(spark, str(tmp_path))
+    feed.send(message("2025-04-02", uid="other"), at="2025-04-02")
+    feed.run(alerts)
+    for jobs, at in [("ABCD", "2025-04-01 10:01:00"), ("EFGHE", "2025-04-01 10:00:59")]:
+        feed.send(*[message("2025-04-01", job_id, uid="V1") for job_id in jobs], at=at)
+        feed.run(alerts)
+    found = values_of(alerts.read(), "uid", "minute_start", "clicks")
+    assert found == [("V1", utc("2025-04-01 10:01"), 8)]
+
+
+def test_upkeep_resumes_after_a_stop_between_its_stages(spark, tmp_path, feed, ingest):
+    facts, dimension = FactTable(spark, f"{tmp_path}/facts"), frame(spark, [], JOB_DIMENSION)
+
+    def run() -> None:
+        keep_facts_current(feed.topic, ingest, feed.checkpoint, dimension, facts)
+
+    feed.send(message("2025-04-01 10:00:00"), message("2025-04-01 11:00:00"))
+    run()
+    feed.send(message("2025-04-01 10:00:00", kind="view"), message("2025-04-01 11:30:00"))
+    with crashing(facts, "replace"):
+        run()
+    assert values_of(facts.read(), "hours", "clicks") == [(10, 1), (11, 1)]
+    run()
+    assert values_of(facts.read(), "hours", "clicks") == [(11, 2)]
+
+
 def test_ingest_survives_crashes_and_late_records(spark, feed, ingest, awkward_dir):
     feed.run_with_crashes(ingest, ingest.store.table, scrambled(read_records(spark, awkward_dir)))
     stored = ingest.store.read().select(*EVENT.names)
@@ -165,16 +237,11 @@ def test_a_late_event_joins_two_sessions_even_if_one_lasts_days(spark, tmp_path,
     assert values_of(sessions.read(), "started_at", "ended_at", "event_count") == [joined]
 
 
-@pytest.mark.parametrize("name", WATERMARKED_TABLES)
-def test_watermarked_tables_survive_crashes(result_of, awkward_dir, name):
-    def run(spark, case):
-        job = WATERMARKED_TABLES[case](spark, work_folder(spark, "live"))
-        cuts = [utc("2025-03-10 10:00:02"), utc("2025-03-24 01:00")]
-        portions = split_by_arrival(read_records(spark, awkward_dir), cuts)
-        Feed(spark).run_with_crashes(job, job.table, portions)
-        return rows_of(job.read())
-
-    assert_same_rows(result_of(name, run), defined_rows(awkward_dir, name))
+def test_closed_hours_survive_crashes(spark, tmp_path, feed, awkward_dir):
+    job = ClosedHours(spark, str(tmp_path))
+    cuts = [utc("2025-03-10 10:00:02"), utc("2025-03-24 01:00")]
+    feed.run_with_crashes(job, job.table, split_by_arrival(read_records(spark, awkward_dir), cuts))
+    assert_same_rows(job.read(), defined_rows(awkward_dir, "stream_closed_hours"))
 
 
 def test_a_job_with_state_can_start_at_the_end_of_the_topic(spark, tmp_path, feed):

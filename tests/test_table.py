@@ -10,9 +10,9 @@ import pytest
 from tests.support import crashing, physical_plan, tuples, values_of
 from tracklytics.functions.numbers import sums
 from tracklytics.schema import DATE, LONG, TEXT, struct_of
-from tracklytics.sources import table as table_module
-from tracklytics.sources.manifest import Manifest, Manifests
-from tracklytics.sources.table import ConcurrentChange, Table, unused_paths
+from tracklytics.sources.files import Files
+from tracklytics.sources.manifest import Manifest, publish_manifest, read_manifest, unused_paths
+from tracklytics.sources.table import ConcurrentChange, Table
 
 COUNTER = struct_of(name=TEXT, day=DATE, total=LONG)
 MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
@@ -69,7 +69,7 @@ def test_a_failed_write_is_invisible_and_listed_as_unused(spark, counters, ones)
     with crashing(counters, "commit"):
         counters.overwrite(ones(TUESDAY))
     assert totals(counters) == {MONDAY: 1}
-    (abandoned,) = unused_paths(spark, counters.path)
+    (abandoned,) = unused_paths(Files(spark, counters.path))
     assert Path(abandoned, f"day={TUESDAY}").is_dir()
 
 
@@ -79,52 +79,51 @@ def test_replaced_folders_stay_for_readers_that_started_earlier(spark, counters,
     counters.append(ones(MONDAY))
     counters.compact()
     assert values_of(earlier, "total") == [1, 1]
-    unused = [f for d in unused_paths(spark, counters.path) for f in Path(d).rglob("*.parquet")]
+    folders = unused_paths(Files(spark, counters.path))
+    unused = [file for folder in folders for file in Path(folder).rglob("*.parquet")]
     assert [file.parent.name for file in unused] == [f"day={MONDAY}"] * 2
     assert {file.as_uri() for file in unused}.isdisjoint(counters.read().inputFiles())
 
 
-def test_small_appends_do_not_pile_up(counters, ones, monkeypatch):
-    monkeypatch.setattr(table_module, "PARTS_PER_FOLD", 2)
-    for _ in range(5):
-        counters.append(ones(MONDAY))
-    assert sorted(part.folds for part in counters.manifest().parts) == [0, 2]
-    assert totals(counters) == {MONDAY: 5}
+def test_compaction_can_leave_partitions_with_few_writes(counters, ones):
+    for days in ([MONDAY, TUESDAY], [MONDAY, TUESDAY], [MONDAY]):
+        counters.append(ones(*days))
+    counters.compact(from_writes=3)
+    assert [len(counters.manifest().parts_on([day])) for day in (MONDAY, TUESDAY)] == [1, 2]
+    assert totals(counters) == {MONDAY: 3, TUESDAY: 2}
 
 
-def test_a_compaction_keeps_rows_appended_meanwhile(spark, tmp_path, counters, ones):
+def test_a_compaction_fails_rather_than_lose_rows_appended_meanwhile(spark, counters, ones):
     counters.append(ones(MONDAY))
     before = counters.manifest()
     compacted = counters.stage(counters.read())
-    open_counters(spark, tmp_path).append(ones(MONDAY))
-    counters.commit(compacted.parts, before.parts)
-    assert totals(counters) == {MONDAY: 2}
-    with pytest.raises(ConcurrentChange):
-        counters.commit(compacted.parts, before.parts)
+    open_counters(spark, Path(counters.path)).append(ones(MONDAY))
     with pytest.raises(ConcurrentChange):
-        counters.commit(unless=before.precedes)
+        counters.commit(before, compacted.parts, before.parts)
+    assert totals(counters) == {MONDAY: 2}
 
 
 def test_only_one_writer_gets_a_version(spark, tmp_path):
-    first, second = Manifests(spark, str(tmp_path)), Manifests(spark, str(tmp_path))
-    first.publish(Manifest(1, progress={"writer": 1}))
+    table = Files(spark, str(tmp_path))
+    publish_manifest(table, Manifest(1, progress={"writer": 1}))
     with pytest.raises(FileExistsError):
-        second.publish(Manifest(1, progress={"writer": 2}))
-    assert second.latest().progress == {"writer": 1}
+        publish_manifest(table, Manifest(1, progress={"writer": 2}))
+    assert read_manifest(table).progress == {"writer": 1}
 
 
-def test_an_idle_reader_catches_up_after_old_manifests_expire(spark, tmp_path):
-    reader, writer = Manifests(spark, str(tmp_path)), Manifests(spark, str(tmp_path))
-    reader.publish(Manifest(1))
-    for version in (2, 3):
-        writer.publish(Manifest(version))
-    for path in writer.superseded():
+def test_a_stale_writer_fails_even_after_old_manifests_expire(spark, tmp_path):
+    table = Files(spark, str(tmp_path))
+    for version in (1, 2, 3):
+        publish_manifest(table, Manifest(version))
+    for path in unused_paths(table):
         Path(path).unlink()
-    assert reader.latest().version == 3
+    with pytest.raises(FileExistsError):
+        publish_manifest(table, Manifest(2))
+    assert read_manifest(table).version == 3
 
 
 def test_a_table_of_another_shape_is_refused(spark, counters):
-    counters.commit()
+    counters.commit(counters.manifest())
     with pytest.raises(ValueError, match="another schema or key"):
         Table(spark, counters.path, struct_of(name=TEXT)).read()
 

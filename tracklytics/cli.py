@@ -9,7 +9,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,21 +17,24 @@ from tracklytics import locations
 from tracklytics.catalog import all_queries
 from tracklytics.plans import loads
 from tracklytics.plans.compaction import describe_partitions
-from tracklytics.plans.dimension import load_csv_export
+from tracklytics.plans.dimension import EmptyExport, load_csv_export
 from tracklytics.plans.facts import apply_staged, deduplicate_table, restate_table
 from tracklytics.plans.records import publish_events, replay_bad_timestamps
+from tracklytics.plans.retention import expire_details
 from tracklytics.schema import STAGED_FACT
 from tracklytics.session import build_session, work_folder
 from tracklytics.sources.event_store import KEY_WITH_EVENT_ID, EventStore
 from tracklytics.sources.fact_table import FactTable
+from tracklytics.sources.files import Files
 from tracklytics.sources.job_dimension import DimensionTable, write_dimension
+from tracklytics.sources.manifest import unused_paths
 from tracklytics.sources.quarantine import Quarantine
-from tracklytics.sources.table import Table, unused_paths
+from tracklytics.sources.table import Table
 from tracklytics.sources.topic import EARLIEST, LATEST
 from tracklytics.streaming.alerts import ClickAlerts
 from tracklytics.streaming.closed_hours import ClosedHours
 from tracklytics.streaming.company_spend import CompanySpend
-from tracklytics.streaming.ingest import Ingest, ingest_and_load
+from tracklytics.streaming.ingest import Ingest, ingest_and_load, keep_facts_current
 from tracklytics.streaming.job import TopicJob
 from tracklytics.streaming.job_state import JobState
 from tracklytics.streaming.matches import ClickApplicationMatches
@@ -75,6 +78,8 @@ _OPTIONS = {
     "first-day": {"type": date.fromisoformat},
     "last-day": {"type": date.fromisoformat},
     "days": {"type": date.fromisoformat, "nargs": "+", "help": "only these dates"},
+    "keep-days": {"type": int, "help": "for how long an event keeps its visitor's details"},
+    "force": {**_FLAG, "help": "load an export even if it has no listing"},
     "zero-fill": {**_FLAG, "help": "store 0 rather than null for absent measures"},
     "strict-companies": {**_FLAG, "help": "match companies by campaign and group too"},
 }
@@ -98,12 +103,6 @@ def _load_arguments(spark: SparkSession, args: Namespace) -> dict:
     }
 
 
-def _parquet_facts(spark: SparkSession, args: Namespace) -> FactTable:
-    if locations.is_database(args.facts):
-        raise SystemExit("Facts in a database can only be loaded with: load --mode watermark")
-    return FactTable(spark, args.facts)
-
-
 def _existing(spark: SparkSession, path: str) -> str:
     if not Table.is_at(spark, path):
         raise SystemExit(f"There is no table at {path}.")
@@ -147,11 +146,8 @@ def _live(spark: SparkSession, args: Namespace) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> dict:
     """Bring the hourly facts up to date with the event store."""
-    if args.mode == "watermark":
-        load, facts = loads.load_new_events, locations.facts_at(spark, args.facts)
-    else:
-        load, facts = loads.recompute_touched_hours, _parquet_facts(spark, args)
-    return asdict(load(facts=facts, **_load_arguments(spark, args)))
+    load = loads.load_new_events if args.mode == "watermark" else loads.recompute_touched_hours
+    return asdict(load(facts=locations.facts_at(spark, args.facts), **_load_arguments(spark, args)))
 
 
 def _preview(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -164,30 +160,34 @@ def _preview(spark: SparkSession, args: Namespace) -> DataFrame:
 def _backfill(spark: SparkSession, args: Namespace) -> dict:
     """Rebuild the facts of a range of dates."""
     days = {"first_day": args.first_day, "last_day": args.last_day}
-    facts = _parquet_facts(spark, args)
+    facts = locations.facts_at(spark, args.facts)
     return asdict(loads.backfill(facts=facts, **days, **_load_arguments(spark, args)))
 
 
-def _run(spark: SparkSession, args: Namespace) -> dict:
-    """Ingest what the topic holds, then update the facts."""
-    report = ingest_and_load(
+def _run(spark: SparkSession, args: Namespace) -> dict | None:
+    """Ingest what the topic holds, then update the facts; or keep doing both."""
+    stages = (
         locations.topic_at(spark, args.topic),
         Ingest(EventStore(spark, args.store), Quarantine(spark, args.quarantine)),
         args.checkpoint,
         locations.dimension_at(spark, args.dimension),
-        _parquet_facts(spark, args),
-        args.run_time,
+        locations.facts_at(spark, args.facts),
     )
-    return asdict(report)
+    if args.every:
+        return keep_facts_current(*stages, args.every, args.run_time)
+    return asdict(ingest_and_load(*stages, args.run_time))
 
 
 def _load_jobs(spark: SparkSession, args: Namespace) -> dict:
     """Replace the job dimension by a folder of CSV files."""
-    if not locations.is_database(args.dimension):
-        return asdict(load_csv_export(args.input, DimensionTable(spark, args.dimension)))
-    parsed = DimensionTable(spark, work_folder(spark, "jobs"))
-    report = load_csv_export(args.input, parsed)
-    write_dimension(parsed.read(), *locations.database_table(spark, args.dimension))
+    in_database = locations.is_database(args.dimension)
+    parsed = DimensionTable(spark, work_folder(spark, "jobs") if in_database else args.dimension)
+    try:
+        report = load_csv_export(args.input, parsed, args.force)
+    except EmptyExport as empty:
+        raise SystemExit(f"{empty} Use --force to empty the dimension.") from empty
+    if in_database:
+        write_dimension(parsed.read(), *locations.database_table(spark, args.dimension))
     return asdict(report)
 
 
@@ -200,7 +200,11 @@ def _upsert_facts(spark: SparkSession, args: Namespace) -> dict:
 
 def _repair_facts(spark: SparkSession, args: Namespace) -> dict:
     """Rewrite the facts with one row per key; with a dimension, fill in missing companies."""
-    facts = _parquet_facts(spark, args)
+    facts = locations.facts_at(spark, args.facts)
+    if locations.is_database(args.facts):
+        if args.dimension:
+            raise SystemExit("In a database, fill in missing companies with a backfill.")
+        return {"rows_removed": facts.repair()}
     _existing(spark, args.facts)
     if not args.dimension:
         return {"rows_written": deduplicate_table(facts)}
@@ -220,9 +224,15 @@ def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
     return describe_partitions(store, args.days)
 
 
+def _expire(spark: SparkSession, args: Namespace) -> dict:
+    """Erase visitors' details from old events, and list the files that still hold them."""
+    store = EventStore(spark, _existing(spark, args.store))
+    return asdict(expire_details(store, timedelta(days=args.keep_days), args.run_time))
+
+
 def _unused_paths(spark: SparkSession, args: Namespace) -> dict:
     """List the files and folders of a table that are no longer part of it."""
-    return {"unused": unused_paths(spark, args.input)}
+    return {"unused": unused_paths(Files(spark, args.input))}
 
 
 def _replay_rejects(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -268,14 +278,15 @@ def build_parser() -> ArgumentParser:
     add("load", _load, tables, ["mode", *_FACT_RULES])
     add("preview", _preview, tables, _FACT_RULES)
     add("backfill", _backfill, [*tables, "first-day", "last-day"], _FACT_RULES)
-    add("run", _run, [*stream, "dimension", "facts"], ["run-time"])
-    add("load-jobs", _load_jobs, ["input", "dimension"])
+    add("run", _run, [*stream, "dimension", "facts"], ["run-time", "every"])
+    add("load-jobs", _load_jobs, ["input", "dimension"], ["force"])
     add("upsert-facts", _upsert_facts, ["input", "facts"])
     add("repair-facts", _repair_facts, ["facts"], ["dimension"])
     add("import-events", _import_events, ["store", "output"])
     add("import-facts", _import_facts, ["facts", "output"])
     add("export-facts", _export_facts, ["facts", "output"])
     add("compact", _compact, ["store"], ["days"])
+    add("expire", _expire, ["store", "keep-days"], ["run-time"])
     add("unused-paths", _unused_paths, ["input"])
     add("replay-rejects", _replay_rejects, ["quarantine", "store"])
     add("publish", _publish, ["store", "topic"], ["days"])

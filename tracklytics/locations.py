@@ -12,8 +12,8 @@ from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tracklytics.plans.loads import database_facts
 from tracklytics.schema import NUMBERED_FACT
-from tracklytics.session import shared_folder
 from tracklytics.sources.database import Database
 from tracklytics.sources.event_store import ConnectorStore, EventSource, EventStore, open_store
 from tracklytics.sources.fact_database import DatabaseFactTable
@@ -80,8 +80,7 @@ def dimension_at(spark: SparkSession, location: str) -> DataFrame:
 def facts_at(spark: SparkSession, location: str) -> FactTable | DatabaseFactTable:
     """A fact table. Rows that a database refuses are kept in the shared folder."""
     if is_database(location):
-        database, table = database_table(spark, location)
-        return DatabaseFactTable(database, table, f"{shared_folder(spark)}/refused-{table}")
+        return database_facts(*database_table(spark, location))
     return FactTable(spark, location)
 
 

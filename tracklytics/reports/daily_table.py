@@ -41,7 +41,7 @@ class DailyReportTable:
         changed = sorted(day for day in current if current[day] != before.progress.get(day))
         if changed:
             staged = self.table.stage(daily_totals(self._facts.scan(facts.parts_in(changed))))
-            self.table.commit(staged.parts, before.parts_in(changed), current, before.precedes)
+            self.table.commit(before, staged.parts, before.parts_in(changed), current)
         return changed
 
 

@@ -17,6 +17,9 @@ from tracklytics.sources.dialects import DIALECTS, Dialect, TableLayout
 SETTINGS_PREFIX = "spark.tracklytics.jdbc."
 DEFAULT_CONNECTIONS = 8
 
+# SQL, or SQL followed by the texts of its parameters.
+Statement = str | tuple[str, ...]
+
 _ROWS_PER_BATCH = 10_000
 
 
@@ -109,8 +112,12 @@ class Database:
         self.execute(f"CREATE TABLE {table} ({', '.join(types)}, row_no BIGINT)")
         try:
             self.append(rows.select(*layout.schema.names, "row_no"), table)
-            has_repeats = self._numbers(f"SELECT COUNT(*) FROM {table}") != [rows.count()]
-            yield f"(SELECT {'DISTINCT' if has_repeats else 'ALL'} {columns}, row_no FROM {table})"
+            source = table
+            if self._numbers(f"SELECT COUNT(*) FROM {table}") != [rows.count()]:
+                self.execute(f"ALTER TABLE {table} ADD COLUMN copy_no {dialect.counter}")
+                firsts = f"SELECT MIN(copy_no) AS first_no FROM {table} GROUP BY row_no"
+                source = f"({firsts}) AS firsts JOIN {table} ON copy_no = first_no"
+            yield f"(SELECT {columns}, row_no FROM {source})"
         finally:
             self.execute(f"DROP TABLE {table}")
 
@@ -128,12 +135,23 @@ class Database:
                     return True
             return False
 
-    def execute(self, *statements: str) -> None:
+    def nullable_columns(self, table: str) -> dict[str, bool]:
+        """The table's columns, in lower case, and whether each may be null."""
+        query = f"SELECT * FROM {checked_name(table)} WHERE 1 = 0"
+        with self._transaction() as connection:
+            columns = connection.createStatement().executeQuery(query).getMetaData()
+            places = range(1, columns.getColumnCount() + 1)
+            return {columns.getColumnName(n).lower(): bool(columns.isNullable(n)) for n in places}
+
+    def execute(self, *statements: Statement) -> None:
         """Run ``statements`` as one transaction."""
         with self._transaction() as connection:
-            runner = connection.createStatement()
             for statement in statements:
-                runner.execute(statement)
+                sql, *texts = (statement,) if isinstance(statement, str) else statement
+                with closing(connection.prepareStatement(sql)) as prepared:
+                    for place, text in enumerate(texts, 1):
+                        prepared.setString(place, text)
+                    prepared.execute()
 
     def _numbers(self, query: str) -> list[int]:
         """The whole numbers in the single row of an aggregate query, with 0 for null."""

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from bisect import bisect_left, bisect_right
-from collections.abc import Collection, Sequence
-from contextlib import suppress
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import replace
 from datetime import date, datetime, timezone
 from functools import partial
 from heapq import nlargest
@@ -32,8 +32,9 @@ from tracklytics.schema import (
     STORED_EVENT,
     struct_of,
 )
-from tracklytics.sources.manifest import Manifests, Part
-from tracklytics.sources.table import ConcurrentChange, Progress, Table
+from tracklytics.sources.files import Files
+from tracklytics.sources.manifest import Part, read_manifest
+from tracklytics.sources.table import Progress, Staged, Table
 
 CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
 # With this key, different events of one job in one instant don't overwrite each other.
@@ -42,7 +43,6 @@ KEY_WITH_EVENT_ID = (*EVENT_KEY, "create_time")
 # Beside each event lies the position of the record that it came from; null for imported events.
 _ROW = struct_of(STORED_EVENT, RECORD_POSITION)
 _MAX_PUSHED_GAPS = 16
-_WRITE_ATTEMPTS = 3
 
 
 def _ts_in_slots(slots: Collection[int], seconds: int) -> Column:
@@ -105,26 +105,17 @@ class EventFrame(EventSource):
 class EventStore(EventSource):
     """The store as a keyed Parquet table, partitioned by ``event_date``, sorted by time and job.
 
-    ``key`` defaults to that of the existing store, and for a new one to `EVENT_KEY`.
+    ``key`` defaults to that of the existing store, and for a new one to `EVENT_KEY`. Each part's
+    summary has its ``last_written``, and how many ``days_off`` the UTC date its events can be.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] | None = None):
-        key = key or Manifests(spark, path).latest().key or EVENT_KEY
+        key = key or read_manifest(Files(spark, path)).key or EVENT_KEY
         if not set(EVENT_KEY) <= set(key):
             raise ValueError(f"The store's key must include {EVENT_KEY}.")
+        self._latest = partial(keep_last, keys=key, order=(*ARRIVAL_ORDER, "written_at"))
         self.table = Table(
-            spark,
-            path,
-            _ROW,
-            partition_by="event_date",
-            sort_by=("ts", "job_id"),
-            key=key,
-            merge=partial(keep_last, keys=key, order=(*ARRIVAL_ORDER, "written_at")),
-            summary={
-                "last_written": F.max(F.unix_micros("written_at")),
-                # event_date is the date as the sender wrote it, so it can be off the UTC date.
-                "days_off": F.max(F.abs(F.datediff("event_date", utc_date("ts")))),
-            },
+            spark, path, _ROW, "event_date", sort_by=("ts", "job_id"), key=key, merge=self._latest
         )
 
     def read(self) -> DataFrame:
@@ -158,9 +149,11 @@ class EventStore(EventSource):
 
     def import_events(self, events: DataFrame) -> int:
         """Fill the store from events with one row per key; if undated, they count as new."""
-        rows = events.to(STORED_EVENT)
+        base = self.table.manifest()
         written_at = F.coalesce("written_at", F.current_timestamp())
-        return self.table.overwrite(rows.withColumn("written_at", written_at))
+        staged = self.table.stage(events.to(STORED_EVENT).withColumn("written_at", written_at))
+        self.table.commit(base, self._summarised(staged), base.parts)
+        return staged.row_count
 
     def upsert(self, events: DataFrame, progress: Progress | None = None) -> None:
         """Write decoded records; of those with one key, the last in the topic wins whole.
@@ -168,21 +161,18 @@ class EventStore(EventSource):
         The winner is decided by topic position, so neither the order of upserts nor repeating
         one changes the store. ``progress`` names a micro-batch, which is written at most once.
         """
-        for _ in range(_WRITE_ATTEMPTS):
-            if self.table.has_reached(progress):
-                return
-            with suppress(ConcurrentChange):
-                return self._append_as_newest(events, progress or {})
-        raise ConcurrentChange(f"Other writers keep overtaking this one at {self.table.path}.")
-
-    def _append_as_newest(self, events: DataFrame, progress: Progress) -> None:
-        """Loads go by ``written_at``, so a commit fails unless that is later than in all before."""
-        current = self.table.manifest()
-        stored = [part.summary["last_written"] for part in current.parts]
-        last = max([current.progress.get("written_at", 0), *stored])
+        base = self.table.manifest()
+        if base.has_reached(progress):
+            return
+        # Loads go by written_at, so it must be later than in all writes before.
+        stored = [part.summary["last_written"] for part in base.parts]
+        last = max([base.progress.get("written_at", 0), *stored])
         now = max(to_micros(datetime.now(timezone.utc)), last + 1)
-        staged = self.table.stage_append(events.withColumn("written_at", F.lit(from_micros(now))))
-        self.table.commit_append(staged, {**progress, "written_at": now})
+        stamped = events.withColumn("written_at", F.lit(from_micros(now)))
+        # A sender's time zone moves the date by one day at most.
+        summary = {"last_written": now, "days_off": 1}
+        parts = [replace(p, summary=summary) for p in self.table.stage(self._latest(stamped)).parts]
+        self.table.commit(base, parts, progress={**(progress or {}), "written_at": now})
 
     def compact(
         self, days: Collection[date] | None = None, source: DataFrame | None = None
@@ -190,15 +180,30 @@ class EventStore(EventSource):
         """Rewrite the store, or some ``event_date`` partitions, as large files in key order.
 
         The rows come from ``source`` if that is given, which converts a store kept in another
-        layout. The new files only replace the old ones once their key has proved unique.
+        layout.
         """
-        old = self.table.manifest().parts_on(days)
-        rows = self.table.read(old) if source is None else source
-        if days is not None:
-            rows = rows.where(is_one_of_dates("event_date", days))
-        staged = self.table.stage(rows)
+        if source is not None and days is not None:
+            source = source.where(is_one_of_dates("event_date", days))
+        self.rewrite(days, lambda rows: rows if source is None else source)
+
+    def rewrite(
+        self, days: Collection[date] | None, change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace the rows of ``days``, or all, by ``change`` of them if their key proves unique."""
+        base = self.table.manifest()
+        old = base.parts_on(days)
+        staged = self.table.stage(change(self.table.read(old)))
         assert_unique(self.table.scan(staged.parts), self.table.key)
-        self.table.commit(add=staged.parts, remove=old)
+        self.table.commit(base, self._summarised(staged), old)
+
+    def _summarised(self, staged: Staged) -> list[Part]:
+        dates = self.table.scan(staged.parts).groupBy("event_date")
+        summary = F.struct(
+            F.max(F.unix_micros("written_at")).alias("last_written"),
+            F.max(F.abs(F.datediff("event_date", utc_date("ts")))).alias("days_off"),
+        )
+        of_date = {day.isoformat(): found.asDict() for day, found in dates.agg(summary).collect()}
+        return [replace(part, summary=of_date[part.partition]) for part in staged.parts]
 
 
 class ConnectorStore(EventSource):

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from datetime import date, datetime
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,9 +16,15 @@ from tracklytics.operators.keyed import keep_last
 from tracklytics.schema import FACT, FACT_KEY, NUMBERED_FACT
 from tracklytics.sources.table import Progress, Table
 
+# Some hours of each of some dates. None stands for the whole date.
+Periods = Mapping[date, Collection[int] | None]
+
 
 class FactSink(Protocol):
-    """What an upsert needs of a fact table, wherever that is kept."""
+    """What the loads need of a fact table, wherever that is kept.
+
+    A change and its ``progress`` are committed together or not at all.
+    """
 
     def create(self) -> None:
         """Create the table with its declared schema and key, unless it exists."""
@@ -26,12 +32,22 @@ class FactSink(Protocol):
     def last_updated(self) -> datetime | None:
         """The greatest ``updated_at``; None if there is none."""
 
-    def upsert(self, rows: DataFrame, order: str | None = None) -> int:
+    def progress(self, name: str) -> int | None:
+        """The position that was last committed under ``name``, if any."""
+
+    def upsert(
+        self, rows: DataFrame, order: str | None = None, progress: Progress | None = None
+    ) -> int:
         """Insert or replace ``rows``, and return how many were written.
 
         If a key can occur twice, ``order`` names the unique number by which the later row wins.
         """
 
+    def replace(
+        self, rows: DataFrame, feed: str, periods: Periods, progress: Progress | None = None
+    ) -> int:
+        """Make ``rows`` the facts of ``feed`` in ``periods``, and return how many were written."""
+
 
 def last_updated(facts: DataFrame) -> datetime | None:
     """The greatest ``updated_at`` of fact rows; None if there is none."""
@@ -46,41 +62,24 @@ class FactTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType = NUMBERED_FACT):
-        self.table = Table(
-            spark,
-            path,
-            schema,
-            partition_by="dates",
-            sort_by=("hours",),
-            key=FACT_KEY,
-            summary={"last_updated": F.max(F.unix_micros("updated_at"))},
-        )
+        self.table = Table(spark, path, schema, "dates", sort_by=("hours",), key=FACT_KEY)
 
     def create(self) -> None:
         """Create the table with its declared schema and key, unless it exists."""
-        if self.table.manifest().version == 0:
-            self.table.commit()
+        if (base := self.table.manifest()).version == 0:
+            self.table.commit(base)
 
     def read(self) -> DataFrame:
         """The facts in their declared columns."""
         return self.table.read().selectExpr(*FACT.names)
 
     def last_updated(self) -> datetime | None:
-        """The greatest ``updated_at``; None if there is none.
-
-        The rows of the newest write are read first. The others are only needed if its newest rows
-        have been replaced since.
-        """
-        parts = [p for p in self.table.manifest().parts if p.summary["last_updated"] is not None]
-        if not parts:
-            return None
-        bound = max(part.summary["last_updated"] for part in parts)
-        newest = [part for part in parts if part.summary["last_updated"] == bound]
-        found = last_updated(self.table.scan(newest))
-        return found if found == from_micros(bound) else last_updated(self.table.scan(parts))
+        """The greatest ``updated_at``; None if there is none."""
+        parts = self.table.manifest().parts
+        return last_updated(self.table.scan(parts)) if parts else None
 
     def progress(self, name: str) -> int | None:
-        """The position that the last completed `replace` recorded under ``name``."""
+        """The position that was last committed under ``name``, if any."""
         return self.table.manifest().progress.get(name)
 
     def overwrite(self, rows: DataFrame) -> int:
@@ -89,43 +88,49 @@ class FactTable:
 
     def rewrite(self, repair: Callable[[DataFrame], DataFrame]) -> int:
         """Replace all rows by ``repair`` of them, unless a load commits meanwhile."""
-        before = self.table.manifest()
-        new = self.table.stage(repair(self.table.scan(before.parts)))
-        self.table.commit(new.parts, before.parts, unless=before.precedes)
+        base = self.table.manifest()
+        new = self.table.stage(repair(self.table.scan(base.parts)))
+        self.table.commit(base, new.parts, base.parts)
         return new.row_count
 
-    def upsert(self, rows: DataFrame, order: str | None = None) -> int:
+    def upsert(
+        self, rows: DataFrame, order: str | None = None, progress: Progress | None = None
+    ) -> int:
         """As in `FactSink`. A row replaces all stored rows with its key, nulls being equal."""
-        before = self.table.manifest()
+        base = self.table.manifest()
         new = self.table.stage(rows if order is None else keep_last(rows, FACT_KEY, [order]))
         if new.row_count == 0:
             return 0
         carried = ()
-        if old := before.parts_in(new.partitions):
+        if old := base.parts_in(new.partitions):
             shared_dates = {part.partition for part in old}
             rivals = [part for part in new.parts if part.partition in shared_dates]
             # Keys compress so well that their file size would tempt Spark into a huge broadcast.
             new_keys = self.table.scan(rivals).select(*FACT_KEY).hint("merge")
             kept = join_nulls_equal(self.table.scan(old), new_keys, FACT_KEY, "left_anti")
             carried = self.table.stage(kept).parts
-        self.table.commit(carried + new.parts, old, unless=before.precedes)
+        self.table.commit(base, carried + new.parts, old, progress)
         return new.row_count
 
     def replace(
-        self,
-        rows: DataFrame,
-        days: Collection[date],
-        obsolete: Column,
-        progress: Progress | None = None,
+        self, rows: DataFrame, feed: str, periods: Periods, progress: Progress | None = None
     ) -> int:
-        """Delete the rows of ``days`` for which ``obsolete`` is true, and add ``rows``.
-
-        ``progress`` is recorded by the same commit. Returns the number of ``rows``.
-        """
-        before = self.table.manifest()
+        """As in `FactSink`."""
+        base = self.table.manifest()
         new = self.table.stage(rows)
         carried = ()
-        if old := before.parts_on(days):
+        if old := base.parts_on(periods):
+            # Only dates that the table has are named, so this is no longer than its manifest.
+            stored_days = {date.fromisoformat(part.partition) for part in old}
+            cases = " ".join(
+                f"WHEN DATE '{day}' THEN {hours_condition(periods[day])}" for day in stored_days
+            )
+            obsolete = (F.col("sources") == feed) & F.expr(f"CASE dates {cases} END")
             carried = self.table.stage(self.table.scan(old).where(~obsolete.eqNullSafe(True))).parts
-        self.table.commit(carried + new.parts, old, progress, unless=before.precedes)
+        self.table.commit(base, carried + new.parts, old, progress)
         return new.row_count
+
+
+def hours_condition(hours: Collection[int] | None) -> str:
+    """The SQL test for one date's entry in `Periods`."""
+    return "1 = 1" if hours is None else f"hours IN ({', '.join(map(str, sorted(hours)))})"

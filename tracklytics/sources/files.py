@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -26,9 +27,19 @@ class Files:
         """Whether there is a file, rather than a folder, at the path."""
         return self._system.isFile(self._path(relative))
 
-    def size(self) -> int:
-        """The bytes in all files under ``root``."""
-        return self._system.getContentSummary(self._path("")).getLength()
+    def uris(self) -> Iterator[str]:
+        """The URI of every file under ``root``, including those that Spark's readers hide."""
+        folders = [self._path("")]
+        while folders:
+            for entry in self._system.listStatus(folders.pop()):
+                if entry.isDirectory():
+                    folders.append(entry.getPath())
+                else:
+                    yield entry.getPath().toUri().toString()
+
+    def remove(self, relative: str) -> None:
+        """Delete a file or a folder. This is only for those that the same run has made."""
+        self._system.delete(self._path(relative), True)
 
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob pattern, in ascending order."""

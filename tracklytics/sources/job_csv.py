@@ -8,12 +8,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklytics.functions.numbers import floor_div
 from tracklytics.operators.joins import lookup
 from tracklytics.schema import JOB_DIMENSION
+from tracklytics.session import materialize
+from tracklytics.sources.files import Files
 from tracklytics.sources.manifest import NULL_PARTITION
 
 NULL_FIELD = r"\N"
@@ -44,6 +47,11 @@ def _unescaped(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
+def _place(path: Column) -> Column:
+    """A URI without its scheme, after which Spark and Hadoop put different numbers of slashes."""
+    return F.regexp_replace(path, r"\A[^/]*/+", "")
+
+
 def _origin(path: Column) -> Column:
     """The name of the file at the URI ``path``, or of the file that it is a piece of."""
     whole = _unescaped(_unescaped(F.regexp_extract(path, _PIECE_PATH, 1)))
@@ -55,39 +63,49 @@ def _origin(path: Column) -> Column:
 
 
 def read_export(spark: SparkSession, folder: str) -> CsvExport:
-    """Parse all files under ``folder``. Large files are split between tasks as usual."""
-    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-        "value",
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("place"),
-    )
-    in_split = Window.partitionBy("path", "split_start").orderBy("place")
-    is_first = (F.col("split_start") == 0) & (F.row_number().over(in_split) == 1)
-    lines = text.select("path", "value", is_first.alias("is_first")).withColumn(
-        "fields", F.transform(F.split("value", ","), _stripped)
+    """Parse or refuse every file under ``folder``. Large files are split between tasks as usual.
+
+    Empty files are refused, and so are those that Spark hides: in a path with a name that starts
+    with ``_`` or ``.``. They have no first line. The ``_SUCCESS`` marker is no part of an export.
+    """
+    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    # Written once, so that every later scan sees the lines under the same places.
+    lines = materialize(
+        text.select("value", F.col("_metadata.file_path").alias("path"), place.alias("place"))
     )
-    headers = lines.where("is_first").select(
-        "path",
-        _origin(F.col("path")).alias("file_name"),
-        F.col("value").alias("first_line"),
-        F.col("fields").alias("header"),
+    fields = F.transform(F.split("value", ","), _stripped)
+    headers = materialize(
+        lines.where("place.file_block_start = 0")
+        .groupBy("path")
+        .agg(F.min_by("value", "place").alias("value"), F.min("place").alias("header_place"))
+        .withColumns({"file_name": _origin(F.col("path")), "header": fields})
+        .withColumnRenamed("value", "first_line")
     )
     is_valid = F.array_sort("header") == F.lit(sorted(JOB_DIMENSION.names))
-    is_blank = _stripped(F.col("value")) == ""
-    body = lines.where(~F.col("is_first") & ~is_blank).select("path", "fields")
+    body = (
+        lookup(lines.where(_stripped(F.col("value")) != ""), headers.where(is_valid), ["path"])
+        .where("place != header_place")
+        .withColumn("fields", fields)
+    )
 
     def field(name: str) -> Column:
         value = F.get("fields", F.array_position("header", name).cast("int") - 1)
         return F.when(~value.isin("", NULL_FIELD), value).alias(name)
 
-    listings = lookup(body, headers.where(is_valid), ["path"]).select(
+    listings = body.select(
         "file_name",
         *map(field, JOB_DIMENSION.names),
         (F.size("fields") == len(JOB_DIMENSION)).alias("well_formed"),
     )
-    refused = headers.where(~is_valid).select("file_name", "first_line").distinct()
-    return CsvExport(listings, refused)
+    paths = [path for path in Files(spark, folder).uris() if not path.endswith("/_SUCCESS")]
+    listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    refused = (
+        listed.join(headers, _place(listed["path"]) == _place(headers["path"]), "left")
+        .where(~is_valid.eqNullSafe(True))
+        .select(_origin(listed["path"]).alias("file_name"), "first_line")
+    )
+    return CsvExport(listings, refused.distinct())
 
 
 def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:

@@ -7,31 +7,19 @@ from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
 
-from pyspark.sql import SparkSession
-
 from tracklytics.functions.times import unix_day
 from tracklytics.sources.files import Files
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def partition_name(day: date | None) -> str:
-    """A date as Spark names its partition folder."""
-    return NULL_PARTITION if day is None else day.isoformat()
-
-
 @dataclass(frozen=True)
 class Part:
-    """The folder that one write made for one partition.
-
-    ``folds`` is how often appended rows were rewritten into larger files; None for a bulk write.
-    ``summary`` holds the aggregates that the table observes over each write.
-    """
+    """The folder that one write made for one partition, and what its writer noted about it."""
 
     write: str
     partition: str
-    folds: int | None = None
-    summary: Mapping[str, int | None] = field(default_factory=dict, compare=False)
+    summary: Mapping[str, int] = field(default_factory=dict, compare=False)
 
     @property
     def day_no(self) -> int:
@@ -49,10 +37,6 @@ class Manifest:
     parts: tuple[Part, ...] = ()
     progress: Mapping[str, int] = field(default_factory=dict)
 
-    def precedes(self, other: Manifest) -> bool:
-        """Whether there have been commits from this version to the other."""
-        return self.version < other.version
-
     def has_reached(self, progress: Mapping[str, int] | None) -> bool:
         """Whether any of these positions, or a later one, has been recorded."""
         known = self.progress.keys() & (progress or {})
@@ -63,50 +47,39 @@ class Manifest:
         wanted = set(partitions)
         return [part for part in self.parts if part.partition in wanted]
 
-    def parts_on(self, days: Iterable[date | None] | None) -> list[Part]:
+    def parts_on(self, days: Iterable[date] | None) -> list[Part]:
         """The parts of the given dates; all parts if no dates are given."""
-        return list(self.parts) if days is None else self.parts_in(map(partition_name, days))
-
-    def parts_near(self, partitions: Iterable[str], days: int) -> list[Part]:
-        """The parts whose date is at most ``days`` away from one of the named partitions."""
-        centres = [unix_day(date.fromisoformat(name)) for name in partitions]
-        near = {centre + shift for centre in centres for shift in range(-days, days + 1)}
-        dated = [part for part in self.parts if part.partition != NULL_PARTITION]
-        return [part for part in dated if part.day_no in near]
-
-
-class Manifests:
-    """The manifests of the table at ``table_path``. The one with the greatest version counts."""
-
-    def __init__(self, spark: SparkSession, table_path: str):
-        self._files = Files(spark, f"{table_path.rstrip('/')}/_manifests")
-        self._known = Manifest()
-
-    def latest(self) -> Manifest:
-        """The current manifest; an empty one of version 0 if there is no table yet.
-
-        A stream adds a file per batch, so the folder is only listed if no version in it is known.
-        """
-        version = self._known.version
-        if not self._files.exists(self._name(version)):
-            version = int((self._files.last_name("*.json") or "0").removesuffix(".json"))
-        while self._files.exists(self._name(version + 1)):
-            version += 1
-        if version != self._known.version:
-            stored = json.loads(self._files.read_text(self._name(version)))
-            parts = tuple(Part(**part) for part in stored["parts"])
-            self._known = Manifest(**{**stored, "key": tuple(stored["key"]), "parts": parts})
-        return self._known
-
-    def publish(self, manifest: Manifest) -> None:
-        """Make ``manifest`` current. Raises ``FileExistsError`` if its version is taken."""
-        self._files.create_text(self._name(manifest.version), json.dumps(asdict(manifest)))
-        self._known = manifest
-
-    def superseded(self) -> list[str]:
-        """The paths of all manifests but the current one, oldest first."""
-        return [f"{self._files.root}/{name}" for name in self._files.names("*.json")[:-1]]
-
-    @staticmethod
-    def _name(version: int) -> str:
-        return f"{version:012d}.json"
+        return list(self.parts) if days is None else self.parts_in(map(date.isoformat, days))
+
+
+def read_manifest(table: Files) -> Manifest:
+    """The manifest with the greatest version; an empty one if there is no table yet."""
+    name = table.last_name("_manifests/*.json")
+    if name is None:
+        return Manifest()
+    stored = json.loads(table.read_text(f"_manifests/{name}"))
+    parts = tuple(Part(p["write"], p["partition"], p["summary"]) for p in stored["parts"])
+    return Manifest(**{**stored, "key": tuple(stored["key"]), "parts": parts})
+
+
+def publish_manifest(table: Files, manifest: Manifest) -> None:
+    """Make ``manifest`` current. Raises ``FileExistsError`` if the table has got that far."""
+    name = f"{manifest.version:012d}.json"
+    if (table.last_name("_manifests/*.json") or "") >= name:
+        raise FileExistsError(f"{table.root}/_manifests/{name}")
+    table.create_text(f"_manifests/{name}", json.dumps(asdict(manifest)))
+
+
+def unused_paths(table: Files) -> list[str]:
+    """A table's old manifests, and its folders that are replaced, abandoned or being written."""
+    current = read_manifest(table)
+    if current.version == 0:
+        raise ValueError(f"There is no table at {table.root}.")
+    parts, writes = set(current.parts), {part.write for part in current.parts}
+    unused = [f"_manifests/{name}" for name in table.names("_manifests/*.json")[:-1]]
+    for folder in table.names("data/write=*"):
+        write = folder.removeprefix("write=")
+        inner = table.names(f"data/{folder}/*=*")
+        stale = [name for name in inner if Part(write, name.partition("=")[2]) not in parts]
+        unused += [f"data/{folder}/{n}" for n in stale] if write in writes else [f"data/{folder}"]
+    return [f"{table.root}/{path}" for path in unused]

@@ -1,13 +1,12 @@
-"""Partitioned Parquet tables whose changes become visible all at once or not at all.
+"""Parquet tables whose changes become visible all at once or not at all.
 
-Overwriting partitions in place would leave a half-changed table after a failure, and a retry
-would then start from the wrong rows. So Spark always writes into a new folder, and a manifest
-that is published afterwards names the folders that make up the table::
+Overwriting partitions in place would leave a half-changed table after a failure. So Spark writes
+into a new folder, and one small file, written last, names the current folders and the progress::
 
     <table>/data/write=<id>/<partition column>=<date>/part-*.parquet
     <table>/_manifests/000000000042.json
 
-Nothing is deleted here. `unused_paths` lists what a retention policy may remove.
+A table has one writer at a time. A second one fails with `ConcurrentChange`, and is not retried.
 """
 
 from __future__ import annotations
@@ -15,27 +14,29 @@ from __future__ import annotations
 import uuid
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import suppress
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tracklytics.schema import TEXT, struct_of
 from tracklytics.session import using_settings, write_parquet
 from tracklytics.sources.files import Files
-from tracklytics.sources.manifest import Manifest, Manifests, Part
+from tracklytics.sources.manifest import Manifest, Part, publish_manifest, read_manifest
 
 Progress = Mapping[str, int]
 
-PARTS_PER_FOLD = 8
-
-# Opening a file costs more than filling a small one, so small dates are spread over tasks too.
-_SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
+_WRITE_SETTINGS = {
+    # Opening a file costs more than filling a small one, so small dates are spread over tasks too.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A filter on the sort order skips whole pages, so small ones make small lookups cheap.
+    "parquet.page.row.count.limit": "2000",
+}
 
 
 class ConcurrentChange(RuntimeError):
-    """Another writer changed the rows that a commit was computed from. Run the job again."""
+    """Another writer changed the table while this one worked. Run the job again."""
 
 
 @dataclass(frozen=True)
@@ -54,10 +55,8 @@ class Staged:
 class Table:
     """A Parquet table at ``path``, optionally partitioned by a date column.
 
-    With ``merge`` an `append` is an upsert whose cost depends only on the new rows: a partition
-    that several writes share is merged when it is read or rewritten. ``merge`` reduces the rows of
-    each ``key`` to one. It must not depend on their order or grouping, and a key must lie within
-    one partition. ``summary`` names aggregates to record with each write.
+    ``merge`` is the aggregation that reduces appended rows to one per ``key``. It must not depend
+    on their order or grouping, and a key must lie within one partition.
     """
 
     def __init__(
@@ -70,26 +69,24 @@ class Table:
         sort_by: Sequence[str] = (),
         key: Sequence[str] = (),
         merge: Callable[[DataFrame], DataFrame] | None = None,
-        summary: Mapping[str, Column] | None = None,
     ):
         self.spark, self.path, self.schema, self.key = spark, path.rstrip("/"), schema, tuple(key)
-        self._manifests = Manifests(spark, path)
+        self._files = Files(spark, path)
         self._partition_by = [partition_by] if partition_by else []
         self._file_order = [*self._partition_by, *sort_by]
         self._merge = merge
-        self._summary = [value.alias(name) for name, value in (summary or {}).items()]
 
     @staticmethod
     def is_at(spark: SparkSession, path: str) -> bool:
         """Whether ``path`` holds such a table, as opposed to plain files or nothing."""
-        return not Files(spark, path).is_file() and Manifests(spark, path).latest().version > 0
+        files = Files(spark, path)
+        return not files.is_file() and read_manifest(files).version > 0
 
     def manifest(self) -> Manifest:
         """The table's current manifest."""
-        current = self._manifests.latest()
+        current = read_manifest(self._files)
         if current.version == 0:
-            files = Files(self.spark, self.path)
-            if files.is_file() or files.last_name("{*.parquet,*=*}"):
+            if self._files.is_file() or self._files.last_name("{*.parquet,*=*}"):
                 raise ValueError(f"{self.path} holds plain files. Import them into a new folder.")
         elif (current.columns, current.key) != (self.schema.simpleString(), self.key):
             raise ValueError(f"{self.path} holds a table with another schema or key.")
@@ -99,150 +96,91 @@ class Table:
         """Whether a write with this ``progress`` would be a repeat."""
         return self.manifest().has_reached(progress)
 
-    def scan(self, parts: Sequence[Part]) -> DataFrame:
-        """The rows in the files of ``parts``, as written."""
+    def scan(self, parts: Sequence[Part], *more: str) -> DataFrame:
+        """The rows in the files of ``parts``, as written. ``more`` may name their ``write``."""
+        schema = struct_of(self.schema, **dict.fromkeys(more, TEXT))
         if not parts:
-            nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
+            nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema]
             return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-        reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*map(self._folder, parts)).selectExpr(*self.schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+        return reader.parquet(*map(self._folder, parts)).selectExpr(*schema.names)
 
     def read(self, parts: Sequence[Part] | None = None) -> DataFrame:
         """The rows of the table, or of ``parts``. Only shared partitions need a merge."""
         parts = self.manifest().parts if parts is None else parts
         unmerged = _sharing_a_partition(parts) if self._merge else []
-        if not unmerged:
-            return self.scan(parts)
-        settled = list(set(parts).difference(unmerged))
-        return self.scan(settled).unionByName(self._merge(self.scan(unmerged)))
+        settled = self.scan(list(set(parts).difference(unmerged)))
+        return settled.unionByName(self._merge(self.scan(unmerged))) if unmerged else settled
 
-    def stage(self, rows: DataFrame, folds: int | None = None) -> Staged:
+    def stage(self, rows: DataFrame) -> Staged:
         """Write ``rows``, which hold no key twice, to a new folder without committing them.
 
-        A large partition is split over many tasks, and small ones get one file each.
+        A large partition is split over many tasks, and small ones get one file each. The files of
+        a sorted table without partitions hold separate ranges.
         """
-        written = Observation()
-        rows = rows.to(self.schema).hint("rebalance", *self._partition_by)
-        rows = rows.observe(written, F.count("*").alias("row_count"), *self._summary)
+        written, write = Observation(), f"w{uuid.uuid4().hex}"
+        if self._file_order and not self._partition_by:
+            rows = rows.to(self.schema).repartitionByRange(*self._file_order)
+        else:
+            rows = rows.to(self.schema).hint("rebalance", *self._partition_by)
+        rows = rows.observe(written, F.count("*").alias("row_count"))
         if self._file_order:
             rows = rows.sortWithinPartitions(*self._file_order)
-        write = f"w{uuid.uuid4().hex}"
-        with using_settings(rows.sparkSession, _SPREAD_SMALL_WRITES):
+        with using_settings(rows.sparkSession, _WRITE_SETTINGS):
             write_parquet(rows, f"{self.path}/data/write={write}", self._partition_by)
-        summary = dict(written.get)
-        row_count = summary.pop("row_count")
-        partitions = self._partitions_of(write) if row_count else []
-        return Staged(tuple(Part(write, name, folds, summary) for name in partitions), row_count)
+        row_count = written.get["row_count"]
+        folders = self._files.names(f"data/write={write}/*=*") if self._partition_by else [""]
+        parts = tuple(Part(write, folder.partition("=")[2]) for folder in folders if row_count)
+        return Staged(parts, row_count)
 
     def commit(
         self,
+        base: Manifest,
         add: Sequence[Part] = (),
         remove: Sequence[Part] = (),
         progress: Progress | None = None,
-        unless: Callable[[Manifest], bool] | None = None,
     ) -> None:
-        """Add and remove parts and record ``progress``, all in one step.
-
-        Raises `ConcurrentChange` if a part to remove is gone already, or if ``unless`` holds for
-        the manifest that would be replaced. Writers otherwise don't block each other.
-        """
-        removed, taken_version = set(remove), 0
-        while (current := self.manifest()).version >= taken_version:
-            if (unless and unless(current)) or not removed.issubset(current.parts):
-                raise ConcurrentChange(f"{self.path} was changed by another writer.")
-            following = Manifest(
-                version=current.version + 1,
-                columns=self.schema.simpleString(),
-                key=self.key,
-                parts=tuple(part for part in (*current.parts, *add) if part not in removed),
-                progress={**current.progress, **(progress or {})},
-            )
-            try:
-                return self._manifests.publish(following)
-            except FileExistsError:
-                taken_version = following.version
-        raise OSError(f"Version {taken_version} of {self.path} could not be published.")
-
-    def stage_append(self, rows: DataFrame) -> Staged:
-        """The first half of `append`: write ``rows``, merged by key, without committing them."""
-        return self.stage(self._merge(rows) if self._merge else rows, folds=0)
-
-    def commit_append(self, staged: Staged, progress: Progress | None = None) -> None:
-        """The second half of `append`: commit, then join the small files that have piled up.
-
-        Raises `ConcurrentChange` unless every position in ``progress`` moves forward.
-        """
-        self.commit(staged.parts, progress=progress, unless=lambda now: now.has_reached(progress))
-        # A compaction that ran meanwhile has done that work already.
-        with suppress(ConcurrentChange):
-            while crowded := _crowded(self.manifest().parts):
-                self._rewrite(crowded, crowded[0].folds + 1)
+        """Switch from ``base`` to a version with other parts and ``progress``, in one step."""
+        removed = set(remove)
+        following = Manifest(
+            version=base.version + 1,
+            columns=self.schema.simpleString(),
+            key=self.key,
+            parts=tuple(part for part in (*base.parts, *add) if part not in removed),
+            progress={**base.progress, **(progress or {})},
+        )
+        try:
+            publish_manifest(self._files, following)
+        except FileExistsError as taken:
+            raise ConcurrentChange(f"{self.path} was changed by another writer.") from taken
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> int:
-        """Add ``rows``, as an upsert if the table merges. Returns the number of rows written.
-
-        Rows whose ``progress`` the table has reached already are a repeat, and are not written.
-        """
-        if self.has_reached(progress):
+        """Add ``rows``, unless their ``progress`` was reached. Returns how many it wrote."""
+        base = self.manifest()
+        if base.has_reached(progress):
             return 0
-        staged = self.stage_append(rows)
-        self.commit_append(staged, progress)
+        staged = self.stage(self._merge(rows) if self._merge else rows)
+        self.commit(base, staged.parts, progress=progress)
         return staged.row_count
 
     def overwrite(self, rows: DataFrame) -> int:
         """Make ``rows``, which hold no key twice, the whole table. Returns their number."""
-        before = self.manifest()
+        base = self.manifest()
         staged = self.stage(rows)
-        self.commit(add=staged.parts, remove=before.parts, unless=before.precedes)
+        self.commit(base, staged.parts, base.parts)
         return staged.row_count
 
-    def compact(self) -> None:
-        """Rewrite every partition that several writes share, so that reading it needs no merge."""
-        if shared := _sharing_a_partition(self.manifest().parts):
-            self._rewrite(shared, folds=None)
-
-    def _rewrite(self, parts: Sequence[Part], folds: int | None) -> None:
-        self.commit(add=self.stage(self.read(parts), folds).parts, remove=parts)
-
-    def _partitions_of(self, write: str) -> list[str]:
-        if not self._partition_by:
-            return [""]
-        folders = Files(self.spark, self.path).names(f"data/write={write}/*=*")
-        return [folder.partition("=")[2] for folder in folders]
+    def compact(self, from_writes: int = 2) -> None:
+        """Rewrite as one every partition that at least ``from_writes`` writes share."""
+        base = self.manifest()
+        if shared := _sharing_a_partition(base.parts, from_writes):
+            self.commit(base, self.stage(self.read(shared)).parts, shared)
 
     def _folder(self, part: Part) -> str:
         inner = "".join(f"/{column}={part.partition}" for column in self._partition_by)
         return f"{self.path}/data/write={part.write}{inner}"
 
 
-def unused_paths(spark: SparkSession, path: str) -> list[str]:
-    """A table's old manifests, and its folders that are replaced, abandoned or being written."""
-    files, manifests = Files(spark, f"{path.rstrip('/')}/data"), Manifests(spark, path)
-    current = manifests.latest()
-    if current.version == 0:
-        raise ValueError(f"There is no table at {path}.")
-    used = {(part.write, part.partition) for part in current.parts}
-    used_writes = {write for write, _ in used}
-    unused = []
-    for folder in files.names("write=*"):
-        write = folder.removeprefix("write=")
-        if write not in used_writes:
-            unused.append(folder)
-            continue
-        for inner in files.names(f"{folder}/*=*"):
-            if (write, inner.partition("=")[2]) not in used:
-                unused.append(f"{folder}/{inner}")
-    return manifests.superseded() + [f"{files.root}/{folder}" for folder in unused]
-
-
-def _sharing_a_partition(parts: Sequence[Part]) -> list[Part]:
+def _sharing_a_partition(parts: Sequence[Part], at_least: int = 2) -> list[Part]:
     writes = Counter(part.partition for part in parts)
-    return [part for part in parts if writes[part.partition] > 1]
-
-
-def _crowded(parts: Sequence[Part]) -> list[Part]:
-    """Appended parts to join next. Only equals in size are joined, so rows are seldom rewritten."""
-    alike = Counter((part.partition, part.folds) for part in parts if part.folds is not None)
-    crowded = [part for part in parts if alike[part.partition, part.folds] >= PARTS_PER_FOLD]
-    fewest = min((part.folds for part in crowded), default=None)
-    return [part for part in crowded if part.folds == fewest]
+    return [part for part in parts if writes[part.partition] >= at_least]

@@ -8,7 +8,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklytics.schema import RECORD_KEY, TOPIC_RECORD
+from tracklytics.schema import TOPIC_RECORD
 from tracklytics.sources.files import Files
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -16,7 +16,7 @@ Transform = Callable[[DataFrame], DataFrame]
 EARLIEST, LATEST = "earliest", "latest"
 
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
-_SMALL_BYTES_PER_CORE = 2 * 1024 * 1024
+_BATCH_RECORDS_PER_CORE = 250_000
 # Decoding is bound by the processor, so topic files can be split finely.
 _ROW_GROUP_BYTES = 4 * 1024 * 1024
 _ROW_IN_TASK_BITS = 33
@@ -55,9 +55,18 @@ class KafkaTopic:
         self._options = {"kafka.bootstrap.servers": servers, **options}
 
     def source_options(self, start_at: str) -> dict[str, str]:
-        """The reader's options. A topic has few partitions, so each is cut into several tasks."""
-        tasks = str(self.spark.sparkContext.defaultParallelism)
-        defaults = {"subscribe": self._name, "startingOffsets": start_at, "minPartitions": tasks}
+        """The reader's options.
+
+        A topic has few partitions, so each is cut into several tasks. A stream works off a backlog
+        in micro-batches sized to the cluster.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        defaults = {
+            "subscribe": self._name,
+            "startingOffsets": start_at,
+            "minPartitions": str(cores),
+            "maxOffsetsPerTrigger": str(cores * _BATCH_RECORDS_PER_CORE),
+        }
         return {**defaults, **self._options}
 
     def read(self) -> DataFrame:
@@ -100,7 +109,7 @@ class FolderTopic:
         if start_at not in (EARLIEST, LATEST):
             raise ValueError(f"start_at must be {EARLIEST!r} or {LATEST!r}, not {start_at!r}.")
         reader = self.spark.readStream.schema(TOPIC_RECORD).options(**self._options)
-        records = self._spread(reader.parquet(self._watched_path()))
+        records = reader.parquet(self._watched_path())
         state = Files(self.spark, checkpoint)
         if not state.exists("started_at"):
             if start_at == LATEST:
@@ -124,12 +133,6 @@ class FolderTopic:
         }
         self.append(messages.withColumns(positions))
 
-    def _spread(self, records: DataFrame) -> DataFrame:
-        """Let all cores decode a topic that is too small to give most of them a file split."""
-        cores = self.spark.sparkContext.defaultParallelism
-        is_small = self._files.size() < cores * _SMALL_BYTES_PER_CORE
-        return records.repartition(cores, *RECORD_KEY) if is_small else records
-
     def _watched_path(self) -> str:
         """A file stream takes a folder or a pattern, so a single file is given as a pattern."""
         if self._files.is_file():

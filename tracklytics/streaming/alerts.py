@@ -2,68 +2,98 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracklytics.functions.events import click_spend, has_visitor, is_kind
-from tracklytics.functions.times import utc_date
+from tracklytics.functions.events import has_visitor, is_kind
+from tracklytics.functions.times import MICROS_PER_SECOND, MINUTE, time_slot, utc_date
 from tracklytics.operators.decode import valid_events
+from tracklytics.operators.joins import lookup
 from tracklytics.operators.keyed import keep_last
-from tracklytics.schema import DATE, DOUBLE, LONG, TEXT, TIMESTAMP, struct_of
+from tracklytics.schema import BINARY, DATE, LONG, TEXT, TIMESTAMP, struct_of
+from tracklytics.session import cached
 from tracklytics.sources.table import Progress, Table
-from tracklytics.sources.topic import drain
-from tracklytics.streaming.job import LiveTable
-from tracklytics.streaming.replay import replayed
+from tracklytics.streaming.job import LiveTable, rows_near
+from tracklytics.streaming.replay import caught_up
 
 _KEY = ("uid", "minute_start")
-_ALERT = struct_of(uid=TEXT, minute_start=TIMESTAMP, clicks=LONG, spend=DOUBLE, day=DATE)
+_ALERT = struct_of(uid=TEXT, minute_start=TIMESTAMP, clicks=LONG, day=DATE)
+_CLICK = struct_of(uid=TEXT, appended_at=TIMESTAMP, digest=BINARY, day=DATE)
+_REACH = MINUTE * MICROS_PER_SECOND
 
 
-class ClickAlerts(LiveTable):
-    """The minutes in which the broker received at least ``min_clicks`` clicks of one visitor.
+def _in_both_minutes(clicks: DataFrame) -> DataFrame:
+    """Each click under its own ``minute`` and under the next, which its 60 seconds reach into."""
+    minute = time_slot("appended_at", MINUTE)
+    return clicks.withColumn("minute", F.explode(F.array(minute, minute + 1)))
+
+
+def _peak_loads(clicks: DataFrame) -> DataFrame:
+    """Per visitor and minute, the most distinct ``clicks`` in the 60 seconds up to one of them.
 
-    Minutes are the broker's, so a robot can't hide behind a false clock and no event is late by
-    its own. A message that is redelivered within its minute counts once. State is kept for
-    ``max_lag``, which must cover how far one partition of the topic can be read behind another.
+    A click raises the load unless a copy is still counted, and lowers it 60 seconds later unless
+    another copy has come.
     """
+    at = F.unix_micros("appended_at")
+    copies = Window.partitionBy("uid", "minute").orderBy("digest", at)
+
+    def alone(neighbour: Callable[..., Column]) -> Column:
+        is_copy = neighbour("digest").over(copies) == F.col("digest")
+        return F.when(is_copy & (F.abs(neighbour(at).over(copies) - at) < _REACH), 0).otherwise(1)
+
+    is_own = time_slot("appended_at", MINUTE) == F.col("minute")
+    marks = {"at": at, "up": alone(F.lag), "down": -alone(F.lead), "is_own": is_own}
+    moves = f"stack(2, at, up, is_own, at + {_REACH}, down, false) AS (moved_at, move, is_click)"
+    load = F.sum("move").over(Window.partitionBy("uid", "minute").orderBy("moved_at"))
+    return (
+        clicks.withColumns(marks)
+        .selectExpr("uid", "minute", moves)
+        .withColumn("load", load)
+        .where("is_click")
+        .groupBy("uid", "minute")
+        .agg(F.max("load").alias("clicks"))
+    )
 
-    output_mode = "update"
 
-    def __init__(
-        self, spark: SparkSession, path: str, min_clicks: int = 5, max_lag: str = "1 hour"
-    ):
-        self._min_clicks, self._max_lag = min_clicks, max_lag
-        newest = partial(keep_last, keys=_KEY, order=["clicks"])
-        self.table = Table(spark, path, _ALERT, "day", key=_KEY, merge=newest)
+class ClickAlerts(LiveTable):
+    """The minutes in which a visitor reached ``min_clicks`` clicks within any 60 seconds.
+
+    Times are the broker's, so a robot can't hide behind a false clock, and a redelivered message
+    counts once. A record counts however far its partition is read behind the others.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, min_clicks: int = 5):
+        self._min_clicks = min_clicks
+        self._clicks = Table(spark, f"{path}/clicks", _CLICK, "day", sort_by=["appended_at"])
+        highest = partial(keep_last, keys=_KEY, order=["clicks"])
+        self.table = Table(spark, f"{path}/alerts", _ALERT, "day", key=_KEY, merge=highest)
+        self.memory = [self._clicks]
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        """The alerts that a batch raises or adds clicks to."""
-        return (
-            valid_events(records, ["uid", "custom_track", "bid"])
-            .where(is_kind("click") & has_visitor())
-            .withWatermark("appended_at", self._max_lag)
-            .select(
-                "uid",
-                "custom_track",
-                "bid",
-                F.window("appended_at", "1 minute").alias("minute"),
-                F.unhex(F.sha2("payload", 256)).alias("digest"),
-            )
-            .dropDuplicates(["minute", "digest"])
-            .groupBy("uid", "minute")
-            .agg(F.count("*").alias("clicks"), click_spend().alias("spend"))
-            .where(F.col("clicks") >= self._min_clicks)
-            .withColumns({"minute_start": F.col("minute.start"), "day": utc_date("minute.start")})
+        """Visitors' clicks, each with the digest of its message."""
+        events = valid_events(records, ["uid", "custom_track"])
+        return events.where(is_kind("click") & has_visitor()).select(
+            "uid",
+            "appended_at",
+            F.unhex(F.sha2("payload", 256)).alias("digest"),
+            utc_date("appended_at").alias("day"),
         )
 
     def write(self, batch: DataFrame, progress: Progress) -> None:
-        """Upsert the alerts. A redelivered batch is only computed, for the sake of the state."""
-        if self.table.has_reached(progress):
-            drain(batch)
-        else:
-            super().write(batch, progress)
+        """Judge the visitor minutes that the batch adds to. The clicks themselves commit last."""
+        if self._clicks.has_reached(progress):
+            return
+        with cached(batch) as new:
+            around = new.unionByName(rows_near(self._clicks, new, "appended_at", 2 * MINUTE))
+            touched = _in_both_minutes(new).select("uid", "minute").distinct()
+            clicks = lookup(_in_both_minutes(around), touched, ["uid", "minute"], "left_semi")
+            start = F.timestamp_seconds(F.col("minute") * MINUTE)
+            peaks = _peak_loads(clicks).withColumns({"minute_start": start, "day": utc_date(start)})
+            self.table.append(peaks.where(F.col("clicks") >= self._min_clicks), progress)
+            self._clicks.append(new, progress)
 
     def read(self) -> DataFrame:
         """The alerts so far."""
@@ -71,5 +101,5 @@ class ClickAlerts(LiveTable):
 
 
 def stream_click_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visitors and minutes with five or more clicks, flagged as the messages arrive."""
-    return replayed(ClickAlerts, spark, data_dir)
+    """Visitors who reach five clicks within 60 seconds, flagged as the messages arrive."""
+    return caught_up(ClickAlerts, spark, data_dir)

@@ -22,7 +22,7 @@ from tracklytics.schema import (
 from tracklytics.session import cached
 from tracklytics.sources.table import Progress, Table
 from tracklytics.streaming.job import LiveTable
-from tracklytics.streaming.replay import replayed
+from tracklytics.streaming.replay import caught_up
 
 LATE, CLOCK_AHEAD = "late", "clock_ahead"
 
@@ -62,6 +62,7 @@ class ClosedHours(LiveTable):
         self.set_aside = Table(
             spark, f"{path}/set_aside", _SET_ASIDE, "appended_on", key=RECORD_KEY
         )
+        self.memory = [self.set_aside]
 
     def prepare(self, records: DataFrame) -> DataFrame:
         """The hours that close in a batch, followed by the batch's events, which have a ``ts``."""
@@ -101,4 +102,5 @@ class ClosedHours(LiveTable):
 
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final metrics of every hour that has closed by the end of the topic."""
-    return replayed(ClosedHours, spark, data_dir)
+    # An archive's files are in no order, so reading them bit by bit would close hours too early.
+    return caught_up(ClosedHours, spark, data_dir, paced=False)

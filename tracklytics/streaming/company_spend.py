@@ -11,14 +11,17 @@ from tracklytics.functions.times import utc_date
 from tracklytics.operators.companies import company_links
 from tracklytics.operators.decode import valid_events
 from tracklytics.operators.joins import lookup
+from tracklytics.operators.ranges import bucket_of, in_buckets_of
 from tracklytics.schema import BINARY, DATE, DOUBLE, LONG, TEXT, TIMESTAMP, struct_of
+from tracklytics.session import cached
 from tracklytics.sources.dataset import read_jobs
 from tracklytics.sources.table import Progress, Table
-from tracklytics.streaming.job import LiveTable
-from tracklytics.streaming.replay import replayed
+from tracklytics.streaming.job import LiveTable, rows_near
+from tracklytics.streaming.replay import caught_up
 
 _TOTALS = struct_of(dates=DATE, clicks=LONG, spend=DOUBLE, last_click_at=TIMESTAMP)
-_BILLED_CLICK = struct_of(_TOTALS, job_id=TEXT, digest=BINARY)
+_BILLED = struct_of(dates=DATE, last_click_at=TIMESTAMP, digest=BINARY)
+_LINK = struct_of(job_id=TEXT, company_id=TEXT, bucket=LONG)
 _COMPANY_DAY = struct_of(struct_of(company_id=TEXT), _TOTALS)
 
 
@@ -30,20 +33,16 @@ def _daily_totals(rows: DataFrame, owner: str = "company_id") -> DataFrame:
 class CompanySpend(LiveTable):
     """Clicks and spend per company and date. A click counts in full for each company of its job.
 
-    A ledger holds the SHA-256 digest of every payload billed. Equal payloads have the same date,
-    so a batch is checked against only the ledger's partitions for its own dates.
+    A ledger holds the SHA-256 digest of every payload billed. Equal payloads have the same time,
+    so a batch is checked against only the ledger's pages for its own minutes. The dimension is
+    read once, when the job is made.
     """
 
     def __init__(self, spark: SparkSession, path: str, dimension: DataFrame):
-        self._links = company_links(dimension)
-        self._ledger = Table(
-            spark,
-            f"{path}/ledger",
-            _BILLED_CLICK,
-            "dates",
-            merge=DataFrame.distinct,
-            key=["digest"],
-        )
+        self._links = Table(spark, f"{path}/links", _LINK, sort_by=["bucket"])
+        self._links.overwrite(company_links(dimension).select("*", bucket_of("job_id")))
+        self._ledger = Table(spark, f"{path}/ledger", _BILLED, "dates", sort_by=["last_click_at"])
+        self.memory = [self._ledger]
         self.table = Table(
             spark,
             f"{path}/spend",
@@ -64,6 +63,7 @@ class CompanySpend(LiveTable):
                 bid_amount().alias("spend"),
                 F.col("ts").alias("last_click_at"),
                 "job_id",
+                bucket_of("job_id"),
                 F.unhex(F.sha2("payload", 256)).alias("digest"),
             )
         )
@@ -72,18 +72,16 @@ class CompanySpend(LiveTable):
         """Bill the clicks not yet in the ledger, which commits last so that a retry finds them."""
         if self._ledger.has_reached(progress):
             return
-        arrived = self._ledger.stage_append(batch)
-        clicks = self._ledger.scan(arrived.parts)
-        billed = self._ledger.scan(self._ledger.manifest().parts_in(arrived.partitions))
-        # Narrowed to the batch first, so that a small batch doesn't make the ledger shuffle.
-        repeats = billed.join(clicks, "digest", "left_semi")
-        new = clicks.join(repeats, "digest", "left_anti")
-        owed = lookup(_daily_totals(new, "job_id"), self._links, ["job_id"], "left")
-        self.table.append(owed, progress)
-        self._ledger.commit_append(arrived, progress)
+        with cached(batch.distinct()) as clicks:
+            billed = rows_near(self._ledger, clicks, "last_click_at")
+            new = clicks.join(billed, "digest", "left_anti")
+            links = self._links.read().where(in_buckets_of(clicks)).drop("bucket")
+            owed = lookup(_daily_totals(new, "job_id"), links, ["job_id"], "left")
+            self.table.append(owed, progress)
+            self._ledger.append(new, progress)
 
 
 def stream_company_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's daily clicks and spend, kept current from the topic."""
     dimension = read_jobs(spark, data_dir)
-    return replayed(lambda session, path: CompanySpend(session, path, dimension), spark, data_dir)
+    return caught_up(lambda session, path: CompanySpend(session, path, dimension), spark, data_dir)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +20,14 @@ from tracklytics.plans.loads import (
 )
 from tracklytics.schema import EVENT, EVENT_KEY, FALLBACK_WATERMARK, LONG, PLACEMENT, struct_of
 from tracklytics.session import cached, work_folder
-from tracklytics.sources.dataset import read_events, read_jobs, read_records, table_path
+from tracklytics.sources.dataset import read_events, read_jobs, read_records
 from tracklytics.sources.event_store import ConnectorStore, EventStore
-from tracklytics.sources.fact_table import FactTable
+from tracklytics.sources.fact_table import FactSink
 from tracklytics.sources.quarantine import Quarantine
 from tracklytics.sources.table import Progress, Table
 from tracklytics.sources.topic import EARLIEST, LATEST, FolderTopic, Topic
 from tracklytics.streaming.job import TopicJob
-from tracklytics.streaming.replay import replay, split_by_arrival
+from tracklytics.streaming.replay import archived_topic, growing_topic, replay, split_by_arrival
 
 _TALLY = struct_of(
     partition_no=LONG, consumed=LONG, valid_count=LONG, first_offset=LONG, last_offset=LONG
@@ -93,7 +95,7 @@ def ingest_and_load(
     ingest: Ingest,
     checkpoint: str,
     dimension: DataFrame,
-    facts: FactTable,
+    facts: FactSink,
     run_time: datetime | None = None,
 ) -> LoadReport:
     """Both stages in one run: catch up with the topic, then bring the hourly facts up to date.
@@ -107,19 +109,47 @@ def ingest_and_load(
     )
 
 
+class _IngestThenLoad(TopicJob):
+    def __init__(self, ingest: Ingest, load: Callable[[], LoadReport]):
+        self._ingest, self._load = ingest, load
+
+    def prepare(self, records: DataFrame) -> DataFrame:
+        return self._ingest.prepare(records)
+
+    def write(self, batch: DataFrame, progress: Progress) -> None:
+        self._ingest.write(batch, progress)
+        self._load()
+
+
+def keep_facts_current(
+    topic: Topic,
+    ingest: Ingest,
+    checkpoint: str,
+    dimension: DataFrame,
+    facts: FactSink,
+    every: str | None = None,
+    run_time: datetime | None = None,
+) -> None:
+    """Load what the store holds, then ingest the topic and load again after every micro-batch.
+
+    With ``every``, such as ``"5 minutes"``, this keeps running; without, it stops at the topic's
+    end. Each stage commits its own progress with its rows, so both resume after a stop anywhere.
+    """
+    load = partial(recompute_touched_hours, ingest.store, dimension, facts, run_time)
+    load()
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    _IngestThenLoad(ingest, load).start(topic, checkpoint, EARLIEST, **trigger).awaitTermination()
+
+
 def _new_tables(spark: SparkSession) -> tuple[EventStore, Quarantine]:
     folder = work_folder(spark, "ingest")
     return EventStore(spark, f"{folder}/events"), Quarantine(spark, f"{folder}/quarantine")
 
 
-def _archived_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
-    return FolderTopic(spark, table_path(data_dir, "topic_records"))
-
-
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all topic records into a new event store, and return the store."""
     ingest = Ingest(*_new_tables(spark))
-    ingest.catch_up(_archived_topic(spark, data_dir), work_folder(spark, "checkpoint"), EARLIEST)
+    ingest.catch_up(archived_topic(spark, data_dir), work_folder(spark, "checkpoint"), EARLIEST)
     return ingest.store.read().selectExpr(*EVENT.names)
 
 
@@ -177,7 +207,7 @@ def topic_to_fact(
     """Run the whole system from nothing, raw messages to hourly facts, and return the facts."""
     facts = working_facts(spark)
     ingest_and_load(
-        _archived_topic(spark, data_dir),
+        archived_topic(spark, data_dir),
         Ingest(*_new_tables(spark)),
         work_folder(spark, "checkpoint"),
         read_jobs(spark, data_dir),
@@ -185,3 +215,15 @@ def topic_to_fact(
         run_time,
     )
     return facts.read()
+
+
+def live_fact_upkeep(
+    spark: SparkSession, data_dir: str, run_time: datetime = DATASET_RUN_TIME
+) -> DataFrame:
+    """The facts of the existing store, revised as the topic's late and corrected messages come."""
+    ingest, facts = Ingest(*_new_tables(spark)), working_facts(spark)
+    ingest.store.import_events(read_events(spark, data_dir))
+    checkpoint, dimension = work_folder(spark, "checkpoint"), read_jobs(spark, data_dir)
+    for topic in growing_topic(read_records(spark, data_dir)):
+        keep_facts_current(topic, ingest, checkpoint, dimension, facts, run_time=run_time)
+    return facts.read()

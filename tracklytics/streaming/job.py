@@ -3,16 +3,19 @@
 Events arrive up to days late and none may be dropped, so most results can't be closed by a
 watermark. Instead of state that would grow on the executors for ever, these jobs keep what they
 must remember in tables. A table records each micro-batch in the commit that adds its rows, so a
-batch that is delivered again after a failure is never counted twice.
+batch that is delivered again after a failure is never counted twice. These tables are sorted by
+time or by a hash of their key, and a batch reads only the pages around its own rows.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tracklytics.operators.ranges import TimeRanges
 from tracklytics.session import using_settings
 from tracklytics.sources.table import Progress, Table
 from tracklytics.sources.topic import LATEST, Topic
@@ -24,13 +27,20 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A live table compacts a partition once this many batches have written to it.
+WRITES_PER_COMPACTION = 64
+
+
+def rows_near(table: Table, batch: DataFrame, ts: str, seconds: int = 0) -> DataFrame:
+    """At least the rows within ``seconds`` of a batch's, from a table by the UTC date of ``ts``."""
+    ranges = TimeRanges.around(batch, ts, seconds, seconds)
+    parts = [part for part in table.manifest().parts if ranges.touch_days(part.day_no)]
+    return table.scan(parts).where(ranges.overlap(ts, ts))
 
 
 class TopicJob(ABC):
     """A streaming query over topic records."""
 
-    output_mode = "append"
-
     @abstractmethod
     def prepare(self, records: DataFrame) -> DataFrame:
         """The streaming part of the job: from records to the rows that `write` takes."""
@@ -48,7 +58,7 @@ class TopicJob(ABC):
         """
         with using_settings(topic.spark, _STATE_ON_DISK):
             rows = topic.stream(self.prepare, checkpoint, start_at)
-            writer = rows.writeStream.outputMode(self.output_mode).foreachBatch(self._apply)
+            writer = rows.writeStream.foreachBatch(self._apply)
             if trigger:
                 writer = writer.trigger(**trigger)
             return writer.start(checkpointLocation=checkpoint)
@@ -64,9 +74,10 @@ class TopicJob(ABC):
 
 
 class LiveTable(TopicJob):
-    """A job that keeps its result in a keyed ``table``."""
+    """A job that keeps its result in a keyed ``table``, and anything else in ``memory``."""
 
     table: Table
+    memory: Sequence[Table] = ()
 
     def write(self, batch: DataFrame, progress: Progress) -> None:
         """Merge the batch into the table."""
@@ -75,3 +86,8 @@ class LiveTable(TopicJob):
     def read(self) -> DataFrame:
         """The result so far."""
         return self.table.read()
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        super()._apply(batch, batch_id)
+        for table in (self.table, *self.memory):
+            table.compact(WRITES_PER_COMPACTION)

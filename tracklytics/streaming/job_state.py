@@ -6,103 +6,120 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklytics.functions.events import bid_amount, is_kind
-from tracklytics.functions.numbers import sum_or_zero, sums
+from tracklytics.functions.numbers import sums
+from tracklytics.functions.times import from_micros, unix_day, utc_date
 from tracklytics.operators.decode import valid_events
 from tracklytics.operators.joins import lookup
 from tracklytics.operators.keyed import keep_last
-from tracklytics.schema import DOUBLE, LONG, RECORD_POSITION, TEXT, TIMESTAMP, struct_of
+from tracklytics.operators.ranges import bucket_of, in_buckets_of
+from tracklytics.schema import DATE, DOUBLE, LONG, RECORD_POSITION, TEXT, TIMESTAMP, struct_of
 from tracklytics.session import cached
 from tracklytics.sources.table import Progress, Table
 from tracklytics.streaming.job import LiveTable
-from tracklytics.streaming.replay import replayed
+from tracklytics.streaming.replay import caught_up
 
-_JOB_COUNTS = struct_of(job_id=TEXT, clicks=LONG, conversions=LONG)
+_JOB = struct_of(bucket=LONG, job_id=TEXT)
 _BID = struct_of(struct_of(ts=TIMESTAMP), RECORD_POSITION, amount=DOUBLE)
-_ACTIVITY = struct_of(_JOB_COUNTS, ts=TIMESTAMP, last_bid=_BID)
+_CLICK_TIME = struct_of(_JOB, ts=TIMESTAMP, day=DATE)
 _STATE = struct_of(
-    _JOB_COUNTS,
-    last_conversion_at=TIMESTAMP,
-    clicks_since_conversion=LONG,
-    current_bid=DOUBLE,
-    bid_at=TIMESTAMP,
+    _JOB, clicks=LONG, conversions=LONG, converted_at=TIMESTAMP, last_bid=_BID, since=LONG
 )
 
 
-def _with_last_conversion(activity: DataFrame) -> DataFrame:
-    applications = activity.where("conversions > 0")
-    last = applications.groupBy("job_id").agg(F.max("ts").alias("converted_at"))
-    return lookup(activity, last, ["job_id"], "left")
-
-
-def _condense(activity: DataFrame) -> DataFrame:
-    """Fold all of a job's activity up to its last application into one row.
-
-    Only later clicks keep their times, because a late application may yet fall between them.
-    """
-    return (
-        _with_last_conversion(activity)
-        .groupBy("job_id", F.greatest("ts", "converted_at").alias("ts"))
-        .agg(*sums("clicks", "conversions"), F.max("last_bid").alias("last_bid"))
-    )
-
-
-def _states(activity: DataFrame) -> DataFrame:
-    is_since = F.expr("converted_at IS NULL OR ts > converted_at")
-    return (
-        _with_last_conversion(activity)
-        .groupBy("job_id")
-        .agg(
-            *sums("clicks", "conversions"),
-            F.max("converted_at").alias("last_conversion_at"),
-            sum_or_zero(F.when(is_since, F.col("clicks"))).alias("clicks_since_conversion"),
-            F.max("last_bid")["amount"].alias("current_bid"),
-            F.max("last_bid")["ts"].alias("bid_at"),
-        )
-    )
+def _newest_states(states: DataFrame) -> DataFrame:
+    return keep_last(states, _JOB.names, [F.col("clicks") + F.col("conversions")])
 
 
-def _newest_states(states: DataFrame) -> DataFrame:
-    return keep_last(states, ["job_id"], [F.col("clicks") + F.col("conversions")])
+def _after_application(clicks: DataFrame, jobs: DataFrame) -> DataFrame:
+    """The clicks of ``jobs`` that came after their job's ``converted_at``, if it has one."""
+    dated = lookup(clicks, jobs.select("job_id", "converted_at"), ["job_id"])
+    return dated.where("converted_at IS NULL OR ts > converted_at").drop("converted_at")
 
 
 class JobState(LiveTable):
-    """The state of every job that has a click or an application. Repeats all count."""
+    """The state of every job that has a click or an application. Repeats all count.
+
+    A batch reads the states of its own jobs. A late application may fall between clicks that are
+    counted already, so the times of those are kept; they are read for the jobs that it happens to.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._activity = Table(
-            spark, f"{path}/activity", _ACTIVITY, merge=_condense, key=["job_id", "ts"]
+        self._times = Table(spark, f"{path}/clicks", _CLICK_TIME, "day", sort_by=["bucket", "ts"])
+        self.table = Table(
+            spark, f"{path}/jobs", _STATE, sort_by=["bucket"], key=["job_id"], merge=_newest_states
         )
-        self.table = Table(spark, f"{path}/jobs", _STATE, merge=_newest_states, key=["job_id"])
+        self.memory = [self._times]
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        """Each click or application as one row of activity."""
-        bid = F.when(F.isnotnull("amount"), F.struct(*_BID.names))
+        """Each click or application as the state that it would give alone."""
         return (
             valid_events(records, ["custom_track", "bid"])
             .where(is_kind("click", "conversion"))
             .withColumn("amount", F.when(is_kind("click"), bid_amount()))
             .select(
+                bucket_of("job_id"),
                 "job_id",
+                "ts",
+                utc_date("ts").alias("day"),
                 is_kind("click").cast("int").alias("clicks"),
                 is_kind("conversion").cast("int").alias("conversions"),
-                "ts",
-                bid.alias("last_bid"),
+                F.when(is_kind("conversion"), F.col("ts")).alias("converted_at"),
+                F.when(F.isnotnull("amount"), F.struct(*_BID.names)).alias("last_bid"),
             )
         )
 
     def write(self, batch: DataFrame, progress: Progress) -> None:
-        """Upsert the state of the jobs in the batch; other jobs are not rewritten."""
-        if self._activity.has_reached(progress):
+        """Upsert the states of the jobs in the batch. The click times commit last."""
+        if self._times.has_reached(progress):
             return
-        with cached(batch) as activity:
-            arrived = self._activity.stage_append(activity)
-        new = self._activity.scan(arrived.parts)
-        earlier = self._activity.scan(self._activity.manifest().parts)
-        relevant = lookup(earlier, new.select("job_id").distinct(), ["job_id"], "left_semi")
-        self.table.append(_states(new.unionByName(relevant)), progress)
-        self._activity.commit_append(arrived, progress)
+        with cached(batch) as new, cached(self._totals(new)) as jobs:
+            fresh = _after_application(new.where("clicks = 1").select(*_CLICK_TIME.names), jobs)
+            counted = fresh.unionByName(self._recounted(jobs.where("moved")))
+            added = counted.groupBy("job_id").agg(F.count("*").alias("added"))
+            since = F.expr("IF(moved, 0, since) + nvl(added, 0)")
+            states = jobs.join(added, "job_id", "left").withColumn("since", since)
+            self.table.append(states, progress)
+            self._times.append(fresh, progress)
+
+    def _totals(self, new: DataFrame) -> DataFrame:
+        """The batch's jobs with their old ``since``, and whether the last application ``moved``."""
+        nearby = self.table.read().where(in_buckets_of(new))
+        old = lookup(nearby, new.select("job_id").distinct(), ["job_id"], "left_semi")
+        return (
+            old.withColumn("converted_before", F.col("converted_at"))
+            .unionByName(new, allowMissingColumns=True)
+            .groupBy(*_JOB.names)
+            .agg(
+                *sums("clicks", "conversions", "since"),
+                F.max("converted_at").alias("converted_at"),
+                F.max("last_bid").alias("last_bid"),
+                F.expr("max(converted_at) IS DISTINCT FROM max(converted_before)").alias("moved"),
+            )
+        )
+
+    def _recounted(self, jobs: DataFrame) -> DataFrame:
+        """The stored clicks that came after the new last applications of ``jobs``."""
+        earliest = jobs.agg(F.min(F.unix_micros("converted_at"))).first()[0]
+        if earliest is None:
+            return self._times.scan([])
+        start = from_micros(earliest)
+        parts = [p for p in self._times.manifest().parts if p.day_no >= unix_day(start.date())]
+        later = F.col("ts") > F.timestamp_micros(F.lit(earliest))
+        return _after_application(self._times.scan(parts).where(in_buckets_of(jobs) & later), jobs)
+
+    def read(self) -> DataFrame:
+        """The states so far."""
+        return self.table.read().selectExpr(
+            "job_id",
+            "clicks",
+            "conversions",
+            "converted_at AS last_conversion_at",
+            "since AS clicks_since_conversion",
+            "last_bid.amount AS current_bid",
+            "last_bid.ts AS bid_at",
+        )
 
 
 def stream_job_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's current bid and its clicks since the last application, kept from the topic."""
-    return replayed(JobState, spark, data_dir)
+    return caught_up(JobState, spark, data_dir)

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklytics.functions.events import has_visitor, id_or_unknown, is_kind
-from tracklytics.functions.times import DAY, HOUR, seconds_between, time_slot, utc_date, within
+from tracklytics.functions.times import HOUR, seconds_between, time_slot, utc_date, within
 from tracklytics.operators.decode import valid_events
+from tracklytics.operators.joins import lookup
 from tracklytics.schema import DATE, LONG, TEXT, TIMESTAMP, struct_of
+from tracklytics.session import cached
 from tracklytics.sources.table import Progress, Table
-from tracklytics.streaming.job import LiveTable
-from tracklytics.streaming.replay import replayed
+from tracklytics.streaming.job import LiveTable, rows_near
+from tracklytics.streaming.replay import caught_up
 
 _STEP = struct_of(
     uid=TEXT, job_id=TEXT, ts=TIMESTAMP, custom_track=TEXT, publisher_id=TEXT, day=DATE
@@ -48,9 +50,8 @@ class ClickApplicationMatches(LiveTable):
 
     def __init__(self, spark: SparkSession, path: str, seconds: int = HOUR):
         self._seconds = seconds
-        self._steps = Table(
-            spark, f"{path}/steps", _STEP, "day", merge=DataFrame.distinct, key=_STEP.names
-        )
+        self._steps = Table(spark, f"{path}/steps", _STEP, "day", sort_by=["ts"])
+        self.memory = [self._steps]
         self.table = Table(
             spark, f"{path}/matches", _MATCH, "day", merge=DataFrame.distinct, key=_MATCH_KEY.names
         )
@@ -66,15 +67,17 @@ class ClickApplicationMatches(LiveTable):
         )
 
     def write(self, batch: DataFrame, progress: Progress) -> None:
-        """Match the batch with itself and with the earlier steps of the dates around it."""
+        """Match the batch with itself and with the earlier steps around its times."""
         if self._steps.has_reached(progress):
             return
-        arrived = self._steps.stage_append(batch)
-        nearby = self._steps.manifest().parts_near(arrived.partitions, self._seconds // DAY + 1)
-        new, known = self._steps.scan(arrived.parts), self._steps.scan(nearby)
-        of_new_clicks = match_steps(new, new.union(known), self._seconds)
-        self.table.append(of_new_clicks.union(match_steps(known, new, self._seconds)), progress)
-        self._steps.commit_append(arrived, progress)
+        with cached(batch.distinct()) as new:
+            nearby = rows_near(self._steps, new, "ts", self._seconds)
+            journeys = new.select("uid", "job_id").distinct()
+            with cached(lookup(nearby, journeys, journeys.columns, "left_semi")) as known:
+                of_new_clicks = match_steps(new, new.unionByName(known), self._seconds)
+                of_known_clicks = match_steps(known, new, self._seconds)
+                self.table.append(of_new_clicks.union(of_known_clicks), progress)
+                self._steps.append(new.subtract(known.select(*new.columns)), progress)
 
     def read(self) -> DataFrame:
         """The matches so far."""
@@ -83,4 +86,4 @@ class ClickApplicationMatches(LiveTable):
 
 def stream_click_conversion_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications matched to the clicks of the hour before, as both arrive."""
-    return replayed(ClickApplicationMatches, spark, data_dir)
+    return caught_up(ClickApplicationMatches, spark, data_dir)

@@ -1,22 +1,37 @@
-"""Running a streaming job over an archive of the topic, in the order in which it was received."""
+"""Running a streaming job over an archive of the topic."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 from itertools import pairwise
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklytics.functions.times import as_utc, from_micros
-from tracklytics.session import materialize, work_folder
-from tracklytics.sources.dataset import read_records
+from tracklytics.session import work_folder
+from tracklytics.sources.dataset import table_path
 from tracklytics.sources.topic import EARLIEST, FolderTopic
 from tracklytics.streaming.job import LiveTable, TopicJob
 
-_BATCH_RECORDS_PER_CORE = 4_000_000
+
+def archived_topic(spark: SparkSession, data_dir: str, paced: bool = True) -> FolderTopic:
+    """A data set's topic records as a topic, read where they lie."""
+    return FolderTopic(spark, table_path(data_dir, "topic_records"), paced)
+
+
+def caught_up(
+    job_at: Callable[[SparkSession, str], LiveTable],
+    spark: SparkSession,
+    data_dir: str,
+    paced: bool = True,
+) -> DataFrame:
+    """The table of a new job after it has consumed all of a data set's topic records."""
+    folder = work_folder(spark, "live")
+    job = job_at(spark, f"{folder}/table")
+    job.catch_up(archived_topic(spark, data_dir, paced), f"{folder}/checkpoint", EARLIEST)
+    return job.read()
 
 
 def split_by_arrival(archive: DataFrame, cuts: Sequence[datetime]) -> list[DataFrame]:
@@ -25,38 +40,24 @@ def split_by_arrival(archive: DataFrame, cuts: Sequence[datetime]) -> list[DataF
     return [archive.where(start & ~end) for start, end in pairwise(reached)]
 
 
-def _even_cuts(archive: DataFrame, portions: int) -> list[datetime]:
-    """Arrival times that cut the archive into about equal portions."""
-    shares = [n / portions for n in range(1, portions)]
-    cuts = archive.agg(F.percentile_approx(F.unix_micros("appended_at"), shares)).first()[0]
-    return [from_micros(cut) for cut in sorted(set(cuts or ()))]
-
-
-def replay(job: TopicJob, archive: DataFrame, portions: int | None = None) -> None:
-    """Feed ``archive`` to ``job`` through a new topic, one micro-batch per portion.
-
-    By default a portion is sized to the cluster, and there are at least two. The job stops after
-    each, as a scheduled consumer does, and carries on from its checkpoint and tables alone.
-    """
+def growing_topic(archive: DataFrame, portions: int = 2) -> Iterator[FolderTopic]:
+    """A new topic, yielded each time another of about equal portions of ``archive`` has arrived."""
+    shares = [n / portions for n in range(portions)]
+    starts = archive.agg(F.percentile_approx(F.unix_micros("appended_at"), shares)).first()[0]
+    cuts = [from_micros(start) for start in sorted(set(starts or ()))[1:]]
     spark = archive.sparkSession
-    if portions is None:
-        batch_records = spark.sparkContext.defaultParallelism * _BATCH_RECORDS_PER_CORE
-        portions = max(2, ceil(archive.count() / batch_records))
-    if portions > 2:
-        # In arrival order, each portion can skip the files of the others.
-        archive = materialize(archive.orderBy("appended_at"))
-    folder = work_folder(spark, "replay")
-    topic = FolderTopic(spark, f"{folder}/topic", paced=False)
-    for records in split_by_arrival(archive, _even_cuts(archive, portions)):
+    topic = FolderTopic(spark, work_folder(spark, "topic"), paced=False)
+    for records in split_by_arrival(archive, cuts):
         topic.append(records)
-        job.catch_up(topic, f"{folder}/checkpoint", EARLIEST)
+        yield topic
 
 
-def replayed(
-    job_at: Callable[[SparkSession, str], LiveTable], spark: SparkSession, data_dir: str
-) -> DataFrame:
-    """The table of a new job after it has consumed all of a data set's topic records."""
-    job = job_at(spark, work_folder(spark, "live"))
-    replay(job, read_records(spark, data_dir))
-    job.table.compact()
-    return job.read()
+def replay(job: TopicJob, archive: DataFrame, portions: int = 2) -> None:
+    """Feed ``archive`` to ``job`` in the order of arrival, one micro-batch per portion.
+
+    The job stops after each, as a scheduled consumer does, and carries on from its checkpoint and
+    tables alone.
+    """
+    checkpoint = work_folder(archive.sparkSession, "checkpoint")
+    for topic in growing_topic(archive, portions):
+        job.catch_up(topic, checkpoint, EARLIEST)

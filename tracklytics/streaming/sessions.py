@@ -9,13 +9,14 @@ from tracklytics.functions.events import clicks_and_conversions, has_visitor
 from tracklytics.functions.numbers import sums
 from tracklytics.functions.times import DAY, utc_date, within
 from tracklytics.operators.decode import valid_events
+from tracklytics.operators.ranges import TimeRanges
 from tracklytics.operators.sessions import SESSION_GAP, activity_spans, with_session_no
 from tracklytics.schema import DATE, LONG, TEXT, TIMESTAMP, struct_of
 from tracklytics.session import cached
-from tracklytics.sources.manifest import NULL_PARTITION, partition_name
+from tracklytics.sources.manifest import NULL_PARTITION
 from tracklytics.sources.table import Progress, Table
 from tracklytics.streaming.job import LiveTable
-from tracklytics.streaming.replay import replayed
+from tracklytics.streaming.replay import caught_up
 
 _KEY = ("uid", "started_at", "ended_at")
 _COUNTS = ("event_count", "clicks", "conversions")
@@ -35,12 +36,12 @@ class LiveSessions(LiveTable):
     """One row per session, open ones included; a pause of over ``gap`` seconds ends a session.
 
     Sessions lie under the date on which they start, and the rare ones longer than a day under the
-    null date. A batch thus needs only the dates around its own events, and that one.
+    null date. A batch thus needs only the times around its own events, and that date.
     """
 
     def __init__(self, spark: SparkSession, path: str, gap: int = SESSION_GAP):
         self._gap = gap
-        self.table = Table(spark, path, _SESSION, "day", merge=_merge, key=_KEY)
+        self.table = Table(spark, path, _SESSION, "day", sort_by=_KEY[1:], key=_KEY, merge=_merge)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         """Visitors' events of any kind."""
@@ -68,12 +69,19 @@ class LiveSessions(LiveTable):
             self.table.append(after.unionByName(withdrawn), progress)
 
     def _sessions_near(self, spans: DataFrame) -> DataFrame:
-        """The stored sessions of these visitors that lie close enough for a span to reach."""
-        days = spans.select(utc_date("started_at").alias("day")).distinct().collect()
-        manifest, reach = self.table.manifest(), 2 + 2 * self._gap // DAY
-        parts = manifest.parts_near([partition_name(row.day) for row in days], reach)
-        stored = self.table.read(parts + manifest.parts_in([NULL_PARTITION]))
-        return stored.join(spans, "uid", "left_semi").drop("day")
+        """The stored sessions that a span extends or falls into. All of them change."""
+        # A span is shorter than the gap, so its start tells which times it can reach.
+        ranges = TimeRanges.around(spans, "started_at", self._gap, 2 * self._gap)
+        parts = [
+            part
+            for part in self.table.manifest().parts
+            if part.partition == NULL_PARTITION or ranges.touch_days(part.day_no, 2)
+        ]
+        stored = self.table.read(parts).where(ranges.overlap("started_at", "ended_at"))
+        reaches = spans.selectExpr("uid AS visitor", "started_at AS first", "ended_at AS last")
+        touches = within("ended_at", "first", self._gap) & within("last", "started_at", self._gap)
+        same_visitor = F.col("uid") == F.col("visitor")
+        return stored.join(reaches, same_visitor & touches, "left_semi").drop("day")
 
     def read(self) -> DataFrame:
         """The sessions so far."""
@@ -82,4 +90,4 @@ class LiveSessions(LiveTable):
 
 def stream_visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitor sessions maintained from the topic."""
-    return replayed(LiveSessions, spark, data_dir)
+    return caught_up(LiveSessions, spark, data_dir)

@@ -1,4 +1,10 @@
-SELECT uid, minute_start, count(*) AS clicks, coalesce(sum(amount), 0) AS spend
-FROM (SELECT DISTINCT uid, date_trunc('minute', appended_at) AS minute_start, payload, amount
-      FROM sent WHERE custom_track = 'click' AND uid IS NOT NULL)
-GROUP BY ALL HAVING count(*) >= 5
+WITH clicks AS (FROM sent WHERE custom_track = 'click' AND uid IS NOT NULL),
+loads AS (
+    SELECT c.uid, c.appended_at, count(DISTINCT e.payload) AS recent
+    FROM clicks c
+    JOIN clicks e ON e.uid = c.uid AND e.appended_at <= c.appended_at
+        AND e.appended_at > c.appended_at - INTERVAL 60 SECOND
+    GROUP BY ALL
+)
+SELECT uid, date_trunc('minute', appended_at) AS minute_start, max(recent) AS clicks
+FROM loads WHERE recent >= 5 GROUP BY ALL

@@ -1,7 +1,7 @@
 """Live tables that need no memory besides themselves.
 
-Each record becomes a row of the table's own shape, and the table's merge reduces rows of one key
-to one. A micro-batch therefore costs only its own size, however late its events are.
+Each record becomes a row of the table's own shape, and the rows of one key are reduced to one.
+A micro-batch therefore costs about its own size, however late its events are.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from tracklytics.functions.times import MINUTE, time_slot, utc_date, within
 from tracklytics.operators.decode import REJECT_REASONS, decode_records, valid_events
 from tracklytics.operators.hourly import METRIC_FIELDS, countable_events
 from tracklytics.operators.keyed import keep_first
+from tracklytics.operators.ranges import bucket_of, in_buckets_of
 from tracklytics.schema import (
     ARRIVAL_ORDER,
     COUNT_COLUMN_OF_KIND,
@@ -29,9 +30,10 @@ from tracklytics.schema import (
     TIMESTAMP,
     struct_of,
 )
-from tracklytics.sources.table import Table
+from tracklytics.session import cached
+from tracklytics.sources.table import Progress, Table
 from tracklytics.streaming.job import LiveTable
-from tracklytics.streaming.replay import replayed
+from tracklytics.streaming.replay import caught_up
 
 
 class LiveHourlyMetrics(LiveTable):
@@ -143,7 +145,8 @@ class IngestHealth(LiveTable):
 class UniqueEvents(LiveTable):
     """Each event once by its id, ``create_time``: the first to arrive. Events without one all stay.
 
-    A redelivery may claim any other time, so the table can't be partitioned by date.
+    A redelivery may claim any other time, so the table is sorted by a hash of the id rather than
+    partitioned by date. Repeats are dropped when they arrive, and reading is a plain scan.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -154,39 +157,58 @@ class UniqueEvents(LiveTable):
             ts=TIMESTAMP,
             **dict.fromkeys(self._fields, TEXT),
             appended_at=TIMESTAMP,
+            bucket=LONG,
         )
-        self.table = Table(spark, path, row, merge=self._merge, key=["create_time"])
+        self.table = Table(spark, path, row, sort_by=["bucket", *RECORD_KEY], key=["create_time"])
 
     def prepare(self, records: DataFrame) -> DataFrame:
         """The valid records, in the table's columns."""
         events = valid_events(records, ["create_time", *self._fields])
-        return events.select(*self.table.schema.names)
+        return events.select("*", bucket_of("create_time")).select(*self.table.schema.names)
 
-    def read(self) -> DataFrame:
-        """The events so far."""
-        return self.table.read().drop("appended_at")
+    def write(self, batch: DataFrame, progress: Progress) -> None:
+        """Add the events that are new, or that arrived before their stored copy.
 
-    @staticmethod
-    def _merge(rows: DataFrame) -> DataFrame:
+        The latter come from a lagging partition; the writes that hold the copy are then redone.
+        """
+        base = self.table.manifest()
+        if base.has_reached(progress):
+            return
         identity = ["create_time", F.when(F.isnull("create_time"), F.struct(*RECORD_KEY))]
-        return keep_first(rows, identity, ARRIVAL_ORDER)
+        arrival = F.struct(*ARRIVAL_ORDER)
+        with cached(keep_first(batch, identity, ARRIVAL_ORDER)) as new:
+            nearby = self.table.scan(base.parts, "write").where(in_buckets_of(new))
+            stored = nearby.select("create_time", "write", arrival.alias("rival"))
+            # Narrowed to the batch first, so that a small batch doesn't make the table shuffle.
+            rivals = stored.join(new, "create_time", "left_semi")
+            wins = F.isnull("rival") | (arrival < F.col("rival"))
+            with cached(new.join(rivals, "create_time", "left").where(wins)) as winners:
+                (overtaken,) = winners.agg(F.collect_set("write")).first()
+                redone = [part for part in base.parts if part.write in overtaken]
+                kept = self.table.scan(redone).join(winners, "create_time", "left_anti")
+                staged = self.table.stage(winners.drop("write", "rival").unionByName(kept))
+        self.table.commit(base, staged.parts, redone, progress)
+
+    def read(self) -> DataFrame:
+        """The events so far."""
+        return self.table.read().drop("appended_at", "bucket")
 
 
 def stream_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly job metrics kept current from the topic, without event store or periodic load."""
-    return replayed(LiveHourlyMetrics, spark, data_dir)
+    return caught_up(LiveHourlyMetrics, spark, data_dir)
 
 
 def stream_sliding_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's clicks and spend over the last hour, for every quarter of an hour."""
-    return replayed(SlidingClicks, spark, data_dir)
+    return caught_up(SlidingClicks, spark, data_dir)
 
 
 def stream_ingest_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, rejects and lateness per topic partition for every five minutes."""
-    return replayed(IngestHealth, spark, data_dir)
+    return caught_up(IngestHealth, spark, data_dir)
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's events without redeliveries, keeping different events of one job and second."""
-    return replayed(UniqueEvents, spark, data_dir)
+    return caught_up(UniqueEvents, spark, data_dir)
