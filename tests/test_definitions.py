@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import inspect
 import re
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
-import tracklytics
 from tests.support import HARSH_SETTINGS, assert_same_rows, physical_plan, rows_of, run_sql
 from tracklytics.catalog import all_queries, sql_definition
 from tracklytics.session import using_settings
@@ -18,8 +20,29 @@ DEFINED = [query for query in QUERIES if sql_definition(query)]
 UNSCALABLE_OPERATORS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    plan = physical_plan(rows)
+    assert not UNSCALABLE_OPERATORS.search(plan)
+    assert "Broadcast" not in plan, "nothing may be broadcast beyond the session's size limit"
+
+
+@pytest.fixture(scope="module")
+def checked_writes():
+    """Check the plan of every table that a session without broadcasts writes."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, *args, **options):
+        if writer._spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1":
+            assert_scalable(writer._df)
+        write(writer, *args, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", check_and_write):
+        yield
+
+
 def test_every_definition_belongs_to_a_query():
-    files = Path(tracklytics.__file__).parent.glob("*/sql/*.sql")
+    packages = {Path(inspect.getfile(query)).parent for query in QUERIES}
+    files = [file for package in packages for file in package.glob("sql/*.sql")]
     assert {file.stem for file in files} == {query.__name__ for query in DEFINED}
 
 
@@ -30,17 +53,17 @@ def test_on_sample_data(result_of, sample_dir, query):
 
 
 @pytest.mark.parametrize("query", DEFINED)
-def test_on_awkward_data(result_of, awkward_dir, query):
+def test_on_awkward_data(result_of, awkward_dir, checked_writes, query):
     def run(spark, case):
         with using_settings(spark, HARSH_SETTINGS):
             result = case(spark, awkward_dir)
-            return rows_of(result), physical_plan(result)
+            rows = rows_of(result)
+            assert_scalable(result)
+            return rows
 
-    rows, plan = result_of(query, run)
+    rows = result_of(query, run)
     assert rows, "the data should give every query something to return"
     assert_same_rows(rows, run_sql(awkward_dir, sql_definition(query)))
-    assert not UNSCALABLE_OPERATORS.search(plan)
-    assert "Broadcast" not in plan, "nothing may be broadcast beyond the session's size limit"
 
 
 @pytest.mark.parametrize("query", QUERIES)
