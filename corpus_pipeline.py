@@ -25,7 +25,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages that ``lang`` names, and drop documents that fit none of them.
 
     Texts that are null or have no letter go. A document with a null ``lang`` is judged like any
-    other and keeps its null, so if no row names a language, all go.
+    other and keeps its null. If no row names a language, all texts with a letter stay.
     """
     identified = identify_languages(docs, fit_language_identifier(docs))
     return identified.where("NOT rejected").select(*DOCUMENT_COLUMNS)

@@ -92,8 +92,8 @@ def test_odd_texts_and_unknown_languages(spark):
 def test_without_training_text_every_language_is_undetermined(spark):
     identifier = fit_language_identifier(documents(spark, []))
     assert identify_languages(documents(spark, []), identifier).collect() == []
-    result = identify_languages(documents(spark, ["a"]), identifier)
-    assert values_of(result, "lang_pred") == ["und"]
+    result = identify_languages(documents(spark, ["a", "1"]), identifier)
+    assert values_of(result, "lang_pred", "rejected") == [("und", False), ("und", True)]
 
 
 def test_a_tie_goes_to_the_first_language(spark):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import threading
 import weakref
 import zipfile
@@ -30,7 +29,9 @@ def ship_library(spark: SparkSession) -> None:
     with _shipping:
         if context in _shipped or not package.is_dir():
             return
-        archive = Path(tempfile.mkdtemp(dir=SparkFiles.getRootDirectory()), f"{package.name}.zip")
+        # Spark's own staging folder, from which it serves added files to the executors.
+        archive = Path(SparkFiles.getRootDirectory(), "library", f"{package.name}-sources.zip")
+        archive.parent.mkdir(exist_ok=True)
         with zipfile.ZipFile(archive, "w") as sources:
             for file in package.rglob("*.py"):
                 sources.writestr(str(file.relative_to(package.parent)), file.read_bytes())

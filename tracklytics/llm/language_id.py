@@ -26,6 +26,7 @@ _LETTER = r"\p{L}"
 # A lead of more bits per character than this over the next language adds no certainty.
 _CLEAR_LEAD = 4.0
 _CUE_COUNT = 4
+_FEWEST_TO_CALIBRATE = 10
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,7 @@ def fit_language_identifier(
     The models share ``max_grams`` n-grams equally, which bounds what is collected and broadcast;
     more than ``max_languages`` languages are an error. The calibration is fitted on at most
     ``calibration_rows`` texts of ``calibration_bytes`` in all, and expects ``unknown_share`` of a
-    corpus to be in no learned language. With no text to calibrate on, every score is one half.
+    corpus to be in no learned language. With under ten such texts, every score is one half.
     """
     rows = docs.select(F.col(lang_col).cast("string"), whole_text(text_col)).toDF("lang", "text")
     rows = rows.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
@@ -111,7 +112,7 @@ def fit_language_identifier(
 def _calibrate(
     models: list[CharacterModel], order: int, sample: pa.Table, unknown_share: float
 ) -> tuple[np.ndarray, Logistic]:
-    if not len(sample):
+    if len(sample) < _FEWEST_TO_CALIBRATE:
         return np.ones(len(models)), Logistic(np.zeros(_CUE_COUNT), 0.0)
 
     def measure(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -140,8 +141,9 @@ def identify_languages(
     """Add or replace ``lang_pred, score, bits_per_char`` and ``rejected``, from the whole text.
 
     A prediction is ``rejected`` if its score is below ``min_score``. It is ``und`` with the score
-    0 if the text is null or has no letter, or if no language was learned. Ties go to the language
-    that sorts first. Every row is judged on its own, without a shuffle.
+    0 if the text is null or has no letter. If no language was learned, every text is ``und`` but
+    only those are rejected. Ties go to the language that sorts first. Every row is judged on its
+    own, without a shuffle.
     """
     shared = docs.sparkSession.sparkContext.broadcast(identifier)
     prediction = on_texts(
@@ -149,7 +151,9 @@ def identify_languages(
         "lang_pred string, score double, bits_per_char double",
         text_col,
     )
-    return with_fields(docs, prediction).withColumn("rejected", F.col("score") < min_score)
+    no_letter = ~whole_text(text_col).rlike(_LETTER)
+    rejected = F.col("score") < min_score if identifier.languages else no_letter
+    return with_fields(docs, prediction).withColumn("rejected", rejected)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
