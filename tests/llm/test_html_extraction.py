@@ -40,6 +40,7 @@ LAYOUTS = {
         <div class="ad">Buy boats</div></div><div class=sidebar>{CHATTER}</div>""",
     "bare": f"<div>{LINKS}</div><div>{STORY}</div><div>{LINKS}<p>Imprint</p></div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td><a href=/>Contact</a></table>",
+    "wrapped": f"<form><nav>{LINKS}</nav><div>{STORY}</div><footer>{CHATTER}</footer></form>",
     "fragment": STORY,
 }
 

@@ -52,13 +52,18 @@ _OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An open element, with what it has inherited. ``number`` is its position in the page."""
+    """An open element, with what it has inherited.
+
+    ``number`` is its position in the page, and ``furniture`` that of the nearest element around it,
+    or itself, that is marked as page furniture; 0 if there is none. ``containers`` are the numbers
+    of its nearest ancestors, the parent last.
+    """
 
     tag: str
     number: int
-    parent: int
+    containers: tuple[int, ...]
     path: tuple[str, ...]
-    furniture: bool
+    furniture: int
     article: bool
 
 
@@ -86,12 +91,12 @@ def _read_tag(tag: str, attributes: str) -> tuple[tuple[str, ...], bool]:
 class _Page:
     """The open elements and the unfinished block while a page is read."""
 
-    # A path names this many of the nearest tags and class words.
-    PATH_LENGTH = 16
+    # An element knows this many of the nearest tags and class words, and of its ancestors.
+    PATH_LENGTH, CONTAINERS = 16, 5
 
     def __init__(self):
         self.blocks: list[Block] = []
-        self._open = [Element("", 0, 0, (), False, False)]
+        self._open = [Element("", 0, (0,), (), 0, False)]
         self._open_tags: Counter[str] = Counter()
         self._opened = 0
         self._parts: list[str] = []
@@ -138,13 +143,15 @@ class _Page:
 
     def _enter(self, tag: str, attributes: str) -> None:
         parent = self._open[-1]
-        words, furniture = _read_tag(tag, attributes)
+        words, is_furniture = _read_tag(tag, attributes)
         article = parent.article or not _ARTICLE_WORDS.isdisjoint(words)
         # The header of an article holds its title; any other header belongs to the site.
-        furniture |= parent.furniture or ("header" in words and not article)
+        is_furniture |= "header" in words and not article
         self._opened += 1
+        furniture = self._opened if is_furniture else parent.furniture
         path = (parent.path + words[::-1])[-self.PATH_LENGTH :]
-        self._open.append(Element(tag, self._opened, parent.number, path, furniture, article))
+        containers = (*parent.containers, parent.number)[-self.CONTAINERS :]
+        self._open.append(Element(tag, self._opened, containers, path, furniture, article))
         self._open_tags[tag] += 1
 
     def _close(self) -> str:
@@ -175,4 +182,18 @@ def leaf_blocks(markup: str) -> list[Block]:
             position = _RAW_ENDS[tag].search(markup, position).end()
     page.add_text(markup[position:])
     page.end_block()
-    return page.blocks
+    return _unwrapped(page.blocks)
+
+
+def _unwrapped(blocks: list[Block]) -> list[Block]:
+    """If all text is furniture, unmark what holds a title and paragraphs, like a page-wide form."""
+    if all(block.element.furniture or block.link_share > 0.5 for block in blocks):
+        titles, paragraphs = (
+            {block.element.furniture for block in blocks if block.element.tag == tag}
+            for tag in ("h1", "p")
+        )
+        wrapper = min(titles & paragraphs, default=0)
+        for block in blocks:
+            if block.element.furniture == wrapper:
+                block.element.furniture = 0
+    return blocks

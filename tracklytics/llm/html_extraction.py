@@ -10,7 +10,7 @@ the network also learns to tell articles by their words, links and surroundings.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -39,7 +39,7 @@ _PATH_BUCKETS, _WORD_BUCKETS = 48, 32
 _FURNITURE, _IN_ARTICLE, _BESIDE_ARTICLE = range(3)
 _PATH = slice(3, 3 + _PATH_BUCKETS)
 _WORDS = slice(_PATH.stop, _PATH.stop + _WORD_BUCKETS)
-_VECTOR_SIZE = _WORDS.stop + 3
+_LINK_SHARE, _LENGTH, _PROSE_SHARE, _VECTOR_SIZE = range(_WORDS.stop, _WORDS.stop + 4)
 _MARK = 2.0
 # Training cuts long pages into runs of this many blocks, and takes this many runs per step.
 _RUN_LENGTH, _RUNS_PER_STEP = 48, 32
@@ -59,12 +59,12 @@ def _path_vector(path: tuple[str, ...]) -> np.ndarray:
 
 
 def _page_measures(blocks: list[Block]) -> list[tuple]:
-    """Per block: its three marks; its link share, length, and its container's share of prose."""
-    prose: Counter[int] = Counter()
+    """Per block: its three marks; its link share, length, and its containers' share of prose."""
+    prose: dict[int, float] = defaultdict(float)
     for text, element, link_share in blocks:
         if not element.furniture:
-            prose[element.parent] += len(text) * (1 - link_share)
-    most = max(1, *prose.values(), 1)
+            prose[element.containers[-1]] += len(text) * (1 - link_share)
+    most = max([1, *prose.values()])
     has_article = any(block.element.article and not block.element.furniture for block in blocks)
     return [
         (
@@ -73,7 +73,7 @@ def _page_measures(blocks: list[Block]) -> list[tuple]:
             has_article and not element.article,
             link_share,
             len(text),
-            prose[element.parent] / most,
+            max(map(prose.__getitem__, element.containers)) / most,
         )
         for text, element, link_share in blocks
     ]
@@ -86,8 +86,8 @@ def block_vectors(pages: list[list[Block]]) -> np.ndarray:
     if not blocks:
         return vectors
     measures = np.array([row for page in pages for row in _page_measures(page)], np.float32)
-    measures[:, 4] = np.log(measures[:, 4] / 64) / 2
     vectors[:, : _PATH.start], vectors[:, _WORDS.stop :] = _MARK * measures[:, :3], measures[:, 3:]
+    vectors[:, _LENGTH] = np.log(vectors[:, _LENGTH] / 64) / 2
     vectors[:, _PATH] = [_path_vector(block.element.path) for block in blocks]
 
     words, offsets = list_parts(pc.split_pattern(pa.array([block.text for block in blocks]), " "))
@@ -107,7 +107,7 @@ def markup_labels(blocks: list[Block]) -> list[float]:
         if furniture or beside_article:
             return 0.0
         if link_share > 0.5:
-            return np.nan if prose_share > 0.5 else 0.0
+            return np.nan if in_article and prose_share > 0.5 else 0.0
         if in_article or prose_share > 0.5:
             return 1.0
         return 0.0 if length < 200 and prose_share < 0.2 else np.nan
@@ -156,9 +156,10 @@ def _plain_layouts() -> list[str]:
         links = "".join(f"<li><a href=/>link {n}</a>" for n in range(count % 7))
         sentences = [f"This is sentence {n} of the text." for n in range(count)]
         body = "".join(f"<p>{' '.join(sentences[n :: n + 1])}" for n in range(1 + count % 6))
+        rest = "".join(f"<div class=comment>Reader<p>{s}</div>" for s in sentences[: count % 4])
         layouts += [
-            f"<nav><ul>{links}</ul></nav><article><h1>Title</h1>{body}</article><div>Imprint</div>",
-            f"<ul>{links}</ul><div><h2>Title {count}</h2>{body}</div><div><p>Imprint</div>",
+            f"<nav><ul>{links}</ul></nav><article><h1>Title</h1>{body}</article>{rest}<p>Imprint",
+            f"<ul>{links}</ul><div><h2>Title {count}</h2>{body}</div>{rest}<div><p>Imprint</div>",
         ]
     return layouts
 
@@ -171,9 +172,12 @@ def _training_batch(examples: _Examples, random: np.random.Generator) -> _Exampl
     vectors, labels = examples.vectors[rows], examples.labels[rows]
     treatment = np.repeat(random.random(len(runs)), lengths)
 
-    # Some pages get unfamiliar tags, and furniture in the middle of their articles.
+    # Some pages get unfamiliar tags, and in their articles links, outlying parts and furniture.
     varied = treatment < 0.4
     vectors[varied, _PATH] = 0.3 * (random.random((varied.sum(), _PATH_BUCKETS)) < 0.15)
+    outlying = varied & (vectors[:, _IN_ARTICLE] * labels > 0) & (random.random(len(rows)) < 0.3)
+    vectors[outlying, _LINK_SHARE] = random.random(outlying.sum()) ** 3 / 2
+    vectors[outlying, _PROSE_SHARE] = random.random(outlying.sum()) ** 3
     inserted = varied & (random.random(len(rows)) < 0.2)
     vectors[inserted, _FURNITURE], labels[inserted] = _MARK, 0
     # Others lose all that their markup tells.
