@@ -17,7 +17,7 @@ from tests.llm.support import (
     random_words,
     with_clashes,
 )
-from tests.support import HARSH_SETTINGS, values_of
+from tests.support import HARSH_SETTINGS, counting_rows, values_of
 from tracklytics.llm.hashing import shingle_set
 from tracklytics.llm.jaccard_join import (
     Banding,
@@ -47,7 +47,8 @@ def found_classes(result) -> dict[int, tuple[int, int]]:
     return {n: (row["n_links"], row["class_id"]) for n, row in rows.items()}
 
 
-def test_hot_families_chains_and_shared_passages_in_small_blocks(spark):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_hot_families_chains_and_shared_passages_in_small_blocks(spark, count_links):
     rng = random.Random(1)
     base, passage, ribbon, edge = (random_words(rng, n) for n in (100, 70, 400, 14))
     family = [[*base[:n], f"w{n}", *base[n + 1 :]] for n in range(100)]
@@ -59,8 +60,19 @@ def test_hot_families_chains_and_shared_passages_in_small_blocks(spark):
     docs = with_clashes(documents(spark, texts), "class_id", "keys", "fingerprint")
     small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "25"}
     with using_settings(spark, HARSH_SETTINGS | small_batches):
-        found = found_classes(jaccard_join(docs, block_rows=16))
-    assert found == brute_force(dict(enumerate(texts)))
+        found = found_classes(jaccard_join(docs, block_rows=8, count_links=count_links))
+    expected = brute_force(dict(enumerate(texts))).items()
+    assert found == {n: (links if count_links else None, least) for n, (links, least) in expected}
+
+
+def test_a_family_of_near_copies_is_joined_up_at_a_linear_cost(spark):
+    base = " ".join(random_words(random.Random(1), 60))
+    family = spark.range(2000).selectExpr("id AS doc_id", f"concat('{base} ', id) AS text")
+    with counting_rows(spark) as counts:
+        classes = jaccard_join(family, max_hashes=32, block_rows=4, count_links=False)
+        assert values_of(classes, "class_id") == [0] * 2000
+    # Sending each text to every block would take a million rows.
+    assert counts["shuffled"] < 200_000
 
 
 def test_the_query_equals_brute_force(spark, sample_dir):

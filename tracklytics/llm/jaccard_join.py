@@ -130,6 +130,7 @@ def jaccard_join(
     recall: float = 0.999,
     max_hashes: int = 160,
     block_rows: int = 2048,
+    count_links: bool = True,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -139,7 +140,8 @@ def jaccard_join(
     similarity of at least ``threshold``. A pair right at the threshold is found with the chance
     ``recall``, and closer ones more surely. ``n_links`` counts a document's direct partners,
     ``class_id`` is the least id that links reach, and that document is ``kept``. ``copy_of`` is
-    the least id with the very same set.
+    the least id with the very same set. Without ``count_links``, ``n_links`` is null and a large
+    family of near copies costs linear rather than quadratic time.
 
     A text of fewer words is one shingle. Null texts and those without words link with nothing.
     Rows with a null id are left out. Rows that repeat an id are one document; if their texts
@@ -153,7 +155,8 @@ def jaccard_join(
         whole_text(text_col).alias("payload"),
     ).where("id IS NOT NULL")
     sign = on_texts(lambda batch: banding.signatures(matcher.prepare(batch)), SIGNATURE, "payload")
-    return link_classes(with_fields(texts, sign), texts, matcher, block_rows).selectExpr(
+    classes = link_classes(with_fields(texts, sign), texts, matcher, block_rows, count_links)
+    return classes.selectExpr(
         "id AS doc_id",
         "component AS class_id",
         "n_links",
@@ -171,7 +174,7 @@ def drop_near_duplicates(
     Rows with the same id and text become one. Rows that the join leaves out stay.
     """
     key = unused_name(docs)
-    classes = jaccard_join(docs, id_col=id_col, text_col=text_col, **options)
+    classes = jaccard_join(docs, count_links=False, id_col=id_col, text_col=text_col, **options)
     dropped = classes.where("NOT kept").select(F.concat_ws(":", "doc_id", "text_hash").alias(key))
     keyed = docs.withColumn(key, F.concat_ws(":", F.col(id_col).cast("long"), F.xxhash64(text_col)))
     # Joined with a marker, because an anti-join would be moved below the map-side deduplication.

@@ -6,20 +6,24 @@ No step lists pairs, so a bucket may hold any share of the rows:
 2. Every bucket of several representatives gets a leader. Each member follows the least leader of
    its buckets, and a leader's followers are split into *blocks* of bounded size. A family of near
    copies thus falls into one block or a few, however many buckets it shares.
-3. Two blocks that meet in a bucket form a *tile*. A payload is sent once to each tile in which it
-   has a candidate, and a pair lies in one tile only, so no link is counted twice.
+3. Two blocks form a *tile*. A payload is sent to the tiles of its block with the blocks of every
+   leader that it meets in a bucket. A pair lies in one tile only, so no link is counted twice.
 4. A task compares a tile as a matrix, and returns per item only its number of links and one edge
    of a spanning forest. The forests are joined into components.
+
+Counting the links within a family takes all of its tiles. Finding only the components doesn't:
+items that are known to be connected need not be compared, so a family's cost stays linear.
 """
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import pairwise
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklytics.llm.batches import map_groups
@@ -43,7 +47,11 @@ class Matcher(Protocol):
 
 
 def link_classes(
-    signatures: DataFrame, payloads: DataFrame, matcher: Matcher, block_rows: int
+    signatures: DataFrame,
+    payloads: DataFrame,
+    matcher: Matcher,
+    block_rows: int,
+    count_links: bool = True,
 ) -> DataFrame:
     """One row per id: ``id, version, copy_of, n_links, component``.
 
@@ -51,6 +59,7 @@ def link_classes(
     non-null ``id`` and a ``version``, a hash of the content; of an id's versions the least counts.
     ``copy_of`` and ``component`` are the least ids with the same fingerprint and within reach of
     links. A block holds about ``block_rows`` items at most, and fewer if they are large.
+    ``n_links`` is null without ``count_links``.
     """
     versions = F.struct("version", "fingerprint", "keys", "size")
     items = signatures.groupBy("id").agg(F.min_by(versions, "version").alias("least"))
@@ -65,68 +74,104 @@ def link_classes(
         .select("fingerprint", "first.*", "weight")
     )
 
-    # Hashing the narrow side spares the payloads a sort.
-    routes = _routes(originals, block_rows).hint("shuffle_hash")
-    wanted = payloads.join(routes, ["id", "version"]).dropDuplicates(["id"])
-    tiles = wanted.withColumn("other", F.explode("others")).selectExpr(
-        "least(block, other) AS low",
-        "greatest(block, other) AS high",
-        "block",
-        "id",
-        "weight",
-        "payload",
-    )
-    found = materialize(
-        map_groups(
-            tiles,
-            ["low", "high"],
-            lambda batch, offsets: _verify(batch, offsets, matcher),
-            "id long, links long, root long",
-        )
-    )
+    followers = _followers(originals, payloads, block_rows)
+    if count_links:
+        found = _compare(_in_blocks(followers), matcher, _all_blocks())
+    else:
+        found = _connect(followers, matcher)
 
-    components = connected_components(found.selectExpr("id AS a", "root AS b"))
+    components = _components(found)
     classes = (
         originals.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
-        .join(components.toDF("id", "component"), "id", "left")
+        .join(components, "id", "left")
         .selectExpr("fingerprint", "id AS copy_of", "weight", "links", "component")
     )
     return lookup(items, classes, ["fingerprint"], "left").selectExpr(
         "id",
         "version",
         "coalesce(copy_of, id) AS copy_of",
-        "coalesce(weight - 1, 0) + coalesce(links, 0) AS n_links",
+        f"IF({count_links}, coalesce(weight - 1, 0) + coalesce(links, 0), NULL) AS n_links",
         "coalesce(component, copy_of, id) AS component",
     )
 
 
-def _routes(originals: DataFrame, block_rows: int) -> DataFrame:
-    """For each item that shares a bucket: its ``block``, and all blocks in its buckets."""
+def _followers(originals: DataFrame, payloads: DataFrame, block_rows: int) -> DataFrame:
+    """The items that share a bucket: their ``leader``, shared ``keys`` and ``share`` of a block."""
     postings = originals.select("id", F.explode("keys").alias("key"))
     leaders = (
         postings.groupBy("key")
         .agg(F.min(F.xxhash64("id")).alias("leader"), F.count("*").alias("members"))
         .where("members > 1")
     )
-    followers = materialize(
+    share = F.greatest(F.col("size") / _NUMBERS_PER_BLOCK, F.lit(1 / block_rows))
+    # A decimal, so that its sums come out alike in any order.
+    share = share.cast("decimal(18,9)").alias("share")
+    followers = (
         lookup(postings, leaders, ["key"])
         .groupBy("id")
         .agg(F.min("leader").alias("leader"), F.collect_list("key").alias("keys"))
-        .join(originals.select("id", "version", "weight", "size"), "id")
+        .join(originals.select("id", "version", "weight", share), "id")
     )
-    share = F.greatest(F.col("size") / _NUMBERS_PER_BLOCK, F.lit(1 / block_rows))
-    # Summed as decimals, so that a recomputation splits alike.
-    splits = followers.groupBy("leader").agg(F.ceil(F.sum(share.cast("decimal(18,9)"))).alias("n"))
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("id", "leader"), F.col("n").cast("long")))
-    visits = lookup(followers, splits, ["leader"]).select(
-        "id", "version", "weight", block.alias("block"), F.explode("keys").alias("key")
+    # Hashing the narrow side spares the payloads a sort.
+    fetched = payloads.join(followers.hint("shuffle_hash"), ["id", "version"])
+    return materialize(fetched.dropDuplicates(["id"]))
+
+
+def _in_blocks(followers: DataFrame) -> DataFrame:
+    """Add the number of ``blocks`` of each item's leader, and its own ``block`` among them."""
+    counts = followers.groupBy("leader").agg(F.ceil(F.sum("share")).cast("long").alias("blocks"))
+    block = F.pmod(F.xxhash64("id", "leader"), "blocks")
+    return lookup(followers, counts, ["leader"]).withColumn("block", block)
+
+
+def _all_blocks() -> Column:
+    return F.sequence(F.lit(0), F.col("other_blocks") - 1)
+
+
+def _compare(members: DataFrame, matcher: Matcher, visited: Column) -> DataFrame:
+    """``id, links, root`` per tile, when items meet the ``visited`` blocks of each other leader."""
+    postings = members.select("id", "leader", "blocks", F.explode("keys").alias("key"))
+    other = F.struct(F.col("leader").alias("other_leader"), F.col("blocks").alias("other_blocks"))
+    met = (
+        lookup(postings, postings.groupBy("key").agg(F.collect_set(other).alias("met")), ["key"])
+        .groupBy("id")
+        .agg(F.array_distinct(F.flatten(F.collect_set("met"))).alias("met"))
     )
-    meetings = visits.groupBy("key").agg(F.collect_set("block").alias("others"))
-    return (
-        lookup(visits, meetings, ["key"])
-        .groupBy("id", "version", "weight", "block")
-        .agg(F.array_distinct(F.flatten(F.collect_set("others"))).alias("others"))
+    own, far = F.xxhash64("leader", "block"), F.xxhash64("other_leader", "other_block")
+    tiles = (
+        members.join(met, "id")
+        .select("*", F.inline("met"))
+        .withColumn("other_block", F.explode(visited))
+        .select(F.least(own, far), F.greatest(own, far), own, "id", "weight", "payload")
+        .toDF("low", "high", "block", "id", "weight", "payload")
     )
+    verify = partial(_verify, matcher=matcher)
+    return materialize(map_groups(tiles, ["low", "high"], verify, "id long, links long, root long"))
+
+
+def _connect(followers: DataFrame, matcher: Matcher) -> DataFrame:
+    """As many links as it takes to give the components that all links would.
+
+    Items first meet the first block of each leader, which joins up a family of near copies. The
+    items of the other blocks then meet each other, except within a component that fills a block.
+    """
+    members, first_block = _in_blocks(followers), F.array(F.lit(0))
+    visited = F.when(F.col("block") == 0, _all_blocks()).otherwise(first_block)
+    found, rest = _compare(members, matcher, visited), members.where("block > 0")
+    if rest.isEmpty():
+        return found
+    rest = rest.drop("block", "blocks").join(_components(found), "id", "left")
+    sizes = rest.groupBy("component").agg((F.sum("share") >= 1).alias("settled"))
+    leader = F.when(F.col("settled"), F.xxhash64("component", "settled")).otherwise(F.col("leader"))
+    regrouped = materialize(lookup(rest, sizes, ["component"], "left").withColumn("leader", leader))
+    is_known = F.expr("settled AND leader = other_leader")
+    visited = F.when(is_known, F.array()).otherwise(_all_blocks())
+    return found.union(_compare(_in_blocks(regrouped), matcher, visited))
+
+
+def _components(found: DataFrame) -> DataFrame:
+    """``id, component`` for every linked item but the least of its component."""
+    return connected_components(found.selectExpr("id AS a", "root AS b")).toDF("id", "component")
 
 
 def _verify(batch: pa.RecordBatch, offsets: np.ndarray, matcher: Matcher) -> pa.RecordBatch:
@@ -135,11 +180,11 @@ def _verify(batch: pa.RecordBatch, offsets: np.ndarray, matcher: Matcher) -> pa.
     )
     links, roots = np.zeros(len(batch), np.int64), ids.copy()
     for start, end in pairwise(offsets.tolist()):
-        if end - start < 2:
-            continue
         tile = slice(start, end)
-        prepared = matcher.prepare(batch["payload"][tile])
         rows, columns = (np.flatnonzero(blocks[tile] == side[start]) for side in (lows, highs))
+        if end - start < 2 or not len(rows) or not len(columns):
+            continue
+        prepared = matcher.prepare(batch["payload"][tile])
         linked = matcher.linked([prepared[at] for at in rows], [prepared[at] for at in columns])
         adjacent = np.zeros((end - start,) * 2, bool)
         adjacent[np.ix_(rows, columns)] = linked
