@@ -1,9 +1,10 @@
 """Language identification by the lowest cross-entropy under Kneser-Ney character models.
 
-The score of a prediction is the calibrated chance that it is right. To calibrate, a second set of
-models is estimated without a tenth of the texts, and a bounded sample of that tenth is identified
-three times: as it is, without its own language's model, and written backwards. The last two show
-what a language that was never learned looks like.
+Two chances are calibrated: that a prediction is right, and that the text is in a learned language
+at all. They differ for a text that mixes languages. To calibrate, a second set of models is
+estimated without a tenth of the texts, and a bounded sample of that tenth is identified three
+times: as it is, without its own language's model, and written backwards. The last two show what a
+language that was never learned looks like.
 """
 
 from __future__ import annotations
@@ -25,34 +26,36 @@ UNDETERMINED = "und"
 _LETTER = r"\p{L}"
 # A lead of more bits per character than this over the next language adds no certainty.
 _CLEAR_LEAD = 4.0
-_CUE_COUNT = 4
+_UNCALIBRATED = Logistic(np.zeros(4), 0.0)
 _FEWEST_TO_CALIBRATE = 10
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """One model per language, its usual bits per character on new text, and the calibration."""
+    """One model per language, its usual bits per character on new text, and both calibrations."""
 
     languages: list[str]
     models: list[CharacterModel]
     order: int
     usual_bits: np.ndarray
-    calibration: Logistic
+    is_right: Logistic = _UNCALIBRATED
+    is_known: Logistic = _UNCALIBRATED
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        """``lang_pred, score, bits_per_char`` for each text."""
-        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        """``lang_pred, score, known_score, bits_per_char`` for each text."""
+        names, chances = np.full(len(texts), UNDETERMINED, object), np.zeros((2, len(texts)))
         bits, lengths = cross_entropies(self.models, texts.to_pylist(), self.order)
         has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
-        known = has_letter & bool(self.languages)
-        if known.any():
-            names[known] = np.array(self.languages, object)[bits[known].argmin(axis=1)]
-            cues = _cues(bits[known], lengths[known], self.usual_bits)
-            scores[known] = sigmoid(self.calibration.logits(cues))
+        judged = has_letter & bool(self.languages)
+        if judged.any():
+            names[judged] = np.array(self.languages, object)[bits[judged].argmin(axis=1)]
+            cues = _cues(bits[judged], lengths[judged], self.usual_bits)
+            chances[:, judged] = [sigmoid(of.logits(cues)) for of in (self.is_right, self.is_known)]
         return struct_of(
             lang_pred=pa.array(names, pa.string()),
-            score=scores,
-            bits_per_char=pa.array(bits.min(axis=1, initial=np.inf), mask=~known),
+            score=chances[0],
+            known_score=chances[1],
+            bits_per_char=pa.array(bits.min(axis=1, initial=np.inf), mask=~judged),
         )
 
 
@@ -81,7 +84,7 @@ def fit_language_identifier(
     The models share ``max_grams`` n-grams equally, which bounds what is collected and broadcast;
     more than ``max_languages`` languages are an error. The calibration is fitted on at most
     ``calibration_rows`` texts of ``calibration_bytes`` in all, and expects ``unknown_share`` of a
-    corpus to be in no learned language. With under ten such texts, every score is one half.
+    corpus to be in no learned language. With under ten such texts, both chances are one half.
     """
     rows = docs.select(F.col(lang_col).cast("string"), whole_text(text_col)).toDF("lang", "text")
     rows = rows.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
@@ -90,7 +93,7 @@ def fit_language_identifier(
         raise ValueError(f"{lang_col} has more than {max_languages} values.")
     count = len(languages)
     if not count:
-        return LanguageIdentifier([], [], order, np.zeros(0), Logistic(np.zeros(_CUE_COUNT), 0.0))
+        return LanguageIdentifier([], [], order, np.zeros(0))
 
     # Set aside by the text, so that its copies are set aside with it.
     rows = rows.select(
@@ -111,9 +114,9 @@ def fit_language_identifier(
 
 def _calibrate(
     models: list[CharacterModel], order: int, sample: pa.Table, unknown_share: float
-) -> tuple[np.ndarray, Logistic]:
+) -> tuple[np.ndarray, Logistic, Logistic]:
     if len(sample) < _FEWEST_TO_CALIBRATE:
-        return np.ones(len(models)), Logistic(np.zeros(_CUE_COUNT), 0.0)
+        return np.ones(len(models)), _UNCALIBRATED, _UNCALIBRATED
 
     def measure(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         parts = [texts[some].to_pylist() for some in text_slices(texts, 1 << 18)]
@@ -130,29 +133,36 @@ def _calibrate(
     if len(models) > 1:
         strange.append(np.where(is_own, np.inf, bits))
     cues = np.concatenate([_cues(seen, lengths, usual_bits) for seen in (bits, *strange)])
-    is_right, weights = np.zeros(len(cues)), np.full(len(cues), unknown_share / len(strange))
-    is_right[: len(truth)], weights[: len(truth)] = bits.argmin(axis=1) == truth, 1 - unknown_share
-    return usual_bits, Logistic.fit(cues, is_right, weights, penalty=0.01)
+    is_known = np.arange(len(cues)) < len(truth)
+    is_right = is_known & np.resize(bits.argmin(axis=1) == truth, len(cues))
+    weights = np.where(is_known, 1 - unknown_share, unknown_share / len(strange))
+    return usual_bits, *(Logistic.fit(cues, of, weights, 0.01) for of in (is_right, is_known))
 
 
 def identify_languages(
-    docs: DataFrame, identifier: LanguageIdentifier, min_score: float = 0.2, text_col: str = "text"
+    docs: DataFrame,
+    identifier: LanguageIdentifier,
+    min_known: float = 0.2,
+    min_score: float = 0.0,
+    text_col: str = "text",
 ) -> DataFrame:
-    """Add or replace ``lang_pred, score, bits_per_char`` and ``rejected``, from the whole text.
+    """Add or replace ``lang_pred, score, known_score, bits_per_char`` and ``rejected``.
+
+    ``score`` is the chance that the prediction is right, and ``known_score`` that the text is in a
+    learned language. A text is ``rejected`` if one is below ``min_score`` or ``min_known``.
 
-    A prediction is ``rejected`` if its score is below ``min_score``. It is ``und`` with the score
-    0 if the text is null or has no letter. If no language was learned, every text is ``und`` but
-    only those are rejected. Ties go to the language that sorts first. Every row is judged on its
-    own, without a shuffle.
+    A text that is null or has no letter is ``und`` with both chances 0. If no language was
+    learned, every text is ``und`` but only those are rejected. Ties go to the language that sorts
+    first. Every row is judged on its own and whole, without a shuffle.
     """
     shared = docs.sparkSession.sparkContext.broadcast(identifier)
     prediction = on_texts(
         lambda texts: shared.value.predict(texts),
-        "lang_pred string, score double, bits_per_char double",
+        "lang_pred string, score double, known_score double, bits_per_char double",
         text_col,
     )
-    no_letter = ~whole_text(text_col).rlike(_LETTER)
-    rejected = F.col("score") < min_score if identifier.languages else no_letter
+    doubtful = (F.col("known_score") < min_known) | (F.col("score") < min_score)
+    rejected = doubtful if identifier.languages else ~whole_text(text_col).rlike(_LETTER)
     return with_fields(docs, prediction).withColumn("rejected", rejected)
 
 
