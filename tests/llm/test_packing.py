@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, documents, with_clashes
 from tests.support import tuples, values_of
-from tracklytics.llm.bin_search import best_fit_decreasing, fewest_bins, improve, pack_bins
+from tracklytics.llm.bin_search import best_fit_decreasing, improve, pack_bins
 from tracklytics.llm.packing import (
     assemble_sequences,
     pack_pieces,
@@ -59,7 +59,7 @@ def test_the_query_packs_every_piece_almost_without_waste(spark, sample_dir):
     found = values_of(placed, "doc_id", "piece", "start", "length", "ids_crc32")
     assert found == [(*piece[:4], zlib.crc32(piece[4])) for piece in pieces]
     tokens = sum(piece[3] for piece in pieces)
-    assert count_gapless_sequences(placed, 2048) <= math.ceil(tokens / 2048) + 1
+    assert count_gapless_sequences(placed, 2048) <= math.ceil(tokens / 2048)
 
 
 def test_many_groups_of_repeated_rows_cost_few_more_sequences(spark):
@@ -102,7 +102,7 @@ def test_the_search_regains_most_of_what_best_fit_loses_on_triplets():
     second = random.integers(250, (1000 - first) // 2)
     sizes = np.concatenate([first, second, 1000 - first - second])
     assert len(set(best_fit_decreasing(sizes, 1000))) > 560
-    assert len(set(pack_bins(sizes, 1000, rounds=300))) < 525
+    assert len(set(pack_bins(sizes, 1000, rounds=300))) < 515
 
 
 @given(st.lists(st.integers(1, 20), min_size=1, max_size=40))
@@ -112,4 +112,4 @@ def test_the_search_never_overfills_or_worsens(lengths):
     fills = np.bincount(improve(sizes, np.arange(len(sizes)), 20, rounds=30), sizes)
     assert fills.max() <= 20
     assert fills @ fills >= sizes @ sizes
-    assert np.count_nonzero(fills) >= fewest_bins(sizes, 20) >= math.ceil(sizes.sum() / 20)
+    assert fills.sum() == sizes.sum()

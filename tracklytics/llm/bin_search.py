@@ -1,8 +1,9 @@
 """Packing one bounded group of items into few bins: best fit, improved by local search.
 
 The search exchanges items between pairs of underfull bins: a move, one for one, or two for one.
-It takes an exchange only if that raises the sum of squared fills, which makes full bins fuller
-and light bins lighter until they are empty.
+It takes those that raise the sum of squared fills, which makes full bins fuller and light bins
+lighter until they are empty. To leave a local optimum, it also lets a bin hand its whole gap to a
+full one, which keeps that sum.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ import numpy as np
 
 # In one round a bin offers this many of its items, drawn anew each time.
 _OFFERED = 4
+# As many full bins as underfull ones take part in a round, and this many more.
+_SPARE_PARTNERS = 64
 _SUBSETS = [chosen for size in (0, 1, 2) for chosen in combinations(range(_OFFERED), size)]
 _IN_SUBSET = np.array([[slot in chosen for slot in range(_OFFERED)] for chosen in _SUBSETS])
 _GIVEN, _TAKEN = np.array(
@@ -57,29 +60,35 @@ def best_fit_decreasing(sizes: np.ndarray, capacity: int) -> np.ndarray:
 
 
 def improve(sizes: np.ndarray, bins: np.ndarray, capacity: int, rounds: int) -> np.ndarray:
-    """Search from the packing ``bins`` for ``rounds`` rounds, or until no bin can be spared.
+    """Search from the packing ``bins`` for ``rounds`` rounds, or until one bin has all the room.
 
-    A round pairs up all underfull bins at random, with a fixed seed, and makes the best exchange
-    of every pair.
+    A round pairs up all underfull bins and makes the best exchange of every pair. To find likely
+    partners, each bin names an amount that it could give, or one that would fill it in return for
+    that, and neighbours in the order of these amounts are paired. The draws have a fixed seed.
     """
     bins = bins.copy()
     random = np.random.default_rng(0)
-    fewest = fewest_bins(sizes, capacity)
     for _ in range(rounds):
         fills = np.bincount(bins, sizes).astype(np.int64)
         underfull = np.flatnonzero((fills > 0) & (fills < capacity))
-        if np.count_nonzero(fills) <= fewest or len(underfull) < 2:
+        if len(underfull) < 2:
             break
-        paired = random.permutation(underfull)[: len(underfull) // 2 * 2]
-        offers = _offered_items(bins, paired, len(fills), random)
+        full = random.permutation(np.flatnonzero(fills == capacity))
+        chosen = np.append(underfull, full[: len(underfull) + _SPARE_PARTNERS])
+        offers = _offered_items(bins, chosen, len(fills), random)
         # A subset that names an empty slot is as good as the smaller subset without it.
         amounts = np.where(offers >= 0, sizes[offers], 0) @ _IN_SUBSET.T
+        count = len(chosen)
+        named = amounts[np.arange(count), random.integers(len(_SUBSETS), size=count)]
+        named += (capacity - fills[chosen]) * random.integers(2, size=count)
+        order = np.argsort(named + random.random(count))[count % 2 :]
+        paired, offers, amounts = chosen[order], offers[order], amounts[order]
         left, right = paired[0::2], paired[1::2]
         inflow = amounts[1::2, _TAKEN] - amounts[0::2, _GIVEN]
         left_fill, right_fill = fills[left, None], fills[right, None]
         fits = (left_fill + inflow <= capacity) & (right_fill - inflow <= capacity)
-        half_gain = np.where(fits, inflow * (left_fill - right_fill + inflow), 0)
-        best, gains = half_gain.argmax(axis=1), half_gain.max(axis=1) > 0
+        half_gain = np.where(fits & (inflow != 0), inflow * (left_fill - right_fill + inflow), -1)
+        best, gains = half_gain.argmax(axis=1), half_gain.max(axis=1) >= 0
         for items, subsets, target in ((offers[0::2], _GIVEN, right), (offers[1::2], _TAKEN, left)):
             pair, slot = np.nonzero(_IN_SUBSET[subsets[best]] & (items >= 0) & gains[:, None])
             bins[items[pair, slot]] = target[pair]
@@ -100,16 +109,3 @@ def _offered_items(
     shown = slots < _OFFERED
     offers[rows[shown], slots[shown]] = items[shown]
     return offers
-
-
-def fewest_bins(sizes: np.ndarray, capacity: int) -> int:
-    """A number of bins that no packing can go below (Martello and Toth's bound, 1990).
-
-    Items over half the capacity need a bin each. For any size, the smaller items of at least that
-    size can use only those gaps beside them that are as large.
-    """
-    counts = np.bincount(sizes, minlength=capacity + 1)
-    small = np.arange(capacity // 2 + 1)
-    gap_counts = np.where(2 * small < capacity, counts[capacity - small], 0)
-    overflow = np.cumsum(((counts[small] - gap_counts) * small)[::-1]).max()
-    return int(counts[len(small) :].sum() + max(0, -(-overflow // capacity)))
