@@ -7,6 +7,8 @@ empty table passes through every stage as an empty table.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from tracklytics.llm.packing import packing_plan
 from tracklytics.llm.pii import replace_personal_data, surrogate_key
 from tracklytics.llm.tables import read_documents, read_labels
 from tracklytics.llm.toxicity import fit_toxicity_model, score_toxicity
-from tracklytics.session import materialize
+from tracklytics.session import build_session, materialize
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -75,3 +77,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """The command line, for spark-submit."""
+    parser = ArgumentParser(description="Filter, deduplicate, pseudonymise and pack a corpus.")
+    parser.add_argument("input", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packing plan")
+    args = parser.parse_args()
+    run(build_session(), args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -77,3 +77,12 @@ def test_the_query_equals_its_definition(spark, sample_dir):
         connection.read_parquet(f"{sample_dir}/embeddings.parquet").create_view("embeddings")
         rows = connection.execute(sql_definition(top_inner_products)).fetchall()
     assert_same_rows(top_inner_products(spark, sample_dir), [dict(zip(COLUMNS, r)) for r in rows])
+
+
+def test_the_query_rounds_down_and_survives_odd_components(spark, tmp_path):
+    odd = [None, [None, 1.0], [float("nan"), 1.0], [float("-inf"), 1.0], [1e30, 1.0]]
+    rows = [(20, [1.0, -0.01]), (1, [0.51, 1.0]), (2, [0.0, 0.0]), *enumerate(odd, 40)]
+    table = tuples(spark, rows, "vec_id long, embedding array<float>")
+    table.write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = values_of(top_inner_products(spark, str(tmp_path)), *COLUMNS)
+    assert found == [(20, 1, 1, 64 * 32 - 64), (20, 2, 2, 0)]
