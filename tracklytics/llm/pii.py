@@ -10,7 +10,6 @@ The intermediate tables hold real entities, so protect the shared folder like th
 
 from __future__ import annotations
 
-import hmac
 import logging
 
 import pyarrow as pa
