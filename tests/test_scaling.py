@@ -16,7 +16,7 @@ from tracklytics.operators.overlap import most_similar
 from tracklytics.operators.ranges import MAX_RANGES, covering_ranges
 from tracklytics.plans.loads import pending_events
 from tracklytics.plans.metrics import hourly_metrics_zero_filled
-from tracklytics.reports.attribution import linear_attribution
+from tracklytics.reports.attribution import last_click_attribution, linear_attribution
 from tracklytics.schema import FACT_KEY
 from tracklytics.session import materialize, shared_folder, using_settings
 from tracklytics.sources.dataset import read_staged
@@ -82,8 +82,9 @@ def test_crawlers_do_not_make_the_pairs_of_jobs_shuffle(spark):
     assert found == [(a, rank, b) for a, rank, b in ranked if shared[a, b] >= 2]
 
 
-def test_attribution_does_not_go_back_to_the_store(spark, sample_dir):
-    assert "tracking_store" not in "".join(linear_attribution(spark, sample_dir).inputFiles())
+@pytest.mark.parametrize("query", [linear_attribution, last_click_attribution])
+def test_attribution_does_not_go_back_to_the_store(spark, sample_dir, query):
+    assert "tracking_store" not in "".join(query(spark, sample_dir).inputFiles())
 
 
 @pytest.mark.parametrize("count", [0, 1, 3, 500])

@@ -21,9 +21,12 @@ LOOK_BACK_HOURS = 168
 def credit_last_click(events: DataFrame, hours: int = LOOK_BACK_HOURS) -> DataFrame:
     """Each application with the visitor's latest click on that job in the ``hours`` before."""
     keys = ["uid", "job_id"]
-    applications = events.where(is_kind("conversion")).select(*EVENT_KEY, "uid")
-    clicks = events.where(is_kind("click"))
-    click = F.struct("ts", "event_date", *map(id_or_unknown, ["publisher_id", "campaign_id"]))
+    places = ["publisher_id", "campaign_id"]
+    applications = materialize(events.where(is_kind("conversion")).select(*EVENT_KEY, "uid"))
+    clicks = events.where(is_kind("click")).select(*EVENT_KEY, "uid", *map(id_or_unknown, places))
+    # Few clicks are followed by an application, so what is read again and again is small.
+    clicks = materialize(lookup(clicks, applications.select(*keys).distinct(), keys, "left_semi"))
+    click = F.struct("ts", "event_date", *places)
     return with_look_back(applications, clicks, keys, hours * HOUR, latest=click).selectExpr(
         *applications.columns,
         "candidates AS candidate_clicks",
