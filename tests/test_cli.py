@@ -117,6 +117,7 @@ def test_published_events_feed_a_live_table(spark, tmp_path, run, at, awkward_di
     topic = tmp_path / "replayed"
     run("publish", store=f"{awkward_dir}/tracking_store.parquet", topic=topic, days="2025-03-04")
     run("live", "hourly-metrics", topic=topic, **at("output", "checkpoint"), start_at="earliest")
+    run("live", "hourly-metrics", "--compact", topic=topic, **at("output", "checkpoint"))
     live = LiveHourlyMetrics(spark, f"{tmp_path}/output").read()
     assert {str(day) for day in values_of(live, "dates")} == {"2025-03-04"}
 

@@ -85,12 +85,12 @@ def test_replaced_folders_stay_for_readers_that_started_earlier(spark, counters,
     assert {file.as_uri() for file in unused}.isdisjoint(counters.read().inputFiles())
 
 
-def test_compaction_can_leave_partitions_with_few_writes(counters, ones):
-    for days in ([MONDAY, TUESDAY], [MONDAY, TUESDAY], [MONDAY]):
+def test_new_writes_are_joined_without_rewriting_the_history(counters, ones):
+    for days in [[MONDAY, TUESDAY]] * 2 + [[MONDAY]] * 3:
         counters.append(ones(*days))
-    counters.compact(from_writes=3)
-    assert [len(counters.manifest().parts_on([day])) for day in (MONDAY, TUESDAY)] == [1, 2]
-    assert totals(counters) == {MONDAY: 3, TUESDAY: 2}
+        counters.compact(new_writes=3)
+    assert [len(counters.manifest().parts_on([day])) for day in (MONDAY, TUESDAY)] == [3, 2]
+    assert totals(counters) == {MONDAY: 5, TUESDAY: 2}
 
 
 def test_a_compaction_fails_rather_than_lose_rows_appended_meanwhile(spark, counters, ones):

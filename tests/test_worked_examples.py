@@ -39,8 +39,8 @@ def march(moment: str):
     return utc(f"2025-03-{moment}")
 
 
-def click(moment: str, job: str = "J1", uid: str | None = "V", at: str | None = "P", **more) -> dict:
-    return event(march(moment), job, uid=uid, publisher_id=at, **more)
+def click(when: str, job: str = "J1", uid: str | None = "V", at: str | None = "P", **more) -> dict:
+    return event(march(when), job, uid=uid, publisher_id=at, **more)
 
 
 def apply(*where: str | None, **more) -> dict:

@@ -79,6 +79,7 @@ _OPTIONS = {
     "last-day": {"type": date.fromisoformat},
     "days": {"type": date.fromisoformat, "nargs": "+", "help": "only these dates"},
     "keep-days": {"type": int, "help": "for how long an event keeps its visitor's details"},
+    "compact": {**_FLAG, "help": "first rewrite the job's tables as large files"},
     "force": {**_FLAG, "help": "load an export even if it has no listing"},
     "zero-fill": {**_FLAG, "help": "store 0 rather than null for absent measures"},
     "strict-companies": {**_FLAG, "help": "match companies by campaign and group too"},
@@ -141,7 +142,11 @@ def _live(spark: SparkSession, args: Namespace) -> None:
         if not args.dimension:
             raise SystemExit("company-spend needs --dimension.")
         inputs.append(locations.dimension_at(spark, args.dimension))
-    _consume(spark, args, LIVE_TABLES[args.name](spark, args.output, *inputs))
+    job = LIVE_TABLES[args.name](spark, args.output, *inputs)
+    if args.compact:
+        for table in (job.table, *job.memory):
+            table.compact()
+    _consume(spark, args, job)
 
 
 def _load(spark: SparkSession, args: Namespace) -> dict:
@@ -290,7 +295,8 @@ def build_parser() -> ArgumentParser:
     add("unused-paths", _unused_paths, ["input"])
     add("replay-rejects", _replay_rejects, ["quarantine", "store"])
     add("publish", _publish, ["store", "topic"], ["days"])
-    live = add("live", _live, ["topic", "output", "checkpoint"], ["start-at", "every", "dimension"])
+    live_options = ["start-at", "every", "dimension", "compact"]
+    live = add("live", _live, ["topic", "output", "checkpoint"], live_options)
     live.add_argument("name", choices=LIVE_TABLES)
     query = add("query", _query, ["input"], ["output"])
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")

@@ -28,7 +28,7 @@ VISITOR_DETAILS = tuple(
 
 @dataclass(frozen=True)
 class RetentionReport:
-    """How many rows a run erased, and the store's superseded files, which may still hold details."""
+    """How many rows a run erased, and the superseded files, which may still hold details."""
 
     rows_expired: int
     paths_to_delete: list[str]

@@ -189,7 +189,7 @@ class EventStore(EventSource):
     def rewrite(
         self, days: Collection[date] | None, change: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Replace the rows of ``days``, or all, by ``change`` of them if their key proves unique."""
+        """Replace the rows of ``days``, or all, by ``change`` of them if its key is unique."""
         base = self.table.manifest()
         old = base.parts_on(days)
         staged = self.table.stage(change(self.table.read(old)))

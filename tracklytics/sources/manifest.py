@@ -52,6 +52,17 @@ class Manifest:
         return list(self.parts) if days is None else self.parts_in(map(date.isoformat, days))
 
 
+def _file(version: int) -> str:
+    return f"_manifests/{version:012d}.json"
+
+
+def is_current(table: Files, version: int) -> bool:
+    """Whether ``version`` is the latest. A stream adds a file per batch, so none are listed."""
+    if version == 0:
+        return table.last_name("_manifests/*.json") is None
+    return table.exists(_file(version)) and not table.exists(_file(version + 1))
+
+
 def read_manifest(table: Files) -> Manifest:
     """The manifest with the greatest version; an empty one if there is no table yet."""
     name = table.last_name("_manifests/*.json")
@@ -64,10 +75,9 @@ def read_manifest(table: Files) -> Manifest:
 
 def publish_manifest(table: Files, manifest: Manifest) -> None:
     """Make ``manifest`` current. Raises ``FileExistsError`` if the table has got that far."""
-    name = f"{manifest.version:012d}.json"
-    if (table.last_name("_manifests/*.json") or "") >= name:
-        raise FileExistsError(f"{table.root}/_manifests/{name}")
-    table.create_text(f"_manifests/{name}", json.dumps(asdict(manifest)))
+    if not is_current(table, manifest.version - 1):
+        raise FileExistsError(f"{table.root}/{_file(manifest.version)}")
+    table.create_text(_file(manifest.version), json.dumps(asdict(manifest)))
 
 
 def unused_paths(table: Files) -> list[str]:

@@ -14,7 +14,7 @@ from __future__ import annotations
 import uuid
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +23,11 @@ from pyspark.sql.types import StructType
 from tracklytics.schema import TEXT, struct_of
 from tracklytics.session import using_settings, write_parquet
 from tracklytics.sources.files import Files
-from tracklytics.sources.manifest import Manifest, Part, publish_manifest, read_manifest
+from tracklytics.sources.manifest import Manifest, Part, is_current, publish_manifest, read_manifest
 
 Progress = Mapping[str, int]
 
+_COMPACTED = {"compacted": 1}
 _WRITE_SETTINGS = {
     # Opening a file costs more than filling a small one, so small dates are spread over tasks too.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
@@ -71,7 +72,7 @@ class Table:
         merge: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self.spark, self.path, self.schema, self.key = spark, path.rstrip("/"), schema, tuple(key)
-        self._files = Files(spark, path)
+        self._files, self._known = Files(spark, path), Manifest()
         self._partition_by = [partition_by] if partition_by else []
         self._file_order = [*self._partition_by, *sort_by]
         self._merge = merge
@@ -84,7 +85,9 @@ class Table:
 
     def manifest(self) -> Manifest:
         """The table's current manifest."""
-        current = read_manifest(self._files)
+        if not is_current(self._files, self._known.version):
+            self._known = read_manifest(self._files)
+        current = self._known
         if current.version == 0:
             if self._files.is_file() or self._files.last_name("{*.parquet,*=*}"):
                 raise ValueError(f"{self.path} holds plain files. Import them into a new folder.")
@@ -153,6 +156,7 @@ class Table:
             publish_manifest(self._files, following)
         except FileExistsError as taken:
             raise ConcurrentChange(f"{self.path} was changed by another writer.") from taken
+        self._known = following
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> int:
         """Add ``rows``, unless their ``progress`` was reached. Returns how many it wrote."""
@@ -170,11 +174,16 @@ class Table:
         self.commit(base, staged.parts, base.parts)
         return staged.row_count
 
-    def compact(self, from_writes: int = 2) -> None:
-        """Rewrite as one every partition that at least ``from_writes`` writes share."""
+    def compact(self, new_writes: int | None = None) -> None:
+        """Rewrite as one every partition that several writes share.
+
+        With ``new_writes``, only join the writes since the last compaction where there are so many.
+        """
         base = self.manifest()
-        if shared := _sharing_a_partition(base.parts, from_writes):
-            self.commit(base, self.stage(self.read(shared)).parts, shared)
+        parts = [part for part in base.parts if not (new_writes and part.summary == _COMPACTED)]
+        if shared := _sharing_a_partition(parts, new_writes or 2):
+            joined = self.stage(self.read(shared)).parts
+            self.commit(base, [replace(part, summary=_COMPACTED) for part in joined], shared)
 
     def _folder(self, part: Part) -> str:
         inner = "".join(f"/{column}={part.partition}" for column in self._partition_by)

@@ -27,7 +27,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# A live table compacts a partition once this many batches have written to it.
+# A live table joins the small files of a partition once this many batches have written to it.
 WRITES_PER_COMPACTION = 64
 
 
