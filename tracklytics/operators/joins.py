@@ -14,8 +14,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     Nothing is hinted. Spark broadcasts ``table`` if its size is under the session's broadcast
     threshold. Beyond that it shuffles both sides, and adaptive execution splits a hot key's
     partition over many tasks. It can only do so if both sides were shuffled for this very join,
-    which isn't so when ``table`` was just aggregated by ``keys``. Joining on a hash of the keys
-    as well changes no result and guarantees those shuffles.
+    which isn't so when ``table`` was just aggregated by ``keys``. Joining on one bit of a hash of
+    the keys as well changes no result and guarantees those shuffles.
     """
     row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
     if unlike := [key for key in keys if row_types[key] != table_types[key]]:
@@ -23,7 +23,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     name = "_key_hash"
     while name in row_types or name in table_types:
         name += "_"
-    key_hash = F.xxhash64(*keys).alias(name)
+    key_hash = (F.xxhash64(*keys) > 0).alias(name)
     joined = rows.select("*", key_hash).join(table.select("*", key_hash), [*keys, name], how)
     return joined.drop(name)
 
