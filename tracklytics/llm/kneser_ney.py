@@ -7,6 +7,7 @@ the model, and the probability of the others goes to their contexts' back-off we
 
 from __future__ import annotations
 
+import pickle
 import unicodedata
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -37,10 +38,10 @@ class HashArray:
     values: np.ndarray
 
     @classmethod
-    def of_sums(cls, keys: np.ndarray, values: np.ndarray) -> HashArray:
+    def of_sums(cls, keys: np.ndarray, values: np.ndarray, precision: type) -> HashArray:
         """The sum of ``values`` under each distinct key."""
         distinct, places = np.unique(keys, return_inverse=True)
-        return cls(distinct, np.bincount(places, values, len(distinct)))
+        return cls(distinct, np.bincount(places, values, len(distinct)).astype(precision))
 
     def get(self, keys: np.ndarray) -> np.ndarray:
         """The value under each key, or 0."""
@@ -137,6 +138,7 @@ def estimate_models(
     counts: DataFrame, order: int, model_count: int, max_grams: int
 ) -> list[CharacterModel]:
     """The models 0, 1, ... from rows ``model, gram, count``, each of at most ``max_grams``."""
+    ship_library(counts.sparkSession)
     suffixes = "k -> struct(right(gram, k) AS gram, right(gram, k + 1) AS longer)"
     table = materialize(
         counts.selectExpr("model", "count", f"inline(transform(sequence(1, {order}), {suffixes}))")
@@ -164,10 +166,19 @@ def estimate_models(
     )
     summaries = [summary[summary["model"] == model] for model in range(model_count)]
     too_rare = F.lit([_highest_dropped_level(own, max_grams) for own in summaries])
-    kept = table.where(F.col("level") > F.get(too_rare, "model")).drop("level").toArrow()
+
+    def build(grams):
+        model = grams["model"][0].as_py()
+        packed = pickle.dumps(_model_of(grams, summaries[model]))
+        return pa.table({"model": [model], "packed": [packed]})
+
+    # A model is far smaller than the rows that it is made of, so a task builds it.
+    kept = table.where(F.col("level") > F.get(too_rare, "model"))
+    built = dict(kept.groupBy("model").applyInArrow(build, "model long, packed binary").collect())
+    nothing = HashArray(np.zeros(0, np.uint64), np.zeros(0))
     return [
-        _model_of(kept.filter(pc.field("model") == model), own)
-        for model, own in enumerate(summaries)
+        pickle.loads(built.pop(model)) if model in built else CharacterModel(nothing, nothing)
+        for model in range(model_count)
     ]
 
 
@@ -177,17 +188,18 @@ def _highest_dropped_level(summary: pd.DataFrame, max_grams: int) -> int:
 
 
 def _model_of(grams: pa.Table, summary: pd.DataFrame) -> CharacterModel:
-    hashes, context_hashes, shares = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [[]]
+    hashes, context_hashes, shares = [], [], []
     for size, seen in summary.groupby("size"):
         once, twice = seen["once"].sum(), seen["twice"].sum()
         discount = np.clip((once + 1) / (once + 2 * twice + 2), 0.1, 0.9)
-        own = grams.filter(pc.field("size") == size)
+        own = grams.filter(pc.equal(grams["size"], size)).sort_by("gram")
         symbols = code_points("".join(own["gram"].to_pylist())).reshape(-1, size)
         hashes.append(chain_hashes(symbols.T, len(own)))
         context_hashes.append(chain_hashes(symbols.T[:-1], len(own)))
         shares.append((own["count"].to_numpy() - discount) / own["total"].to_numpy())
     shares = np.concatenate(shares)
     return CharacterModel(
-        HashArray.of_sums(np.concatenate(hashes), shares),
-        HashArray.of_sums(np.concatenate(context_hashes), shares),
+        HashArray.of_sums(np.concatenate(hashes), shares, np.float32),
+        # What these leave over can be tiny, so they keep all their digits.
+        HashArray.of_sums(np.concatenate(context_hashes), shares, np.float64),
     )
