@@ -19,12 +19,19 @@ from pyspark.sql import functions as F
 # NumPy code keeps some tens of bytes per character, so this bounds a worker's memory.
 TEXT_BYTES_AT_ONCE = 1 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _shipped: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 _shipping = threading.Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library even where it is not installed. Once per context."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the executors import this library even where it is not installed, and bound batches.
+
+    Unless the session has its own limit, Arrow batches get one that is lower than Spark's, since
+    both the JVM and Python hold several copies of a batch outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * TEXT_BYTES_AT_ONCE)
     context, package = spark.sparkContext, Path(__file__).parents[1]
     with _shipping:
         if context in _shipped or not package.is_dir():
@@ -87,7 +94,7 @@ def on_texts(
     compute: Callable[..., pa.Array], result_type: str, text_col: str, *more: Column
 ) -> Column:
     """The column ``compute(texts, *more)``, evaluated on Arrow arrays of about a megabyte."""
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def evaluate(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -123,7 +130,7 @@ def map_groups(
     Unlike ``applyInArrow`` this passes many groups per call, so that millions of tiny groups stay
     cheap. The caller must have bounded the size of a group.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def evaluate(batches):
         for batch in _whole_groups(batches, keys):

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tracklytics.llm.batches import list_parts, ship_library
+from tracklytics.llm.batches import list_parts, prepare_workers
 from tracklytics.llm.hashing import chain_hashes, word_hashes
 from tracklytics.llm.links import SIGNATURE, link_classes
 from tracklytics.llm.tables import is_finite_vector, read_embeddings
@@ -144,7 +144,7 @@ def link_embeddings(
     or has a null group. Rows with a null id are left out. Rows that repeat an id are one vector;
     if they differ, the one with the least hash counts. Other columns are ignored.
     """
-    ship_library(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     group = F.col(group_col) if group_col else F.lit(0)
     vector = F.col(vector_col).cast("array<double>")
     space = F.concat_ws(":", F.size(vector), group.cast("string"))

@@ -20,7 +20,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklytics.llm.batches import offsets_of, ragged_range, run_sums, ship_library, text_slices
+from tracklytics.llm.batches import offsets_of, prepare_workers, ragged_range, run_sums, text_slices
 from tracklytics.llm.hashing import chain_hashes, code_points, map_characters
 from tracklytics.session import materialize
 
@@ -114,7 +114,7 @@ def cross_entropies(
 
 def count_grams(texts: DataFrame, order: int) -> DataFrame:
     """``part, gram, count``: how often each n-gram occurs in the ``text`` of each integer part."""
-    ship_library(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,7 +138,7 @@ def estimate_models(
     counts: DataFrame, order: int, model_count: int, max_grams: int
 ) -> list[CharacterModel]:
     """The models 0, 1, ... from rows ``model, gram, count``, each of at most ``max_grams``."""
-    ship_library(counts.sparkSession)
+    prepare_workers(counts.sparkSession)
     suffixes = "k -> struct(right(gram, k) AS gram, right(gram, k + 1) AS longer)"
     table = materialize(
         counts.selectExpr("model", "count", f"inline(transform(sequence(1, {order}), {suffixes}))")

@@ -23,8 +23,8 @@ from tracklytics.llm.batches import (
     list_parts,
     offsets_of,
     on_texts,
+    prepare_workers,
     ragged_range,
-    ship_library,
     struct_of,
     unused_name,
     with_fields,
@@ -131,7 +131,7 @@ def pack_pieces(
             "item long, length long, sequence_id long, offset long, loose boolean",
         )
 
-    ship_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     items = pieces.select(F.col(row).alias("item"), length.alias("length"))
     first, left = materialize_measuring(packed(items, counts["total"], 1), n=F.count_if("loose"))
     second = packed(first.where("loose").select("item", "length"), left["n"], 2)

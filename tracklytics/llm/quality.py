@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracklytics.llm.batches import on_texts, ship_library, struct_of, with_fields
+from tracklytics.llm.batches import on_texts, prepare_workers, struct_of, with_fields
 from tracklytics.llm.learning import Logistic, sample_labels, sigmoid
 from tracklytics.llm.quality_views import CONTENT_SIZE, METADATA_SIZE, content_view, metadata_view
 from tracklytics.llm.tables import in_fold, read_documents, read_labels
@@ -176,7 +176,7 @@ def _adjust(logits: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> Logi
 
 
 def _scores(model: QualityModel) -> Column:
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
     schema = "score double, content_score double, metadata_score double"
     return F.arrow_udf(lambda content, metadata: model.predict(content, metadata), schema)(*VIEWS)
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tracklytics.llm.batches import offsets_of, on_texts, ship_library, struct_of, with_fields
+from tracklytics.llm.batches import offsets_of, on_texts, prepare_workers, struct_of, with_fields
 from tracklytics.llm.tables import read_documents, tokenizer_file
 from tracklytics.llm.word_cache import (
     TOKEN,
@@ -238,7 +238,7 @@ def decode_pieces(
     rows: DataFrame, model_path: str, ids_col: str = "ids", text_col: str = "text"
 ) -> DataFrame:
     """Add or replace ``text_col``: the text of the ids in ``ids_col``. Null ids give no text."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     codec = _shared_codec(rows, model_path)
     decode = F.arrow_udf(lambda ids: codec.value.decode(ids.fill_null(b"")), "string")
     return rows.withColumn(text_col, decode(ids_col))

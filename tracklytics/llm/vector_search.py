@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tracklytics.llm.batches import list_parts, ship_library
+from tracklytics.llm.batches import list_parts, prepare_workers
 from tracklytics.llm.tables import is_finite_vector, read_embeddings
 
 METRICS = ("inner_product", "euclidean")
@@ -125,7 +125,7 @@ def _in_blocks(
     rows: DataFrame, components: int, names: list[str], arrays: Callable[..., tuple]
 ) -> tuple[DataFrame, int]:
     """Rows ``dims, block`` and the bytes of ``arrays(ids, matrix)``, with the number of blocks."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     rows = rows.withColumn("dims", F.size("vector"))
     count = max(1, math.ceil((rows.agg(F.sum("dims")).first()[0] or 0) / components))
 
