@@ -20,6 +20,7 @@ _CHECKSUM = "payload_checksum"
 # exponent would not survive that, so it passes the parser as a string between two non-characters.
 _MARK = "﷐"
 _WIDE = r"-?+(?:[\d.]{17}|[\d.]++[eE][+-]?\d{3})"
+_NESTED_OR_WIDE_VALUE = rf':(?<=["\s]:)\s*(?:[\[{{]|{_WIDE})'
 _WIDE_NUMBER = rf"(?={_WIDE})-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,\]}}])"
 _OTHER_TOKEN = rf'[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!{_WIDE_NUMBER})[-+.\deE]++'
 _UP_TO_WIDE_NUMBER = rf"\G((?:{_OTHER_TOKEN})*+)({_WIDE_NUMBER})"
@@ -70,8 +71,8 @@ def decode_records(records: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> D
     """
     text_fields = list(dict.fromkeys([*fields, "job_id"]))
     message_type = ", ".join(f"`{name}`: string" for name in [*text_fields, "ts", _CHECKSUM])
-    text = payload_text()
-    flagged = with_computed_once(records, "_has_wide", text.rlike(rf"[:,\[]\s*+{_WIDE}"))
+    text, suspect = payload_text(), F.col("payload").cast("string").rlike(_NESTED_OR_WIDE_VALUE)
+    flagged = with_computed_once(records, "_has_wide", suspect)
     text = F.when(F.col("_has_wide"), _with_wide_numbers_quoted(text)).otherwise(text)
     messages = with_json_object(flagged, "_message", text, f"struct<{message_type}>")
 
