@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import chain, islice
+from itertools import chain, compress, islice
 
 import numpy as np
 import pyarrow as pa
@@ -54,8 +54,10 @@ class WordCache:
         if len(self._known) > self._capacity:
             # Frequent words turn up early, so the newest entries are the least likely to recur.
             self._known = dict(islice(self._known.items(), self._capacity * 2 // 3))
-        if new := [word for word in distinct if word not in self._known]:
-            packed = pack_ids(self._encode(new)).to_numpy(zero_copy_only=False)
-            self._known.update(zip(new, packed, strict=True))
-        ids = pa.array(list(map(self._known.__getitem__, distinct)), pa.binary())
+        ids = pa.array(list(map(self._known.get, distinct)), pa.binary())
+        if ids.null_count:
+            new = list(compress(distinct, ids.is_null().to_numpy(zero_copy_only=False).tolist()))
+            packed = pack_ids(self._encode(new))
+            self._known.update(zip(new, packed.to_numpy(zero_copy_only=False), strict=True))
+            ids = pc.replace_with_mask(ids, ids.is_null(), packed)
         return join_runs(ids.take(coded.indices), offsets)
