@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 
 import numpy as np
 import pytest
 
 from tests.llm.support import by_id, classes_by_brute_force, with_clashes
-from tests.support import tuples, values_of
-from tracklytics.llm.embedding_dedup import HashTables, link_embeddings, near_duplicate_embeddings
+from tests.support import counting_rows, tuples, values_of
+from tracklytics.llm.embedding_dedup import link_embeddings, near_duplicate_embeddings
+from tracklytics.llm.stable_hashing import HashTables, shared_buckets
 
 COLUMNS = "vec_id long, embedding array<double>, label int"
 
@@ -25,6 +27,13 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def all_buckets(tables: HashTables, vectors: np.ndarray) -> np.ndarray:
+    """Each vector's bucket in every table."""
+    codes = tables.codes(vectors)
+    regions = enumerate(tables.regions(codes, np.zeros(len(codes), np.uint64)))
+    return np.array([keys for n, own in regions for keys in tables.buckets(codes, own, n)]).T
+
+
 def test_a_hot_cluster_a_chain_and_near_misses_in_small_blocks(spark):
     random = np.random.default_rng(1)
     loners = unit(random.standard_normal((40, 16)))
@@ -63,8 +72,35 @@ def test_no_vectors(spark, tmp_path):
 @pytest.mark.parametrize("vector_count", [10, 10**4, 10**7])
 def test_recall_at_the_threshold_holds_at_every_size(vector_count):
     tables, random = HashTables.for_recall(0.93, 0.99, vector_count), np.random.default_rng(2)
-    vectors, spaces = unit(random.standard_normal((1000, 64))), np.zeros(1000, np.uint64)
-    keys = tables.keys(vectors, spaces)
-    near, far = (tables.keys(at_cosine(vectors, c, random), spaces) == keys for c in (0.93, 0))
+    vectors = unit(random.standard_normal((1000, 64)))
+    keys = all_buckets(tables, vectors)
+    near, far = (all_buckets(tables, at_cosine(vectors, c, random)) == keys for c in (0.93, 0))
     assert near.any(axis=1).mean() >= 0.975
     assert far.mean() * vector_count < 0.1
+
+
+@pytest.mark.parametrize("region_rows", [5, 10_000])
+def test_no_shared_bucket_is_lost_in_whole_or_split_regions(spark, region_rows):
+    tables, random = HashTables.for_recall(0.93, 0.99, 80), np.random.default_rng(3)
+    firsts = unit(random.standard_normal((40, 16)))
+    vectors = np.concatenate([firsts, at_cosine(firsts, 0.85, random)])
+    rows = [(n, [0, *code.tolist()]) for n, code in enumerate(tables.codes(vectors).view(np.int64))]
+    coded, keys = tuples(spark, rows, "id long, keys array<long>"), defaultdict(set)
+    for n, key in shared_buckets(coded, tables, region_rows).collect():
+        keys[n].add(key)
+
+    buckets = all_buckets(tables, vectors)
+    pairs = np.argwhere(np.triu((buckets[:, None] == buckets).any(axis=2), 1))
+    assert len(pairs) > 20
+    assert all(keys[a] & keys[b] for a, b in pairs)
+
+
+def test_single_precision_vectors_are_linked_without_shuffling_their_buckets(spark):
+    random = np.random.default_rng(4)
+    loners = unit(random.standard_normal((3000, 64)))
+    vectors = np.concatenate([loners, at_cosine(loners[:20], 0.98, random)])
+    table = tuples(spark, list(enumerate(vectors.tolist())), "vec_id long, embedding array<float>")
+    with counting_rows(spark) as counts:
+        dropped = values_of(link_embeddings(table).where("NOT kept"), "vec_id", "component_id")
+    assert dropped == [(3000 + n, n) for n in range(20)]
+    assert counts["shuffled"] < 25 * len(vectors)

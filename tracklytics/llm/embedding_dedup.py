@@ -1,15 +1,15 @@
-"""Near-duplicate embeddings, by Euclidean p-stable hashing (Datar et al., 2004).
+"""Near-duplicate embeddings, by Euclidean p-stable hashing.
 
-On unit vectors a least cosine is a greatest distance. A table's bucket is a tuple of Gaussian
-projections, each shifted at random and quantised; close vectors share a bucket in some table with
-a known chance. Every link is then checked by its exact cosine (see `links`).
+On unit vectors a least cosine is a greatest distance. Quantised random projections put them into
+the buckets of many tables (see `stable_hashing`), and every link among the vectors of a bucket is
+then checked by its exact cosine (see `links`).
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,82 +18,34 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tracklytics.llm.batches import list_parts, prepare_workers
-from tracklytics.llm.hashing import chain_hashes, word_hashes
+from tracklytics.llm.hashing import word_hashes
 from tracklytics.llm.links import SIGNATURE, link_classes
+from tracklytics.llm.stable_hashing import HashTables, shared_buckets
 from tracklytics.llm.tables import is_finite_vector, read_embeddings
 
-# A cell is four times as wide as the greatest linked distance, as the paper advises.
-_CELL_OVER_RADIUS = 4
-# How many unrelated vectors a vector should meet in one table.
-_STRANGERS_PER_BUCKET = 0.02
-_PROJECTIONS_AT_ONCE = 1 << 20
-
-
-def collision_chance(distance: float, cell: float) -> float:
-    """The chance that one quantised projection is equal for two points this far apart."""
-    ratio = cell / distance
-    spill = math.sqrt(2 / math.pi) / ratio * (1 - math.exp(-(ratio**2) / 2))
-    return math.erf(ratio / math.sqrt(2)) - spill
-
-
-@dataclass(frozen=True)
-class HashTables:
-    """``tables`` tables, each of ``projections`` projections cut into cells of width ``cell``."""
-
-    tables: int
-    projections: int
-    cell: float
-
-    @classmethod
-    def for_recall(cls, min_cosine: float, recall: float, vector_count: int) -> HashTables:
-        """Enough projections to keep orthogonal vectors apart, and enough tables for ``recall``."""
-        if not (0 < min_cosine < 1 and 0 < recall < 1):
-            raise ValueError("The cosine and the recall must be between 0 and 1.")
-        radius = math.sqrt(2 - 2 * min_cosine)
-        cell = _CELL_OVER_RADIUS * radius
-        near, far = collision_chance(radius, cell), collision_chance(math.sqrt(2), cell)
-        projections = math.ceil(math.log(_STRANGERS_PER_BUCKET / max(vector_count, 1), far))
-        tables = math.ceil(math.log1p(-recall) / math.log1p(-(near**projections)))
-        return cls(tables, projections, cell)
-
-    def keys(self, units: np.ndarray, spaces: np.ndarray) -> np.ndarray:
-        """A bucket per unit vector and table. Vectors of different ``spaces`` share none."""
-        random, count = np.random.default_rng(0), self.tables * self.projections
-        shifts, directions = random.random(count), random.standard_normal((units.shape[1], count))
-        keys = np.empty((len(units), self.tables), np.uint64)
-        step = max(1, _PROJECTIONS_AT_ONCE // count)
-        for part in (slice(first, first + step) for first in range(0, len(units), step)):
-            cells = np.floor(units[part] @ directions / self.cell + shifts).astype(np.int64)
-            columns = [
-                np.repeat(spaces[part], self.tables),
-                np.tile(np.arange(self.tables, dtype=np.uint64), len(cells)),
-                *cells.view(np.uint64).reshape(-1, self.projections).T,
-            ]
-            keys[part] = chain_hashes(columns, len(columns[0])).reshape(-1, self.tables)
-        return keys.view(np.int64)
-
-    def signatures(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """The signatures of a batch of usable vectors, one length of vector at a time."""
-        sizes = np.diff(list_parts(batch["payload"].field("vector"))[1])
-        for size in np.unique(sizes):
-            rows = batch.filter(sizes == size)
-            spaces = rows["payload"].field("space").to_pylist()
-            values = list_parts(rows["payload"].field("vector"))[0].to_numpy()
-            units = _unit_length(values.reshape(-1, size))
-            keys = self.keys(units, word_hashes(spaces))
-            digests = [
-                xxh3_128_digest(space.encode() + unit.tobytes())
-                for space, unit in zip(spaces, units)
-            ]
-            yield pa.record_batch(
-                {
-                    "id": rows["id"],
-                    "version": rows["version"],
-                    "fingerprint": pa.array(digests, pa.binary()),
-                    "keys": pa.array(list(keys), pa.list_(pa.int64())),
-                    "size": np.full(len(rows), size),
-                }
-            )
+# A region's codes are only hashed, not compared in pairs, so it may be larger than a block.
+_BLOCKS_PER_REGION = 8
+
+
+def _signatures(batch: pa.RecordBatch, tables: HashTables) -> Iterator[pa.RecordBatch]:
+    """The signatures of a batch of usable vectors, one length of vector at a time."""
+    sizes = np.diff(list_parts(batch["payload"].field("vector"))[1])
+    for size in np.unique(sizes):
+        rows = batch.filter(sizes == size)
+        spaces = rows["payload"].field("space").to_pylist()
+        values = list_parts(rows["payload"].field("vector"))[0].to_numpy()
+        units = _unit_length(values.astype(np.float64).reshape(-1, size))
+        keys = np.column_stack([word_hashes(spaces), tables.codes(units)]).view(np.int64)
+        digests = [xxh3_128_digest(of.encode() + unit.tobytes()) for of, unit in zip(spaces, units)]
+        yield pa.record_batch(
+            {
+                "id": rows["id"],
+                "version": rows["version"],
+                "fingerprint": pa.array(digests, pa.binary()),
+                "keys": pa.array(list(keys), pa.list_(pa.int64())),
+                "size": np.full(len(rows), size),
+            }
+        )
 
 
 @dataclass(frozen=True)
@@ -146,7 +98,9 @@ def link_embeddings(
     """
     prepare_workers(vectors.sparkSession)
     group = F.col(group_col) if group_col else F.lit(0)
-    vector = F.col(vector_col).cast("array<double>")
+    # Single precision is widened only inside the tasks, which halves what is shuffled.
+    is_single = vectors.select(vector_col).dtypes[0][1] == "array<float>"
+    vector = F.col(vector_col).cast("array<float>" if is_single else "array<double>")
     space = F.concat_ws(":", F.size(vector), group.cast("string"))
     usable = group.isNotNull() & is_finite_vector(vector) & F.exists(vector, lambda x: x != 0)
     rows = vectors.select(
@@ -160,10 +114,12 @@ def link_embeddings(
     tables = HashTables.for_recall(min_cosine, recall, largest or 0)
     payloads = rows.where("usable").drop("usable")
     signatures = payloads.mapInArrow(
-        lambda batches: (signed for batch in batches for signed in tables.signatures(batch)),
+        lambda batches: (signed for batch in batches for signed in _signatures(batch, tables)),
         f"id long, version long, {SIGNATURE}",
     ).unionByName(rows.where("NOT usable").select("id", "version"), allowMissingColumns=True)
-    return link_classes(signatures, payloads, CosineMatcher(min_cosine), block_rows).selectExpr(
+    buckets = partial(shared_buckets, tables=tables, region_rows=_BLOCKS_PER_REGION * block_rows)
+    matcher = CosineMatcher(min_cosine)
+    return link_classes(signatures, payloads, matcher, block_rows, buckets=buckets).selectExpr(
         "id AS vec_id", "n_links", "component AS component_id", "id = component AS kept"
     )
 

@@ -17,6 +17,7 @@ items that are known to be connected need not be compared, so a family's cost st
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 from itertools import pairwise
 from typing import Protocol
@@ -46,12 +47,17 @@ class Matcher(Protocol):
         """A Boolean matrix: which of ``rows`` is linked with which of ``columns``."""
 
 
+def _listed_buckets(items: DataFrame) -> DataFrame:
+    return items.select("id", F.explode("keys").alias("key"))
+
+
 def link_classes(
     signatures: DataFrame,
     payloads: DataFrame,
     matcher: Matcher,
     block_rows: int,
     count_links: bool = True,
+    buckets: Callable[[DataFrame], DataFrame] = _listed_buckets,
 ) -> DataFrame:
     """One row per id: ``id, version, copy_of, n_links, component``.
 
@@ -59,7 +65,8 @@ def link_classes(
     non-null ``id`` and a ``version``, a hash of the content; of an id's versions the least counts.
     ``copy_of`` and ``component`` are the least ids with the same fingerprint and within reach of
     links. A block holds about ``block_rows`` items at most, and fewer if they are large.
-    ``n_links`` is null without ``count_links``.
+    ``n_links`` is null without ``count_links``. ``buckets`` turns the items' ``id`` and ``keys``
+    into a row ``id, key`` per bucket; by default every key is one.
     """
     versions = F.struct("version", "fingerprint", "keys", "size")
     items = signatures.groupBy("id").agg(F.min_by(versions, "version").alias("least"))
@@ -74,7 +81,7 @@ def link_classes(
         .select("fingerprint", "first.*", "weight")
     )
 
-    followers = _followers(originals, payloads, block_rows)
+    followers = _followers(originals, buckets(originals), payloads, block_rows)
     if count_links:
         found = _compare(_in_blocks(followers), matcher, _all_blocks())
     else:
@@ -95,9 +102,10 @@ def link_classes(
     )
 
 
-def _followers(originals: DataFrame, payloads: DataFrame, block_rows: int) -> DataFrame:
+def _followers(
+    originals: DataFrame, postings: DataFrame, payloads: DataFrame, block_rows: int
+) -> DataFrame:
     """The items that share a bucket: their ``leader``, shared ``keys`` and ``share`` of a block."""
-    postings = originals.select("id", F.explode("keys").alias("key"))
     leaders = (
         postings.groupBy("key")
         .agg(F.min(F.xxhash64("id")).alias("leader"), F.count("*").alias("members"))
