@@ -57,6 +57,31 @@ def test_any_ids_are_decoded_as_by_the_library(codec, library, id_lists):
     assert codec.decode(pack_ids(id_lists)).to_pylist() == list(map(library.decode, id_lists))
 
 
+def small_vocabulary() -> bytes:
+    """A model file made up for the test: a few merges, two of them tied, and no byte pieces."""
+
+    def field(tag: int, content: bytes) -> bytes:
+        return bytes([tag, len(content)]) + content
+
+    def piece(text: str, score: float = 0, kind: int = 1) -> bytes:
+        scored = field(0x0A, text.encode()) + b"\x15" + np.array(score, "<f4").tobytes()
+        return field(0x0A, scored + bytes([0x18, kind]))
+
+    scores = {"ab": -1, "ba": -1, "▁a": -2, "aba": -3, "ax": -4, **dict.fromkeys("▁abc", -5)}
+    special = piece("<unk>", kind=2) + piece("<s>", kind=3) + piece("</s>", kind=3)
+    merge_type = field(0x12, b"\x18\x02")
+    return special + b"".join(map(piece, scores, scores.values())) + merge_type
+
+
+@given(st.lists(st.text("aabbc xy😀"), min_size=1, max_size=5))
+@settings(deadline=None, database=None, derandomize=True, max_examples=300)
+def test_a_vocabulary_without_byte_fallback(texts):
+    model = small_vocabulary()
+    library = SentencePieceProcessor(model_proto=model)
+    found = PieceCodec(model).round_trip(pa.array(texts), True, True).to_pylist()
+    assert [tuple(row.values()) for row in found] == [round_trip(library, text) for text in texts]
+
+
 def test_odd_and_repeated_rows(spark, model, library):
     texts = [*ODD_TEXTS, "<s> <unk></s>", " " * 70, "again", "again"]
     encoded = encode_pieces(with_clashes(documents(spark, texts), "ids", "decoded"), model)

@@ -1,9 +1,10 @@
-"""SentencePiece encoding and decoding for merge-type (BPE) vocabularies with byte fallback.
+"""SentencePiece encoding and decoding for merge-type (BPE) vocabularies.
 
 A text starts as single characters. An agenda holds every adjacent pair of symbols that spells a
 piece, ordered by the piece's score and then by position; the best pair is merged until none is
 left. No merge can cross between two characters that are neighbours in no piece, so texts are cut
-there into *words*, and each distinct word goes through the agenda once.
+there into *words*, and each distinct word goes through the agenda once. Characters without a piece
+become their bytes or, in a vocabulary without byte fallback, one unknown id per run.
 
 Every Arrow batch is checked against the sentencepiece library. The job is a map without a shuffle.
 """
@@ -77,19 +78,20 @@ class PieceCodec:
     @cached_property
     def _byte_ids(self) -> list[int]:
         ids = [self._library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-        if not all(map(self._library.is_byte, ids)):
-            raise ValueError("The vocabulary has no byte fallback.")
-        return ids
+        return ids if all(map(self._library.is_byte, ids)) else []
 
     @cached_property
     def _neighbours(self) -> tuple[np.ndarray, np.ndarray]:
-        """A small number for each code point, and which two numbers are adjacent in some piece."""
+        """A small number for each code point, and which two numbers can be adjacent in one id."""
         pairs = np.array([pair for piece in self._ids for pair in pairwise(map(ord, piece))])
         alphabet = np.unique(pairs)
         numbers = np.zeros(0x110000, np.int32)
         numbers[alphabet] = np.arange(1, len(alphabet) + 1)
         adjacent = np.zeros((len(alphabet) + 1,) * 2, bool)
         adjacent[numbers[pairs[:, 0]], numbers[pairs[:, 1]]] = True
+        if not self._byte_ids:
+            unknown = [0, *(numbers[point] for point in alphabet if chr(point) not in self._ids)]
+            adjacent[np.ix_(unknown, unknown)] = True
         return numbers, adjacent
 
     @cached_property
@@ -142,8 +144,10 @@ class PieceCodec:
             symbol, start = word[start : end_of[start]], end_of[start]
             if (number := id_of(symbol)) is not None:
                 ids.append(number)
-            else:
+            elif self._byte_ids:
                 ids += [self._byte_ids[byte] for byte in symbol.encode()]
+            elif ids[-1:] != [self._library.unk_id()]:
+                ids.append(self._library.unk_id())
         return ids
 
     def _encode_words(self, raw_words: list[bytes]) -> list[list[int]]:
