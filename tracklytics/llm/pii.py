@@ -43,7 +43,7 @@ def surrogate_key(spark: SparkSession) -> bytes:
 def replace_personal_data(docs: DataFrame, key: bytes, text_col: str = "text") -> DataFrame:
     """Rewrite ``text_col``, and add or replace ``spans``: where each surrogate stands in it.
 
-    Names, e-mail addresses, phone, card, bank and social security numbers, IP addresses and
+    Names, street, e-mail and IP addresses, phone, card, bank and social security numbers and
     credentials are replaced. Throughout ``docs`` one entity has one surrogate, different entities
     have different ones, and none is a real entity; in a collision the lesser entity keeps its draw.
 

@@ -61,8 +61,21 @@ _PERSON = regex.compile(
     rf"|(?:(?P<given>{_GIVEN}) ){{1,3}})"
     rf"(?:\p{{Lu}}\. )?(?P<family>{_NAME_WORD})"
 )
-_CAPITALISED = regex.compile(rf"\b{_NAME_WORD}")
+_CAPITALISED = regex.compile(rf"\b(?:{_NAME_WORD}|\p{{Lu}}{{2,31}}(?:-\p{{Lu}}{{2,31}})?\b)")
 _FAMILY_ENDING = regex.compile(rf"(?<=\w{{3}})(?:{'|'.join(FAMILY_ENDINGS)})$")
+# A street with a house number, as written in English, German, French and Spanish.
+_STREET, _HOUSE = rf"(?P<street>{_NAME_WORD})", r"(?P<house>[1-9][0-9]{0,4})[A-Za-z]?"
+_NAMED_AFTER = rf"(?:(?:de|del|des|du|la) ){{0,2}}{_STREET}(?: {_STREET})?"
+_ENGLISH_WAYS = "Avenue|Ave|Boulevard|Blvd|Lane|Road|Rd|Street"
+_GERMAN_WAYS = r"Allee|Gasse|Straße|Strasse|Str\."
+_FRENCH_WAYS, _SPANISH_WAYS = "avenue|boulevard|[Rr]ue", "Avenida|[Cc]alle|Paseo"
+ADDRESS = regex.compile(
+    rf"\b(?:{_HOUSE} (?:{_STREET} ){{1,3}}(?:{_ENGLISH_WAYS})"
+    rf"|(?:(?!(?:Der|Die|Diese|Eine) ){_STREET}[ -](?:{_GERMAN_WAYS})"
+    rf"|(?P<street>\p{{Lu}}\p{{Ll}}{{2,30}})(?:{_GERMAN_WAYS.lower()})) {_HOUSE}"
+    rf"|{_HOUSE},? (?:{_FRENCH_WAYS}) {_NAMED_AFTER}"
+    rf"|(?:{_SPANISH_WAYS}) {_NAMED_AFTER},? {_HOUSE})\b"
+)
 
 
 def digits_of(text: str) -> str:
@@ -134,6 +147,10 @@ def _ipv6_addresses(text: str) -> Iterator[Mention]:
             continue
 
 
+def _street_addresses(text: str) -> Iterator[Mention]:
+    return (Mention(*found.span(), "address", found[0]) for found in ADDRESS.finditer(text))
+
+
 def _names(text: str) -> Iterator[Mention]:
     """A title or a listed given name introduces a person, whose names then count everywhere."""
     given_kinds, families = {}, set()
@@ -143,9 +160,10 @@ def _names(text: str) -> Iterator[Mention]:
             given_kinds.setdefault(given, f"{gender_of(given) or titled}_name")
         families.add(_FAMILY_ENDING.sub("", found["family"]))
     for found in _CAPITALISED.finditer(text) if families else ():
-        if found[0] in given_kinds:
-            yield Mention(*found.span(), given_kinds[found[0]], found[0])
-        elif (stem := _FAMILY_ENDING.sub("", found[0])) in families:
+        word = found[0].title() if found[0].isupper() else found[0]
+        if word in given_kinds:
+            yield Mention(*found.span(), given_kinds[word], word)
+        elif (stem := _FAMILY_ENDING.sub("", word)) in families:
             yield Mention(found.start(), found.start() + len(stem), "family_name", stem)
 
 
@@ -156,6 +174,9 @@ _DETECTORS: dict[str, list[Callable[[str], Iterator[Mention]]]] = {
     rf"{_KEY_PREFIXES}|Bearer |(?i:{_SECRET_NAMES})[\"']? ?[=:]": [_secrets],
     "[0-9]": [_bank_accounts, _social_security_numbers, _ipv4_addresses, _cards, _phones],
     ":[0-9A-Fa-f]{0,4}:": [_ipv6_addresses],
+    rf"\b(?:{_ENGLISH_WAYS}|{_FRENCH_WAYS}|{_SPANISH_WAYS})\b|(?i:{_GERMAN_WAYS}) [1-9]": [
+        _street_addresses
+    ],
     rf"(?:{_GIVEN}|{_TITLE})\.? \p{{Lu}}": [_names],
 }
 

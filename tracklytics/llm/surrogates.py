@@ -11,7 +11,7 @@ from functools import cache
 from itertools import count
 
 from tracklytics.llm.person_names import GIVEN_NAMES, SOUNDS, script_of
-from tracklytics.llm.pii_detection import iban_digits, luhn_digit
+from tracklytics.llm.pii_detection import ADDRESS, iban_digits, luhn_digit
 
 # A format can have fewer values than the corpus has entities. So after this many collisions in a
 # row, a surrogate grows by one character.
@@ -75,11 +75,25 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
         case "ipv6":
             pattern = ipaddress.IPv6Address(value).exploded if growth else value
             return str(ipaddress.IPv6Address(dice.scramble(pattern, hexadecimal=True)))
+        case "address":
+            return _address(key, dice, value, growth)
         case "phone" | "ssn" | "secret":
             return dice.scramble(value + "0" * growth, set(value) <= set(string.hexdigits + "-"))
     return _name(dice, kind.removesuffix("_name"), value, attempt)
 
 
+def _address(key: bytes, dice: _Dice, value: str, growth: int) -> str:
+    """Another house in an invented street. The street is drawn by its name, as for neighbours."""
+    found = ADDRESS.fullmatch(value)
+    house = dice.choose(string.digits[1:]) + dice.scramble(found["house"][1:] + "0" * growth)
+    changes = {found.span("house"): house}
+    for span, word in zip(found.spans("street"), found.captures("street")):
+        changes[span] = _name(_Dice(key, "street", word), "street", word, 0)
+    for (start, end), stand_in in sorted(changes.items(), reverse=True):
+        value = value[:start] + stand_in + value[end:]
+    return value
+
+
 def _name(dice: _Dice, gender: str, value: str, attempt: int) -> str:
     """A listed given name at first. Lists are short, so later attempts invent a name."""
     script = script_of(value[0])
@@ -95,9 +109,9 @@ def _name(dice: _Dice, gender: str, value: str, attempt: int) -> str:
 
 
 def render(written: str, kind: str, stand_in: str) -> str:
-    """``stand_in`` laid out like the mention ``written``, whose separators and prefix it keeps."""
+    """``stand_in`` laid out like the mention ``written``, with its separators, prefix and case."""
     if kind not in _NUMBERS:
-        return stand_in
+        return stand_in.upper() if kind.endswith("_name") and written.isupper() else stand_in
     characters = list(written)
     slots = [place for place, character in enumerate(written) if character.isalnum()]
     for place, character in zip(slots[-len(stand_in) :], stand_in):
