@@ -100,3 +100,30 @@ def test_a_tie_goes_to_the_first_language(spark):
     docs = documents(spark, [{"text": "the same", "lang": lang} for lang in "ba"])
     result = identify_languages(docs, fit_language_identifier(docs))
     assert values_of(result, "lang_pred", "rejected") == [("a", False)] * 2
+
+
+@pytest.mark.parametrize("rare_texts", [1, 3, 40])
+def test_a_rare_language_is_not_judged_by_the_bits_of_the_others(spark, rare_texts):
+    rng = random.Random(2)
+    # Made-up languages: two with few words, and a rare one that needs far more bits per character.
+    words = [random_words(rng, 60, letters) for letters in ("aeklmst", "aiuprst")]
+    signs = [chr(0x4E00 + n) for n in range(200)]
+    common = [" ".join(rng.choices(words[n % 2], k=30)) for n in range(4000)]
+    rare = ["".join(rng.choices(signs, k=300)) for _ in range(rare_texts + 10)]
+    rows = [{"text": text, "lang": "xy"[n % 2]} for n, text in enumerate(common)]
+    rows += [{"text": text, "lang": "z"} for text in rare[10:]]
+    identifier = fit_language_identifier(documents(spark, rows), calibration_rows=30)
+
+    result = identify_languages(documents(spark, [*rare[:10], "Совсем другой язык"]), identifier)
+    found = [row[1:] for row in values_of(result, "doc_id", "lang_pred", "rejected")]
+    assert found[:10] == [("z", False)] * 10
+    assert found[10][1]
+    assert identifier.usual_bits[2] > 7 if rare_texts > 1 else np.isnan(identifier.usual_bits[2])
+
+
+def test_the_usual_bits_do_not_depend_on_the_calibration_sample(spark):
+    rng = random.Random(3)
+    texts = [" ".join(random_words(rng, 20, "abcd" if n % 2 else "efghijkl")) for n in range(400)]
+    docs = documents(spark, [{"text": text, "lang": "xy"[n % 2]} for n, text in enumerate(texts)])
+    few, every = (fit_language_identifier(docs, calibration_rows=rows) for rows in (4, 2000))
+    assert few.usual_bits.tolist() == every.usual_bits.tolist()

@@ -2,9 +2,10 @@
 
 Two chances are calibrated: that a prediction is right, and that the text is in a learned language
 at all. They differ for a text that mixes languages. To calibrate, a second set of models is
-estimated without a tenth of the texts, and a bounded sample of that tenth is identified three
-times: as it is, without its own language's model, and written backwards. The last two show what a
-language that was never learned looks like.
+estimated without a tenth of the texts. All of that tenth gives each language's usual bits per
+character. A bounded sample of it, drawn per language, is identified three times: as it is, without
+its own language's model, and written backwards. The last two show what a language that was never
+learned looks like.
 """
 
 from __future__ import annotations
@@ -14,25 +15,36 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracklytics.llm.batches import on_texts, struct_of, text_slices, whole_text, with_fields
-from tracklytics.llm.kneser_ney import CharacterModel, count_grams, cross_entropies, estimate_models
-from tracklytics.llm.learning import Logistic, collect_texts, sigmoid
+from tracklytics.llm.kneser_ney import (
+    UNSEEN,
+    CharacterModel,
+    count_grams,
+    cross_entropies,
+    estimate_models,
+)
+from tracklytics.llm.learning import Logistic, sigmoid
 from tracklytics.llm.tables import in_fold, read_documents
+from tracklytics.session import materialize
 
 UNDETERMINED = "und"
 _LETTER = r"\p{L}"
 # A lead of more bits per character than this over the next language adds no certainty.
 _CLEAR_LEAD = 4.0
+_UNTRAINED_BITS = -np.log2(UNSEEN)
 _UNCALIBRATED = Logistic(np.zeros(4), 0.0)
 _FEWEST_TO_CALIBRATE = 10
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """One model per language, its usual bits per character on new text, and both calibrations."""
+    """One model per language, its usual bits per character on new text, and both calibrations.
+
+    A language with one distinct text has no new text to measure, so its usual bits are NaN.
+    """
 
     languages: list[str]
     models: list[CharacterModel]
@@ -51,11 +63,15 @@ class LanguageIdentifier:
             names[judged] = np.array(self.languages, object)[bits[judged].argmin(axis=1)]
             cues = _cues(bits[judged], lengths[judged], self.usual_bits)
             chances[:, judged] = [sigmoid(of.logits(cues)) for of in (self.is_right, self.is_known)]
+        best = bits.min(axis=1, initial=np.inf)
+        if self.is_known.slopes.any():
+            # An unknown script exceeds the usual bits of a language with many signs only slightly.
+            chances[:, best >= _UNTRAINED_BITS] = 0
         return struct_of(
             lang_pred=pa.array(names, pa.string()),
             score=chances[0],
             known_score=chances[1],
-            bits_per_char=pa.array(bits.min(axis=1, initial=np.inf), mask=~judged),
+            bits_per_char=pa.array(best, mask=~judged),
         )
 
 
@@ -63,7 +79,9 @@ def _cues(bits: np.ndarray, lengths: np.ndarray, usual_bits: np.ndarray) -> np.n
     """How unusual the best fit is and how far it leads, both weighed by the length of the text."""
     best = bits.min(axis=1)
     second = np.sort(np.column_stack([bits, best + _CLEAR_LEAD]), axis=1)[:, 1]
-    excess = np.log((1 + best) / (1 + usual_bits[bits.argmin(axis=1)]))
+    usual = usual_bits[bits.argmin(axis=1)]
+    # A language without usual bits is not measured by another's; any fit counts as usual.
+    excess = np.log((1 + best) / (1 + np.where(np.isnan(usual), best, usual)))
     noise = 1 / np.sqrt(1 + lengths / 16)
     return np.column_stack([excess, excess * noise, noise, np.log1p((second - best) / noise)])
 
@@ -82,41 +100,105 @@ def fit_language_identifier(
     """Learn every language from all rows that name it and have a letter, repeated rows included.
 
     The models share ``max_grams`` n-grams equally, which bounds what is collected and broadcast;
-    more than ``max_languages`` languages are an error. The calibration is fitted on at most
-    ``calibration_rows`` texts of ``calibration_bytes`` in all, and expects ``unknown_share`` of a
-    corpus to be in no learned language. With under ten such texts, both chances are one half.
+    more than ``max_languages`` languages are an error. A language's usual bits come from all of its
+    own set-aside texts and no others. The calibration is fitted on at most ``calibration_rows``
+    texts of ``calibration_bytes`` in all, and expects ``unknown_share`` of a corpus to be in no
+    learned language. With under ten such texts, both chances are one half.
     """
     rows = docs.select(F.col(lang_col).cast("string"), whole_text(text_col)).toDF("lang", "text")
     rows = rows.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
-    languages = sorted(row.lang for row in rows.select("lang").distinct().take(max_languages + 1))
+    # Set aside by the text, so that its copies are set aside with it.
+    lot = F.xxhash64("text", F.lit("aside"))
+    in_tenth = F.pmod(lot, F.lit(10)) == 0
+    splits = rows.groupBy("lang").agg(
+        (F.min(in_tenth) != F.max(in_tenth)).alias("is_split"),
+        F.min(lot).alias("least"),
+        F.max(lot).alias("greatest"),
+    )
+    splits = sorted(splits.take(max_languages + 1))
+    languages = [split.lang for split in splits]
     if len(languages) > max_languages:
         raise ValueError(f"{lang_col} has more than {max_languages} values.")
     count = len(languages)
     if not count:
         return LanguageIdentifier([], [], order, np.zeros(0))
 
-    # Set aside by the text, so that its copies are set aside with it.
+    # Where the tenth holds none or all of a language's texts, one of them is set aside instead.
+    one_text = (lot == _of_language(splits, "least")) & (lot < _of_language(splits, "greatest"))
     rows = rows.select(
         "text",
         (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int").alias("language"),
-        (F.pmod(F.xxhash64("text", F.lit("aside")), F.lit(10)) == 0).alias("aside"),
-    )
+    ).withColumn("aside", F.when(_of_language(splits, "is_split"), in_tenth).otherwise(one_text))
     # The first models count every text of their language, and the trial models all but those aside.
     parts = rows.selectExpr("text", f"IF(aside, language, language + {count}) AS part")
     counts = count_grams(parts, order).selectExpr(
         f"explode(array_distinct(array(part, part % {count}))) AS model", "gram", "count"
     )
     models = estimate_models(counts, order, 2 * count, max_grams // count)
-    sample = collect_texts(rows.where("aside"), calibration_rows, calibration_bytes)
-    calibrated = _calibrate(models[count:], order, sample, unknown_share)
-    return LanguageIdentifier(languages, models[:count], order, *calibrated)
+    aside = rows.where("aside")
+    usual_bits, distinct_texts = _measure_languages(aside, models[count:], order)
+    sample = _sample_by_language(aside, distinct_texts, calibration_rows, calibration_bytes)
+    calibrated = _calibrate(models[count:], order, usual_bits, sample, unknown_share)
+    return LanguageIdentifier(languages, models[:count], order, usual_bits, *calibrated)
+
+
+def _of_language(per_language: list[Row], field: str) -> Column:
+    return F.get(F.lit([row[field] for row in per_language]), "language")
+
+
+def _measure_languages(
+    rows: DataFrame, models: list[CharacterModel], order: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per language, its texts' median bits under its own model, and about how many are distinct."""
+    shared = rows.sparkSession.sparkContext.broadcast(models)
+
+    def own_bits(texts: pa.Array, languages: pa.Array) -> pa.Array:
+        bits, languages = np.zeros(len(texts)), languages.to_numpy()
+        for language in np.unique(languages):
+            own, model = languages == language, shared.value[language]
+            bits[own] = cross_entropies([model], texts.filter(own).to_pylist(), order)[0][:, 0]
+        # A median holds every distinct value in memory, and rounding bounds their number.
+        return pa.array(bits.round(3))
+
+    measured = (
+        rows.withColumn("bits", on_texts(own_bits, "double", "text", F.col("language")))
+        .groupBy("language")
+        .agg(F.median("bits"), F.approx_count_distinct("text"))
+        .collect()
+    )
+    shared.destroy()
+    usual_bits, distinct_texts = np.full(len(models), np.nan), np.zeros(len(models))
+    for language, median, texts in measured:
+        usual_bits[language], distinct_texts[language] = median, texts
+    return usual_bits, distinct_texts
+
+
+def _sample_by_language(
+    rows: DataFrame, distinct_texts: np.ndarray, max_rows: int, max_bytes: int
+) -> pa.Table:
+    """Distinct texts of the languages in turn, within both bounds. None takes over a tenth."""
+    # What the small languages can't fill goes to the large ones.
+    enough = (n for n in range(max_rows) if np.minimum(distinct_texts, n).sum() >= max_rows)
+    rates = 2 * next(enough, max_rows) / np.maximum(distinct_texts, 1)
+    size, draw = F.octet_length("text"), F.xxhash64(*rows.columns) / 2.0**64 + 0.5
+    turn = F.row_number().over(Window.partitionBy("language").orderBy(draw))
+    thinned = rows.where((size <= max_bytes // 10) & (draw <= F.get(F.lit(rates), "language")))
+    place = turn * len(rates) + F.col("language")
+    sample = materialize(thinned.distinct().withColumn("place", place))
+    sizes = sample.select("place", size.alias("size")).orderBy("place").limit(max_rows).toArrow()
+    fitting = sizes["place"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) <= max_bytes]
+    return sample.where(F.col("place") <= int(fitting.max(initial=-1))).toArrow().sort_by("place")
 
 
 def _calibrate(
-    models: list[CharacterModel], order: int, sample: pa.Table, unknown_share: float
-) -> tuple[np.ndarray, Logistic, Logistic]:
+    models: list[CharacterModel],
+    order: int,
+    usual_bits: np.ndarray,
+    sample: pa.Table,
+    unknown_share: float,
+) -> tuple[Logistic, Logistic]:
     if len(sample) < _FEWEST_TO_CALIBRATE:
-        return np.ones(len(models)), _UNCALIBRATED, _UNCALIBRATED
+        return _UNCALIBRATED, _UNCALIBRATED
 
     def measure(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         parts = [texts[some].to_pylist() for some in text_slices(texts, 1 << 18)]
@@ -125,10 +207,6 @@ def _calibrate(
     texts, truth = sample["text"].combine_chunks(), sample["language"].to_numpy()
     bits, lengths = measure(texts)
     is_own = truth[:, None] == np.arange(len(models))
-    usual_bits = np.full(len(models), np.median(bits[is_own]))
-    for language in np.unique(truth):
-        usual_bits[language] = np.median(bits[truth == language, language])
-
     strange = [measure(pc.utf8_reverse(texts))[0]]
     if len(models) > 1:
         strange.append(np.where(is_own, np.inf, bits))
@@ -136,7 +214,7 @@ def _calibrate(
     is_known = np.arange(len(cues)) < len(truth)
     is_right = is_known & np.resize(bits.argmin(axis=1) == truth, len(cues))
     weights = np.where(is_known, 1 - unknown_share, unknown_share / len(strange))
-    return usual_bits, *(Logistic.fit(cues, of, weights, 0.01) for of in (is_right, is_known))
+    return tuple(Logistic.fit(cues, of, weights, 0.01) for of in (is_right, is_known))
 
 
 def identify_languages(
@@ -149,7 +227,8 @@ def identify_languages(
     """Add or replace ``lang_pred, score, known_score, bits_per_char`` and ``rejected``.
 
     ``score`` is the chance that the prediction is right, and ``known_score`` that the text is in a
-    learned language. A text is ``rejected`` if one is below ``min_score`` or ``min_known``.
+    learned language. A text is ``rejected`` if one is below ``min_score`` or ``min_known``. Once
+    calibrated, both are 0 for a text that no model fits better than an untrained one would.
 
     A text that is null or has no letter is ``und`` with both chances 0. If no language was
     learned, every text is ``und`` but only those are rejected. Ties go to the language that sorts
