@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.llm.support import LABEL, ODD_TEXTS, by_id, documents, random_words, with_clashes
 from tests.support import frame, values_of
@@ -46,6 +47,24 @@ def test_unseen_misspellings_and_odd_rows(spark):
     assert all(0 <= score <= 1 for _, _, score in scored)
 
 
+def test_the_model_is_the_same_when_the_examples_are_too_large_to_collect(spark):
+    rng = random.Random(2)
+    # Insults made up for this test; the second is the rarer one.
+    insults = ["snorkwuzzler"] * 60 + ["vurtzyquux"] * 15 + [""] * 325
+    docs = documents(spark, [" ".join([*random_words(rng, 30), word]) for word in insults])
+    labels = [{"doc_id": n, "toxic": int(bool(word))} for n, word in enumerate(insults)]
+    collected, spread = (
+        fit_toxicity_model(docs, frame(spark, labels, LABEL), max_entries=entries, steps=20)
+        for entries in (2_000_000, 1_000)
+    )
+    assert spread.buckets.tolist() == collected.buckets.tolist()
+    assert spread.vectors == pytest.approx(collected.vectors, abs=1e-6)
+    assert spread.biases == pytest.approx(collected.biases)
+    harmless = " ".join(random_words(rng, 20))
+    clean, toxic = spread.predict(pa.array([harmless, f"{harmless} vurtzyquux"]))
+    assert clean < 0.3 < toxic
+
+
 def test_without_labels_nothing_is_toxic(spark):
     model = fit_toxicity_model(documents(spark, []), frame(spark, [], LABEL))
     assert score_toxicity(documents(spark, []), model).collect() == []

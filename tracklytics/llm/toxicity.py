@@ -6,20 +6,23 @@ seen shares most vectors with the word it imitates (Bojanowski et al. and Joulin
 Insults are a few words among hundreds, and a plain fit would memorise the others. So Spark first
 counts in how many examples of each class every subword occurs. Those that are clearly more common
 in toxic ones get a vector, with a prior that widens with that ratio; all others keep the zero
-vector. The vectors and the softmax are then trained jointly in NumPy.
+vector. The vectors and the softmax are then trained jointly in NumPy. Where the examples are too
+large to collect, Spark tasks sum the same gradients.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -135,7 +138,6 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     per_class: int = 10_000,
-    max_vectors: int = 50_000,
     max_entries: int = 2_000_000,
     dimensions: int = 8,
     steps: int = 150,
@@ -145,9 +147,10 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``per_class`` documents with each label, 0 and 1.
 
-    The ``max_vectors`` most telling subwords get a vector, as far as their occurrences in examples
-    stay within ``max_entries``. These bound what is collected; no text is. Copies and most near
-    copies of an example count once. Without labels the model scores every text 0.
+    Every telling subword gets a vector. Their occurrences in examples are collected if there are at
+    most ``max_entries``, and otherwise stay on the executors, which gives the same model. No text
+    is collected. Copies and most near copies of an example count once. Without labels the model
+    scores every text 0.
     """
     chosen = F.broadcast(sample_labels(docs, labels, label_col, per_class, id_col))
     texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
@@ -159,17 +162,19 @@ def fit_toxicity_model(
         clean=F.count_if(F.col("label") == 0),
         toxic=F.count_if(F.col("label") == 1),
     )
-    telling = _telling_subwords(examples, sizes["clean"], sizes["toxic"], max_vectors)
-    telling = telling.filter(np.cumsum(telling["examples"].to_numpy()) <= max_entries)
-    telling = telling.sort_by("bucket")
+    telling = _telling_subwords(examples, sizes["clean"], sizes["toxic"])
     buckets = telling["bucket"].to_numpy()
     entries = on_texts(
         lambda batch: _shares_of(batch, buckets), "rows array<int>, shares array<float>", "text"
     )
-    bags = with_fields(examples, entries).drop("text").toArrow()
-    bags = bags.sort_by([("family", "ascending"), ("label", "ascending")])
+    bags = with_fields(examples, entries).drop("text")
     priors = _PRIOR_SCALE * (telling["log_ratio"].to_numpy() - _MIN_LOG_RATIO)
-    return ToxicityModel(buckets, *_train(bags, priors, dimensions, steps))
+    tasks = math.ceil(telling["examples"].to_numpy().sum() / max_entries)
+    if tasks > 1:
+        return ToxicityModel(buckets, *_train_in_tasks(bags, tasks, priors, dimensions, steps))
+    bags = bags.toArrow().sort_by([("family", "ascending"), ("label", "ascending")])
+    block = _ExampleBlock.of(bags, priors)
+    return ToxicityModel(buckets, *_train(lambda term: term(block), priors, dimensions, steps))
 
 
 def _least_shingles(texts: pa.Array) -> pa.Array:
@@ -190,8 +195,8 @@ def _count_examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 
 
-def _telling_subwords(examples: DataFrame, all_clean: int, all_toxic: int, limit: int) -> pa.Table:
-    """``bucket, examples, log_ratio`` of the subwords with the most evidence, best first."""
+def _telling_subwords(examples: DataFrame, all_clean: int, all_toxic: int) -> pa.Table:
+    """``bucket, examples, log_ratio`` of all subwords with enough evidence, by bucket."""
 
     def log_likelihood(first: Column, second: Column) -> Column:
         terms = (F.when(n > 0, n * F.log(n / (first + second))) for n in (first, second))
@@ -210,9 +215,9 @@ def _telling_subwords(examples: DataFrame, all_clean: int, all_toxic: int, limit
         .agg(F.sum(clean).alias("clean"), F.sum(toxic).alias("toxic"))
         .withColumns({"examples": clean + toxic, "log_ratio": F.log(ratio), "evidence": evidence})
         .where((F.col("evidence") >= _MIN_EVIDENCE) & (F.col("log_ratio") > _MIN_LOG_RATIO))
-        .orderBy(F.desc("evidence"), "bucket")
-        .limit(limit)
+        .select("bucket", "examples", "log_ratio")
         .toArrow()
+        .sort_by("bucket")
     )
 
 
@@ -232,28 +237,75 @@ def _shares_of(texts: pa.Array, buckets: np.ndarray) -> pa.StructArray:
     return pa.concat_arrays(parts)
 
 
+@dataclass(frozen=True)
+class _ExampleBlock:
+    """Examples as runs of the vectors' ``rows`` and their ``shares``, with classes and weights."""
+
+    rows: np.ndarray
+    shares: np.ndarray
+    offsets: np.ndarray
+    targets: np.ndarray
+    importance: np.ndarray
+
+    @classmethod
+    def of(cls, bags: pa.Table | pa.RecordBatch, priors: np.ndarray) -> _ExampleBlock:
+        rows, offsets = list_parts(bags["rows"])
+        rows = rows.to_numpy().astype(np.intp)
+        # The vectors are trained in units of their prior size.
+        shares = list_parts(bags["shares"])[0].to_numpy() * priors[rows]
+        targets = np.eye(2)[bags["label"].to_numpy()]
+        return cls(rows, shares, offsets, targets, bags["weight"].to_numpy()[:, None])
+
+    def class_weights(self) -> np.ndarray:
+        """The summed weight of each class."""
+        return (self.targets * self.importance).sum(axis=0)
+
+    def pulls(self, per_class: np.ndarray, biases: np.ndarray) -> np.ndarray:
+        """The gradient of the cross-entropy by each vector's logits and, last, by the biases."""
+        logits = [run_sums(own[self.rows] * self.shares, self.offsets) for own in per_class]
+        errors = (_softmax(np.column_stack(logits) + biases) - self.targets) * self.importance
+        # With two classes, the errors of one are the negatives of the other's.
+        spread = np.repeat(errors[:, 1], np.diff(self.offsets)) * self.shares
+        pulls = np.bincount(self.rows, spread, per_class.shape[1])
+        return np.vstack([np.column_stack([-pulls, pulls]), errors.sum(axis=0)])
+
+
+def _train_in_tasks(
+    bags: DataFrame, tasks: int, priors: np.ndarray, dimensions: int, steps: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """`_train` on examples that the executors keep, at the cost of one job per step."""
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"packed": [pickle.dumps(_ExampleBlock.of(batch, priors))]})
+
+    dealt = bags.repartition(tasks, "family").sortWithinPartitions("family", "label")
+    blocks = dealt.mapInArrow(pack, "packed binary").rdd.map(lambda row: pickle.loads(row.packed))
+    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _train(lambda term: blocks.map(term).treeReduce(np.add), priors, dimensions, steps)
+    finally:
+        blocks.unpersist()
+
+
 def _train(
-    bags: pa.Table, priors: np.ndarray, dimensions: int, steps: int
+    total: Callable[[Callable[[_ExampleBlock], np.ndarray]], np.ndarray],
+    priors: np.ndarray,
+    dimensions: int,
+    steps: int,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Vectors, weights and biases that minimise the cross-entropy under Gaussian priors."""
-    rows, offsets = list_parts(bags["rows"])
-    rows, sizes = rows.to_numpy().astype(np.intp), np.diff(offsets)
-    # The vectors are trained in units of their prior size.
-    shares = list_parts(bags["shares"])[0].to_numpy() * priors[rows]
-    targets, importance = np.eye(2)[bags["label"].to_numpy()], bags["weight"].to_numpy()[:, None]
+    """Vectors, weights and biases that minimise the cross-entropy under Gaussian priors.
 
+    ``total(term)`` is the sum of ``term(block)`` over all blocks of examples.
+    """
     random = np.random.default_rng(0)
     vectors, weights = np.zeros((len(priors), dimensions)), random.normal(0, 0.3, (dimensions, 2))
-    biases = np.log((targets * importance).sum(axis=0) + [1, 1e-9])
+    biases = np.log(total(_ExampleBlock.class_weights) + [1, 1e-9])
     optimiser = Adam([vectors, weights, biases])
     for step in range(steps):
-        per_class = (vectors @ weights).T
-        logits = np.column_stack([run_sums(own[rows] * shares, offsets) for own in per_class])
-        errors = (_softmax(logits + biases) - targets) * importance
-        # With two classes, the errors of one are the negatives of the other's.
-        pulls = np.bincount(rows, np.repeat(errors[:, 1], sizes) * shares, len(priors))
-        pulls = np.column_stack([-pulls, pulls])
-        gradients = [pulls @ weights.T + vectors, vectors.T @ pulls + weights, errors.sum(axis=0)]
+        sums = total(partial(_ExampleBlock.pulls, per_class=(vectors @ weights).T, biases=biases))
+        pulls, errors = sums[:-1], sums[-1]
+        gradients = [pulls @ weights.T + vectors, vectors.T @ pulls + weights, errors]
         optimiser.step(gradients, 0.1 * (1 - step / steps))
     return vectors * priors[:, None], weights, biases
 
