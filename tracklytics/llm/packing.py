@@ -7,6 +7,7 @@ sequences that are left least full then meet in new groups and are packed once m
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from functools import cached_property
@@ -30,6 +31,7 @@ from tracklytics.llm.batches import (
     with_fields,
 )
 from tracklytics.llm.bin_search import pack_bins
+from tracklytics.llm.letter_runs import LetterRunCache, encodes_letter_runs
 from tracklytics.llm.tables import read_documents, tokenizer_file
 from tracklytics.llm.word_cache import WordCache, binary_runs, pack_ids, unpack_ids
 from tracklytics.session import materialize_measuring
@@ -61,6 +63,8 @@ class DocumentEncoder:
     @cached_property
     def _word_cache(self) -> WordCache | None:
         """A cache, if the tokenizer drops white space and so encodes each word on its own."""
+        if encodes_letter_runs(json.loads(self._definition)):
+            return LetterRunCache(self._tokenizer, self._encode)
         whole, *words = self._encode([_PROBE, *_PROBE.split()])
         return WordCache(self._encode) if whole == sum(words, []) else None
 

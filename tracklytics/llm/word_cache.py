@@ -57,7 +57,10 @@ class WordCache:
         ids = pa.array(list(map(self._known.get, distinct)), pa.binary())
         if ids.null_count:
             new = list(compress(distinct, ids.is_null().to_numpy(zero_copy_only=False).tolist()))
-            packed = pack_ids(self._encode(new))
+            packed = self._encode_new(new)
             self._known.update(zip(new, packed.to_numpy(zero_copy_only=False), strict=True))
             ids = pc.replace_with_mask(ids, ids.is_null(), packed)
         return join_runs(ids.take(coded.indices), offsets)
+
+    def _encode_new(self, words: list) -> pa.BinaryArray:
+        return pack_ids(self._encode(words))
